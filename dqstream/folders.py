@@ -42,6 +42,13 @@ def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application made and no longer needs."""
+    file_system, location = _locate(spark, folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give ``source`` its final name in one step. An existing target is never replaced."""
     file_system, destination = _locate(spark, target)

@@ -19,6 +19,7 @@ from dqstream.forest.steps import (
     with_path_length,
 )
 from dqstream.operators.ranges import RangeIndex
+from dqstream.operators.skew import broadcast_if_small
 from dqstream.sinks.scratch import materialize
 
 # Tasks receive the array routines with their closure, so executors need not have this package.
@@ -33,7 +34,7 @@ class Forest:
 
     ``models`` has a row per forest, with its size and ``score_threshold``, and ``nodes`` has its
     trees. Methods that take ``on`` pick each row's forest by those key columns (``model_id`` or
-    ``segment``); without it there must be at most one forest.
+    ``segment``). Without it, and always with several features, there must be at most one forest.
     """
 
     def __init__(self, models: DataFrame, nodes: DataFrame, features: Sequence[str] = ("amount",)):
@@ -75,7 +76,8 @@ class Forest:
         """Add ``threshold`` and ``is_anomaly``, which is false for a row without a score."""
         thresholds = self.models.selectExpr(*on, "score_threshold AS threshold")
         if on:
-            scored = scored.join(thresholds, list(on), "left")
+            per_forest = broadcast_if_small(thresholds, self._index.n_series)
+            scored = scored.join(per_forest, list(on), "left")
         else:
             scored = scored.withColumn("threshold", thresholds.scalar())
         return scored.withColumn("is_anomaly", F.expr("(score > threshold) IS TRUE"))

@@ -94,5 +94,6 @@ def backfill_silver(
     if missing.isEmpty():
         return existing.limit(0)
     batch = missing.withColumn("batch_id", F.expr("bigint(NULL)"))
-    silver.append(validate_messages(batch, rules, known_ids=ids_of_history(existing)))
+    verdicts = validate_messages(batch, rules, known_ids=ids_of_history(existing))
+    silver.append(existing.limit(0).unionByName(verdicts, allowMissingColumns=True))
     return read_parquet(silver.spark, silver.columns, silver.commits[-1].path)

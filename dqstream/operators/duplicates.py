@@ -40,39 +40,39 @@ def flag_shared_ids(
     """
     salt = Salt(identity)
     with_model = "is_anomaly" in rows.columns
+    keys = [id_field, "batch_id"] if with_model else [id_field]
     seen = (rows if sightings is None else sightings).select(
-        id_field,
+        *keys,
         F.expr("batch_id AS first_batch_id"),
         F.expr("false AS from_history"),
+        F.expr("is_anomaly" if with_model else "false AS is_anomaly"),
         salt.bit().alias("salts"),
-        *([F.expr("if(is_anomaly, batch_id, NULL) AS flagged_in")] if with_model else []),
     )
     if known_ids is not None:
         earlier = known_ids.select(id_field, "first_batch_id", "from_history")
         seen = seen.unionByName(earlier, allowMissingColumns=True)
-    repeated = (
+    facts = (
         seen.where(F.isnotnull(id_field))
-        .groupBy(id_field)
+        .groupBy(*keys)
         .agg(
             F.expr("count(*) AS _sightings"),
             F.expr("min(first_batch_id) AS _first_batch_id"),
             F.expr("bool_or(from_history) AS in_history"),
+            F.expr("bool_or(is_anomaly) AS _flagged"),
             F.expr("bit_or(salts) AS salts"),
-            *([F.expr("collect_set(flagged_in) AS _flagged_in")] if with_model else []),
         )
-        .where("_sightings > 1 AND salts IS NOT NULL")
     )
-    flags = {
-        "in_history": "in_history",
-        "is_duplicate": "in_history OR _first_batch_id < batch_id",
-    }
+    flags = {"in_history": "in_history", "is_duplicate": "in_history OR _first_batch_id < batch_id"}
     if with_model:
-        own = f"is_anomaly AND `{id_field}` IS NOT NULL"
-        flags["ml_anomaly"] = f"{own} OR array_contains(_flagged_in, batch_id)"
+        # The model's flags stay within a batch, and the rest is summed over the id's batches.
+        of_id = Window.partitionBy(id_field)
+        totals = {"_sightings": F.sum, "_first_batch_id": F.min, "in_history": F.bool_or}
+        facts = facts.withColumns({name: total(name).over(of_id) for name, total in totals.items()})
+        flags["ml_anomaly"] = f"_flagged OR is_anomaly AND `{id_field}` IS NOT NULL"
     return (
-        salt.attach(rows, repeated, [id_field])
+        salt.attach(rows, facts.where("_sightings > 1 AND salts IS NOT NULL"), keys)
         .withColumns({name: F.expr(f"({test}) IS TRUE") for name, test in flags.items()})
-        .drop("_sightings", "_first_batch_id", "_flagged_in")
+        .drop("_sightings", "_first_batch_id", "_flagged")
     )
 
 

@@ -10,7 +10,8 @@ from dqstream.functions.times import HOUR, micros, micros_between, parse_instant
 from dqstream.operators.ordering import first_rows, percentile_value, running_total
 from dqstream.operators.parsing import parse_payloads, with_payload_keys
 from dqstream.operators.rules import TRANSACTION_RULES, RuleSet, is_rejected
-from dqstream.schemas import TRANSACTION
+from dqstream.operators.skew import Salt
+from dqstream.schemas import MESSAGE_KEY, TRANSACTION
 from dqstream.sinks.scratch import materialize
 
 _VALUE_CLASSES = ("absent", "null", "wrong_type", "blank", "filled")
@@ -55,7 +56,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 
 def field_completeness(messages: DataFrame) -> DataFrame:
-    """Per batch and field, the well-formed payloads that have it absent, null, mistyped or blank."""
+    """Per batch, how often well-formed payloads have each field absent, null, mistyped or blank."""
     tagged = payload.read_tagged(payload.tag_strings(F.col("raw_json")), TRANSACTION)
     all_filled = F.array_repeat(F.lit("filled"), len(TRANSACTION))
     classes = F.when(F.col("usual_layout"), all_filled).when(
@@ -114,11 +115,16 @@ def rejected_values(
 
 def id_conflicts(messages: DataFrame) -> DataFrame:
     """For every id on several messages, how many versions they make and which fields differ."""
+    salt = Salt(MESSAGE_KEY)
     repeated = materialize(
         parse_payloads(messages, ["transaction_id"])
         .where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")
-        .agg(F.expr("count(*) AS n_messages"), F.expr("count(DISTINCT batch_id) AS n_batches"))
+        .agg(
+            F.expr("count(*) AS n_messages"),
+            F.expr("count(DISTINCT batch_id) AS n_batches"),
+            salt.used(),
+        )
         .where("n_messages > 1")
     )
     varying = ", ".join(
@@ -127,11 +133,11 @@ def id_conflicts(messages: DataFrame) -> DataFrame:
         if name != "transaction_id"
     )
     return (
-        parse_payloads(messages)
-        .select(*TRANSACTION)
-        .join(repeated, "transaction_id")
+        salt.attach(parse_payloads(messages), repeated, ["transaction_id"])
+        .where("n_messages IS NOT NULL")
+        .select(*TRANSACTION, "n_messages", "n_batches")
         .distinct()
-        .groupBy(*repeated.columns)
+        .groupBy("transaction_id", "n_messages", "n_batches")
         .agg(
             F.expr("count(*) AS n_versions"),
             F.expr(f"concat_ws(', ', {varying}) AS differing_fields"),

@@ -18,10 +18,10 @@ class RangeIndex:
     """
 
     def __init__(self, ranges: DataFrame):
-        n_ranges, n_series, low, high = ranges.selectExpr(
+        n_ranges, self.n_series, low, high = ranges.selectExpr(
             "count(*)", "count_if(hi IS NULL)", f"min({_axis('lo')})", f"max({_axis('lo')})"
         ).first()
-        self._last_cell = n_ranges // max(n_series, 1)
+        self._last_cell = n_ranges // max(self.n_series, 1)
         self._origin = low or 0.0
         self._density = self._last_cell / max(high - low, 1e-9) if high != low else 1.0
         cells = F.sequence(self._cell("lo"), self._cell("coalesce(double(hi), double('Infinity'))"))

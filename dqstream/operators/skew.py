@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dqstream.sinks.scratch import materialize
+
 # Narrow rows (an id, or a few numbers) up to this count take some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -17,6 +19,12 @@ def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(rows) if most_rows <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
+def as_lookup(facts: DataFrame) -> DataFrame:
+    """Compute narrow per-group facts once, and mark them for broadcast if they turn out few."""
+    stored = materialize(facts)
+    return broadcast_if_small(stored, stored.count())
+
+
 class Salt:
     """Brings per-key aggregates back to their rows without gathering any key in one task.
 

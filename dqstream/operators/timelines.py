@@ -103,11 +103,10 @@ def match_corrections(broken: DataFrame, sound: DataFrame, within: timedelta) ->
     This is a forward as-of join. Both sides go on one timeline per id, so no pairs are formed.
     """
     salt = Salt(MESSAGE_KEY)
-    relevant = sound.join(broken.select("transaction_id").distinct(), "transaction_id", "left_semi")
     instants = (
         broken.select("transaction_id", F.expr("broken_at AS instant"), salt.bit().alias("salts"))
         .unionByName(
-            relevant.selectExpr("transaction_id", "sound_at AS instant", "sound_at"),
+            sound.selectExpr("transaction_id", "sound_at AS instant", "sound_at"),
             allowMissingColumns=True,
         )
         .groupBy("transaction_id", "instant")

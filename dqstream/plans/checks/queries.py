@@ -12,7 +12,7 @@ from dqstream.operators.rules import RuleSet, apply_field_rules
 from dqstream.operators.validation import validate_table
 from dqstream.schemas import MESSAGE_KEY, QUALITY_RESULTS, TRANSACTION, VERDICT
 from dqstream.sinks.scratch import scratch_folder
-from dqstream.sources.tables import load, load_messages
+from dqstream.sources.tables import load, load_messages, spread
 
 EVENT_RULES = RuleSet(
     id_field="event_id",
@@ -48,7 +48,8 @@ def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's status and reasons under the rules alone, as the batch job writes them."""
-    silver = validate_stored(load_messages(spark, data_dir), scratch_folder(spark, "validation"))
+    messages = spread(load_messages(spark, data_dir))
+    silver = validate_stored(messages, scratch_folder(spark, "validation"))
     return silver.select(*QUALITY_RESULTS, *MESSAGE_KEY)
 
 
@@ -60,7 +61,7 @@ def rule_config_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_with_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict under the rule file that was in force on its arrival."""
     verdicts = rule_files.validate_under_rule_files(
-        load_messages(spark, data_dir), load(spark, data_dir, "rule_configs")
+        spread(load_messages(spark, data_dir)), load(spark, data_dir, "rule_configs")
     )
     return verdicts.select(*MESSAGE_KEY, "config_id", *VERDICT)
 
@@ -68,20 +69,20 @@ def validate_with_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each rule file would move from one status to another."""
     return rule_files.rule_file_impact(
-        load_messages(spark, data_dir), load(spark, data_dir, "rule_configs")
+        spread(load_messages(spark, data_dir)), load(spark, data_dir, "rule_configs")
     )
 
 
 def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine that is left after routing valid messages to a clean table."""
     folder = scratch_folder(spark, "quarantine")
-    _, quarantine = split_quarantine(load_messages(spark, data_dir), folder)
+    _, quarantine = split_quarantine(spread(load_messages(spark, data_dir)), folder)
     return quarantine.select(*MESSAGE_KEY, "batch_id", *VERDICT, "raw_json")
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages with formatting faults, mended and validated again."""
-    return repair_invalid(load_messages(spark, data_dir)).select(
+    return repair_invalid(spread(load_messages(spark, data_dir))).select(
         *MESSAGE_KEY, "transaction_id", "amount", "payment_method", "status", *VERDICT
     )
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqstream.operators import sketches
+from dqstream.operators import bloom, sketches
 from dqstream.operators.parsing import parse_payloads
 from dqstream.operators.validation import validate_messages
 from dqstream.schemas import MESSAGE_KEY, VERDICT
 from dqstream.sinks.scratch import materialize, scratch_folder
 from dqstream.sinks.tables import replace_table
-from dqstream.sources.tables import load, load_messages
+from dqstream.sources.tables import load, load_messages, spread
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +26,14 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duplicate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's ids, screened against a saved Bloom filter of the ids in Silver."""
-    id_filter = sketches.build_id_filter(load(spark, data_dir, "silver_history"))
+    id_filter = bloom.build_id_filter(load(spark, data_dir, "silver_history"))
     ids = (
         parse_payloads(load_messages(spark, data_dir), ["transaction_id"])
         .where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")
         .agg(F.expr("count(*) AS n_messages"))
     )
-    return sketches.screen_ids(ids, replace_table(id_filter, scratch_folder(spark, "id-filter")))
+    return bloom.screen_ids(ids, replace_table(id_filter, scratch_folder(spark, "id-filter")))
 
 
 def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hundred random messages of each status, for people to check the verdicts."""
-    verdicts = validate_messages(load_messages(spark, data_dir))
+    verdicts = validate_messages(spread(load_messages(spark, data_dir)))
     return sketches.sample_per_status(
         materialize(verdicts.select(*MESSAGE_KEY, "transaction_id", *VERDICT))
     )

@@ -7,13 +7,13 @@ from dqstream.forest.store import ModelStore
 from dqstream.forest.training import valid_amounts
 from dqstream.operators import profiling
 from dqstream.operators.validation import validate_messages
-from dqstream.sources.tables import load, load_messages
+from dqstream.sources.tables import load, load_messages, spread
 
 
 def check_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per combination of failed checks, the newest model's included."""
     detector = Detector(ModelStore(spark, data_dir).load())
-    validated = validate_messages(load_messages(spark, data_dir), detector=detector)
+    validated = validate_messages(spread(load_messages(spark, data_dir)), detector=detector)
     return profiling.check_overlap(validated)
 
 

@@ -16,7 +16,7 @@ from dqstream.operators.rules import FOREST_ANOMALY
 from dqstream.schemas import BRONZE, MESSAGE_KEY, SILVER, VERDICT
 from dqstream.sinks.scratch import scratch_folder
 from dqstream.sinks.tables import SnapshotTable
-from dqstream.sources.replay import FeedReplay, even_cuts, halfway_cut
+from dqstream.sources.replay import FeedReplay, halfway_cut
 from dqstream.sources.tables import load, read_parquet
 from dqstream.streaming import drills
 from dqstream.streaming.base import FeedJob
@@ -80,7 +80,7 @@ def stream_resume_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_train_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate half of the batches without a model, train on them, and go on with that model."""
     feed = load(spark, data_dir, "txn_feed")
-    replay, folder = FeedReplay(feed, halfway_cut(feed)), scratch_folder(spark, "cold-start")
+    replay, folder = FeedReplay(feed, cuts=halfway_cut(feed)), scratch_folder(spark, "cold-start")
     models = ModelStore(spark, f"{folder}/models")
 
     early = ValidationJob(spark, folder)
@@ -109,7 +109,7 @@ def stream_background_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     job = RetrainingJob(spark, folder, f"{folder}/models", every_batches=6)
     job.adopt_history(load(spark, data_dir, "silver_history"))
-    replay = _replay(spark, data_dir, deliveries=3)
+    replay = _replay(spark, data_dir, parts=3)
     replay.play(job.start(replay.stream()), pause=job.await_training)
     return job.silver.read_after(None).select(
         *MESSAGE_KEY, "batch_id", "transaction_id", "amount", "model_id", "ml_anomaly", *VERDICT
@@ -176,9 +176,8 @@ def stream_partition_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _replay(spark: SparkSession, data_dir: str, deliveries: int = 2) -> FeedReplay:
-    feed = load(spark, data_dir, "txn_feed")
-    return FeedReplay(feed, even_cuts(feed, deliveries))
+def _replay(spark: SparkSession, data_dir: str, parts: int = 2) -> FeedReplay:
+    return FeedReplay(load(spark, data_dir, "txn_feed"), parts)
 
 
 def _run(spark: SparkSession, data_dir: str, job_class: type[Job], **options) -> Job:

@@ -14,7 +14,7 @@ from dqstream.sinks.known_ids import KnownIdStore
 from dqstream.sinks.scratch import scratch_folder
 from dqstream.sinks.tables import AppendTable, SnapshotTable
 from dqstream.sources.replay import increments
-from dqstream.sources.tables import load, load_messages
+from dqstream.sources.tables import load, load_messages, spread
 
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +75,5 @@ def latest_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = maintenance.LatestTransactions(spark, scratch_folder(spark, "latest"))
     latest.add_history(load(spark, data_dir, "silver_history"))
     for messages in increments(load_messages(spark, data_dir), 2):
-        latest.add_messages(messages)
+        latest.add_messages(spread(messages))
     return latest.read().select(*TRANSACTION, "msg_timestamp", "outcome")

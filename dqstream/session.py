@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Fewer messages than this are not worth a task, or a file, of their own.
+MIN_ROWS_PER_TASK = 10_000
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from dqstream import folders
 
+# Readers take a file in one piece to number its lines, so files stay at some megabytes.
+_LINES_PER_FILE = 20_000
+
 
 def send_to_folder(messages: DataFrame, folder: str) -> str:
     """Add ``raw_json`` to ``folder`` as UTF-8 JSON lines, and return the new subfolder.
@@ -14,7 +17,7 @@ def send_to_folder(messages: DataFrame, folder: str) -> str:
     """
     name = f"messages-{uuid.uuid4().hex}"
     with folders.publishing(messages.sparkSession, folder, name) as staging:
-        messages.select("raw_json").write.text(staging)
+        messages.select("raw_json").write.option("maxRecordsPerFile", _LINES_PER_FILE).text(staging)
     return f"{folder}/{name}"
 
 

@@ -3,16 +3,37 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dqstream import folders
 from dqstream.errors import DataQualityError
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a folder that every executor can reach and that lasts as long as the application."""
-    return folders.create_temporary(spark, _shared_root(spark), f"dqstream-{label}")
+    folder = folders.create_temporary(spark, _shared_root(spark), f"dqstream-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread made inside it.
+
+    It keeps work that a long-running application repeats from filling the shared folder.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folders.discard(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

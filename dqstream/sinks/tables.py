@@ -2,7 +2,7 @@
 
 Every write goes to a hidden folder and is then renamed into the table, so readers see all of it
 or none. A write made by a stream carries the last batch it covers in its folder name, which is
-how a restarted stream knows what a table already holds. Nothing is ever deleted or overwritten.
+how a restarted stream knows what a table already holds. Nothing is ever overwritten.
 
 A table has one writer at a time. An instance sees the commits that existed when it was opened,
 plus its own.
@@ -46,8 +46,8 @@ class VersionedFolder:
     @property
     def last_batch_id(self) -> int | None:
         """The batch up to which a stream has written here, if one has."""
-        covered = (commit.last_batch_id for commit in self.commits)
-        return max((batch_id for batch_id in covered if batch_id is not None), default=None)
+        covered = (commit.last_batch_id for commit in reversed(self.commits))
+        return next((batch_id for batch_id in covered if batch_id is not None), None)
 
     def holds(self, batch_id: int) -> bool:
         """Whether that batch has been written here."""
@@ -122,7 +122,25 @@ class AppendTable(Table):
 
 
 class SnapshotTable(Table):
-    """A table that is replaced as a whole: its newest version is its content."""
+    """A table that is replaced as a whole: its newest version is its content.
+
+    Of the versions that an instance wrote itself it keeps the last few, for readers that are still
+    at work on them. Versions of other runs are left alone.
+    """
+
+    kept_versions = 3
+
+    def __init__(self, spark: SparkSession, folder: str, columns: Columns):
+        super().__init__(spark, folder, columns)
+        self._own: list[Commit] = []
+
+    def publish(self, staging: str, last_batch_id: int | None = None) -> None:
+        super().publish(staging, last_batch_id)
+        self._own.append(self.commits[-1])
+        if len(self._own) > self.kept_versions:
+            superseded = self._own.pop(0)
+            self.commits.remove(superseded)
+            folders.discard(self.spark, superseded.path)
 
     def replace(self, rows: DataFrame, last_batch_id: int | None = None) -> None:
         """Make ``rows`` the content. They may be computed from the current content."""

@@ -48,3 +48,21 @@ def folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     number at a time; renaming a finished subfolder into ``folder`` achieves that.
     """
     return decode(spark.readStream.schema(ddl(FEED)).parquet(folder, recursiveFileLookup=True))
+
+
+def lines_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder of JSON-lines files of moderate size, such as ``send_to_folder`` writes.
+
+    A file is the topic of its messages, a line's number its offset, and the file's modification
+    time its arrival. As from a broker, the messages have no ``batch_id``.
+    """
+    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    lines = files.selectExpr(
+        "_metadata.file_path AS topic",
+        "0 AS msg_partition",
+        "_metadata.file_modification_time AS msg_timestamp",
+        "string(NULL) AS msg_key",
+        r"posexplode(split(value, '\n')) AS (line_no, raw_json)",
+    )
+    numbered = lines.withColumn("msg_offset", F.expr("bigint(line_no)"))
+    return numbered.where("raw_json != ''").select(*ENVELOPE, "msg_key", "raw_json")

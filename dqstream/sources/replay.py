@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dqstream import folders
+from dqstream.session import MIN_ROWS_PER_TASK
 from dqstream.sinks.scratch import scratch_folder
 from dqstream.sources.feeds import folder_stream
 
+# About a gigabyte of checked messages.
+_CACHED_ROWS_PER_CORE = 2_000_000
+
 
 def even_cuts(feed: DataFrame, parts: int) -> list[int]:
     """The batch ids after which to cut ``feed`` into up to ``parts`` pieces of similar size."""
@@ -37,19 +41,29 @@ def increments(feed: DataFrame, parts: int) -> list[DataFrame]:
 
 
 class FeedReplay:
-    """Delivers a stored feed to a file stream in batch order, cut after the ids in ``cuts``.
+    """Delivers a stored feed to a file stream in batch order.
 
     One pass without a shuffle sorts the messages into a folder per delivery. A delivery may have
     any number of files: it enters the watched folder by one rename, so it is one micro-batch.
+
+    Args:
+        feed: Stored messages in the layout ``FEED``.
+        parts: How many deliveries to aim for. There are more if they would be too large to cache.
+        cuts: The batch ids after which to cut, in place of ``parts``.
     """
 
-    def __init__(self, feed: DataFrame, cuts: Sequence[int]):
+    def __init__(self, feed: DataFrame, parts: int = 2, cuts: Sequence[int] | None = None):
         self._spark = feed.sparkSession
+        rows_per_core = feed.count() // self._spark.sparkContext.defaultParallelism
+        if cuts is None:
+            cuts = even_cuts(feed, max(parts, rows_per_core // _CACHED_ROWS_PER_CORE + 1))
+        rows_per_file = max(rows_per_core // (len(cuts) + 1), MIN_ROWS_PER_TASK)
+
         root = scratch_folder(self._spark, "replay")
         self._waiting, self._inbox = f"{root}/waiting", f"{root}/inbox"
-        delivery = " + ".join(["0", *(f"int(batch_id > {cut})" for cut in cuts)])
-        numbered = feed.withColumn("delivery", F.expr(delivery))
-        numbered.write.partitionBy("delivery").parquet(self._waiting)
+        passed = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut < feed.batch_id)
+        writer = feed.withColumn("delivery", F.size(passed)).write.partitionBy("delivery")
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(self._waiting)
         folders.create(self._spark, self._inbox)
         self._pending = sorted(
             int(name.removeprefix("delivery="))

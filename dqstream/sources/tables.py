@@ -46,6 +46,18 @@ def read_input(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     )
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Deal freshly read messages out to all cores, if their files would keep most cores idle.
+
+    Payloads compress so well that one split can hold seconds of checking. An input of any real
+    size has enough splits, and is returned as it is.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if 2 * messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores, *schemas.MESSAGE_KEY)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
     return f"{data_dir}/{name}.parquet"

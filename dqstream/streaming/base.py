@@ -17,22 +17,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dqstream import folders
 from dqstream.errors import BatchOrderError
+from dqstream.operators import bloom
 from dqstream.operators.duplicates import flag_shared_ids
 from dqstream.operators.merges import ids_of_batches, merge_ids
 from dqstream.operators.rules import TRANSACTION_RULES, RuleSet, with_verdict
-from dqstream.operators.skew import MAX_BROADCAST_ROWS
 from dqstream.operators.validation import check_messages
 from dqstream.schemas import Columns
-from dqstream.session import run_concurrently
+from dqstream.session import MIN_ROWS_PER_TASK, run_concurrently
 from dqstream.sinks.known_ids import KnownIdStore
 from dqstream.sinks.scratch import cached
 from dqstream.sinks.tables import AppendTable, SnapshotTable, Table
 
 _log = logging.getLogger(__name__)
 
-# Small micro-batches use fewer tasks, and so write fewer files.
-_MIN_ROWS_PER_TASK = 10_000
-
 
 def stream_writer(rows: DataFrame, checkpoint: str, **trigger: Any) -> DataStreamWriter:
     """A checkpointed writer. Without a ``trigger``, micro-batches follow each other at once."""
@@ -55,14 +52,8 @@ class MicroBatch:
         return min(self.n_rows, self.last_batch_id - self.first_batch_id + 1)
 
     def narrow(self, stored: DataFrame, key: str) -> DataFrame:
-        """Drop rows of a large table whose ``key`` is not in this micro-batch, if that is cheap.
-
-        When the micro-batch is small enough to broadcast its keys, the table is only scanned and
-        never shuffled. Otherwise it is returned whole, for the caller's own shuffle to sort out.
-        """
-        if self.n_rows > MAX_BROADCAST_ROWS:
-            return stored
-        return stored.join(F.broadcast(self.rows.select(key)), key, "left_semi")
+        """Drop nearly all rows of a large table whose ``key`` is not in this micro-batch."""
+        return bloom.narrow(stored, self.rows, key, self.n_rows)
 
 
 class FeedJob(ABC):
@@ -72,6 +63,7 @@ class FeedJob(ABC):
         self.spark = spark
         self.folder = folder
         self.tables: list[Table] = []
+        self._reached: int | None = None
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -81,6 +73,9 @@ class FeedJob(ABC):
     def process(self, batch: MicroBatch) -> None:
         """Bring the tables up to date with a micro-batch, which they may hold in part or whole."""
 
+    def refresh(self) -> None:
+        """Reload what the job needs beside the messages. Runs while a micro-batch is being read."""
+
     def start(
         self, messages: DataFrame, checkpoint: str | None = None, **trigger: Any
     ) -> StreamingQuery:
@@ -90,25 +85,16 @@ class FeedJob(ABC):
         tables hold. ``trigger`` is passed to ``DataStreamWriter.trigger``.
         """
         checkpoint = checkpoint or f"{self.folder}/checkpoint"
-        numbering_from = reached = None
+        first_batch_id = self._reached = None
         if "batch_id" not in messages.columns:
-            numbering_from = self._first_batch_id(checkpoint)
+            first_batch_id = self._first_batch_id(checkpoint)
             messages = messages.withColumn("batch_id", F.expr("bigint(NULL)"))
 
         def on_trigger(rows: DataFrame, epoch: int) -> None:
-            nonlocal reached
-            if numbering_from is not None:
-                rows = rows.withColumn("batch_id", F.expr(f"{numbering_from + epoch}L"))
+            if first_batch_id is not None:
+                rows = rows.withColumn("batch_id", F.expr(f"{first_batch_id + epoch}L"))
             with cached(rows):
-                extent = rows.selectExpr("count(*)", "min(batch_id)", "max(batch_id)")
-                n_rows, first, last = extent.first()
-                if n_rows == 0:
-                    return
-                if reached is not None and first <= reached:
-                    raise BatchOrderError(f"Messages of batch {first} came after batch {reached}")
-                tasks = 1 + n_rows // _MIN_ROWS_PER_TASK
-                self.process(MicroBatch(rows.coalesce(tasks), n_rows, first, last))
-                reached = last
+                self._receive(rows)
 
         writer = stream_writer(self.prepare(messages), checkpoint, **trigger)
         return writer.foreachBatch(on_trigger).start()
@@ -135,6 +121,17 @@ class FeedJob(ABC):
         self.tables.append(table := SnapshotTable(self.spark, f"{self.folder}/{name}", columns))
         return table
 
+    def _receive(self, rows: DataFrame) -> None:
+        extent = rows.selectExpr("count(*)", "min(batch_id)", "max(batch_id)")
+        (n_rows, first, last), _ = run_concurrently(self.spark, [extent.first, self.refresh])
+        if n_rows == 0:
+            return
+        if self._reached is not None and first <= self._reached:
+            raise BatchOrderError(f"Messages of batch {first} came after batch {self._reached}")
+        tasks = 1 + n_rows // MIN_ROWS_PER_TASK
+        self.process(MicroBatch(rows.coalesce(tasks), n_rows, first, last))
+        self._reached = last
+
     def _first_batch_id(self, checkpoint: str) -> int:
         # Spark counts micro-batches from 0 in every new checkpoint. The shift is kept with the
         # checkpoint, so a replayed micro-batch gets its old id and a new checkpoint gets new ids.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dqstream.functions.quality import is_problem
 from dqstream.functions.times import micros
+from dqstream.operators import bloom
 from dqstream.operators.rules import is_broken
 from dqstream.operators.timelines import (
     SPELLS,
@@ -95,7 +96,8 @@ class CorrectionMatchJob(FeedJob):
         )
         stored_sound = self.sound.read().where(_between("sound_at", earliest, latest + reach))
         sound = new_sound.select(*_SOUND).union(stored_sound)
-        news = match_corrections(broken, sound, self.within).where(
+        candidates = bloom.narrow(sound, broken, "transaction_id", batch.n_rows)
+        news = match_corrections(broken, candidates, self.within).where(
             "is_new OR least(corrected_at, known_at) IS DISTINCT FROM known_at"
         )
         self.commit(batch.last_batch_id, {self.sound: new_sound, self.updates: news})
