@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside ``folder``; a missing folder has none."""
     file_system, location = _locate(spark, folder)
@@ -33,22 +39,6 @@ def create(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Could not create {folder}")
 
 
-def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a uniquely named folder in ``parent`` that is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    create(spark, folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return folder
-
-
-def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this application made and no longer needs."""
-    file_system, location = _locate(spark, folder)
-    file_system.cancelDeleteOnExit(location)
-    file_system.delete(location, True)
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give ``source`` its final name in one step. An existing target is never replaced."""
     file_system, destination = _locate(spark, target)
@@ -58,14 +48,50 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def staging_path(parent: str) -> str:
-    """An unused path in ``parent`` that Spark's readers skip because of its underscore."""
-    return f"{parent}/_staging-{uuid.uuid4().hex}"
+class OwnFolder:
+    """A folder under a name that nothing had before. No other kind of folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self._path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        """Where the folder is now."""
+        return self._path
+
+    def create_until_exit(self) -> None:
+        """Make the folder, and have it removed when the application ends."""
+        create(self._spark, self._path)
+        file_system, location = _locate(self._spark, self._path)
+        file_system.deleteOnExit(location)
+
+    def publish_as(self, target: str) -> None:
+        """Rename the folder to a path that is still free."""
+        rename(self._spark, self._path, target)
+        self._path = target
+
+    def remove(self) -> None:
+        """Remove the folder with all it holds."""
+        file_system, location = _locate(self._spark, self._path)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def staged(spark: SparkSession, parent: str) -> Iterator[OwnFolder]:
+    """Yield a folder to write, which readers skip for its underscore. A failed one is removed."""
+    staging = OwnFolder(spark, parent, "_staging")
+    try:
+        yield staging
+    except Exception:
+        staging.remove()
+        raise
 
 
 @contextmanager
 def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a hidden path to write to; it becomes ``parent/name`` if the block succeeds."""
-    staging = staging_path(parent)
-    yield staging
-    rename(spark, staging, f"{parent}/{name}")
+    with staged(spark, parent) as staging:
+        yield staging.path
+    staging.publish_as(f"{parent}/{name}")

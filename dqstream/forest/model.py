@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqstream.forest import trees
@@ -26,7 +26,6 @@ from dqstream.sinks.scratch import materialize
 cloudpickle.register_pickle_by_value(trees)
 
 MAX_FOREST_NODES = 1_000_000
-_MAX_INLINED_INTERVALS = 64
 
 
 class Forest:
@@ -35,12 +34,23 @@ class Forest:
     ``models`` has a row per forest, with its size and ``score_threshold``, and ``nodes`` has its
     trees. Methods that take ``on`` pick each row's forest by those key columns (``model_id`` or
     ``segment``). Without it, and always with several features, there must be at most one forest.
+
+    A saved model also knows its ``model_id``, and the column ``segment_by`` if it has segments.
     """
 
-    def __init__(self, models: DataFrame, nodes: DataFrame, features: Sequence[str] = ("amount",)):
+    def __init__(
+        self,
+        models: DataFrame,
+        nodes: DataFrame,
+        features: Sequence[str] = ("amount",),
+        model_id: int | None = None,
+        segment_by: str | None = None,
+    ):
         self.models = models
         self.nodes = nodes
         self.features = list(features)
+        self.model_id = model_id
+        self.segment_by = segment_by
 
     @cached_property
     def steps(self) -> DataFrame:
@@ -113,37 +123,3 @@ def _by_node_number(tree: pd.DataFrame) -> dict[str, np.ndarray]:
     position[tree.node_no] = np.arange(len(tree))
     names = ("is_leaf", "feature_no", "split_value", "path_length")
     return {name: tree[name].to_numpy()[position] for name in names}
-
-
-class Detector:
-    """Flags rows with one forest over one feature, when the scores themselves are not needed.
-
-    A forest usually flags only a few ranges, which become a plain predicate: no join and no
-    Python. One that flags many is applied through its scores instead.
-    """
-
-    def __init__(self, forest: Forest):
-        self._forest = forest
-        (self._feature,) = forest.features
-        self._intervals = forest.intervals().select("lo", "hi").take(_MAX_INLINED_INTERVALS + 1)
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_anomaly``; it is false for a null or NaN value."""
-        if len(self._intervals) > _MAX_INLINED_INTERVALS:
-            return self._forest.assess(rows).drop("score", "threshold")
-        return rows.withColumn("is_anomaly", self._predicate())
-
-    def is_anomaly(self, value: float | None) -> bool:
-        """The verdict on a single value, for spot checks."""
-        row = self._forest.models.sparkSession.range(1, numPartitions=1)
-        return self(row.select(F.lit(value).cast("double").alias(self._feature))).first().is_anomaly
-
-    def _predicate(self) -> Column:
-        value = f"`{self._feature}`"
-        tests = ["false"]
-        for lo, hi in self._intervals:
-            above = "true" if lo is None else f"{value} >= {lo!r}D"
-            # NaN sorts above infinity, so even the topmost range leaves it out.
-            below = f"{value} <= double('Infinity')" if hi is None else f"{value} < {hi!r}D"
-            tests.append(f"{above} AND {below}")
-        return F.expr(f"({' OR '.join(tests)}) IS TRUE")

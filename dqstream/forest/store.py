@@ -1,5 +1,7 @@
 """Saved models: two Parquet tables in one folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from dqstream import folders
 from dqstream.errors import ModelNotFoundError
 from dqstream.forest.model import Forest
 from dqstream.schemas import Columns
+from dqstream.session import run_concurrently
 from dqstream.sources.tables import read_parquet, table_path
 
 MODELS = {
@@ -14,6 +17,7 @@ MODELS = {
     "segment": "string",
     "saved_at": "timestamp",
     "features": "array<string>",
+    "segment_by": "string",
     "n_trees": "int",
     "sample_size": "int",
     "score_threshold": "double",
@@ -46,30 +50,29 @@ class ModelStore:
         self._models_path = table_path(folder, "forest_models")
         self._nodes_path = table_path(folder, "forest_nodes")
 
-    def newest_id(self) -> int | None:
-        """The id of the newest model, if there is one."""
-        return self._read(self._models_path, MODELS).agg(F.max("model_id")).first()[0]
+    def newest(self, newer_than: int | None = None) -> Forest | None:
+        """The newest model; None if there is none, or none with an id above ``newer_than``."""
+        return self._newest_where("true" if newer_than is None else f"model_id > {newer_than}")
 
     def load(self, model_id: int | None = None) -> Forest:
         """The model with that id, by default the newest."""
-        models = self._read(self._models_path, MODELS)
-        wanted = models if model_id is None else models.where(f"model_id = {model_id}")
-        found = wanted.select("model_id", "features").orderBy(F.desc("model_id")).first()
+        found = self.newest() if model_id is None else self._newest_where(f"model_id = {model_id}")
         if found is None:
             which = "model" if model_id is None else f"model {model_id}"
             raise ModelNotFoundError(f"There is no saved {which} in {self.folder}; train one first")
-        own = f"model_id = {found.model_id}"
-        nodes = self._read(self._nodes_path, NODES)
-        return Forest(models.where(own), nodes.where(own), found.features)
+        return found
 
     def load_versions(self) -> Forest:
         """All models that are a single forest over the amount."""
         models = self._read(self._models_path, MODELS)
         nodes = self._read(self._nodes_path, NODES)
-        return Forest(models.where("segment = '' AND features = array('amount')"), nodes)
+        return Forest(models.where("segment_by IS NULL AND features = array('amount')"), nodes)
 
-    def save(self, forest: Forest) -> int | None:
-        """Add ``forest`` as the newest model and return its id; None if nothing was fitted."""
+    def save(self, forest: Forest, segment_by: str | None = None) -> int | None:
+        """Add ``forest`` as the newest model and return its id; None if nothing was fitted.
+
+        ``segment_by`` names the column whose values the forest's segments are.
+        """
         if forest.models.isEmpty():
             return None
         # Trees without a model row are left by an interrupted save; their id is not used again.
@@ -77,12 +80,34 @@ class ModelStore:
         taken = [int(name.partition("=")[2]) for name in names if name.startswith("model_id=")]
         model_id = max(taken, default=0) + 1
         described = forest.models.withColumns(
-            {"saved_at": F.current_timestamp(), "features": F.lit(forest.features)}
+            {
+                "saved_at": F.current_timestamp(),
+                "features": F.lit(forest.features),
+                "segment_by": F.lit(segment_by).cast("string"),
+            }
         )
-        self._write(self._nodes_path, forest.nodes.select(*NODES), model_id)
-        self._write(self._models_path, described.select(*MODELS), model_id)
+        publishing = partial(folders.publishing, self.spark, name=f"model_id={model_id}")
+        with publishing(self._models_path) as models, publishing(self._nodes_path) as nodes:
+            run_concurrently(
+                self.spark,
+                [
+                    lambda: forest.nodes.select(*NODES).drop("model_id").write.parquet(nodes),
+                    lambda: described.select(*MODELS).drop("model_id").write.parquet(models),
+                ],
+            )
         return model_id
 
+    def _newest_where(self, condition: str) -> Forest | None:
+        if not folders.exists(self.spark, self._models_path):
+            return None
+        models = self._read(self._models_path, MODELS)
+        found = models.where(condition).drop("saved_at").orderBy(F.desc("model_id")).first()
+        if found is None:
+            return None
+        own = f"model_id = {found.model_id}"
+        nodes = self._read(self._nodes_path, NODES).where(own)
+        return Forest(models.where(own), nodes, found.features, found.model_id, found.segment_by)
+
     def _read(self, path: str, columns: Columns) -> DataFrame:
         paths = [path] if folders.exists(self.spark, path) else []
         return read_parquet(self.spark, columns, *paths).selectExpr(
@@ -91,7 +116,3 @@ class ModelStore:
                 for name in columns
             )
         )
-
-    def _write(self, path: str, rows: DataFrame, model_id: int) -> None:
-        with folders.publishing(self.spark, path, f"model_id={model_id}") as staging:
-            rows.drop("model_id").write.parquet(staging)

@@ -1,10 +1,9 @@
 """Jobs that keep the stored tables in order. None of them changes its input."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqstream.forest.detector import Detector
 from dqstream.functions.times import utc_date
 from dqstream.operators import merges, repair
 from dqstream.operators.audits import require_same_messages
@@ -68,9 +67,7 @@ def repair_replays(silver: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     )
 
 
-def rescore_silver(
-    silver: DataFrame, detector: Callable[[DataFrame], DataFrame], target: SnapshotTable
-) -> DataFrame:
+def rescore_silver(silver: DataFrame, detector: Detector, target: SnapshotTable) -> DataFrame:
     """Write all of Silver to ``target`` under a new model; return the rows whose status changed."""
     rescored = repair.rescore(silver, detector)
     target.replace(rescored)

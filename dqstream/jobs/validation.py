@@ -1,10 +1,9 @@
 """Validation of stored messages as batch jobs."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dqstream.forest.detector import Detector
 from dqstream.functions.quality import is_problem
 from dqstream.operators.audits import missing_from, require_same_messages
 from dqstream.operators.merges import ids_of_history
@@ -33,7 +32,7 @@ def validate_stored(
     messages: DataFrame,
     folder: str,
     rules: RuleSet = TRANSACTION_RULES,
-    detector: Callable[[DataFrame], DataFrame] | None = None,
+    detector: Detector | None = None,
 ) -> DataFrame:
     """Replace ``silver`` and ``quality_results`` in ``folder``, and return the Silver rows."""
     spark = messages.sparkSession

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dqstream.errors import ReconciliationError
 from dqstream.functions.times import utc_date
+from dqstream.operators.skew import as_lookup
 from dqstream.schemas import MESSAGE_KEY
 
 # Offsets are compared within blocks of 2^12, those within blocks of 2^24, and those all together.
@@ -18,6 +19,14 @@ def missing_from(rows: DataFrame, table: DataFrame) -> DataFrame:
     return rows.join(table.select(*MESSAGE_KEY).distinct(), list(MESSAGE_KEY), "left_anti")
 
 
+def beyond_offsets(messages: DataFrame, table: DataFrame) -> DataFrame:
+    """The messages that lie past their partition's last offset in ``table``. Works on streams."""
+    partition = ["topic", "msg_partition"]
+    reached = as_lookup(table.groupBy(*partition).agg(F.expr("max(msg_offset) AS _reached")))
+    marked = messages.join(reached, partition, "left")
+    return marked.where("_reached IS NULL OR msg_offset > _reached").select(*messages.columns)
+
+
 def require_same_messages(expected: DataFrame, written: DataFrame) -> None:
     """Raise unless both hold the same messages equally often.
 

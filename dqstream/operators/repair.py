@@ -1,11 +1,11 @@
 """Mending harmless faults in messages, and bringing the verdicts in Silver up to date."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dqstream.forest.detector import Detector
 from dqstream.functions import payload
 from dqstream.functions.quality import ANOMALY, DUPLICATE, VALID, sums
 from dqstream.operators.duplicates import flag_shared_ids
@@ -50,7 +50,7 @@ def repair_invalid(messages: DataFrame) -> DataFrame:
     return with_verdict(apply_field_rules(flagged.where("NOT is_duplicate")))
 
 
-def rescore(silver: DataFrame, detector: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def rescore(silver: DataFrame, detector: Detector) -> DataFrame:
     """Decide again between valid and anomaly, keeping the former status in ``old_status``.
 
     Silver need not say which rows shared a batch, so each row goes by its own amount. Rows of any

@@ -1,10 +1,11 @@
 """The complete validation of messages or of an already typed table."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dqstream.forest.detector import Detector
 from dqstream.functions.quality import quality_score, status_counts
 from dqstream.functions.times import iso_text
 from dqstream.operators.duplicates import flag_shared_ids
@@ -28,7 +29,7 @@ def validate_messages(
     messages: DataFrame,
     rules: RuleSet = TRANSACTION_RULES,
     *,
-    detector: Callable[[DataFrame], DataFrame] | None = None,
+    detector: Detector | None = None,
     known_ids: DataFrame | None = None,
     identity: Iterable[str] = MESSAGE_KEY,
 ) -> DataFrame:
@@ -40,7 +41,7 @@ def validate_messages(
     Args:
         messages: Rows with ``raw_json``, ``batch_id`` and the ``identity`` columns.
         rules: The limits and lists to apply.
-        detector: Adds ``is_anomaly`` to rows with an amount. Without it, only rules apply.
+        detector: The model's check. Without it, only rules apply.
         known_ids: Ids met before these messages; see ``flag_shared_ids``.
         identity: Columns that tell messages apart.
     """
@@ -48,8 +49,8 @@ def validate_messages(
     if detector is None:
         sightings = parse_payloads(messages, ["transaction_id"])
     else:
-        checked = detector(checked)
-        sightings = detector(parse_payloads(messages, ["transaction_id", "amount"]))
+        fields = [name for name in TRANSACTION if name in ("transaction_id", *detector.inputs)]
+        checked, sightings = detector(checked), detector(parse_payloads(messages, fields))
     flagged = flag_shared_ids(checked, sightings=sightings, known_ids=known_ids, identity=identity)
     return with_verdict(flagged, rules)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dqstream.forest import studies
-from dqstream.forest.model import Detector
+from dqstream.forest.detector import Detector
 from dqstream.forest.patterns import fit_pattern_forest
 from dqstream.forest.steps import leaf_ranges
 from dqstream.forest.store import ModelStore

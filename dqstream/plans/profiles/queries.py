@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dqstream.forest.model import Detector
+from dqstream.forest.detector import Detector
 from dqstream.forest.store import ModelStore
 from dqstream.forest.training import valid_amounts
 from dqstream.operators import profiling

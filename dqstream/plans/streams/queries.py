@@ -1,7 +1,7 @@
 """The streaming jobs, run over a replay of the stored feed until it ends.
 
-A replay is a backlog, so it is delivered in a few large micro-batches of many batches each. The
-jobs give the same results however the batches are grouped.
+A replay is a backlog, so it is delivered in micro-batches as large as the cluster can cache, each
+of many batches. The jobs give the same results however the batches are grouped.
 """
 
 from typing import TypeVar
@@ -17,7 +17,7 @@ from dqstream.schemas import BRONZE, MESSAGE_KEY, SILVER, VERDICT
 from dqstream.sinks.scratch import scratch_folder
 from dqstream.sinks.tables import SnapshotTable
 from dqstream.sources.replay import FeedReplay, halfway_cut
-from dqstream.sources.tables import load, read_parquet
+from dqstream.sources.tables import load, read_parquet, table_path
 from dqstream.streaming import drills
 from dqstream.streaming.base import FeedJob
 from dqstream.streaming.dedupe import ExpiringDuplicateJob, FirstOccurrenceJob
@@ -49,13 +49,13 @@ def stream_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash and restart the validation stream, and count each batch's rows in every table."""
-    replay, folder = _replay(spark, data_dir), scratch_folder(spark, "drill")
+    replay, folder = _replay(spark, data_dir, parts=2), scratch_folder(spark, "drill")
     return drills.rows_per_batch(drills.run_with_crashes(spark, replay, folder, data_dir))
 
 
 def stream_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate part of the feed, then all of it with a new checkpoint; count the Silver rows."""
-    replay, folder = _replay(spark, data_dir), scratch_folder(spark, "drill")
+    replay, folder = _replay(spark, data_dir, parts=2), scratch_folder(spark, "drill")
     replay.play(ValidationJob(spark, folder).start(replay.stream()), deliveries=1)
     job = ValidationJob(spark, folder)
     replay.play(job.start(replay.stream(), checkpoint=f"{folder}/new_checkpoint"))
@@ -79,8 +79,8 @@ def stream_resume_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_train_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate half of the batches without a model, train on them, and go on with that model."""
-    feed = load(spark, data_dir, "txn_feed")
-    replay, folder = FeedReplay(feed, cuts=halfway_cut(feed)), scratch_folder(spark, "cold-start")
+    replay = _replay(spark, data_dir, cuts=halfway_cut(load(spark, data_dir, "txn_feed")))
+    folder = scratch_folder(spark, "cold-start")
     models = ModelStore(spark, f"{folder}/models")
 
     early = ValidationJob(spark, folder)
@@ -124,7 +124,8 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw feed, and return the Bronze table."""
     replay, folder = _replay(spark, data_dir), scratch_folder(spark, "stream")
-    replay.play(land_bronze(replay.stream(), f"{folder}/bronze", f"{folder}/checkpoint"))
+    messages = replay.stream(on_all_cores=False)
+    replay.play(land_bronze(messages, f"{folder}/bronze", f"{folder}/checkpoint"))
     return read_parquet(spark, BRONZE, f"{folder}/bronze")
 
 
@@ -172,12 +173,12 @@ def stream_partition_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of over an hour in which a partition delivered nothing."""
     replay, folder = _replay(spark, data_dir), scratch_folder(spark, "stream")
     table = SnapshotTable(spark, f"{folder}/silences", SILENCES)
-    replay.play(watch_silences(replay.stream(), table, f"{folder}/checkpoint"))
+    replay.play(watch_silences(replay.stream(on_all_cores=False), table, f"{folder}/checkpoint"))
     return table.read()
 
 
-def _replay(spark: SparkSession, data_dir: str, parts: int = 2) -> FeedReplay:
-    return FeedReplay(load(spark, data_dir, "txn_feed"), parts)
+def _replay(spark: SparkSession, data_dir: str, **cutting) -> FeedReplay:
+    return FeedReplay(spark, table_path(data_dir, "txn_feed"), **cutting)
 
 
 def _run(spark: SparkSession, data_dir: str, job_class: type[Job], **options) -> Job:

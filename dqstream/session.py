@@ -11,6 +11,8 @@ T = TypeVar("T")
 
 # Fewer messages than this are not worth a task, or a file, of their own.
 MIN_ROWS_PER_TASK = 10_000
+# About a gigabyte of checked messages: the most that a micro-batch should hold per core.
+MAX_CACHED_ROWS_PER_CORE = 2_000_000
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +20,10 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch runs more pieces of generated code than the default cache holds, and with a
+    # class loader per session, streams could not share them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -7,33 +7,34 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dqstream import folders
 from dqstream.errors import DataQualityError
+from dqstream.folders import OwnFolder
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a folder that every executor can reach and that lasts as long as the application."""
-    folder = folders.create_temporary(spark, _shared_root(spark), f"dqstream-{label}")
+    folder = OwnFolder(spark, _shared_root(spark), f"dqstream-{label}")
+    folder.create_until_exit()
     _made_in_scope.get([]).append(folder)
-    return folder
+    return folder.path
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove, when the block ends, the scratch folders that this thread made inside it.
 
     It keeps work that a long-running application repeats from filling the shared folder.
     """
-    made: list[str] = []
+    made: list[OwnFolder] = []
     outer = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            folders.discard(spark, folder)
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

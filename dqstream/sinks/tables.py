@@ -53,19 +53,19 @@ class VersionedFolder:
         """Whether that batch has been written here."""
         return self.last_batch_id is not None and batch_id <= self.last_batch_id
 
-    def publish(self, staging: str, last_batch_id: int | None = None) -> None:
+    def publish(self, staging: folders.OwnFolder, last_batch_id: int | None = None) -> None:
         """Make a completely written staging folder the next commit."""
         number = self.commits[-1].number + 1 if self.commits else 1
         suffix = "" if last_batch_id is None else f"_batch_{last_batch_id}"
         path = f"{self.folder}/{self.prefix}{number:09d}{suffix}"
-        folders.rename(self.spark, staging, path)
+        staging.publish_as(path)
         self.commits.append(Commit(number, last_batch_id, path))
 
     @contextmanager
     def next_commit(self) -> Iterator[str]:
         """Yield a path to write and check; it is published only if the block succeeds."""
-        staging = folders.staging_path(self.folder)
-        yield staging
+        with folders.staged(self.spark, self.folder) as staging:
+            yield staging.path
         self.publish(staging)
 
 
@@ -81,10 +81,10 @@ class Table(VersionedFolder):
         last = self.last_batch_id
         return rows if last is None else rows.where(f"batch_id > {last}")
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write ``rows`` where readers do not see them yet, and return the path to publish."""
-        staging = folders.staging_path(self.folder)
-        rows.select(*self.columns).write.parquet(staging)
+    def stage(self, rows: DataFrame) -> folders.OwnFolder:
+        """Write ``rows`` where readers do not see them yet, and return the folder to publish."""
+        with folders.staged(self.spark, self.folder) as staging:
+            rows.select(*self.columns).write.parquet(staging.path)
         return staging
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
@@ -132,15 +132,15 @@ class SnapshotTable(Table):
 
     def __init__(self, spark: SparkSession, folder: str, columns: Columns):
         super().__init__(spark, folder, columns)
-        self._own: list[Commit] = []
+        self._own: list[folders.OwnFolder] = []
 
-    def publish(self, staging: str, last_batch_id: int | None = None) -> None:
+    def publish(self, staging: folders.OwnFolder, last_batch_id: int | None = None) -> None:
         super().publish(staging, last_batch_id)
-        self._own.append(self.commits[-1])
+        self._own.append(staging)
         if len(self._own) > self.kept_versions:
             superseded = self._own.pop(0)
-            self.commits.remove(superseded)
-            folders.discard(self.spark, superseded.path)
+            self.commits = [commit for commit in self.commits if commit.path != superseded.path]
+            superseded.remove()
 
     def replace(self, rows: DataFrame, last_batch_id: int | None = None) -> None:
         """Make ``rows`` the content. They may be computed from the current content."""

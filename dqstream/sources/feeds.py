@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqstream import folders
 from dqstream.schemas import ENVELOPE, FEED, ddl
+from dqstream.session import MAX_CACHED_ROWS_PER_CORE
 
 DEFAULT_SERVERS = "localhost:9092"
 DEFAULT_TOPIC = "business_transactions"
@@ -35,9 +37,17 @@ def broker_stream(
     """Follow a Kafka topic from its latest offsets. Needs Spark's Kafka connector.
 
     The messages have no ``batch_id``: the job that consumes them numbers each micro-batch.
-    ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or ``minPartitions``.
+    ``options`` go to the connector, and win over the defaults. Those split a busy partition
+    between tasks, and work off a backlog in micro-batches that fit into the cache.
     """
-    defaults = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "latest",
+        "minPartitions": str(cores),
+        "maxOffsetsPerTrigger": str(cores * MAX_CACHED_ROWS_PER_CORE),
+    }
     return from_broker_records(spark.readStream.load(format="kafka", **defaults | options))
 
 
@@ -50,6 +60,15 @@ def folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     return decode(spark.readStream.schema(ddl(FEED)).parquet(folder, recursiveFileLookup=True))
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored feed, a Parquet file or folder, as a stream that delivers it all at once."""
+    if folders.is_file(spark, path):
+        # The file source takes no single file, but it takes a pattern that matches just one.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return decode(spark.readStream.schema(ddl(FEED)).parquet(path))
+
+
 def lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder of JSON-lines files of moderate size, such as ``send_to_folder`` writes.
 

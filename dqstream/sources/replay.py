@@ -3,17 +3,16 @@
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dqstream import folders
-from dqstream.session import MIN_ROWS_PER_TASK
+from dqstream.schemas import FEED
+from dqstream.session import MAX_CACHED_ROWS_PER_CORE, MIN_ROWS_PER_TASK
 from dqstream.sinks.scratch import scratch_folder
-from dqstream.sources.feeds import folder_stream
-
-# About a gigabyte of checked messages.
-_CACHED_ROWS_PER_CORE = 2_000_000
+from dqstream.sources.feeds import folder_stream, table_stream
+from dqstream.sources.tables import read_parquet, spread
 
 
 def even_cuts(feed: DataFrame, parts: int) -> list[int]:
@@ -21,7 +20,8 @@ def even_cuts(feed: DataFrame, parts: int) -> list[int]:
     if parts < 2:
         return []
     fractions = [part / parts for part in range(1, parts)]
-    return sorted(set(feed.agg(F.percentile_approx("batch_id", fractions, 100)).first()[0] or ()))
+    cuts = feed.agg(F.percentile_approx("batch_id", fractions, 20 * parts)).first()[0]
+    return sorted(set(cuts or ()))
 
 
 def halfway_cut(feed: DataFrame) -> list[int]:
@@ -41,39 +41,41 @@ def increments(feed: DataFrame, parts: int) -> list[DataFrame]:
 
 
 class FeedReplay:
-    """Delivers a stored feed to a file stream in batch order.
+    """Delivers a stored feed to a file stream in batch order, one micro-batch per delivery.
 
-    One pass without a shuffle sorts the messages into a folder per delivery. A delivery may have
-    any number of files: it enters the watched folder by one rename, so it is one micro-batch.
+    A feed that needs no cutting is streamed from where it lies. Otherwise one pass without a
+    shuffle sorts the messages into a folder per delivery. A delivery may have any number of
+    files, since it enters the watched folder by one rename.
 
     Args:
-        feed: Stored messages in the layout ``FEED``.
+        spark: The session.
+        path: A Parquet table in the layout ``FEED``.
         parts: How many deliveries to aim for. There are more if they would be too large to cache.
         cuts: The batch ids after which to cut, in place of ``parts``.
     """
 
-    def __init__(self, feed: DataFrame, parts: int = 2, cuts: Sequence[int] | None = None):
-        self._spark = feed.sparkSession
-        rows_per_core = feed.count() // self._spark.sparkContext.defaultParallelism
+    def __init__(
+        self, spark: SparkSession, path: str, parts: int = 1, cuts: Sequence[int] | None = None
+    ):
+        self._spark, self._path = spark, path
+        self._feed = read_parquet(spark, FEED, path)
+        self._root: str | None = None
+        self._pending: list[int] = []
+        rows_per_core = self._feed.count() // spark.sparkContext.defaultParallelism
         if cuts is None:
-            cuts = even_cuts(feed, max(parts, rows_per_core // _CACHED_ROWS_PER_CORE + 1))
-        rows_per_file = max(rows_per_core // (len(cuts) + 1), MIN_ROWS_PER_TASK)
-
-        root = scratch_folder(self._spark, "replay")
-        self._waiting, self._inbox = f"{root}/waiting", f"{root}/inbox"
-        passed = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut < feed.batch_id)
-        writer = feed.withColumn("delivery", F.size(passed)).write.partitionBy("delivery")
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(self._waiting)
-        folders.create(self._spark, self._inbox)
-        self._pending = sorted(
-            int(name.removeprefix("delivery="))
-            for name in folders.children(self._spark, self._waiting)
-            if name.startswith("delivery=")
-        )
+            cuts = even_cuts(self._feed, max(parts, rows_per_core // MAX_CACHED_ROWS_PER_CORE + 1))
+        if cuts:
+            self._cut(cuts, max(rows_per_core // (len(cuts) + 1), MIN_ROWS_PER_TASK))
+
+    def stream(self, on_all_cores: bool = True) -> DataFrame:
+        """The messages delivered so far and from now on.
 
-    def stream(self) -> DataFrame:
-        """The messages delivered so far and from now on."""
-        return folder_stream(self._spark, self._inbox)
+        Jobs that do not parse payloads gain nothing from ``on_all_cores``; see ``spread``.
+        """
+        if self._root:
+            return folder_stream(self._spark, f"{self._root}/inbox")
+        messages = table_stream(self._spark, self._path)
+        return spread(messages, stored_as=self._feed) if on_all_cores else messages
 
     def play(
         self,
@@ -83,24 +85,34 @@ class FeedReplay:
     ) -> None:
         """Give ``query`` the next ``deliveries`` (by default all) one by one, then stop it.
 
-        The query first catches up with what was delivered before it started. ``pause`` stands in
-        for the time that passed between deliveries when the feed was live.
+        The query first catches up with what was delivered before it started, which for an uncut
+        feed is everything. ``pause`` stands in for the time that passed between deliveries when
+        the feed was live.
         """
         try:
-            _drain(query)
+            query.processAllAvailable()
             for _ in self._pending[:deliveries]:
                 self._deliver(self._pending.pop(0))
-                _drain(query)
+                # The first wait can be ended by a poll that listed the folder just before.
+                query.processAllAvailable()
+                query.processAllAvailable()
                 if pause:
                     pause()
         finally:
             query.stop()
 
-    def _deliver(self, number: int) -> None:
-        folders.rename(self._spark, f"{self._waiting}/delivery={number}", f"{self._inbox}/{number}")
-
+    def _cut(self, cuts: Sequence[int], rows_per_file: int) -> None:
+        self._root = scratch_folder(self._spark, "replay")
+        passed = F.filter(F.lit(list(cuts)), lambda cut: cut < F.col("batch_id"))
+        writer = self._feed.withColumn("delivery", F.size(passed)).write.partitionBy("delivery")
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._root}/waiting")
+        folders.create(self._spark, f"{self._root}/inbox")
+        self._pending = sorted(
+            int(name.removeprefix("delivery="))
+            for name in folders.children(self._spark, f"{self._root}/waiting")
+            if name.startswith("delivery=")
+        )
 
-def _drain(query: StreamingQuery) -> None:
-    # The first wait can be ended by a poll that listed the folder just before the files arrived.
-    query.processAllAvailable()
-    query.processAllAvailable()
+    def _deliver(self, number: int) -> None:
+        waiting, delivered = f"waiting/delivery={number}", f"inbox/{number}"
+        folders.rename(self._spark, f"{self._root}/{waiting}", f"{self._root}/{delivered}")

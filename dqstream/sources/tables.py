@@ -46,16 +46,16 @@ def read_input(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     )
 
 
-def spread(messages: DataFrame) -> DataFrame:
+def spread(messages: DataFrame, stored_as: DataFrame | None = None) -> DataFrame:
     """Deal freshly read messages out to all cores, if their files would keep most cores idle.
 
     Payloads compress so well that one split can hold seconds of checking. An input of any real
-    size has enough splits, and is returned as it is.
+    size has enough splits, and is returned as it is. A stream has no splits to count, so pass the
+    same files read as a table in ``stored_as``.
     """
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    if 2 * messages.rdd.getNumPartitions() >= cores:
-        return messages
-    return messages.repartition(cores, *schemas.MESSAGE_KEY)
+    splits = (messages if stored_as is None else stored_as).rdd.getNumPartitions()
+    return messages if 2 * splits >= cores else messages.repartition(cores, *schemas.MESSAGE_KEY)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -76,6 +76,13 @@ class FeedJob(ABC):
     def refresh(self) -> None:
         """Reload what the job needs beside the messages. Runs while a micro-batch is being read."""
 
+    def skip_processed(self, messages: DataFrame, first_batch_id: int) -> DataFrame:
+        """Drop messages that earlier checkpoints put into batches before ``first_batch_id``.
+
+        Only a job that stores every message can tell which those are.
+        """
+        return messages
+
     def start(
         self, messages: DataFrame, checkpoint: str | None = None, **trigger: Any
     ) -> StreamingQuery:
@@ -88,6 +95,8 @@ class FeedJob(ABC):
         first_batch_id = self._reached = None
         if "batch_id" not in messages.columns:
             first_batch_id = self._first_batch_id(checkpoint)
+            if first_batch_id > 0:
+                messages = self.skip_processed(messages, first_batch_id)
             messages = messages.withColumn("batch_id", F.expr("bigint(NULL)"))
 
         def on_trigger(rows: DataFrame, epoch: int) -> None:
