@@ -24,12 +24,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside ``folder``; a missing folder has none."""
+def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names inside ``folder`` that start with ``prefix``; a missing folder has none."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, wanted))
 
 
 def create(spark: SparkSession, folder: str) -> None:

@@ -76,9 +76,8 @@ class ModelStore:
         if forest.models.isEmpty():
             return None
         # Trees without a model row are left by an interrupted save; their id is not used again.
-        names = folders.children(self.spark, self._nodes_path)
-        taken = [int(name.partition("=")[2]) for name in names if name.startswith("model_id=")]
-        model_id = max(taken, default=0) + 1
+        taken = folders.children(self.spark, self._nodes_path, "model_id=")
+        model_id = max((int(name.partition("=")[2]) for name in taken), default=0) + 1
         described = forest.models.withColumns(
             {
                 "saved_at": F.current_timestamp(),

@@ -18,6 +18,16 @@ from dqstream.operators.ranges import RangeIndex
 from dqstream.sinks.scratch import materialize
 
 
+def summarize_fit(amounts: DataFrame) -> DataFrame:
+    """Per forest, its training rows, how many it flags, and the extreme amounts that it accepts."""
+    return amounts.groupBy("segment", "threshold").agg(
+        F.expr("sum(n_rows) AS training_rows"),
+        F.expr("sum(if(is_anomaly, n_rows, 0)) AS anomalies"),
+        F.expr("min(amount) FILTER (WHERE NOT is_anomaly) AS min_accepted"),
+        F.expr("max(amount) FILTER (WHERE NOT is_anomaly) AS max_accepted"),
+    )
+
+
 def anomalous_ids(assessed: DataFrame) -> DataFrame:
     """Per batch, the ids with an anomalous message, and how many messages share their flag."""
     return (

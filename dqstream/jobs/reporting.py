@@ -45,7 +45,7 @@ def refresh_reports(
             layouts = run_concurrently(spark, [partial(write, name, staging) for name in builders])
     except (PySparkException, Py4JJavaError) as error:
         raise DataQualityError(
-            f"No report was replaced: building them from {silver_folder} and {metrics_folder} failed"
+            f"Reporting on {silver_folder} and {metrics_folder} failed; no report was replaced"
         ) from error
     return {
         name: spark.read.schema(layout).parquet(f"{published.commits[-1].path}/{name}")

@@ -20,6 +20,7 @@ from dqstream.schemas import (
     VERDICT,
 )
 from dqstream.session import run_concurrently
+from dqstream.sinks.known_ids import KnownIdStore
 from dqstream.sinks.scratch import cached, materialize
 from dqstream.sinks.tables import AppendTable, SnapshotTable, VersionedFolder
 from dqstream.sources.tables import read_parquet
@@ -80,12 +81,17 @@ def split_quarantine(
 
 
 def backfill_silver(
-    bronze: DataFrame, silver: AppendTable, rules: RuleSet = TRANSACTION_RULES
+    bronze: DataFrame,
+    silver: AppendTable,
+    rules: RuleSet = TRANSACTION_RULES,
+    known_ids: KnownIdStore | None = None,
 ) -> DataFrame:
     """Validate the Bronze messages that Silver lacks, append them, and return them as written.
 
     They count as one batch after everything in Silver, since the batch numbers of the runs that
     landed them say nothing about their order. A second run finds nothing to add.
+
+    With ``known_ids``, a stream that uses that store will know the added ids as history.
     """
     existing = silver.read()
     archived = bronze.select(*ENVELOPE, "raw_json").dropDuplicates(list(MESSAGE_KEY))
@@ -94,5 +100,9 @@ def backfill_silver(
         return existing.limit(0)
     batch = missing.withColumn("batch_id", F.expr("bigint(NULL)"))
     verdicts = validate_messages(batch, rules, known_ids=ids_of_history(existing))
-    silver.append(existing.limit(0).unionByName(verdicts, allowMissingColumns=True))
-    return read_parquet(silver.spark, silver.columns, silver.commits[-1].path)
+    added = silver.stage(existing.limit(0).unionByName(verdicts, allowMissingColumns=True))
+    if known_ids:
+        # Ids go first: once the rows are published, a second run would not find them again.
+        known_ids.add_history(read_parquet(silver.spark, silver.columns, added.path))
+    silver.publish(added)
+    return read_parquet(silver.spark, silver.columns, added.path)

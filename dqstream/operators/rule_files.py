@@ -72,7 +72,7 @@ def validate_under_rule_files(messages: DataFrame, files: DataFrame) -> DataFram
     """
     usable = parse_rule_files(files).where("usable").select("valid_from", *_RULE_COLUMNS)
     timeline = RangeIndex(materialize(periods_in_force(usable, "valid_from", "config_id")))
-    # The rules are attached after the search for duplicates, to keep their lists out of its shuffle.
+    # Rules are attached after the search for duplicates, to keep their lists out of its shuffle.
     return _apply_attached_rules(timeline.attach(validate_messages(messages), "msg_timestamp"))
 
 

@@ -90,7 +90,8 @@ TRANSACTION_RULES = RuleSet(
 def is_rejected(field: str, allowed: Sequence[str] | Column) -> Column:
     """Whether ``field`` has a value and it is not exactly one of ``allowed``."""
     value = F.col(field)
-    listed = F.array_contains(allowed, value) if isinstance(allowed, Column) else value.isin(*allowed)
+    per_row = isinstance(allowed, Column)
+    listed = F.array_contains(allowed, value) if per_row else value.isin(*allowed)
     return F.isnotnull(value) & ~_is_true(listed)
 
 

@@ -17,7 +17,7 @@ from dqstream.operators.rules import (
     apply_field_rules,
     with_verdict,
 )
-from dqstream.schemas import MESSAGE_KEY, METRIC_COUNTS
+from dqstream.schemas import MESSAGE_KEY, METRIC_COUNTS, TRANSACTION
 
 
 def check_messages(messages: DataFrame, rules: RuleSet = TRANSACTION_RULES) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqstream.forest.detector import Detector
+from dqstream.forest.store import ModelStore
 from dqstream.jobs.validation import split_quarantine, validate_stored
 from dqstream.operators import rule_files
 from dqstream.operators.duplicates import explain_duplicates
@@ -53,6 +55,13 @@ def validate_feed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.select(*QUALITY_RESULTS, *MESSAGE_KEY)
 
 
+def validate_feed_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream's Silver table, made by the batch job with the newest saved model."""
+    detector = Detector(ModelStore(spark, data_dir).load())
+    messages = spread(load_messages(spark, data_dir))
+    return validate_stored(messages, scratch_folder(spark, "validation"), detector=detector)
+
+
 def rule_config_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed settings of every rule file, and whether it can be used."""
     return rule_files.parse_rule_files(load(spark, data_dir, "rule_configs")).drop("valid_from")

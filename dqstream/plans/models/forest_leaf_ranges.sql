@@ -14,7 +14,8 @@ WITH RECURSIVE descent AS (
 SELECT
     model_id, tree_no, node_no, lo, hi, depth,
     depth + CASE
-        WHEN n_samples > 2 THEN 2 * (ln(n_samples - 1) + 0.5772156649) - 2 * (n_samples - 1) / n_samples
+        WHEN n_samples > 2
+            THEN 2 * (ln(n_samples - 1) + 0.5772156649) - 2 * (n_samples - 1) / n_samples
         WHEN n_samples = 2 THEN 1
         ELSE 0
     END AS path_length

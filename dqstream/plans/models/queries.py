@@ -25,6 +25,12 @@ def train_amount_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_model(spark, silver, models).amounts.select("amount", "n_rows", *_ASSESSMENT)
 
 
+def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job; return its rows, its anomalies and the span of amounts it accepts."""
+    silver, models = table_path(data_dir, "silver_history"), scratch_folder(spark, "models")
+    return studies.summarize_fit(train_model(spark, silver, models).amounts).drop("segment")
+
+
 def forest_per_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job with a forest per payment method."""
     silver, models = table_path(data_dir, "silver_history"), scratch_folder(spark, "models")

@@ -13,7 +13,7 @@ from dqstream.forest.store import ModelStore
 from dqstream.functions.quality import VALID
 from dqstream.jobs.training import train_on
 from dqstream.operators.rules import FOREST_ANOMALY
-from dqstream.schemas import BRONZE, MESSAGE_KEY, SILVER, VERDICT
+from dqstream.schemas import BRONZE, MESSAGE_KEY, QUALITY_RESULTS, SILVER, VERDICT
 from dqstream.sinks.scratch import scratch_folder
 from dqstream.sinks.tables import SnapshotTable
 from dqstream.sources.replay import FeedReplay, halfway_cut
@@ -36,6 +36,12 @@ def stream_validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, ValidationJob, model_folder=data_dir).silver.read().select(*SILVER)
 
 
+def stream_quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the validation stream with its ids in the state store, and return the quality results."""
+    job = _run(spark, data_dir, ValidationJob, model_folder=data_dir, index_ids=True)
+    return job.results.read().select(*QUALITY_RESULTS)
+
+
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation stream, and return the metrics it logged for each batch."""
     return _run(spark, data_dir, ValidationJob, model_folder=data_dir).metrics.read()

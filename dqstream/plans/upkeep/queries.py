@@ -7,7 +7,7 @@ from dqstream.forest.store import ModelStore
 from dqstream.jobs import maintenance
 from dqstream.jobs.validation import backfill_silver
 from dqstream.operators import audits
-from dqstream.operators.merges import ids_of_batches, ids_of_history
+from dqstream.operators.merges import ids_of_batches
 from dqstream.operators.parsing import parse_payloads
 from dqstream.schemas import MESSAGE_KEY, SILVER, TRANSACTION, VERDICT
 from dqstream.sinks.known_ids import KnownIdStore
@@ -64,7 +64,7 @@ def silver_rescore_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def seen_ids_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of known ids after merging the history and then the feed, in two increments."""
     store = KnownIdStore(spark, scratch_folder(spark, "known-ids"))
-    store.merge(ids_of_history(load(spark, data_dir, "silver_history")))
+    store.add_history(load(spark, data_dir, "silver_history"))
     for messages in increments(load_messages(spark, data_dir), 2):
         store.merge(ids_of_batches(parse_payloads(messages, ["transaction_id"])))
     return store.read()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dqstream import folders
 from dqstream.schemas import Columns
-from dqstream.sources.tables import read_parquet
+from dqstream.sources.tables import VERSION_PREFIX, read_parquet
 
 
 class Commit(NamedTuple):
@@ -31,7 +31,7 @@ class Commit(NamedTuple):
 class VersionedFolder:
     """A folder of numbered subfolders, each published by a single rename."""
 
-    prefix = "version-"
+    prefix = VERSION_PREFIX
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -87,6 +87,10 @@ class Table(VersionedFolder):
             rows.select(*self.columns).write.parquet(staging.path)
         return staging
 
+    def read_last_commit(self) -> DataFrame:
+        """The rows that were published last; none before the first commit."""
+        return self._read(self.commits[-1:])
+
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         return read_parquet(self.spark, self.columns, *(commit.path for commit in commits))
 
@@ -148,7 +152,7 @@ class SnapshotTable(Table):
 
     def read(self) -> DataFrame:
         """The current content; empty if the table does not exist."""
-        return self._read(self.commits[-1:])
+        return self.read_last_commit()
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -107,11 +107,8 @@ class FeedReplay:
         writer = self._feed.withColumn("delivery", F.size(passed)).write.partitionBy("delivery")
         writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._root}/waiting")
         folders.create(self._spark, f"{self._root}/inbox")
-        self._pending = sorted(
-            int(name.removeprefix("delivery="))
-            for name in folders.children(self._spark, f"{self._root}/waiting")
-            if name.startswith("delivery=")
-        )
+        names = folders.children(self._spark, f"{self._root}/waiting", "delivery=")
+        self._pending = sorted(int(name.partition("=")[2]) for name in names)
 
     def _deliver(self, number: int) -> None:
         waiting, delivered = f"waiting/delivery={number}", f"inbox/{number}"

@@ -4,11 +4,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from dqstream import schemas
+from dqstream import folders, schemas
 from dqstream.errors import UnreadableInputError
 from dqstream.schemas import Columns, ddl
 from dqstream.sources.feeds import BROKER_NAMES, decode
 
+# Outputs that are replaced as a whole keep each version in a numbered subfolder.
+VERSION_PREFIX = "version-"
+
 INPUT_TABLES = {
     "txn_feed": schemas.FEED,
     "bronze_archive": schemas.BRONZE,
@@ -32,11 +35,32 @@ def read_input(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read a table that a user named, failing clearly unless it has ``columns``.
 
     Envelope columns may carry the broker's own names (``partition``, ``offset``, ``timestamp``).
+    Of a folder of versions the newest is read, and ``folder/name`` is the table ``name`` in it.
     """
+    return _conform(_open(spark, path), columns, path)
+
+
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored feed or a Bronze table that a user named, in the layout ``BRONZE``."""
+    table = _open(spark, path)
+    return _conform(decode(table) if "msg_value" in table.columns else table, schemas.BRONZE, path)
+
+
+def _open(spark: SparkSession, path: str) -> DataFrame:
     try:
-        table = spark.read.parquet(path)
+        return spark.read.parquet(_current(spark, path))
     except (PySparkException, Py4JJavaError) as error:
         raise UnreadableInputError(f"Cannot read a Parquet table at {path}") from error
+
+
+def _current(spark: SparkSession, path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    folder, inside = (path, "") if folders.exists(spark, path) or not parent else (parent, name)
+    versions = folders.children(spark, folder, VERSION_PREFIX)
+    return f"{folder}/{versions[-1]}/{inside}" if versions else path
+
+
+def _conform(table: DataFrame, columns: Columns, path: str) -> DataFrame:
     stored_as = {BROKER_NAMES[name]: name for name in table.columns if name in BROKER_NAMES}
     stored_as |= {name: name for name in table.columns}
     if absent := [name for name in columns if name not in stored_as]:

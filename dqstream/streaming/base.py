@@ -6,7 +6,7 @@ many: a job that has fallen behind catches up in large steps and writes the same
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -27,6 +27,7 @@ from dqstream.session import MIN_ROWS_PER_TASK, run_concurrently
 from dqstream.sinks.known_ids import KnownIdStore
 from dqstream.sinks.scratch import cached
 from dqstream.sinks.tables import AppendTable, SnapshotTable, Table
+from dqstream.streaming import id_index
 
 _log = logging.getLogger(__name__)
 
@@ -39,12 +40,16 @@ def stream_writer(rows: DataFrame, checkpoint: str, **trigger: Any) -> DataStrea
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The cached rows of one trigger, and the batches they make up."""
+    """The cached rows of one trigger, and the batches they make up.
+
+    ``known_ids`` are the ids among them that were met before, if the stream keeps an index.
+    """
 
     rows: DataFrame
     n_rows: int
     first_batch_id: int
     last_batch_id: int
+    known_ids: DataFrame | None = None
 
     @property
     def most_batches(self) -> int:
@@ -57,12 +62,16 @@ class MicroBatch:
 
 
 class FeedJob(ABC):
-    """A streaming job that keeps its tables in ``folder``."""
+    """A streaming job that keeps its tables in ``folder``.
+
+    Each function in ``listeners`` is called with a table whenever that has received a commit.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.tables: list[Table] = []
+        self.listeners: list[Callable[[Table], None]] = []
         self._reached: int | None = None
 
     @abstractmethod
@@ -92,7 +101,8 @@ class FeedJob(ABC):
         tables hold. ``trigger`` is passed to ``DataStreamWriter.trigger``.
         """
         checkpoint = checkpoint or f"{self.folder}/checkpoint"
-        first_batch_id = self._reached = None
+        self._reached = None
+        first_batch_id = None
         if "batch_id" not in messages.columns:
             first_batch_id = self._first_batch_id(checkpoint)
             if first_batch_id > 0:
@@ -103,10 +113,10 @@ class FeedJob(ABC):
             if first_batch_id is not None:
                 rows = rows.withColumn("batch_id", F.expr(f"{first_batch_id + epoch}L"))
             with cached(rows):
-                self._receive(rows)
+                self._receive(*id_index.separate(rows))
 
-        writer = stream_writer(self.prepare(messages), checkpoint, **trigger)
-        return writer.foreachBatch(on_trigger).start()
+        writer = stream_writer(self._plan(messages, checkpoint), checkpoint, **trigger)
+        return writer.outputMode("update").foreachBatch(on_trigger).start()
 
     def commit(self, last_batch_id: int, writes: Mapping[Table, DataFrame]) -> None:
         """Write side by side, then publish in the given order, skipping tables that are ahead."""
@@ -114,11 +124,9 @@ class FeedJob(ABC):
         stages = [partial(table.stage, rows) for table, rows in due.items()]
         for table, staging in zip(due, run_concurrently(self.spark, stages)):
             table.publish(staging, last_batch_id)
-            self.on_published(table)
-
-    def on_published(self, table: Table) -> None:
-        """Called each time a table has received a commit."""
-        _log.debug("%s now reaches batch %s", table.folder, table.last_batch_id)
+            _log.debug("%s now reaches batch %d", table.folder, last_batch_id)
+            for listener in self.listeners:
+                listener(table)
 
     def append_table(self, name: str, columns: Columns) -> AppendTable:
         """Open one of the job's growing tables."""
@@ -130,7 +138,10 @@ class FeedJob(ABC):
         self.tables.append(table := SnapshotTable(self.spark, f"{self.folder}/{name}", columns))
         return table
 
-    def _receive(self, rows: DataFrame) -> None:
+    def _plan(self, messages: DataFrame, checkpoint: str) -> DataFrame:
+        return self.prepare(messages)
+
+    def _receive(self, rows: DataFrame, known_ids: DataFrame | None) -> None:
         extent = rows.selectExpr("count(*)", "min(batch_id)", "max(batch_id)")
         (n_rows, first, last), _ = run_concurrently(self.spark, [extent.first, self.refresh])
         if n_rows == 0:
@@ -138,7 +149,7 @@ class FeedJob(ABC):
         if self._reached is not None and first <= self._reached:
             raise BatchOrderError(f"Messages of batch {first} came after batch {self._reached}")
         tasks = 1 + n_rows // MIN_ROWS_PER_TASK
-        self.process(MicroBatch(rows.coalesce(tasks), n_rows, first, last))
+        self.process(MicroBatch(rows.coalesce(tasks), n_rows, first, last, known_ids))
         self._reached = last
 
     def _first_batch_id(self, checkpoint: str) -> int:
@@ -153,13 +164,25 @@ class FeedJob(ABC):
 
 
 class VerdictJob(FeedJob):
-    """A streaming job that needs each message's verdict, and so remembers all ids."""
+    """A streaming job that needs each message's verdict, and so remembers all ids.
+
+    By default a micro-batch scans the remembered ids without shuffling them, which suits a backlog
+    in a few large steps. With ``index_ids`` it looks its own ids up in Spark's state store, which
+    suits a stream that runs for long. A checkpoint must keep the choice that it was started with.
+    """
 
     merge_ids_every = 100
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RuleSet = TRANSACTION_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: RuleSet = TRANSACTION_RULES,
+        index_ids: bool = False,
+    ):
         super().__init__(spark, folder)
         self.rules = rules
+        self.index_ids = index_ids
         self.known_ids = KnownIdStore(spark, f"{folder}/known_ids")
         self.tables.append(self.known_ids.recent)
 
@@ -171,12 +194,22 @@ class VerdictJob(FeedJob):
 
         Ids are stored with their batch, so a replayed message is no duplicate of itself.
         """
-        if self.known_ids.unmerged_increments >= self.merge_ids_every:
-            self.known_ids.merge()
-        known = batch.narrow(self.known_ids.entries(), "transaction_id")
+        known = batch.known_ids if self.index_ids else self._scan_known_ids(batch)
         flagged = flag_shared_ids(batch.rows if rows is None else rows, known_ids=known)
         return with_verdict(flagged, self.rules)
 
     def remembering(self, batch: MicroBatch) -> dict[Table, DataFrame]:
         """The write that adds the micro-batch's ids to the store, whatever their verdicts."""
         return {self.known_ids.recent: merge_ids(ids_of_batches(batch.rows))}
+
+    def _plan(self, messages: DataFrame, checkpoint: str) -> DataFrame:
+        prepared = self.prepare(messages)
+        if not self.index_ids:
+            return prepared
+        seeds = self.known_ids.seed_stream(f"{checkpoint}/id_seeds")
+        return id_index.with_known_ids(prepared, messages, seeds)
+
+    def _scan_known_ids(self, batch: MicroBatch) -> DataFrame:
+        if self.known_ids.unmerged_increments >= self.merge_ids_every:
+            self.known_ids.merge()
+        return batch.narrow(self.known_ids.entries(), "transaction_id")

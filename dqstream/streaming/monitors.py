@@ -46,8 +46,8 @@ class RunningKpiJob(VerdictJob):
     Each micro-batch builds on the last row written, so no earlier message is read again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         self.totals = self.append_table("totals", BATCH | _COUNTS | {"quality_score": "double"})
 
     def process(self, batch: MicroBatch) -> None:
@@ -83,8 +83,9 @@ class ScoreAlertJob(VerdictJob):
         slide: str = "15 minutes",
         min_score: int = 75,
         min_messages: int = 20,
+        **options,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, **options)
         self._window = F.window("msg_timestamp", length, slide)
         self._is_alert = (
             f"total_records >= {min_messages} AND 100 * valid_records < {min_score} * total_records"

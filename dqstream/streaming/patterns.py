@@ -37,8 +37,9 @@ class DefectBurstJob(VerdictJob):
         folder: str,
         gap: timedelta = timedelta(minutes=30),
         min_messages: int = 3,
+        **options,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, **options)
         self.gap = gap
         self.min_messages = min_messages
         self.spells = self.append_table("spells", SPELLS | BATCH)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from dqstream.session import build_session
+from tests import made_up
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -18,6 +19,11 @@ def spark(tmp_path_factory):
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tables are tiny, so a JVM that warms up quickly beats one that peaks higher.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.buffer.pageSize": "1m",
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -29,18 +35,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
+def medium_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def odd_dir(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Saved models, and no rows in any other table."""
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), **made_up.saved_models())
 
 
 @pytest.fixture

@@ -1,13 +1,17 @@
 """Helpers for comparing results."""
 
+import inspect
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from dqstream.plans import sql
@@ -42,15 +46,45 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns and rows, in any order and up to floating-point error."""
-    assert actual.columns == expected.schema.names
-    actual_rows, expected_rows = tuples(actual), tuples(expected)
+    assert actual.schema.names == expected.schema.names
+    assert_same_tuples(tuples(actual), tuples(expected))
+
+
+def assert_same_tuples(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """Both hold the same rows, in any order, where NaN equals NaN."""
+    actual_rows, expected_rows = in_order(actual), in_order(expected)
     assert len(actual_rows) == len(expected_rows)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert all(map(_equal, actual_row, expected_row)), f"{actual_row} != {expected_row}"
 
 
+def stored(data_dir: str, table: str) -> list[dict]:
+    """The rows of an input table."""
+    return records(pq.read_table(f"{data_dir}/{table}.parquet"))
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
+    """Start ``run`` for the parameters of every selected test that uses the requesting fixture.
+
+    Yields a function from those parameters to the outcome. Spark jobs on tiny tables mostly wait
+    for their planning, so running a few at a time saves minutes.
+    """
+    cases = [
+        tuple(test.callspec.params[name] for name in inspect.signature(run).parameters)
+        for test in request.session.items
+        if test.path == request.path and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    outcomes = {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+    try:
+        yield lambda *case: outcomes[case].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that would compute ``rows``."""
     return rows._jdf.queryExecution().executedPlan().toString()
