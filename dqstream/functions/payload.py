@@ -133,3 +133,10 @@ def evaluated_once(*columns: Column) -> Column:
 def to_payload(*fields: Column | str) -> Column:
     """Write fields as a JSON object. Nulls are kept: a missing value is not a missing key."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def transaction_payload() -> Column:
+    """A stored transaction as a payload, in which even a NaN or infinite amount is no string."""
+    text = to_payload(*TRANSACTION)
+    unquoted = F.regexp_replace(text, '"amount":"(NaN|-?Infinity)"', '"amount":$1')
+    return F.when(F.expr("abs(amount) >= double('Infinity')"), unquoted).otherwise(text)

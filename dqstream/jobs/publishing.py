@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from dqstream.functions.payload import to_payload
+from dqstream.functions.payload import transaction_payload
 from dqstream.operators.injection import inject_defects
-from dqstream.schemas import TRANSACTION
 from dqstream.settings import read_settings
 from dqstream.sinks.messages import send_to_folder
 from dqstream.sinks.scratch import materialize
@@ -25,6 +24,6 @@ def publish_test_feed(
 
 def resend_transactions(transactions: DataFrame, folder: str) -> DataFrame:
     """Send transactions to ``folder`` as JSON lines, and return them with their ``raw_json``."""
-    messages = transactions.withColumn("raw_json", to_payload(*TRANSACTION))
+    messages = transactions.withColumn("raw_json", transaction_payload())
     send_to_folder(messages, folder)
     return messages

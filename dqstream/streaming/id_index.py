@@ -31,7 +31,7 @@ def with_known_ids(prepared: DataFrame, messages: DataFrame, seeds: DataFrame) -
     repeated = (
         entries.groupBy("transaction_id")
         .agg(
-            F.expr("count(*) > 1 AND count(seen_at) > 0 AS repeated"),
+            F.expr("count(*) > 1 AND max(seen_at) IS NOT NULL AS repeated"),
             F.expr("bool_or(from_history) AS from_history"),
             F.expr(f"coalesce(min(first_batch_id), {seen_earlier}) AS first_batch_id"),
         )

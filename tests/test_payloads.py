@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from dqstream.functions.payload import to_payload
+from dqstream.functions.payload import transaction_payload
 from dqstream.operators.parsing import parse_payloads, with_schema_error
 from dqstream.operators.profiling import field_completeness
 from dqstream.operators.validation import validate_messages
@@ -118,11 +118,12 @@ def test_any_choice_of_fields_agrees_with_a_plain_parser(spark, damaged_texts, f
 def test_written_payloads_read_back_unchanged(spark):
     changes = [
         dict.fromkeys(SOUND),
+        {"amount": -math.inf, "customer_id": '"amount":"NaN"'},
         {"location": 'a "b" \\ \n\r\x00\N{LINE SEPARATOR} \U0001f3d9', "status": ""},
         *({"amount": amount} for amount in (0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, 2e23)),
     ]
     rows = frame(spark, TRANSACTION, [SOUND | change for change in changes])
-    for row in records(rows.withColumn("raw_json", to_payload(*TRANSACTION))):
+    for row in records(rows.withColumn("raw_json", transaction_payload())):
         text = row.pop("raw_json")
         assert "\n" not in text
         assert list(json.loads(text).items()) == list(row.items())

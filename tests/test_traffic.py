@@ -108,10 +108,10 @@ def test_unknown_and_negative_rates_are_refused(spark, odd_dir):
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_the_checks_find_every_injected_defect(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    found = queries.defect_detection_recall(spark, data_dir).toArrow()
-    expected = [(issue, status, 1.0) for issue, status in sorted(STATUS_OF_ISSUE.items())]
-    assert tuples(found, "issue", "quality_status", "share") == expected
-    assert sum(found["n_messages"].to_pylist()) == len(stored(data_dir, "clean_transactions"))
+    injected = Counter(tuples(queries.publish_defective_feed(spark, data_dir), "issue"))
+    assert injected.total() == len(stored(data_dir, "clean_transactions"))
+    expected = [(issue, STATUS_OF_ISSUE[issue], n, 1.0) for (issue,), n in sorted(injected.items())]
+    assert tuples(queries.defect_detection_recall(spark, data_dir)) == expected
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
