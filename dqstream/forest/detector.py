@@ -26,6 +26,8 @@ class Detector:
         self.model_id = forest.model_id
         self.inputs = [name for name in (self._feature, forest.segment_by) if name]
         self._predicate = None if forest.segment_by else self._inline_intervals()
+        if self._predicate is None:
+            forest.indexed()
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         """Add ``is_anomaly`` to rows with the columns ``inputs``. Null and NaN are no anomalies."""

@@ -61,6 +61,11 @@ class Forest:
     def _index(self) -> RangeIndex:
         return RangeIndex(self.steps)
 
+    def indexed(self) -> "Forest":
+        """Build the lookup table now, so that it outlives any ``scratch_scope`` that uses it."""
+        _ = self._index
+        return self
+
     def with_models(self, models: DataFrame) -> "Forest":
         """The same trees under other thresholds. Steps that were computed are kept."""
         changed = copy.copy(self)

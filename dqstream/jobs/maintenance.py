@@ -81,7 +81,7 @@ class LatestTransactions:
         self._table = SnapshotTable(spark, folder, merges.VERSIONS)
 
     def add_history(self, silver: DataFrame) -> None:
-        """Upsert the accepted rows of a Silver table."""
+        """Upsert the accepted rows of a Silver table. A message's rows must come in one call."""
         versions = merges.versions_of_history(silver)
         self._table.replace(self._merged_with(versions) if self._table.commits else versions)
 

@@ -6,7 +6,7 @@ id's first batch are not duplicates, and a null id matches nothing.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqstream.operators.ordering import first_rows
@@ -14,6 +14,7 @@ from dqstream.operators.skew import Salt
 from dqstream.schemas import MESSAGE_KEY
 
 _ID_AND_BATCH = ["transaction_id", "batch_id"]
+_IS_DUPLICATE = "in_history OR _first_batch_id < batch_id"
 
 
 def flag_shared_ids(
@@ -27,8 +28,8 @@ def flag_shared_ids(
     """Add ``is_duplicate`` and ``in_history``, and spread the model's flags.
 
     If the rows have a boolean ``is_anomaly``, they also get ``ml_anomaly``: whether any row of the
-    same batch and id has it. Both checks share one aggregation and one join, and only ids that are
-    seen more than once take part in the join.
+    same batch and id has it. Both checks share one aggregation and one join, and only ids that
+    change some row's verdict take part in the join.
 
     Args:
         rows: Rows with the id, ``batch_id`` and the ``identity`` columns.
@@ -40,9 +41,9 @@ def flag_shared_ids(
     """
     salt = Salt(identity)
     with_model = "is_anomaly" in rows.columns
-    keys = [id_field, "batch_id"] if with_model else [id_field]
     seen = (rows if sightings is None else sightings).select(
-        *keys,
+        id_field,
+        "batch_id",
         F.expr("batch_id AS first_batch_id"),
         F.expr("false AS from_history"),
         F.expr("is_anomaly" if with_model else "false AS is_anomaly"),
@@ -51,31 +52,48 @@ def flag_shared_ids(
     if known_ids is not None:
         earlier = known_ids.select(id_field, "first_batch_id", "from_history")
         seen = seen.unionByName(earlier, allowMissingColumns=True)
-    facts = (
-        seen.where(F.isnotnull(id_field))
-        .groupBy(*keys)
-        .agg(
-            F.expr("count(*) AS _sightings"),
-            F.expr("min(first_batch_id) AS _first_batch_id"),
-            F.expr("bool_or(from_history) AS in_history"),
-            F.expr("bool_or(is_anomaly) AS _flagged"),
-            F.expr("bit_or(salts) AS salts"),
-        )
-    )
-    flags = {"in_history": "in_history", "is_duplicate": "in_history OR _first_batch_id < batch_id"}
+    seen = seen.where(F.isnotnull(id_field))
+
+    flags = {"in_history": "in_history", "is_duplicate": _IS_DUPLICATE}
     if with_model:
-        # The model's flags stay within a batch, and the rest is summed over the id's batches.
-        of_id = Window.partitionBy(id_field)
-        totals = {"_sightings": F.sum, "_first_batch_id": F.min, "in_history": F.bool_or}
-        facts = facts.withColumns({name: total(name).over(of_id) for name, total in totals.items()})
+        related = salt.attach(rows, _facts_per_batch(seen, id_field), [id_field, "batch_id"])
         flags["ml_anomaly"] = f"_flagged OR is_anomaly AND `{id_field}` IS NOT NULL"
+    else:
+        related = salt.attach(rows, _facts_per_id(seen, id_field), [id_field])
+    tests = {name: F.expr(f"({test}) IS TRUE") for name, test in flags.items()}
+    return related.withColumns(tests).drop("_first_batch_id", "_flagged")
+
+
+def _facts_per_id(seen: DataFrame, id_field: str) -> DataFrame:
+    facts = seen.groupBy(id_field).agg(*_origin(), F.expr("max(batch_id) AS batch_id"))
+    return facts.where(f"salts IS NOT NULL AND ({_IS_DUPLICATE})").drop("batch_id")
+
+
+def _facts_per_batch(seen: DataFrame, id_field: str) -> DataFrame:
+    # The model's flags stay within a batch. The window sees one row per batch of an id.
+    of_id = Window.partitionBy(id_field)
+    overall = {"_first_batch_id": F.min, "in_history": F.bool_or}
     return (
-        salt.attach(rows, facts.where("_sightings > 1 AND salts IS NOT NULL"), keys)
-        .withColumns({name: F.expr(f"({test}) IS TRUE") for name, test in flags.items()})
-        .drop("_sightings", "_first_batch_id", "_flagged")
+        seen.groupBy(id_field, "batch_id")
+        .agg(
+            *_origin(),
+            F.expr("bool_or(is_anomaly) AS _flagged"),
+            F.expr("bool_and(is_anomaly) AS _unanimous"),
+        )
+        .withColumns({name: total(name).over(of_id) for name, total in overall.items()})
+        .where(f"salts IS NOT NULL AND ({_IS_DUPLICATE} OR _flagged AND NOT _unanimous)")
+        .drop("_unanimous")
     )
 
 
+def _origin() -> list[Column]:
+    return [
+        F.expr("min(first_batch_id) AS _first_batch_id"),
+        F.expr("bool_or(from_history) AS in_history"),
+        F.expr("bit_or(salts) AS salts"),
+    ]
+
+
 def explain_duplicates(rows: DataFrame) -> DataFrame:
     """Add ``is_duplicate``, the id's ``first_batch_id``, and its ``batch_copies`` in this batch."""
     salt = Salt(MESSAGE_KEY)

@@ -116,7 +116,7 @@ def rejected_values(
 def id_conflicts(messages: DataFrame) -> DataFrame:
     """For every id on several messages, how many versions they make and which fields differ."""
     salt = Salt(MESSAGE_KEY)
-    repeated = materialize(
+    repeated = (
         parse_payloads(messages, ["transaction_id"])
         .where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")

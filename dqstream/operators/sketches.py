@@ -12,6 +12,7 @@ from dqstream.schemas import MESSAGE_KEY
 
 # 2^14 hashes make a sketch of at most 128 KB with a standard error of 0.8%.
 _SKETCH_SIZE_LOG = 14
+_BLOCK_BITS = 9
 
 
 def sketch_ids(parsed: DataFrame) -> DataFrame:
@@ -25,13 +26,29 @@ def sketch_ids(parsed: DataFrame) -> DataFrame:
 
 
 def estimate_distinct_ids(sketches: DataFrame) -> DataFrame:
-    """Estimate the distinct ids in and up to each batch. The window sees one sketch per batch."""
-    so_far = F.theta_union_agg("sketch", _SKETCH_SIZE_LOG).over(Window.orderBy("batch_id"))
-    return sketches.select(
-        "batch_id",
-        "n_ids",
-        F.theta_sketch_estimate("sketch").alias("batch_distinct"),
-        F.theta_sketch_estimate(so_far).alias("running_distinct"),
+    """Estimate the distinct ids in and up to each batch.
+
+    Batches are summed up in blocks, each of which starts from the union of all earlier blocks. So
+    no task reads more than one sketch per block, or the sketches of one block.
+    """
+    united = F.theta_union_agg("sketch", _SKETCH_SIZE_LOG)
+    blocked = sketches.withColumn("block", F.shiftright("batch_id", _BLOCK_BITS))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        blocked.groupBy("block")
+        .agg(united.alias("sketch"))
+        .withColumn("sketch", united.over(earlier))
+    )
+    so_far = united.over(Window.partitionBy("block").orderBy(F.asc_nulls_first("batch_id")))
+    return (
+        blocked.unionByName(starts, allowMissingColumns=True)
+        .select(
+            "batch_id",
+            "n_ids",
+            F.theta_sketch_estimate("sketch").alias("batch_distinct"),
+            F.theta_sketch_estimate(so_far).alias("running_distinct"),
+        )
+        .where("batch_id IS NOT NULL")
     )
 
 

@@ -7,55 +7,73 @@ from pyspark.sql import functions as F
 
 from dqstream.sinks.scratch import materialize
 
-# Narrow rows (an id, or a few numbers) up to this count take some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 100_000_000
+# What a row of a few numbers takes in a broadcast hash table.
+_ROW_BYTES = 100
+MAX_BROADCAST_ROWS = MAX_BROADCAST_BYTES // _ROW_BYTES
 
 _SALTS = 64
 _COPIES_PER_RUN = 10_000
 
 
 def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if their known upper bound allows; else let the join shuffle."""
+    """Mark narrow ``rows`` for broadcast if their known bound allows; else let the join shuffle."""
     return F.broadcast(rows) if most_rows <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table of flat rows is small, measured with the length of all its text."""
+    texts = [name for name, kind in stored.dtypes if kind == "string"]
+    lengths = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name in texts)
+    size = stored.selectExpr(f"sum({_ROW_BYTES}L{lengths})").first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def as_lookup(facts: DataFrame) -> DataFrame:
-    """Compute narrow per-group facts once, and mark them for broadcast if they turn out few."""
+    """Compute per-group facts once, and mark them for broadcast if they turn out small."""
     stored = materialize(facts)
-    return broadcast_if_small(stored, stored.count())
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
 class Salt:
     """Brings per-key aggregates back to their rows without gathering any key in one task.
 
     A window over the key would do that. Instead, rows are aggregated, which Spark starts before
-    the shuffle, and joined back on the key plus a salt hashed from ``identity``. The aggregate
+    the shuffle. If the result measures small it is broadcast, and the rows stay where they are.
+
+    Otherwise it is joined back on the key plus a salt hashed from ``identity``. The aggregate
     records in a bit set which salts its key has, and is copied to those only, so a rare key costs
-    no more than in a plain join. Both sides of the join are fresh shuffles, which lets adaptive
+    no more than in a plain join. Both sides of that join are fresh shuffles, which lets adaptive
     execution split whatever is still too large.
     """
 
     def __init__(self, identity: Iterable[str]):
         columns = ", ".join(f"`{name}`" for name in identity)
-        self._salt = f"int(pmod(xxhash64({columns}), {_SALTS}))"
+        self._hash = f"xxhash64({columns})"
+        self._salt = f"pmod({self._hash}, {_SALTS})"
 
     def bit(self) -> Column:
         """The row's salt as a bit set with one member."""
-        return F.expr(f"shiftleft(1L, {self._salt})")
+        return F.expr(f"shiftleft(1L, int({self._salt}))")
 
     def used(self) -> Column:
         """The aggregate ``salts`` that ``attach`` expects in its facts."""
         return F.bit_or(self.bit()).alias("salts")
 
     def attach(self, rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Left-join ``facts``, which have one row per key and a ``salts`` column, to ``rows``."""
+        """Compute ``facts``, which have one row per key and ``salts``, and left-join them."""
+        stored = materialize(facts)
+        if fits_broadcast(stored):
+            return rows.join(F.broadcast(stored.drop("salts")), list(keys), "left")
         copies = (
-            facts.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-            .where("getbit(salts, _salt) = 1")
+            stored.withColumn("_salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}L))"))
+            .where("getbit(salts, int(_salt)) = 1")
             .drop("salts")
         )
-        salted = rows.withColumn("_salt", F.expr(self._salt))
-        return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+        # Rows without a key match nothing, so they can be scattered over all tasks.
+        keyless = " OR ".join(f"`{key}` IS NULL" for key in keys)
+        salted = rows.withColumn("_salt", F.expr(f"if({keyless}, {self._hash}, {self._salt})"))
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
 def expand_copies(counted: DataFrame, count: str) -> DataFrame:

@@ -35,8 +35,8 @@ def validate_messages(
 ) -> DataFrame:
     """Add the transaction fields, every check's result and the verdict to stored messages.
 
-    Repeated ids are found in a narrow pass of their own, so nothing has to be cached and the full
-    rows are shuffled at most once.
+    Repeated ids are found in a narrow pass of their own, so nothing has to be cached, and the
+    full rows are shuffled only if those ids are too many to broadcast.
 
     Args:
         messages: Rows with ``raw_json``, ``batch_id`` and the ``identity`` columns.

@@ -40,6 +40,13 @@ def increments(feed: DataFrame, parts: int) -> list[DataFrame]:
     return pieces
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed the files that have just arrived."""
+    # The first wait can be ended by a poll that listed the folder a moment before they did.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 class FeedReplay:
     """Delivers a stored feed to a file stream in batch order, one micro-batch per delivery.
 
@@ -93,9 +100,7 @@ class FeedReplay:
             query.processAllAvailable()
             for _ in self._pending[:deliveries]:
                 self._deliver(self._pending.pop(0))
-                # The first wait can be ended by a poll that listed the folder just before.
-                query.processAllAvailable()
-                query.processAllAvailable()
+                catch_up(query)
                 if pause:
                     pause()
         finally:

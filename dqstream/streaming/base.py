@@ -22,15 +22,18 @@ from dqstream.operators.duplicates import flag_shared_ids
 from dqstream.operators.merges import ids_of_batches, merge_ids
 from dqstream.operators.rules import TRANSACTION_RULES, RuleSet, with_verdict
 from dqstream.operators.validation import check_messages
-from dqstream.schemas import Columns
+from dqstream.schemas import TRANSACTION, Columns
 from dqstream.session import MIN_ROWS_PER_TASK, run_concurrently
 from dqstream.sinks.known_ids import KnownIdStore
-from dqstream.sinks.scratch import cached
+from dqstream.sinks.scratch import cached, scratch_scope
 from dqstream.sinks.tables import AppendTable, SnapshotTable, Table
 from dqstream.streaming import id_index
 
 _log = logging.getLogger(__name__)
 
+# The rows to write to a table, or a function that has Spark work to do before it can name them.
+Write = DataFrame | Callable[[], DataFrame]
+
 
 def stream_writer(rows: DataFrame, checkpoint: str, **trigger: Any) -> DataStreamWriter:
     """A checkpointed writer. Without a ``trigger``, micro-batches follow each other at once."""
@@ -56,6 +59,11 @@ class MicroBatch:
         """An upper bound on the number of batches."""
         return min(self.n_rows, self.last_batch_id - self.first_batch_id + 1)
 
+    def arrival_span(self) -> tuple[int, int]:
+        """The earliest and the latest ``msg_timestamp``, in microseconds since the epoch."""
+        ends = ("unix_micros(min(msg_timestamp))", "unix_micros(max(msg_timestamp))")
+        return tuple(self.rows.selectExpr(*ends).first())
+
     def narrow(self, stored: DataFrame, key: str) -> DataFrame:
         """Drop nearly all rows of a large table whose ``key`` is not in this micro-batch."""
         return bloom.narrow(stored, self.rows, key, self.n_rows)
@@ -80,7 +88,10 @@ class FeedJob(ABC):
 
     @abstractmethod
     def process(self, batch: MicroBatch) -> None:
-        """Bring the tables up to date with a micro-batch, which they may hold in part or whole."""
+        """Bring the tables up to date with a micro-batch, which they may hold in part or whole.
+
+        Scratch tables that are made here are removed afterwards.
+        """
 
     def refresh(self) -> None:
         """Reload what the job needs beside the messages. Runs while a micro-batch is being read."""
@@ -118,11 +129,16 @@ class FeedJob(ABC):
         writer = stream_writer(self._plan(messages, checkpoint), checkpoint, **trigger)
         return writer.outputMode("update").foreachBatch(on_trigger).start()
 
-    def commit(self, last_batch_id: int, writes: Mapping[Table, DataFrame]) -> None:
+    def commit(self, last_batch_id: int, writes: Mapping[Table, Write]) -> None:
         """Write side by side, then publish in the given order, skipping tables that are ahead."""
-        due = {table: rows for table, rows in writes.items() if not table.holds(last_batch_id)}
-        stages = [partial(table.stage, rows) for table, rows in due.items()]
-        for table, staging in zip(due, run_concurrently(self.spark, stages)):
+
+        def stage(table: Table) -> folders.OwnFolder:
+            rows = writes[table]
+            return table.stage(rows if isinstance(rows, DataFrame) else rows())
+
+        due = [table for table in writes if not table.holds(last_batch_id)]
+        staged = run_concurrently(self.spark, [partial(stage, table) for table in due])
+        for table, staging in zip(due, staged):
             table.publish(staging, last_batch_id)
             _log.debug("%s now reaches batch %d", table.folder, last_batch_id)
             for listener in self.listeners:
@@ -149,7 +165,8 @@ class FeedJob(ABC):
         if self._reached is not None and first <= self._reached:
             raise BatchOrderError(f"Messages of batch {first} came after batch {self._reached}")
         tasks = 1 + n_rows // MIN_ROWS_PER_TASK
-        self.process(MicroBatch(rows.coalesce(tasks), n_rows, first, last, known_ids))
+        with scratch_scope():
+            self.process(MicroBatch(rows.coalesce(tasks), n_rows, first, last, known_ids))
         self._reached = last
 
     def _first_batch_id(self, checkpoint: str) -> int:
@@ -171,6 +188,7 @@ class VerdictJob(FeedJob):
     suits a stream that runs for long. A checkpoint must keep the choice that it was started with.
     """
 
+    kept_fields: tuple[str, ...] = ("transaction_id",)
     merge_ids_every = 100
 
     def __init__(
@@ -187,7 +205,8 @@ class VerdictJob(FeedJob):
         self.tables.append(self.known_ids.recent)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return check_messages(messages, self.rules).drop("raw_json")
+        unused = [name for name in TRANSACTION if name not in self.kept_fields]
+        return check_messages(messages, self.rules).drop("raw_json", *unused)
 
     def verdicts(self, batch: MicroBatch, rows: DataFrame | None = None) -> DataFrame:
         """The micro-batch with verdicts; pass ``rows`` if the model's flags were added to it.

@@ -76,6 +76,8 @@ class LateMessageJob(FeedJob):
 class EventTimeQualityJob(VerdictJob):
     """Keeps a table of quality by the UTC hour of the transaction, with late messages apart."""
 
+    kept_fields = ("transaction_id", "transaction_timestamp")
+
     def __init__(self, spark: SparkSession, folder: str, delay: timedelta = HOUR, **options):
         super().__init__(spark, folder, **options)
         self._clock = EventClock(self, delay)

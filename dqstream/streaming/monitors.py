@@ -72,7 +72,8 @@ class ScoreAlertJob(VerdictJob):
     """Keeps a table of the sliding windows of arrival time whose score is below ``min_score``.
 
     There is no watermark: a window's counts stay open, so a message is never too late, and an
-    alert is raised as soon as it holds. The state is one row per window.
+    alert is raised as soon as it holds. The state is one row of counts per ``slide``, of which
+    ``length`` must be a multiple.
     """
 
     def __init__(
@@ -86,27 +87,35 @@ class ScoreAlertJob(VerdictJob):
         **options,
     ):
         super().__init__(spark, folder, **options)
-        self._window = F.window("msg_timestamp", length, slide)
+        self.length = length
+        self.slide = slide
         self._is_alert = (
             f"total_records >= {min_messages} AND 100 * valid_records < {min_score} * total_records"
         )
-        self.windows = self.snapshot_table("windows", {"window_start": "timestamp"} | _COUNTS)
+        self.slots = self.snapshot_table("slots", {"window_start": "timestamp"} | _COUNTS)
         self.alerts = self.snapshot_table("alerts", ALERTS)
 
     def process(self, batch: MicroBatch) -> None:
         added = (
-            self.windows.unwritten(self.verdicts(batch))
-            .groupBy(self._window)
+            self.slots.unwritten(self.verdicts(batch))
+            .groupBy(F.window("msg_timestamp", self.slide))
             .agg(*status_counts())
             .selectExpr("window.start AS window_start", *_COUNTS)
         )
-        windows = self.windows.read().union(added).groupBy("window_start").agg(*sums(*_COUNTS))
-        self.commit(batch.last_batch_id, {**self.remembering(batch), self.windows: windows})
+        slots = self.slots.read().union(added).groupBy("window_start").agg(*sums(*_COUNTS))
+        self.commit(batch.last_batch_id, {**self.remembering(batch), self.slots: slots})
+        self.commit(self.slots.last_batch_id, {self.alerts: self._current_alerts()})
 
+    def _current_alerts(self) -> DataFrame:
         faults = {status: name for status, name in sorted(COUNT_COLUMNS.items()) if status != VALID}
-        main_status = label_of_greatest(faults).alias("main_status")
-        alerts = self.windows.read().where(self._is_alert).select("*", quality_score(), main_status)
-        self.commit(self.windows.last_batch_id, {self.alerts: alerts})
+        return (
+            self.slots.read()
+            .groupBy(F.window("window_start", self.length, self.slide))
+            .agg(*sums(*_COUNTS))
+            .selectExpr("window.start AS window_start", *_COUNTS)
+            .where(self._is_alert)
+            .select("*", quality_score(), label_of_greatest(faults).alias("main_status"))
+        )
 
 
 def watch_silences(

@@ -1,10 +1,12 @@
 """Streams that relate defective messages to their neighbours in time.
 
 Both append what a micro-batch changed to a log instead of rewriting their result, and neither
-drops a message as late.
+drops a message as late. A micro-batch meets only the stored rows near its own arrival times, so the
+rows that are shuffled do not grow with the age of the stream.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +44,16 @@ class DefectBurstJob(VerdictJob):
         super().__init__(spark, folder, **options)
         self.gap = gap
         self.min_messages = min_messages
-        self.spells = self.append_table("spells", SPELLS | BATCH)
-        self.updates = self.append_table("burst_updates", SPELLS | BATCH)
+        self.spells = self.append_table("spell_updates", SPELLS | BATCH)
 
     def process(self, batch: MicroBatch) -> None:
-        bad = self.verdicts(batch).where("msg_key IS NOT NULL").where(is_problem())
-        spells = spells_per_slot(self.spells.unwritten(bad), self.gap)
-        self.commit(batch.last_batch_id, {**self.remembering(batch), self.spells: spells})
-
-        bursts = merge_spells(batch.narrow(self.spells.read(), "msg_key"), self.gap)
-        changed = self.updates.unwritten(bursts).where(f"n_messages >= {self.min_messages}")
-        self.commit(batch.last_batch_id, {self.updates: changed})
+        changed = partial(self._changed_spells, batch)
+        self.commit(batch.last_batch_id, {**self.remembering(batch), self.spells: changed})
 
     def bursts(self) -> DataFrame:
         """Every burst so far in its latest form, whether or not it is over."""
-        return outermost_spells(self.updates.read()).selectExpr(
+        long_enough = self.spells.read().where(f"n_messages >= {self.min_messages}")
+        return outermost_spells(long_enough).selectExpr(
             "msg_key",
             "first_at",
             "last_at",
@@ -64,13 +61,20 @@ class DefectBurstJob(VerdictJob):
             "bigint(bit_count(status_bits)) AS n_statuses",
         )
 
+    def _changed_spells(self, batch: MicroBatch) -> DataFrame:
+        bad = self.verdicts(batch).where("msg_key IS NOT NULL").where(is_problem())
+        added = spells_per_slot(self.spells.unwritten(bad), self.gap)
+        (earliest, latest), reach = batch.arrival_span(), micros(self.gap)
+        nearby = self.spells.read().where(
+            f"last_at >= timestamp_micros({earliest - reach}) "
+            f"AND first_at <= timestamp_micros({latest + reach})"
+        )
+        merged = merge_spells(added.unionByName(outermost_spells(nearby)), self.gap)
+        return self.spells.unwritten(merged)
+
 
 class CorrectionMatchJob(FeedJob):
-    """Matches each broken message with the next sound one of its id, if that comes soon enough.
-
-    A micro-batch is matched only against stored rows near its own arrival times, so the rows that
-    are shuffled do not grow with the age of the stream.
-    """
+    """Matches each broken message with the next sound one of its id, if that comes soon enough."""
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=6)):
         super().__init__(spark, folder)
@@ -83,10 +87,7 @@ class CorrectionMatchJob(FeedJob):
         return with_id.select(*ENVELOPE, *BATCH, "transaction_id", is_broken().alias("broken"))
 
     def process(self, batch: MicroBatch) -> None:
-        earliest, latest = batch.rows.selectExpr(
-            "unix_micros(min(msg_timestamp))", "unix_micros(max(msg_timestamp))"
-        ).first()
-        reach = micros(self.within)
+        (earliest, latest), reach = batch.arrival_span(), micros(self.within)
         new_broken = batch.rows.where("broken").withColumnRenamed("msg_timestamp", "broken_at")
         new_sound = batch.rows.where("NOT broken").withColumnRenamed("msg_timestamp", "sound_at")
 

@@ -55,6 +55,13 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), **made_up.saved_models())
 
 
+@pytest.fixture
+def nothing_fits_a_broadcast(monkeypatch) -> None:
+    """Sends every join that checks its size down the path for large tables."""
+    monkeypatch.setattr("dqstream.operators.skew.MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("dqstream.operators.skew.MAX_BROADCAST_ROWS", -1)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

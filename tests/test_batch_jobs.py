@@ -96,9 +96,9 @@ def test_upserts_may_come_in_any_order_and_twice(spark, odd_dir, silver, folder)
     early, middle, late = increments(load_messages(spark, odd_dir), 3)
     latest = maintenance.LatestTransactions(spark, folder)
     latest.add_messages(late)
-    latest.add_history(silver.where("status = 'FAILED'"))
+    latest.add_history(silver.where("msg_offset % 2 = 0"))
     latest.add_messages(early)
-    latest.add_history(silver.where("status IS DISTINCT FROM 'FAILED'"))
+    latest.add_history(silver)
     latest.add_messages(middle.union(late))
     expected = expected_table(odd_dir, "latest_transaction_upsert")
     assert_same_rows(latest.read().select(*expected.schema.names), expected)

@@ -14,7 +14,12 @@ from dqstream.operators import bloom
 from dqstream.operators.duplicates import flag_shared_ids
 from dqstream.operators.ordering import first_rows, percentile_value, running_total
 from dqstream.operators.ranges import RangeIndex
-from dqstream.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small, expand_copies
+from dqstream.operators.skew import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    expand_copies,
+    fits_broadcast,
+)
 from tests.support import assert_same_tuples, configured, physical_plan, tuples
 
 # Makes Spark treat small tables as it would treat large ones.
@@ -51,12 +56,13 @@ def test_first_rows_are_cut_before_the_shuffle(spark):
     assert tuples(first) == [(0, 0, 1), (1, 1, 1), (2, 0, 2), (3, 1, 2)]
 
 
-def test_a_hot_id_does_not_gather_in_one_task(spark):
+def test_a_hot_id_does_not_gather_in_one_task(spark, nothing_fits_a_broadcast):
     rows = spark.range(30_000).selectExpr(
-        "id", "if(id % 3 = 0, 'hot', string(id)) AS transaction_id", "id DIV 15000 AS batch_id"
+        "id", "array('hot', NULL, string(id))[id % 3] AS transaction_id", "id DIV 15000 AS batch_id"
     )
     with configured(spark, AS_IF_LARGE):
         flagged = flag_shared_ids(rows, identity=["id"])
+        assert "SortMergeJoin" in physical_plan(flagged)
         assert largest_task_share(flagged) < 0.2
         assert flagged.where("is_duplicate").count() == 5_000
 
@@ -78,6 +84,11 @@ def test_a_side_is_broadcast_only_within_its_bound(spark, extra, join):
     assert join in physical_plan(spark.range(9).join(side, "id"))
 
 
+def test_few_rows_with_long_texts_do_not_fit_a_broadcast(spark):
+    assert fits_broadcast(spark.range(200).selectExpr("repeat('x', 1000) AS id"))
+    assert not fits_broadcast(spark.range(200).selectExpr("repeat('x', 1000000) AS id"))
+
+
 @pytest.mark.parametrize("cuts", [[], [3.0], [-1e300, -2.0, 0.0, 5e-324, 1.0, 1.0 + 2**-52, 1e300]])
 def test_range_lookup_finds_the_range_that_a_scan_finds(spark, cuts):
     ranges = [(no, *bounds) for no, bounds in enumerate(pairwise([None, *cuts, None]))]

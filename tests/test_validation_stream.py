@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamReader
 
+from dqstream.jobs.training import train_model
 from dqstream.schemas import BRONZE, FEED, SILVER
 from dqstream.sources.feeds import broker_stream, folder_stream
-from dqstream.sources.replay import FeedReplay
+from dqstream.sources.replay import FeedReplay, catch_up
 from dqstream.sources.tables import load, table_path
 from dqstream.streaming import drills
 from dqstream.streaming.validation import ValidationJob
@@ -123,6 +124,26 @@ def test_history_stays_unchanged_and_its_ids_known(spark, odd_dir, folder, index
     assert_same_rows(silver.where("batch_id IS NULL").select(*SILVER), history)
 
 
+def test_a_running_stream_picks_up_a_model_with_segments(spark, topic, folder):
+    usual = {"UPI": 9000, "CARD": 250}
+    rows = [{"payment_method": by, "amount": usual[by] + no} for by in usual for no in range(99)]
+    made_up.silver(spark, [*rows, {"amount": 1.0}]).write.parquet(f"{folder}/training")
+
+    job = ValidationJob(spark, folder, f"{folder}/models")
+    topic.send("a")
+    query = job.start(broker_stream(spark))
+    try:
+        query.processAllAvailable()
+        train_model(spark, f"{folder}/training", f"{folder}/models", segment_by="payment_method")
+        for name in "bc":
+            topic.send(name)
+            catch_up(query)
+    finally:
+        query.stop()
+    verdicts = tuples(job.silver.read(), "transaction_id", "model_id", "quality_status")
+    assert verdicts == [("a", None, "VALID"), ("b", 1, "ANOMALY"), ("c", 1, "ANOMALY")]
+
+
 def test_new_messages_in_a_written_batch_stop_the_job_rather_than_vanish(spark, folder):
     def deliver(offset: int):
         rows = made_up.frame(spark, FEED, [made_up.envelope(offset, batch_id=3)])
