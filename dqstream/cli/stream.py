@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dqstream.cli.options import add_command, add_rules_option, rules_of
 from dqstream.errors import DataQualityError
 from dqstream.schemas import SILVER
-from dqstream.sinks.tables import Table
+from dqstream.sinks.tables import SnapshotTable, Table
 from dqstream.sources.feeds import DEFAULT_TOPIC, broker_stream, folder_stream, lines_stream
 from dqstream.sources.tables import read_input
-from dqstream.streaming.base import FeedJob
+from dqstream.streaming.base import FeedJob, VerdictJob
 from dqstream.streaming.dedupe import ExpiringDuplicateJob, FirstOccurrenceJob
 from dqstream.streaming.event_time import EventTimeQualityJob, LateMessageJob
 from dqstream.streaming.models import RetrainingJob
-from dqstream.streaming.monitors import RunningKpiJob, ScoreAlertJob
+from dqstream.streaming.monitors import SILENCES, RunningKpiJob, ScoreAlertJob, watch_silences
 from dqstream.streaming.patterns import CorrectionMatchJob, DefectBurstJob
 from dqstream.streaming.validation import ValidationJob
 
@@ -28,6 +28,7 @@ _MONITORS = {
     "first-occurrences": FirstOccurrenceJob,
     "recent-duplicates": ExpiringDuplicateJob,
 }
+_SILENCES = "partition-silences"
 _SHOWN_ROWS = 100
 
 
@@ -60,7 +61,15 @@ def validate(spark: SparkSession, options: Namespace) -> None:
 
 def monitor(spark: SparkSession, options: Namespace) -> None:
     """Run one of the streams that watch the feed beside the validation."""
-    _run(_MONITORS[options.kind](spark, options.output), _source(spark, options), options)
+    messages = _source(spark, options)
+    if options.kind == _SILENCES:
+        table = SnapshotTable(spark, f"{options.output}/silences", SILENCES)
+        checkpoint = options.checkpoint or f"{options.output}/checkpoint"
+        watch_silences(messages, table, checkpoint, **_trigger(options)).awaitTermination()
+        return
+    job_class = _MONITORS[options.kind]
+    settings = {"index_ids": not options.scan_ids} if issubclass(job_class, VerdictJob) else {}
+    _run(job_class(spark, options.output, **settings), messages, options)
 
 
 def add_commands(commands) -> None:
@@ -74,12 +83,9 @@ def add_commands(commands) -> None:
     parser.add_argument(
         "--retrain-every", type=int, metavar="N", help="refit in the background every N batches"
     )
-    parser.add_argument(
-        "--scan-ids", action="store_true", help="scan the id tables instead of keeping an index"
-    )
 
     parser = add_command(commands, monitor)
-    parser.add_argument("kind", choices=_MONITORS)
+    parser.add_argument("kind", choices=[*_MONITORS, _SILENCES])
     _add_stream_options(parser)
 
 
@@ -91,6 +97,9 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic (default: %(default)s)")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="where the tables go")
     parser.add_argument("--checkpoint", metavar="FOLDER", help="default: OUTPUT/checkpoint")
+    parser.add_argument(
+        "--scan-ids", action="store_true", help="scan the id tables instead of keeping an index"
+    )
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--once", action="store_true", help="stop when the backlog is done")
     pace.add_argument("--every", default="0 seconds", help="a micro-batch per, say, '1 minute'")
@@ -105,5 +114,8 @@ def _source(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _run(job: FeedJob, messages: DataFrame, options: Namespace) -> None:
-    trigger = {"availableNow": True} if options.once else {"processingTime": options.every}
-    job.start(messages, options.checkpoint, **trigger).awaitTermination()
+    job.start(messages, options.checkpoint, **_trigger(options)).awaitTermination()
+
+
+def _trigger(options: Namespace) -> dict:
+    return {"availableNow": True} if options.once else {"processingTime": options.every}

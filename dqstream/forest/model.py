@@ -55,7 +55,8 @@ class Forest:
     @cached_property
     def steps(self) -> DataFrame:
         """The score of every range of values, for forests over one feature."""
-        return materialize(score_steps(self.nodes, self.models))
+        steps = score_steps(self.nodes, self.models)
+        return materialize(steps.select(*FOREST_KEY, "lo", "hi", "score"))
 
     @cached_property
     def _index(self) -> RangeIndex:
@@ -74,7 +75,7 @@ class Forest:
 
     def intervals(self) -> DataFrame:
         """The ranges of values that each forest flags, for forests over one feature."""
-        return anomaly_intervals(score_steps(self.nodes, self.models), self.models)
+        return anomaly_intervals(score_steps(self.nodes, self.models))
 
     def score(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Add ``score``, which is null if a feature is null or NaN, or the row has no forest."""

@@ -5,13 +5,20 @@ most one step per leaf. Scoring then is a range lookup in the JVM, with no tree
 windows here run over the nodes of one forest, whose number does not depend on the data's size.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A model is one forest, or one forest per segment of the data.
 FOREST_KEY = ["model_id", "segment"]
 
 _EULER_GAMMA = 0.5772156649
+_DEPTH = "length(bin(node_no)) - 1"
+
+# Read from left to right, a tree alternates between leaves and the splits that part them. A node's
+# binary number followed by a 1 sorts, as text, in just that order.
+_PLACE = "bin(node_no) || '1' AS place"
+_ALONG_TREE = "OVER (PARTITION BY model_id, segment, tree_no ORDER BY place)"
+_UPWARDS = "OVER (PARTITION BY model_id, segment ORDER BY lo)"
 
 
 def _expected_depth(size: str) -> str:
@@ -25,9 +32,8 @@ def _expected_depth(size: str) -> str:
 
 def with_path_length(nodes: DataFrame) -> DataFrame:
     """Add each node's ``depth``, and the ``path_length`` of a value whose descent ends there."""
-    depth = "length(bin(node_no)) - 1"
     return nodes.selectExpr(
-        "*", f"{depth} AS depth", f"{depth} + {_expected_depth('n_samples')} AS path_length"
+        "*", f"{_DEPTH} AS depth", f"{_DEPTH} + {_expected_depth('n_samples')} AS path_length"
     )
 
 
@@ -38,49 +44,58 @@ def anomaly_score(mean_path_length: str, sample_size: str) -> Column:
 
 def leaf_ranges(nodes: DataFrame) -> DataFrame:
     """Every leaf with the range ``lo <= value < hi`` that reaches it; an open side is null."""
-    # Read from left to right, a tree alternates between leaves and the splits that part them.
-    # A node's binary number followed by a 1 sorts, as text, in just that order.
-    left_to_right = Window.partitionBy(*FOREST_KEY, "tree_no").orderBy(
-        F.expr("bin(node_no) || '1'")
-    )
-    bounded = nodes.withColumns(
-        {
-            "lo": F.lag("split_value").over(left_to_right),
-            "hi": F.lead("split_value").over(left_to_right),
-        }
+    bounded = nodes.selectExpr("*", _PLACE).selectExpr(
+        "*", f"lag(split_value) {_ALONG_TREE} AS lo", f"lead(split_value) {_ALONG_TREE} AS hi"
     )
     return with_path_length(bounded.where("is_leaf"))
 
 
 def score_steps(nodes: DataFrame, models: DataFrame) -> DataFrame:
-    """The ranges between a forest's neighbouring splits, each with its ``score``."""
-    along_tree = Window.partitionBy(*FOREST_KEY, "tree_no").orderBy("lo")
-    along_forest = Window.partitionBy(*FOREST_KEY).orderBy("lo")
+    """The ranges between a forest's neighbouring splits, with ``score`` and the model's columns.
+
+    The summed path length starts as that of the trees' leftmost leaves, and changes at each split
+    by the difference between the leaves on its two sides.
+    """
     # Decimal sums are exact, so ranges with the same path lengths tie exactly.
-    length = F.expr("CAST(path_length AS decimal(22, 18))")
+    length = f"{_DEPTH} + CAST({_expected_depth('n_samples')} AS decimal(17, 15))"
+    before, after = f"lag(length) {_ALONG_TREE}", f"lead(length) {_ALONG_TREE}"
     return (
-        leaf_ranges(nodes.repartition(*FOREST_KEY))
-        .withColumn("change", length - F.lag(length, 1, 0).over(along_tree))
-        .groupBy(*FOREST_KEY, "lo")
-        .agg(F.expr("sum(change) AS change"))
-        .withColumns(
-            {"hi": F.lead("lo").over(along_forest), "summed": F.sum("change").over(along_forest)}
+        nodes.selectExpr("*", _PLACE, f"CAST({length} AS decimal(18, 15)) AS length")
+        .repartition(*FOREST_KEY)
+        .selectExpr(
+            *FOREST_KEY,
+            "if(is_leaf, NULL, split_value) AS lo",
+            f"if(is_leaf, nvl2({before}, NULL, length), {after} - {before}) AS change",
         )
+        .where("change IS NOT NULL")
+        .selectExpr(
+            *FOREST_KEY,
+            "lo",
+            f"lead(lo) {_UPWARDS} AS hi",
+            f"lead(change) {_UPWARDS} IS NULL AS is_last",
+            f"sum(change) {_UPWARDS} AS summed",
+        )
+        .where("lo IS DISTINCT FROM hi OR is_last")
         .join(models, FOREST_KEY)
         .withColumn("score", anomaly_score("double(summed) / n_trees", "sample_size"))
-        .select(*FOREST_KEY, "lo", "hi", "score")
     )
 
 
-def anomaly_intervals(steps: DataFrame, models: DataFrame) -> DataFrame:
+def anomaly_intervals(steps: DataFrame) -> DataFrame:
     """The maximal ranges that score above their forest's threshold, numbered upwards from 1."""
-    upwards = Window.partitionBy(*FOREST_KEY).orderBy("lo")
+    flagged = "score > score_threshold"
     return (
-        steps.join(models, FOREST_KEY)
-        .selectExpr(*FOREST_KEY, "lo", "score > score_threshold AS flagged")
-        .withColumn("flagged_below", F.lag("flagged", 1, False).over(upwards))
-        .where("flagged != flagged_below")
-        .withColumn("hi", F.lead("lo").over(upwards))
+        steps.selectExpr(
+            *FOREST_KEY, "lo", f"{flagged} AS flagged", f"lag({flagged}) {_UPWARDS} AS below"
+        )
+        .where("flagged != (below IS TRUE)")
+        .selectExpr(
+            *FOREST_KEY,
+            f"int(count_if(flagged) {_UPWARDS}) AS interval_no",
+            "lo",
+            f"lead(lo) {_UPWARDS} AS hi",
+            "flagged",
+        )
         .where("flagged")
-        .select(*FOREST_KEY, F.row_number().over(upwards).alias("interval_no"), "lo", "hi")
+        .drop("flagged")
     )

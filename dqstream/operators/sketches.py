@@ -19,7 +19,7 @@ def sketch_ids(parsed: DataFrame) -> DataFrame:
     """Per batch, a theta sketch of its ids. It depends on the set of ids alone, not on repeats."""
     # Hashing first makes the empty string count, which the sketch itself would skip.
     hashed = F.expr("nvl2(transaction_id, xxhash64(transaction_id), NULL)")
-    return parsed.groupBy("batch_id").agg(
+    return _in_few_tasks(parsed).groupBy("batch_id").agg(
         F.expr("count(transaction_id) AS n_ids"),
         F.theta_sketch_agg(hashed, _SKETCH_SIZE_LOG).alias("sketch"),
     )
@@ -59,7 +59,8 @@ def amount_quantiles(
     fractions = [percent / 100 for percent in percents]
     by_percent = F.map_from_arrays(F.lit(list(percents)), "amounts")
     return (
-        silver.where("quality_status IS NOT NULL")
+        _in_few_tasks(silver)
+        .where("quality_status IS NOT NULL")
         .where(is_finite("amount"))
         .groupBy("quality_status")
         .agg(
@@ -81,7 +82,8 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0
     bar = 0.9 * min_share
     sketch = f"approx_top_k(id_value, {int(2 / min_share)}, {int(50 / min_share)})"
     return (
-        rows.unpivot([], list(fields), "field_name", "id_value")
+        _in_few_tasks(rows)
+        .unpivot([], list(fields), "field_name", "id_value")
         .where("id_value IS NOT NULL")
         .groupBy("field_name")
         .agg(F.expr("count(*) AS n_filled"), F.expr(f"{sketch} AS top"))
@@ -100,3 +102,9 @@ def sample_per_status(verdicts: DataFrame, size: int = 100, seed: int = 42) -> D
     shuffled = [Draws(seed, *MESSAGE_KEY).fraction("sample"), *MESSAGE_KEY]
     drawn = first_rows(verdicts, ["quality_status"], shuffled, size)
     return drawn.join(sizes, "quality_status").select(*verdicts.columns, "stratum_size")
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    # Each task sends a whole summary to the one task that merges its group. So their number is
+    # tied to the size of the cluster, where it would otherwise grow with the data.
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)

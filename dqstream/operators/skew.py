@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqstream.sinks.scratch import materialize
+from dqstream.sinks.scratch import inline_if_few, materialize
 
 MAX_BROADCAST_BYTES = 100_000_000
 # What a row of a few numbers takes in a broadcast hash table.
@@ -30,7 +30,9 @@ def fits_broadcast(stored: DataFrame) -> bool:
 
 
 def as_lookup(facts: DataFrame) -> DataFrame:
-    """Compute per-group facts once, and mark them for broadcast if they turn out small."""
+    """Compute facts about what are usually few groups once; mark them for broadcast if small."""
+    if (few := inline_if_few(facts)) is not None:
+        return F.broadcast(few)
     stored = materialize(facts)
     return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 

@@ -15,6 +15,7 @@ MIN_ROWS_PER_TASK = 10_000
 # About a gigabyte of checked messages: the most that a micro-batch should hold per core.
 MAX_CACHED_ROWS_PER_CORE = 2_000_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -40,7 +41,16 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # Each partition of a stream's state is a store of its own; one machine needs no 200.
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dqstream.errors import DataQualityError
 from dqstream.folders import OwnFolder
+from dqstream.session import is_local
+
+_MAX_INLINED_ROWS = 1_000
 
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
@@ -48,6 +51,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def inline_if_few(rows: DataFrame) -> DataFrame | None:
+    """Compute a per-group summary into values that travel with the plan; None if they are many.
+
+    That spares a handful of rows the write of ``materialize``, and a job at every later use.
+    """
+    head = rows.limit(_MAX_INLINED_ROWS + 1).toArrow()
+    if head.num_rows > _MAX_INLINED_ROWS:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost partitions are recomputed."""
@@ -59,10 +73,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise DataQualityError("Set spark.checkpoint.dir to a folder that all executors share.")
     return tempfile.gettempdir()

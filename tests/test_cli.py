@@ -4,7 +4,8 @@ import pytest
 
 from dqstream.cli import main
 from dqstream.schemas import SILVER
-from dqstream.sources.tables import read_input, table_path
+from dqstream.sources.tables import load, read_input, table_path
+from dqstream.streaming.monitors import SILENCES
 from tests.support import assert_same_rows, configured, expected_table, tuples
 
 
@@ -41,6 +42,13 @@ def test_from_generated_traffic_to_a_model_and_reports(spark, run, folder):
     assert tuples(spark.read.parquet(f"{folder}/kpis/totals"), "total_records") == [(1000,)]
 
 
+def test_a_monitor_follows_a_folder_of_stored_messages(spark, run, odd_dir, folder):
+    load(spark, odd_dir, "txn_feed").repartition(3).write.parquet(f"{folder}/in")
+    run(f"monitor partition-silences --feed {folder}/in --output {folder} --once")
+    silences = read_input(spark, f"{folder}/silences", SILENCES)
+    assert_same_rows(silences, expected_table(odd_dir, "stream_partition_silences"))
+
+
 def test_one_commands_output_is_the_next_ones_input(spark, run, odd_dir, folder):
     feed, bronze = table_path(odd_dir, "txn_feed"), table_path(odd_dir, "bronze_archive")
     run(f"check --messages {feed} --models {odd_dir} --output {folder}")

@@ -10,7 +10,13 @@ import pytest
 from dqstream.errors import DataQualityError, ModelNotFoundError
 from dqstream.forest.detector import Detector
 from dqstream.forest.store import ModelStore
-from dqstream.forest.training import ForestParams, count_values, draw_candidates, fit_forest
+from dqstream.forest.training import (
+    ForestParams,
+    count_populations,
+    count_values,
+    draw_candidates,
+    fit_forest,
+)
 from dqstream.jobs.training import train_model
 from dqstream.operators.validation import validate_messages
 from tests import made_up, naive
@@ -87,7 +93,8 @@ def test_the_same_rows_give_the_same_model_however_they_are_split(spark):
 
 def test_trees_sample_rows_evenly_and_without_replacement(spark):
     values = [0.0] * 20_000 + [float(value) for value in range(1, 40_001)]
-    offered = draw_candidates(count_values(amounts(spark, values)), ["amount"], ForestParams())
+    counts = count_values(amounts(spark, values))
+    offered = draw_candidates(counts, count_populations(counts), ["amount"], ForestParams())
     by_tree = offered.toPandas().sort_values("priority").groupby("tree_no").head(256)
     assert by_tree.groupby("tree_no").size().tolist() == [256] * 100
     assert not by_tree[by_tree.amount > 0].duplicated(["tree_no", "amount"]).any()
