@@ -9,6 +9,7 @@ from dqstream.errors import ReconciliationError
 from dqstream.functions.times import utc_date
 from dqstream.operators.skew import as_lookup
 from dqstream.schemas import MESSAGE_KEY
+from dqstream.sinks.scratch import materialize_summary
 
 # Offsets are compared within blocks of 2^12, those within blocks of 2^24, and those all together.
 _BLOCK_BITS = (12, 24, None)
@@ -22,8 +23,8 @@ def missing_from(rows: DataFrame, table: DataFrame) -> DataFrame:
 def beyond_offsets(messages: DataFrame, table: DataFrame) -> DataFrame:
     """The messages that lie past their partition's last offset in ``table``. Works on streams."""
     partition = ["topic", "msg_partition"]
-    reached = as_lookup(table.groupBy(*partition).agg(F.expr("max(msg_offset) AS _reached")))
-    marked = messages.join(reached, partition, "left")
+    reached = table.groupBy(*partition).agg(F.expr("max(msg_offset) AS _reached"))
+    marked = messages.join(as_lookup(materialize_summary(reached)), partition, "left")
     return marked.where("_reached IS NULL OR msg_offset > _reached").select(*messages.columns)
 
 

@@ -55,7 +55,7 @@ def nulls_last_key(names: Iterable[str]) -> Column:
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame, keys: Iterable[str], order: Iterable[Column | str], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``row_no``.
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqstream.sinks.scratch import inline_if_few, materialize
+from dqstream.sinks.scratch import materialize
 
 MAX_BROADCAST_BYTES = 100_000_000
 # What a row of a few numbers takes in a broadcast hash table.
@@ -29,12 +29,10 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def as_lookup(facts: DataFrame) -> DataFrame:
-    """Compute facts about what are usually few groups once; mark them for broadcast if small."""
-    if (few := inline_if_few(facts)) is not None:
-        return F.broadcast(few)
-    stored = materialize(facts)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Mark the result of ``materialize_summary`` for broadcast if it is small."""
+    small = summary.isLocal() or fits_broadcast(summary)
+    return F.broadcast(summary) if small else summary.hint("merge")
 
 
 class Salt:

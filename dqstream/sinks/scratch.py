@@ -51,14 +51,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def inline_if_few(rows: DataFrame) -> DataFrame | None:
-    """Compute a per-group summary into values that travel with the plan; None if they are many.
+def materialize_summary(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for one narrow row each of what are usually a handful of groups.
 
-    That spares a handful of rows the write of ``materialize``, and a job at every later use.
+    Up to a thousand become values that travel with the plan, which spares them a write and a read.
     """
     head = rows.limit(_MAX_INLINED_ROWS + 1).toArrow()
     if head.num_rows > _MAX_INLINED_ROWS:
-        return None
+        return materialize(rows)
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 

@@ -23,7 +23,7 @@ from dqstream.operators.merges import ids_of_batches, merge_ids
 from dqstream.operators.rules import TRANSACTION_RULES, RuleSet, with_verdict
 from dqstream.operators.validation import check_messages
 from dqstream.schemas import TRANSACTION, Columns
-from dqstream.session import MIN_ROWS_PER_TASK, run_concurrently
+from dqstream.session import MIN_ROWS_PER_TASK, configured, run_concurrently
 from dqstream.sinks.known_ids import KnownIdStore
 from dqstream.sinks.scratch import cached, scratch_scope
 from dqstream.sinks.tables import AppendTable, SnapshotTable, Table
@@ -31,6 +31,8 @@ from dqstream.streaming import id_index
 
 _log = logging.getLogger(__name__)
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # The rows to write to a table, or a function that has Spark work to do before it can name them.
 Write = DataFrame | Callable[[], DataFrame]
 
@@ -165,7 +167,9 @@ class FeedJob(ABC):
         if self._reached is not None and first <= self._reached:
             raise BatchOrderError(f"Messages of batch {first} came after batch {self._reached}")
         tasks = 1 + n_rows // MIN_ROWS_PER_TASK
-        with scratch_scope():
+        # Spark turns adaptive execution off for a stateful stream, but what follows is batch work.
+        adaptive = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}
+        with configured(rows.sparkSession, adaptive), scratch_scope():
             self.process(MicroBatch(rows.coalesce(tasks), n_rows, first, last, known_ids))
         self._reached = last
 

@@ -19,9 +19,8 @@ def spark(tmp_path_factory):
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so a JVM that warms up quickly beats one that peaks higher.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
             ),
             "spark.buffer.pageSize": "1m",
             # No result may depend on the session's zone, so the tests run in an awkward one.

@@ -20,7 +20,8 @@ from dqstream.operators.skew import (
     expand_copies,
     fits_broadcast,
 )
-from tests.support import assert_same_tuples, configured, physical_plan, tuples
+from dqstream.session import configured
+from tests.support import assert_same_tuples, physical_plan, tuples
 
 # Makes Spark treat small tables as it would treat large ones.
 AS_IF_LARGE = {

@@ -4,9 +4,10 @@ import pytest
 
 from dqstream.cli import main
 from dqstream.schemas import SILVER
+from dqstream.session import configured
 from dqstream.sources.tables import load, read_input, table_path
 from dqstream.streaming.monitors import SILENCES
-from tests.support import assert_same_rows, configured, expected_table, tuples
+from tests.support import assert_same_rows, expected_table, tuples
 
 
 @pytest.fixture

@@ -37,6 +37,12 @@ CASES = {
     "negative": (payload(amount=-5), -5.0, "INVALID", "Invalid amount"),
     "null amount": (payload(amount=None), None, "INVALID", "Missing value: amount"),
     "quoted amount": (payload(amount="12.5"), None, "INVALID", "Missing value: amount"),
+    "long and quoted": (
+        payload(amount="1", location="'é\"" * 40_000),
+        None,
+        "INVALID",
+        "Missing value: amount",
+    ),
     "true as amount": (payload(amount=True), None, "INVALID", "Missing value: amount"),
     "lower case": (payload(payment_method="upi"), 250.5, "INVALID", "Invalid payment method"),
     "empty method": (payload(payment_method=""), 250.5, "INVALID", "Invalid payment method"),

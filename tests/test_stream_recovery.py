@@ -5,7 +5,7 @@ import pytest
 from dqstream.schemas import BRONZE
 from dqstream.sinks.tables import SnapshotTable
 from dqstream.sources.replay import FeedReplay
-from dqstream.sources.tables import read_parquet, table_path
+from dqstream.sources.tables import load, read_parquet, table_path
 from dqstream.streaming import drills
 from dqstream.streaming.dedupe import ExpiringDuplicateJob, FirstOccurrenceJob
 from dqstream.streaming.event_time import EventTimeQualityJob, LateMessageJob
@@ -97,6 +97,23 @@ def test_a_restarted_landing_adds_no_message_twice(spark, odd_dir, folder):
     assert_same_rows(landed, expected_table(odd_dir, "stream_bronze_landing"))
 
 
+def test_an_uncut_feed_is_streamed_in_place_however_it_is_stored(spark, odd_dir, folder):
+    feed = load(spark, odd_dir, "txn_feed")
+    feed.repartition(2).write.parquet(f"{folder}/feed", partitionBy="batch_id")
+    replay, job = FeedReplay(spark, f"{folder}/feed/"), FirstOccurrenceJob(spark, folder)
+    replay.play(job.start(replay.stream()))
+    assert_same_rows(job.delivered.read(), expected_table(odd_dir, "stream_first_occurrence"))
+
+
+def test_a_feed_too_large_to_cache_is_cut_between_batches(spark, odd_dir, folder, monkeypatch):
+    rows_per_core = 300 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("dqstream.sources.replay.MAX_CACHED_ROWS_PER_CORE", rows_per_core)
+    replay, job = FeedReplay(spark, table_path(odd_dir, "txn_feed")), LateMessageJob(spark, folder)
+    replay.play(job.start(replay.stream()))
+    assert len(job.late.commits) > 1
+    assert_same_rows(job.late.read(), expected_table(odd_dir, "stream_late_messages"))
+
+
 def test_silences_span_micro_batches_and_restarts(spark, odd_dir, folder):
     replay = replay_of(spark, odd_dir)
     for deliveries in (1, None):

@@ -10,7 +10,7 @@ from dqstream.errors import UnreadableInputError
 from dqstream.operators.merges import ids_of_batches
 from dqstream.schemas import BRONZE, SILVER
 from dqstream.sinks.known_ids import KnownIdStore
-from dqstream.sinks.scratch import materialize, scratch_scope
+from dqstream.sinks.scratch import materialize, materialize_summary, scratch_scope
 from dqstream.sinks.tables import AppendTable, SnapshotTable
 from dqstream.sources.feeds import BROKER_NAMES
 from dqstream.sources.tables import load_messages, read_input, read_messages
@@ -75,6 +75,13 @@ def test_scratch_tables_end_with_their_scope(spark):
     assert kept.count() == 1
 
 
+@pytest.mark.parametrize("count", [0, 1_000, 1_001])
+def test_a_summary_is_whole_whether_or_not_it_is_small(spark, count):
+    summary = materialize_summary(spark.range(count))
+    assert_same_rows(summary, spark.range(count))
+    assert summary.isLocal() == (count <= 1_000)
+
+
 def test_inputs_may_use_the_brokers_column_names(spark, folder):
     silver = made_up.silver(spark, [{}])
     theirs = {ours: name for name, ours in BROKER_NAMES.items()}
