@@ -1,6 +1,7 @@
 """The commands that run once over stored tables."""
 
 from argparse import ArgumentParser, Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -10,20 +11,16 @@ from dqstream.forest.detector import Detector
 from dqstream.forest.store import ModelStore
 from dqstream.forest.training import DEFAULT_PARAMS, ForestParams
 from dqstream.jobs import maintenance
+from dqstream.jobs.publishing import send_test_traffic
 from dqstream.jobs.reporting import refresh_reports
 from dqstream.jobs.training import train_model
 from dqstream.jobs.validation import split_quarantine, validate_stored
-from dqstream.operators.injection import (
-    FIRST_TRANSACTION_NUMBER,
-    generate_transactions,
-    inject_defects,
-)
+from dqstream.operators.injection import FIRST_TRANSACTION_NUMBER, generate_transactions
 from dqstream.operators.reports import kpis
 from dqstream.plans import catalog
 from dqstream.schemas import BRONZE, SILVER, TRANSACTION
 from dqstream.settings import read_settings
 from dqstream.sinks.messages import send_to_broker, send_to_folder
-from dqstream.sinks.scratch import materialize
 from dqstream.sinks.tables import SnapshotTable
 from dqstream.sources.feeds import DEFAULT_TOPIC
 from dqstream.sources.tables import read_input, read_messages
@@ -65,11 +62,11 @@ def publish(spark: SparkSession, options: Namespace) -> None:
         clean = read_input(spark, options.transactions, TRANSACTION)
     else:
         clean = generate_transactions(spark, options.count, settings, options.seed, options.first)
-    messages = materialize(inject_defects(clean, settings.rates, options.seed))
     if options.kafka:
-        send_to_broker(messages, options.kafka, options.topic)
+        send = partial(send_to_broker, servers=options.kafka, topic=options.topic)
     else:
-        send_to_folder(messages, options.lines)
+        send = partial(send_to_folder, folder=options.lines)
+    messages = send_test_traffic(clean, send, settings.rates, options.seed)
     messages.groupBy("issue").count().orderBy("issue").show()
 
 

@@ -10,12 +10,13 @@ from dqstream.schemas import SILVER
 from dqstream.sinks.tables import SnapshotTable, Table
 from dqstream.sources.feeds import DEFAULT_TOPIC, broker_stream, folder_stream, lines_stream
 from dqstream.sources.tables import read_input
-from dqstream.streaming.base import FeedJob, VerdictJob
+from dqstream.streaming.base import FeedJob
 from dqstream.streaming.dedupe import ExpiringDuplicateJob, FirstOccurrenceJob
 from dqstream.streaming.event_time import EventTimeQualityJob, LateMessageJob
 from dqstream.streaming.models import RetrainingJob
 from dqstream.streaming.monitors import SILENCES, RunningKpiJob, ScoreAlertJob, watch_silences
 from dqstream.streaming.patterns import CorrectionMatchJob, DefectBurstJob
+from dqstream.streaming.remembering import RememberingJob
 from dqstream.streaming.validation import ValidationJob
 
 _MONITORS = {
@@ -68,7 +69,7 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
         watch_silences(messages, table, checkpoint, **_trigger(options)).awaitTermination()
         return
     job_class = _MONITORS[options.kind]
-    settings = {"index_ids": not options.scan_ids} if issubclass(job_class, VerdictJob) else {}
+    settings = {"index_ids": not options.scan_ids} if issubclass(job_class, RememberingJob) else {}
     _run(job_class(spark, options.output, **settings), messages, options)
 
 

@@ -1,4 +1,7 @@
-"""Jobs that turn stored transactions into messages."""
+"""Jobs that turn transactions into messages."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,19 +12,31 @@ from dqstream.sinks.messages import send_to_folder
 from dqstream.sinks.scratch import materialize
 
 
-def publish_test_feed(
-    transactions: DataFrame, folder: str, rule_file: str | None = None, seed: int = 42
+def send_test_traffic(
+    transactions: DataFrame,
+    send: Callable[[DataFrame], object],
+    rates: Mapping[str, float],
+    seed: int = 42,
 ) -> DataFrame:
-    """Send transactions to ``folder`` as JSON lines, with defects at the rule file's rates.
+    """Put defects into transactions at ``rates``, and hand the messages to ``send``.
 
-    Returns the messages with the ``issue`` that each was given, which is not sent along.
+    Duplicates follow in a send of their own, since only a later batch can expose them. Returns the
+    messages with the ``issue`` that each was given, which is not part of its payload.
     """
-    rates = read_settings(transactions.sparkSession, rule_file).rates
     messages = materialize(inject_defects(transactions, rates, seed))
-    send_to_folder(messages, folder)
+    send(messages.where("issue != 'duplicate'"))
+    send(messages.where("issue = 'duplicate'"))
     return messages
 
 
+def publish_test_feed(
+    transactions: DataFrame, folder: str, rule_file: str | None = None, seed: int = 42
+) -> DataFrame:
+    """``send_test_traffic`` to ``folder`` as JSON lines, at the rates of a JSON rule file."""
+    rates = read_settings(transactions.sparkSession, rule_file).rates
+    return send_test_traffic(transactions, partial(send_to_folder, folder=folder), rates, seed)
+
+
 def resend_transactions(transactions: DataFrame, folder: str) -> DataFrame:
     """Send transactions to ``folder`` as JSON lines, and return them with their ``raw_json``."""
     messages = transactions.withColumn("raw_json", transaction_payload())

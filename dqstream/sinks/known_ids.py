@@ -4,46 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dqstream.operators.merges import KNOWN_IDS, ids_of_history, merge_ids
 from dqstream.schemas import ddl
-from dqstream.sinks.tables import AppendTable, SnapshotTable
+from dqstream.sinks.tables import AppendTable, FoldedLog
 from dqstream.sources.tables import read_parquet
 
 
 class KnownIdStore:
-    """The ids of earlier runs in ``history``, and those of batches in ``recent`` and ``base``.
+    """The ids of earlier runs in ``history``, and those of this feed in ``batches``.
 
-    Every addition writes only its own ids. ``merge`` folds the recent increments into the base
-    from time to time, so that a lookup opens few files. A missing store is empty. A damaged one
-    fails the job that reads it, since forgetting ids would let duplicates pass unnoticed.
+    A missing store is empty. A damaged one fails the job that reads it, since forgetting ids would
+    let duplicates pass unnoticed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.history = AppendTable(spark, f"{folder}/history", KNOWN_IDS)
-        self.base = SnapshotTable(spark, f"{folder}/base", KNOWN_IDS)
-        self.recent = AppendTable(spark, f"{folder}/recent", KNOWN_IDS)
-
-    @property
-    def unmerged_increments(self) -> int:
-        """How many increments a lookup has to read beside the base."""
-        return len(self.recent.commits_after(self.base.last_batch_id))
+        self.batches = FoldedLog(spark, f"{folder}/batches", KNOWN_IDS, merge_ids)
 
     def entries(self) -> DataFrame:
         """All entries; an id may have several."""
-        return self.history.read().union(self._entries_of_batches())
+        return self.history.read().union(self.batches.read())
 
     def read(self) -> DataFrame:
         """One row per id."""
         return merge_ids(self.entries())
 
     def add_history(self, silver: DataFrame) -> None:
-        """Remember the ids of Silver rows that did not come through this store's batches."""
+        """Remember the ids of Silver rows that did not come through this feed's batches."""
         self.history.append(ids_of_history(silver).distinct())
 
-    def merge(self, more: DataFrame | None = None) -> None:
-        """Write a new base from the old one, the recent increments and ``more`` entries."""
-        entries = self._entries_of_batches()
-        entries = entries if more is None else entries.unionByName(more)
-        self.base.replace(merge_ids(entries), self.recent.last_batch_id)
+    def merge(self, entries: DataFrame) -> None:
+        """Merge in the ``ids_of_batches`` of any batches, in any order and however often."""
+        self.batches.fold(entries)
 
     def seed_stream(self, folder: str) -> DataFrame:
         """A stream of the entries that a stateful query does not learn from its own input.
@@ -53,11 +44,8 @@ class KnownIdStore:
         """
         seeds = AppendTable(self._spark, folder, KNOWN_IDS)
         if not seeds.commits:
-            seeds.append(self._entries_of_batches())
+            seeds.append(self.batches.read())
         for commit in self.history.commits[len(seeds.commits) - 1 :]:
             seeds.append(read_parquet(self._spark, KNOWN_IDS, commit.path))
         reader = self._spark.readStream.schema(ddl(KNOWN_IDS))
         return reader.parquet(folder, recursiveFileLookup=True)
-
-    def _entries_of_batches(self) -> DataFrame:
-        return self.base.read().union(self.recent.read_after(self.base.last_batch_id))

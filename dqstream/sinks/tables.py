@@ -9,7 +9,7 @@ plus its own.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -155,6 +155,41 @@ class SnapshotTable(Table):
         return self.read_last_commit()
 
 
+class FoldedLog(AppendTable):
+    """An append table that a stream reads back in every micro-batch.
+
+    From time to time ``reduce`` folds the commits into a snapshot, so a read opens few files
+    however old the stream is. Reducing rows again together with newer ones must lose nothing.
+    """
+
+    fold_every = 100
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Columns,
+        reduce: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, folder, columns)
+        self._reduce = reduce
+        self._folded = SnapshotTable(spark, f"{folder}/_folded", columns)
+
+    def read(self) -> DataFrame:
+        """The snapshot and the commits since."""
+        return self._folded.read().union(self.read_after(self._folded.last_batch_id))
+
+    def fold(self, more: DataFrame | None = None) -> None:
+        """Write a new snapshot from everything stored and ``more`` rows."""
+        rows = self.read() if more is None else self.read().unionByName(more)
+        self._folded.replace(self._reduce(rows), self.last_batch_id)
+
+    def fold_if_due(self) -> None:
+        """Fold if ``fold_every`` commits have come since the last time."""
+        if len(self.commits_after(self._folded.last_batch_id)) >= self.fold_every:
+            self.fold()
+
+
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the content of the snapshot table in ``folder``; return it as it reads back."""
     table = SnapshotTable(rows.sparkSession, folder, dict(rows.dtypes))

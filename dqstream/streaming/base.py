@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +18,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from dqstream import folders
 from dqstream.errors import BatchOrderError
 from dqstream.operators import bloom
-from dqstream.operators.duplicates import flag_shared_ids
-from dqstream.operators.merges import ids_of_batches, merge_ids
-from dqstream.operators.rules import TRANSACTION_RULES, RuleSet, with_verdict
-from dqstream.operators.validation import check_messages
-from dqstream.schemas import TRANSACTION, Columns
+from dqstream.schemas import Columns
 from dqstream.session import MIN_ROWS_PER_TASK, configured, run_concurrently
-from dqstream.sinks.known_ids import KnownIdStore
 from dqstream.sinks.scratch import cached, scratch_scope
-from dqstream.sinks.tables import AppendTable, SnapshotTable, Table
+from dqstream.sinks.tables import Table
 from dqstream.streaming import id_index
 
 _log = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+AnyTable = TypeVar("AnyTable", bound=Table)
 # The rows to write to a table, or a function that has Spark work to do before it can name them.
 Write = DataFrame | Callable[[], DataFrame]
 
@@ -146,14 +142,10 @@ class FeedJob(ABC):
             for listener in self.listeners:
                 listener(table)
 
-    def append_table(self, name: str, columns: Columns) -> AppendTable:
-        """Open one of the job's growing tables."""
-        self.tables.append(table := AppendTable(self.spark, f"{self.folder}/{name}", columns))
-        return table
-
-    def snapshot_table(self, name: str, columns: Columns) -> SnapshotTable:
-        """Open one of the job's replaceable tables."""
-        self.tables.append(table := SnapshotTable(self.spark, f"{self.folder}/{name}", columns))
+    def open(self, kind: type[AnyTable], name: str, columns: Columns, *more: Any) -> AnyTable:
+        """Open one of the job's tables. ``more`` is whatever else its kind takes."""
+        table = kind(self.spark, f"{self.folder}/{name}", columns, *more)
+        self.tables.append(table)
         return table
 
     def _plan(self, messages: DataFrame, checkpoint: str) -> DataFrame:
@@ -182,57 +174,3 @@ class FeedJob(ABC):
             following = max((last + 1 for last in held if last is not None), default=0)
             folders.create(self.spark, f"{marker}/{following}")
         return int(folders.children(self.spark, marker)[0])
-
-
-class VerdictJob(FeedJob):
-    """A streaming job that needs each message's verdict, and so remembers all ids.
-
-    By default a micro-batch scans the remembered ids without shuffling them, which suits a backlog
-    in a few large steps. With ``index_ids`` it looks its own ids up in Spark's state store, which
-    suits a stream that runs for long. A checkpoint must keep the choice that it was started with.
-    """
-
-    kept_fields: tuple[str, ...] = ("transaction_id",)
-    merge_ids_every = 100
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rules: RuleSet = TRANSACTION_RULES,
-        index_ids: bool = False,
-    ):
-        super().__init__(spark, folder)
-        self.rules = rules
-        self.index_ids = index_ids
-        self.known_ids = KnownIdStore(spark, f"{folder}/known_ids")
-        self.tables.append(self.known_ids.recent)
-
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        unused = [name for name in TRANSACTION if name not in self.kept_fields]
-        return check_messages(messages, self.rules).drop("raw_json", *unused)
-
-    def verdicts(self, batch: MicroBatch, rows: DataFrame | None = None) -> DataFrame:
-        """The micro-batch with verdicts; pass ``rows`` if the model's flags were added to it.
-
-        Ids are stored with their batch, so a replayed message is no duplicate of itself.
-        """
-        known = batch.known_ids if self.index_ids else self._scan_known_ids(batch)
-        flagged = flag_shared_ids(batch.rows if rows is None else rows, known_ids=known)
-        return with_verdict(flagged, self.rules)
-
-    def remembering(self, batch: MicroBatch) -> dict[Table, DataFrame]:
-        """The write that adds the micro-batch's ids to the store, whatever their verdicts."""
-        return {self.known_ids.recent: merge_ids(ids_of_batches(batch.rows))}
-
-    def _plan(self, messages: DataFrame, checkpoint: str) -> DataFrame:
-        prepared = self.prepare(messages)
-        if not self.index_ids:
-            return prepared
-        seeds = self.known_ids.seed_stream(f"{checkpoint}/id_seeds")
-        return id_index.with_known_ids(prepared, messages, seeds)
-
-    def _scan_known_ids(self, batch: MicroBatch) -> DataFrame:
-        if self.known_ids.unmerged_increments >= self.merge_ids_every:
-            self.known_ids.merge()
-        return batch.narrow(self.known_ids.entries(), "transaction_id")

@@ -6,25 +6,32 @@ from pyspark.sql import functions as F
 from dqstream.operators.duplicates import first_occurrences, flag_recent_duplicates
 from dqstream.operators.parsing import parse_payloads
 from dqstream.schemas import BATCH, ENVELOPE, MESSAGE_KEY, TRANSACTION
+from dqstream.sinks.tables import AppendTable, SnapshotTable
 from dqstream.streaming.base import FeedJob, MicroBatch
+from dqstream.streaming.remembering import RememberingJob
 
 _SIGHTING = BATCH | {"transaction_id": "string"}
 
 
-class FirstOccurrenceJob(FeedJob):
-    """Delivers each transaction id once. The delivered table is also the memory of ids."""
+class FirstOccurrenceJob(RememberingJob):
+    """Delivers the earliest message of each transaction id, and drops all others.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.delivered = self.append_table("first_occurrences", TRANSACTION | ENVELOPE | BATCH)
+    Spark's ``dropDuplicates`` would keep whichever message of a micro-batch it met first.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, index_ids: bool = False):
+        super().__init__(spark, folder, index_ids)
+        self.delivered = self.open(AppendTable, "first_occurrences", TRANSACTION | ENVELOPE | BATCH)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return parse_payloads(messages).select(*self.delivered.columns)
 
     def process(self, batch: MicroBatch) -> None:
-        known = batch.narrow(self.delivered.read().select("transaction_id"), "transaction_id")
-        new = first_occurrences(batch.rows).join(known, "transaction_id", "left_anti")
-        self.commit(batch.last_batch_id, {self.delivered: new})
+        known = self.recall(batch).withColumnRenamed("transaction_id", "known_id")
+        earlier = "known_id = transaction_id AND (from_history OR first_batch_id < batch_id)"
+        firsts = self.delivered.unwritten(first_occurrences(batch.rows))
+        new = firsts.join(known, F.expr(earlier), "left_anti")
+        self.commit(batch.last_batch_id, {**self.remembering(batch), self.delivered: new})
 
 
 class ExpiringDuplicateJob(FeedJob):
@@ -34,8 +41,8 @@ class ExpiringDuplicateJob(FeedJob):
         super().__init__(spark, folder)
         self.horizon = horizon
         flag = {"previous_batch_id": "bigint", "is_duplicate": "boolean"}
-        self.flags = self.append_table("flags", MESSAGE_KEY | _SIGHTING | flag)
-        self.recent_ids = self.snapshot_table("recent_ids", _SIGHTING)
+        self.flags = self.open(AppendTable, "flags", MESSAGE_KEY | _SIGHTING | flag)
+        self.recent_ids = self.open(SnapshotTable, "recent_ids", _SIGHTING)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return parse_payloads(messages, ["transaction_id"]).select(*MESSAGE_KEY, *_SIGHTING)

@@ -15,10 +15,13 @@ from dqstream.operators.parsing import parse_payloads
 from dqstream.operators.profiling import with_event_time
 from dqstream.operators.skew import broadcast_if_small
 from dqstream.schemas import BATCH, ENVELOPE, MESSAGE_KEY
-from dqstream.streaming.base import FeedJob, MicroBatch, VerdictJob
+from dqstream.sinks.tables import AppendTable, SnapshotTable
+from dqstream.streaming.base import FeedJob, MicroBatch
+from dqstream.streaming.remembering import VerdictJob
 
 _CLOCK = BATCH | {"latest": "timestamp", "cutoff": "timestamp"}
 _HOUR_COUNTS = dict.fromkeys(["on_time_records", "valid_records", "late_records"], "bigint")
+_HOURS = {"hour_start": "timestamp"} | _HOUR_COUNTS | {"quality_score": "double"}
 
 
 class EventClock:
@@ -30,7 +33,7 @@ class EventClock:
     def __init__(self, job: FeedJob, delay: timedelta):
         self._job = job
         self._delay = delay
-        self._table = job.append_table("clock", _CLOCK)
+        self._table = job.open(AppendTable, "clock", _CLOCK)
 
     def advance(self, batch: MicroBatch) -> DataFrame:
         """Record the micro-batch, and return ``(batch_id, cutoff)`` ready to be joined to it."""
@@ -62,7 +65,7 @@ class LateMessageJob(FeedJob):
         super().__init__(spark, folder)
         self._clock = EventClock(self, delay)
         times = {"transaction_id": "string", "event_time": "timestamp", "cutoff": "timestamp"}
-        self.late = self.append_table("late_messages", MESSAGE_KEY | BATCH | times)
+        self.late = self.open(AppendTable, "late_messages", MESSAGE_KEY | BATCH | times)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         parsed = parse_payloads(messages, ["transaction_id", "transaction_timestamp"])
@@ -81,9 +84,7 @@ class EventTimeQualityJob(VerdictJob):
     def __init__(self, spark: SparkSession, folder: str, delay: timedelta = HOUR, **options):
         super().__init__(spark, folder, **options)
         self._clock = EventClock(self, delay)
-        self.hours = self.snapshot_table(
-            "hours", {"hour_start": "timestamp"} | _HOUR_COUNTS | {"quality_score": "double"}
-        )
+        self.hours = self.open(SnapshotTable, "hours", _HOURS)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return with_event_time(super().prepare(messages))

@@ -19,11 +19,13 @@ from dqstream.functions.times import HOUR
 from dqstream.operators.timelines import activity_per_slot, silences
 from dqstream.schemas import BATCH
 from dqstream.sinks.scratch import cached
-from dqstream.sinks.tables import SnapshotTable
-from dqstream.streaming.base import MicroBatch, VerdictJob, stream_writer
+from dqstream.sinks.tables import AppendTable, SnapshotTable
+from dqstream.streaming.base import MicroBatch, stream_writer
+from dqstream.streaming.remembering import VerdictJob
 
 _COUNTS = dict.fromkeys(["total_records", *COUNT_COLUMNS.values()], "bigint")
 
+TOTALS = BATCH | _COUNTS | {"quality_score": "double"}
 ALERTS = {
     "window_start": "timestamp",
     "total_records": "bigint",
@@ -48,7 +50,7 @@ class RunningKpiJob(VerdictJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        self.totals = self.append_table("totals", BATCH | _COUNTS | {"quality_score": "double"})
+        self.totals = self.open(AppendTable, "totals", TOTALS)
 
     def process(self, batch: MicroBatch) -> None:
         uncounted = self.totals.unwritten(self.verdicts(batch))
@@ -92,8 +94,8 @@ class ScoreAlertJob(VerdictJob):
         self._is_alert = (
             f"total_records >= {min_messages} AND 100 * valid_records < {min_score} * total_records"
         )
-        self.slots = self.snapshot_table("slots", {"window_start": "timestamp"} | _COUNTS)
-        self.alerts = self.snapshot_table("alerts", ALERTS)
+        self.slots = self.open(SnapshotTable, "slots", {"window_start": "timestamp"} | _COUNTS)
+        self.alerts = self.open(SnapshotTable, "alerts", ALERTS)
 
     def process(self, batch: MicroBatch) -> None:
         added = (

@@ -24,9 +24,12 @@ from dqstream.operators.timelines import (
 )
 from dqstream.operators.validation import check_messages
 from dqstream.schemas import BATCH, ENVELOPE, MESSAGE_KEY
-from dqstream.streaming.base import FeedJob, MicroBatch, VerdictJob
+from dqstream.sinks.tables import FoldedLog
+from dqstream.streaming.base import FeedJob, MicroBatch
+from dqstream.streaming.remembering import VerdictJob
 
 _BROKEN = MESSAGE_KEY | {"transaction_id": "string", "broken_at": "timestamp"}
+_MATCHES = _BROKEN | {"corrected_at": "timestamp"}
 _SOUND = {"transaction_id": "string", "sound_at": "timestamp"}
 
 
@@ -44,9 +47,10 @@ class DefectBurstJob(VerdictJob):
         super().__init__(spark, folder, **options)
         self.gap = gap
         self.min_messages = min_messages
-        self.spells = self.append_table("spell_updates", SPELLS | BATCH)
+        self.spells = self.open(FoldedLog, "spell_updates", SPELLS | BATCH, _fold_spells)
 
     def process(self, batch: MicroBatch) -> None:
+        self.spells.fold_if_due()
         changed = partial(self._changed_spells, batch)
         self.commit(batch.last_batch_id, {**self.remembering(batch), self.spells: changed})
 
@@ -79,14 +83,16 @@ class CorrectionMatchJob(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=6)):
         super().__init__(spark, folder)
         self.within = within
-        self.sound = self.append_table("sound", _SOUND)
-        self.updates = self.append_table("match_updates", _BROKEN | {"corrected_at": "timestamp"})
+        self.sound = self.open(FoldedLog, "sound", _SOUND, _fold_sound)
+        self.updates = self.open(FoldedLog, "match_updates", _MATCHES, _fold_matches)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         with_id = check_messages(messages).where("transaction_id IS NOT NULL")
         return with_id.select(*ENVELOPE, *BATCH, "transaction_id", is_broken().alias("broken"))
 
     def process(self, batch: MicroBatch) -> None:
+        self.sound.fold_if_due()
+        self.updates.fold_if_due()
         (earliest, latest), reach = batch.arrival_span(), micros(self.within)
         new_broken = batch.rows.where("broken").withColumnRenamed("msg_timestamp", "broken_at")
         new_sound = batch.rows.where("NOT broken").withColumnRenamed("msg_timestamp", "sound_at")
@@ -113,5 +119,18 @@ def _best_matches(updates: DataFrame, name: str) -> DataFrame:
     return updates.groupBy(*_BROKEN).agg(F.min("corrected_at").alias(name))
 
 
+# Folded rows are stored in time order, so that Parquet skips those far from a micro-batch.
+def _fold_spells(versions: DataFrame) -> DataFrame:
+    return outermost_spells(versions).sortWithinPartitions("last_at")
+
+
+def _fold_sound(sound: DataFrame) -> DataFrame:
+    return sound.sortWithinPartitions("sound_at")
+
+
+def _fold_matches(updates: DataFrame) -> DataFrame:
+    return _best_matches(updates, "corrected_at").sortWithinPartitions("broken_at")
+
+
 def _between(column: str, low_micros: int, high_micros: int) -> str:
     return f"{column} BETWEEN timestamp_micros({low_micros}) AND timestamp_micros({high_micros})"

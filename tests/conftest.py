@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     session = build_session(
         "dqstream-tests",
-        master="local[*]",
+        # As on a cluster, a task that fails is tried again.
+        master="local[*,2]",
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

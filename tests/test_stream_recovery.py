@@ -3,7 +3,7 @@
 import pytest
 
 from dqstream.schemas import BRONZE
-from dqstream.sinks.tables import SnapshotTable
+from dqstream.sinks.tables import FoldedLog, SnapshotTable
 from dqstream.sources.replay import FeedReplay
 from dqstream.sources.tables import load, read_parquet, table_path
 from dqstream.streaming import drills
@@ -46,7 +46,10 @@ def recovered(request, spark, odd_dir, tmp_path_factory):
         models = [odd_dir] if job_class in (ValidationJob, ModelSwapJob) else []
 
         def restarted():
-            return job_class(spark, f"{root}/{name}", *models)
+            job = job_class(spark, f"{root}/{name}", *models)
+            for log in (table for table in job.tables if isinstance(table, FoldedLog)):
+                log.fold_every = 2
+            return job
 
         replay = replay_of(spark, odd_dir)
         first, written = restarted(), []

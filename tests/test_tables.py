@@ -11,7 +11,7 @@ from dqstream.operators.merges import ids_of_batches
 from dqstream.schemas import BRONZE, SILVER
 from dqstream.sinks.known_ids import KnownIdStore
 from dqstream.sinks.scratch import materialize, materialize_summary, scratch_scope
-from dqstream.sinks.tables import AppendTable, SnapshotTable
+from dqstream.sinks.tables import AppendTable, FoldedLog, SnapshotTable
 from dqstream.sources.feeds import BROKER_NAMES
 from dqstream.sources.tables import load_messages, read_input, read_messages
 from tests import made_up
@@ -67,6 +67,17 @@ def test_a_snapshot_prunes_its_own_old_versions_and_no_others(spark, tmp_path):
     assert tuples(read_input(spark, str(tmp_path), BATCHES)) == [(5,)]
 
 
+def test_a_log_is_folded_when_it_has_grown_long(spark, folder, monkeypatch):
+    monkeypatch.setattr(FoldedLog, "fold_every", 3)
+    for batch_id in range(4):
+        log = FoldedLog(spark, folder, BATCHES, lambda rows: rows.distinct())
+        log.fold_if_due()
+        log.append(batches(spark, batch_id + 1), batch_id)
+    assert len(log.read().inputFiles()) == 2
+    assert tuples(log.read()) == [(0,), (0,), (1,), (1,), (2,), (2,), (3,)]
+    assert spark.read.parquet(folder).count() == 10
+
+
 def test_scratch_tables_end_with_their_scope(spark):
     kept = materialize(spark.range(1))
     with scratch_scope():
@@ -112,11 +123,11 @@ def test_known_ids_do_not_depend_on_how_they_were_added(spark, folder):
     assert store.read().isEmpty()
     store.add_history(history)
     for batch_id in range(3):
-        store.recent.append(ids_of_batches(feed.where(feed.batch_id == batch_id)), batch_id)
+        store.batches.append(ids_of_batches(feed.where(feed.batch_id == batch_id)), batch_id)
     assert tuples(store.read()) == expected
-    store.merge()
+    store.batches.fold()
     store.merge(ids_of_batches(feed))
-    assert store.unmerged_increments == 0
+    assert not any("batches/commit=" in name for name in store.entries().inputFiles())
     assert tuples(KnownIdStore(spark, folder).read()) == expected
 
 

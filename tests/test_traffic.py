@@ -7,12 +7,14 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dqstream.jobs.publishing import publish_test_feed
 from dqstream.operators.injection import LOCATIONS, generate_transactions, inject_defects
 from dqstream.plans.traffic import queries
 from dqstream.schemas import MESSAGE_KEY, TRANSACTION
 from dqstream.settings import DEFAULT_RATES, Settings
+from dqstream.sinks.messages import send_to_broker
 from dqstream.sources.tables import load
 from tests import made_up, naive
 from tests.support import assert_same_rows, assert_same_tuples, records, stored, tuples
@@ -99,6 +101,20 @@ def test_a_rule_file_sets_the_rates_and_only_payloads_are_sent(spark, odd_dir, t
     assert written == f"{sent[0][2]}\n" * len(sent)
 
 
+def test_a_broker_is_sent_the_payloads_as_utf8_values(spark, folder, monkeypatch):
+    # The connector is no part of PySpark, so Parquet takes its place.
+    formats, use_format = [], DataFrameWriter.format
+
+    def stand_in(writer, name):
+        formats.append(name)
+        return use_format(writer, "parquet").option("path", folder)
+
+    monkeypatch.setattr(DataFrameWriter, "format", stand_in)
+    send_to_broker(made_up.messages(spark, ['{"é": null}']), "example.invalid:9092", "sales")
+    assert formats == ["kafka"]
+    assert records(spark.read.parquet(folder)) == [{"value": '{"é": null}'.encode()}]
+
+
 def test_unknown_and_negative_rates_are_refused(spark, odd_dir):
     for rates in ({"typo": 0.1}, {"anomaly": -0.1}):
         with pytest.raises(ValueError):

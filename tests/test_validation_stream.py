@@ -109,13 +109,13 @@ def test_history_stays_unchanged_and_its_ids_known(spark, odd_dir, folder, index
 
     def restarted():
         job = ValidationJob(spark, folder, odd_dir, index_ids=index_ids)
-        job.merge_ids_every = 1
+        job.known_ids.batches.fold_every = 1
         job.adopt_history(history)
         return job
 
     replay = FeedReplay(spark, table_path(odd_dir, "txn_feed"), cuts=[1, 5])
     replay.play(restarted().start(replay.stream()), deliveries=1)
-    drills.crash_after(restarted(), "known_ids/recent", replay)
+    drills.crash_after(restarted(), "known_ids/batches", replay)
     replay.play(restarted().start(replay.stream()))
 
     silver = restarted().silver.read()
