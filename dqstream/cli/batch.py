@@ -1,6 +1,6 @@
 """The commands that run once over stored tables."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -157,7 +157,8 @@ def add_commands(commands) -> None:
     add(rescore, "silver", "models", "output")
 
     parser = add(query)
-    parser.add_argument("name", choices=catalog.all_queries(), metavar="NAME", help="%(choices)s")
+    parser.epilog, parser.formatter_class = catalog.overview(), RawDescriptionHelpFormatter
+    parser.add_argument("name", choices=catalog.all_queries(), metavar="NAME", help="see below")
     parser.add_argument("data_dir", metavar="FOLDER", help="holds a NAME.parquet per input table")
     parser.add_argument("--output", metavar="PATH", help="write the result here as Parquet")
 

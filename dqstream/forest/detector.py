@@ -14,9 +14,14 @@ class Detector:
 
     A forest usually flags only a few ranges, which become a plain predicate: no join and no
     Python. A model that flags many, or has a forest per segment, is applied through its scores.
+
+    Args:
+        forest: The model.
+        intervals: A written table of ``Forest.intervals`` that includes this model. With it, the
+            trees need not be unfolded.
     """
 
-    def __init__(self, forest: Forest):
+    def __init__(self, forest: Forest, intervals: DataFrame | None = None):
         if len(forest.features) > 1:
             raise DataQualityError(
                 f"Messages are checked with a model over one feature, not over {forest.features}"
@@ -25,7 +30,7 @@ class Detector:
         (self._feature,) = forest.features
         self.model_id = forest.model_id
         self.inputs = [name for name in (self._feature, forest.segment_by) if name]
-        self._predicate = None if forest.segment_by else self._inline_intervals()
+        self._predicate = None if forest.segment_by else self._inline(intervals)
         if self._predicate is None:
             forest.indexed()
 
@@ -44,8 +49,11 @@ class Detector:
         row = self._forest.models.sparkSession.range(1, numPartitions=1)
         return self(row.withColumns(dict(zip(self.inputs, values)))).first().is_anomaly
 
-    def _inline_intervals(self) -> Column | None:
-        intervals = self._forest.intervals().select("lo", "hi").take(_MAX_INLINED_INTERVALS + 1)
+    def _inline(self, written: DataFrame | None) -> Column | None:
+        own = self._forest.intervals() if written is None else written
+        if self.model_id is not None:
+            own = own.where(f"model_id = {self.model_id}")
+        intervals = own.select("lo", "hi").take(_MAX_INLINED_INTERVALS + 1)
         if len(intervals) > _MAX_INLINED_INTERVALS:
             return None
         value = f"`{self._feature}`"

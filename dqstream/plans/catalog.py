@@ -24,3 +24,12 @@ def queries_of(group: str) -> dict[str, Query]:
 def all_queries() -> dict[str, Query]:
     """The queries of all groups."""
     return {name: query for group in GROUPS for name, query in queries_of(group).items()}
+
+
+def overview() -> str:
+    """Every query with what it returns, by group."""
+    lines = []
+    for group in GROUPS:
+        lines.append(f"\n{group}:")
+        lines += (f"  {name}\n      {query.__doc__}" for name, query in queries_of(group).items())
+    return "\n".join(lines).lstrip()

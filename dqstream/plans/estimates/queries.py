@@ -37,7 +37,7 @@ def approx_duplicate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction and customer ids that are on at least 0.5% of the messages."""
+    """The transaction and customer ids that are on at least one message in 200."""
     fields = ["transaction_id", "customer_id"]
     return sketches.frequent_values(parse_payloads(load_messages(spark, data_dir), fields), fields)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from dqstream import folders
 
-# Readers take a file in one piece to number its lines, so files stay at some megabytes.
-_LINES_PER_FILE = 20_000
+# Readers take a file in one piece to number its lines, so files stay at tens of megabytes.
+_LINES_PER_FILE = 100_000
 
 
 def send_to_folder(messages: DataFrame, folder: str) -> str:

@@ -94,10 +94,11 @@ class FeedJob(ABC):
     def refresh(self) -> None:
         """Reload what the job needs beside the messages. Runs while a micro-batch is being read."""
 
-    def skip_processed(self, messages: DataFrame, first_batch_id: int) -> DataFrame:
-        """Drop messages that earlier checkpoints put into batches before ``first_batch_id``.
+    def take_over(self, messages: DataFrame, first_batch_id: int) -> DataFrame:
+        """Settle the batches of earlier checkpoints, and return the messages that were in none.
 
-        Only a job that stores every message can tell which those are.
+        Those batches lie before ``first_batch_id``. Only a job that stores every message can tell
+        what they held; any other needs a source that does not deliver their messages again.
         """
         return messages
 
@@ -115,7 +116,7 @@ class FeedJob(ABC):
         if "batch_id" not in messages.columns:
             first_batch_id = self._first_batch_id(checkpoint)
             if first_batch_id > 0:
-                messages = self.skip_processed(messages, first_batch_id)
+                messages = self.take_over(messages, first_batch_id)
             messages = messages.withColumn("batch_id", F.expr("bigint(NULL)"))
 
         def on_trigger(rows: DataFrame, epoch: int) -> None:
@@ -151,7 +152,7 @@ class FeedJob(ABC):
     def _plan(self, messages: DataFrame, checkpoint: str) -> DataFrame:
         return self.prepare(messages)
 
-    def _receive(self, rows: DataFrame, known_ids: DataFrame | None) -> None:
+    def _receive(self, rows: DataFrame, known_ids: DataFrame | None = None) -> None:
         extent = rows.selectExpr("count(*)", "min(batch_id)", "max(batch_id)")
         (n_rows, first, last), _ = run_concurrently(self.spark, [extent.first, self.refresh])
         if n_rows == 0:

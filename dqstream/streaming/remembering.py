@@ -32,7 +32,7 @@ class RememberingJob(FeedJob):
 
         There may be entries for other ids, and for ids that were first met in this micro-batch.
         """
-        if self.index_ids:
+        if batch.known_ids is not None:
             return batch.known_ids
         self.known_ids.batches.fold_if_due()
         return batch.narrow(self.known_ids.entries(), "transaction_id")

@@ -53,7 +53,10 @@ _ODD_VALUES = {
     "amount": [None, 0.0, -5.0, 100.0, 5000.0, 100000.0, 100000.01, math.nan, math.inf, -math.inf],
     "payment_method": [None, "", "upi", " CARD\N{NO-BREAK SPACE}", "BITCOIN", "up\u0131"],
     "location": [None, " ", "Z\u00fcrich", "\U0001f3d9", 'a "b" \\ c\n'],
-    "transaction_timestamp": [None, "soon", "2025-02-30T00:00:00Z", "2025-03-01T00:00:00"],
+    "transaction_timestamp": [
+        *(None, "soon", "2025-02-30T00:00:00Z", "2025-03-01T00:00:00"),
+        *("0001-01-02T00:30:00Z", "1582-10-10T10:10:10.1+01:00", "9999-12-30T23:59:59Z"),
+    ],
     "status": [None, "failed ", "UNKNOWN"],
 }
 _VERDICTS = [

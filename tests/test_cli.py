@@ -3,6 +3,7 @@
 import pytest
 
 from dqstream.cli import main
+from dqstream.plans import catalog
 from dqstream.schemas import SILVER
 from dqstream.session import configured
 from dqstream.sources.tables import load, read_input, table_path
@@ -69,6 +70,13 @@ def test_a_ready_made_query_is_shown_or_written(spark, run, odd_dir, folder):
     assert_same_rows(spark.read.parquet(f"{folder}/kpis"), expected_table(odd_dir, "report_kpis"))
 
 
+def test_the_help_says_what_each_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__ in shown for query in catalog.all_queries().values())
+
+
 def test_a_foreseen_failure_is_one_line_and_a_status(run, folder):
     assert "train one first" in run(f"score --models {folder} 5", status=1)
     assert "Cannot read" in run(f"train --silver {folder}/nowhere --models {folder}", status=1)

@@ -19,6 +19,7 @@ from dqstream.forest.training import (
 )
 from dqstream.jobs.training import train_model
 from dqstream.operators.validation import validate_messages
+from dqstream.plans.models.queries import forest_anomaly_intervals
 from tests import made_up, naive
 from tests.naive import NaiveForest
 from tests.support import (
@@ -59,6 +60,12 @@ def test_scores_and_flags_are_those_of_descending_the_trees(spark, odd_dir, mode
     assert "Join" not in physical_plan(flagged)
 
 
+def test_written_intervals_flag_what_the_trees_flag(spark, odd_dir):
+    rows = amounts(spark, saved_forest(odd_dir, 9)[2])
+    forest, written = ModelStore(spark, odd_dir).load(), forest_anomaly_intervals(spark, odd_dir)
+    assert_same_rows(Detector(forest, written)(rows), Detector(forest)(rows))
+
+
 def test_a_model_with_many_flagged_ranges_is_applied_through_its_scores(spark, tmp_path):
     # A balanced tree over 0 to 256 whose leaves are in turn sparse and crowded.
     splits = {2**d + k: (k + 0.5) * 2 ** (8 - d) for d in range(8) for k in range(2**d)}

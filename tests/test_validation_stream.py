@@ -92,6 +92,23 @@ def test_ids_outlive_restarts_a_backfill_and_a_lost_checkpoint(spark, topic, fol
     assert tuples(done.metrics.read(), "batch_id", "total_records") == [(0, 3), (1, 5), (2, 3)]
 
 
+def test_a_batch_is_finished_from_bronze_if_its_checkpoint_died_with_it(spark, topic, folder):
+    def crash(table):
+        raise RuntimeError(f"A made-up crash after {table.folder}")
+
+    topic.send("a", "b")
+    crashing = ValidationJob(spark, folder)
+    crashing.listeners.append(crash)
+    with pytest.raises(StreamingQueryException, match="crash after .*bronze"):
+        drain(crashing, broker_stream(spark))
+
+    topic.send("a")
+    job = drain(ValidationJob(spark, folder, index_ids=True), broker_stream(spark), f"{folder}/new")
+    expected = [(0, "a", "VALID"), (0, "b", "VALID"), (1, "a", "DUPLICATE")]
+    assert tuples(job.results.read(), "batch_id", "transaction_id", "quality_status") == expected
+    assert job.bronze.read().count() == 3
+
+
 def test_an_empty_batch_writes_nothing_and_others_log_their_time(spark, topic, folder):
     topic.send()
     job = drain(ValidationJob(spark, folder), broker_stream(spark))
