@@ -15,6 +15,8 @@ from dqstream.schemas import MESSAGE_KEY
 
 _ID_AND_BATCH = ["transaction_id", "batch_id"]
 _IS_DUPLICATE = "in_history OR _first_batch_id < batch_id"
+# Only rows have salts, so an id that is merely known from before has none.
+_HAS_ROWS = "salts IS NOT NULL"
 
 
 def flag_shared_ids(
@@ -66,7 +68,7 @@ def flag_shared_ids(
 
 def _facts_per_id(seen: DataFrame, id_field: str) -> DataFrame:
     facts = seen.groupBy(id_field).agg(*_origin(), F.expr("max(batch_id) AS batch_id"))
-    return facts.where(f"salts IS NOT NULL AND ({_IS_DUPLICATE})").drop("batch_id")
+    return facts.where(f"{_HAS_ROWS} AND ({_IS_DUPLICATE})").drop("batch_id")
 
 
 def _facts_per_batch(seen: DataFrame, id_field: str) -> DataFrame:
@@ -81,7 +83,7 @@ def _facts_per_batch(seen: DataFrame, id_field: str) -> DataFrame:
             F.expr("bool_and(is_anomaly) AS _unanimous"),
         )
         .withColumns({name: total(name).over(of_id) for name, total in overall.items()})
-        .where(f"salts IS NOT NULL AND ({_IS_DUPLICATE} OR _flagged AND NOT _unanimous)")
+        .where(f"{_HAS_ROWS} AND ({_IS_DUPLICATE} OR _flagged AND NOT _unanimous)")
         .drop("_unanimous")
     )
 

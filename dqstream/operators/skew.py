@@ -12,7 +12,9 @@ MAX_BROADCAST_BYTES = 100_000_000
 _ROW_BYTES = 100
 MAX_BROADCAST_ROWS = MAX_BROADCAST_BYTES // _ROW_BYTES
 
+# A key's salts are the bits of a bigint, which is -1 when all are set.
 _SALTS = 64
+_ALL_SALTS = -1
 _COPIES_PER_RUN = 10_000
 
 
@@ -43,8 +45,9 @@ class Salt:
 
     Otherwise it is joined back on the key plus a salt hashed from ``identity``. The aggregate
     records in a bit set which salts its key has, and is copied to those only, so a rare key costs
-    no more than in a plain join. Both sides of that join are fresh shuffles, which lets adaptive
-    execution split whatever is still too large.
+    no more than in a plain join. A key with all salts is hot. If the hot keys alone measure small,
+    they are broadcast after all, and their rows go to any task. Both sides of the salted join are
+    fresh shuffles, which lets adaptive execution split whatever is still too large.
     """
 
     def __init__(self, identity: Iterable[str]):
@@ -65,15 +68,26 @@ class Salt:
         stored = materialize(facts)
         if fits_broadcast(stored):
             return rows.join(F.broadcast(stored.drop("salts")), list(keys), "left")
+        return self._join_salted(rows, stored, list(keys))
+
+    def _join_salted(self, rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+        values = F.struct(*(name for name in facts.columns if name not in (*keys, "salts")))
+        hot = facts.where(f"salts = {_ALL_SALTS}")
+        hot = (hot if fits_broadcast(hot) else hot.limit(0)).select(*keys, values.alias("_hot"))
         copies = (
-            stored.withColumn("_salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}L))"))
+            facts.withColumn("_salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}L))"))
             .where("getbit(salts, int(_salt)) = 1")
-            .drop("salts")
+            .select(*keys, "_salt", values.alias("_facts"))
+        )
+        # Rows that have their facts already, or have no key, need not meet any copy.
+        settled = " OR ".join(["_hot IS NOT NULL", *(f"`{key}` IS NULL" for key in keys)])
+        return (
+            rows.join(F.broadcast(hot), keys, "left")
+            .withColumn("_salt", F.expr(f"if({settled}, {self._hash}, {self._salt})"))
+            .join(copies.hint("merge"), [*keys, "_salt"], "left")
+            .withColumn("_facts", F.coalesce("_hot", "_facts"))
+            .select(*rows.columns, "_facts.*")
         )
-        # Rows without a key match nothing, so they can be scattered over all tasks.
-        keyless = " OR ".join(f"`{key}` IS NULL" for key in keys)
-        salted = rows.withColumn("_salt", F.expr(f"if({keyless}, {self._hash}, {self._salt})"))
-        return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
 def expand_copies(counted: DataFrame, count: str) -> DataFrame:

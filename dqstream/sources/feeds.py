@@ -7,6 +7,7 @@ from dqstream import folders
 from dqstream.schemas import ENVELOPE, FEED, ddl
 from dqstream.session import MAX_CACHED_ROWS_PER_CORE
 
+# Where the sender publishes, unless told otherwise.
 DEFAULT_SERVERS = "localhost:9092"
 DEFAULT_TOPIC = "business_transactions"
 

@@ -68,6 +68,20 @@ def test_a_hot_id_does_not_gather_in_one_task(spark, nothing_fits_a_broadcast):
         assert flagged.where("is_duplicate").count() == 5_000
 
 
+def test_a_hot_id_among_too_many_to_broadcast_reaches_every_task(spark, monkeypatch):
+    monkeypatch.setattr("dqstream.operators.skew.MAX_BROADCAST_BYTES", 1_000)
+    rows = spark.range(30_000).selectExpr(
+        "id",
+        "if(id % 3 = 0, 'hot', string(id % 15000)) AS transaction_id",
+        "id DIV 15000 AS batch_id",
+    )
+    with configured(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "100"}):
+        flagged = flag_shared_ids(rows, identity=["id"])
+        placed = flagged.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed[placed.transaction_id == "hot"].task.nunique() == 100
+    assert sorted(placed[placed.is_duplicate].id) == list(range(15_000, 30_000))
+
+
 def test_copies_of_a_hot_row_are_numbered_once_each_and_spread(spark):
     counts = {"none": 0, "one": 1, "run": 10_000, "hot": 200_001}
     with configured(spark, AS_IF_LARGE):
