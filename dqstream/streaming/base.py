@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dqstream import folders
-from dqstream.errors import BatchOrderError
 from dqstream.operators import bloom
 from dqstream.schemas import Columns
 from dqstream.session import MIN_ROWS_PER_TASK, configured, run_concurrently
 from dqstream.sinks.scratch import cached, scratch_scope
 from dqstream.sinks.tables import Table
-from dqstream.streaming import id_index
+from dqstream.streaming import id_index, numbering
 
 _log = logging.getLogger(__name__)
 
@@ -78,7 +77,6 @@ class FeedJob(ABC):
         self.folder = folder
         self.tables: list[Table] = []
         self.listeners: list[Callable[[Table], None]] = []
-        self._reached: int | None = None
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -111,10 +109,10 @@ class FeedJob(ABC):
         tables hold. ``trigger`` is passed to ``DataStreamWriter.trigger``.
         """
         checkpoint = checkpoint or f"{self.folder}/checkpoint"
-        self._reached = None
+        order = numbering.BatchOrder(self.spark, checkpoint)
         first_batch_id = None
         if "batch_id" not in messages.columns:
-            first_batch_id = self._first_batch_id(checkpoint)
+            first_batch_id = numbering.first_batch_id(self.spark, checkpoint, self._next_batch_id())
             if first_batch_id > 0:
                 messages = self.take_over(messages, first_batch_id)
             messages = messages.withColumn("batch_id", F.expr("bigint(NULL)"))
@@ -123,7 +121,9 @@ class FeedJob(ABC):
             if first_batch_id is not None:
                 rows = rows.withColumn("batch_id", F.expr(f"{first_batch_id + epoch}L"))
             with cached(rows):
-                self._receive(*id_index.separate(rows))
+                if batch := self._read(*id_index.separate(rows)):
+                    order.admit(epoch, batch.first_batch_id, batch.last_batch_id)
+                    self._handle(batch)
 
         writer = stream_writer(self._plan(messages, checkpoint), checkpoint, **trigger)
         return writer.outputMode("update").foreachBatch(on_trigger).start()
@@ -152,26 +152,18 @@ class FeedJob(ABC):
     def _plan(self, messages: DataFrame, checkpoint: str) -> DataFrame:
         return self.prepare(messages)
 
-    def _receive(self, rows: DataFrame, known_ids: DataFrame | None = None) -> None:
+    def _read(self, rows: DataFrame, known_ids: DataFrame | None = None) -> MicroBatch | None:
         extent = rows.selectExpr("count(*)", "min(batch_id)", "max(batch_id)")
         (n_rows, first, last), _ = run_concurrently(self.spark, [extent.first, self.refresh])
-        if n_rows == 0:
-            return
-        if self._reached is not None and first <= self._reached:
-            raise BatchOrderError(f"Messages of batch {first} came after batch {self._reached}")
         tasks = 1 + n_rows // MIN_ROWS_PER_TASK
+        return MicroBatch(rows.coalesce(tasks), n_rows, first, last, known_ids) if n_rows else None
+
+    def _handle(self, batch: MicroBatch) -> None:
         # Spark turns adaptive execution off for a stateful stream, but what follows is batch work.
         adaptive = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}
-        with configured(rows.sparkSession, adaptive), scratch_scope():
-            self.process(MicroBatch(rows.coalesce(tasks), n_rows, first, last, known_ids))
-        self._reached = last
-
-    def _first_batch_id(self, checkpoint: str) -> int:
-        # Spark counts micro-batches from 0 in every new checkpoint. The shift is kept with the
-        # checkpoint, so a replayed micro-batch gets its old id and a new checkpoint gets new ids.
-        marker = f"{checkpoint}/first_batch_id"
-        if not folders.children(self.spark, marker):
-            held = [table.last_batch_id for table in self.tables]
-            following = max((last + 1 for last in held if last is not None), default=0)
-            folders.create(self.spark, f"{marker}/{following}")
-        return int(folders.children(self.spark, marker)[0])
+        with configured(batch.rows.sparkSession, adaptive), scratch_scope():
+            self.process(batch)
+
+    def _next_batch_id(self) -> int:
+        held = [table.last_batch_id for table in self.tables]
+        return max((last + 1 for last in held if last is not None), default=0)

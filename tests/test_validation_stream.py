@@ -12,6 +12,7 @@ from dqstream.sources.feeds import broker_stream, folder_stream
 from dqstream.sources.replay import FeedReplay, catch_up
 from dqstream.sources.tables import load, table_path
 from dqstream.streaming import drills
+from dqstream.streaming.monitors import RunningKpiJob
 from dqstream.streaming.validation import ValidationJob
 from tests import made_up
 from tests.support import assert_same_rows, expected_table, tuples
@@ -161,12 +162,17 @@ def test_a_running_stream_picks_up_a_model_with_segments(spark, topic, folder):
     assert verdicts == [("a", None, "VALID"), ("b", 1, "ANOMALY"), ("c", 1, "ANOMALY")]
 
 
-def test_new_messages_in_a_written_batch_stop_the_job_rather_than_vanish(spark, folder):
+@pytest.mark.parametrize(
+    ("job_class", "next_checkpoint"), [(RunningKpiJob, "checkpoint"), (ValidationJob, "another")]
+)
+def test_stragglers_of_a_written_batch_stop_the_job(spark, folder, job_class, next_checkpoint):
     def deliver(offset: int):
         rows = made_up.frame(spark, FEED, [made_up.envelope(offset, batch_id=3)])
         rows.write.parquet(f"{folder}/inbox/{offset}")
         return folder_stream(spark, f"{folder}/inbox")
 
-    drain(ValidationJob(spark, folder), deliver(0))
-    with pytest.raises(StreamingQueryException, match="BatchOrderError"):
-        drain(ValidationJob(spark, folder), deliver(1))
+    drain(job_class(spark, folder), deliver(0))
+    messages = deliver(1)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="BatchOrderError"):
+            drain(job_class(spark, folder), messages, f"{folder}/{next_checkpoint}")
