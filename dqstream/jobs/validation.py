@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from dqstream.forest.detector import Detector
 from dqstream.functions.quality import is_problem
+from dqstream.operators import bloom
 from dqstream.operators.audits import missing_from, require_same_messages
 from dqstream.operators.merges import ids_of_history
+from dqstream.operators.parsing import parse_payloads
 from dqstream.operators.rules import TRANSACTION_RULES, RuleSet
 from dqstream.operators.validation import validate_messages
 from dqstream.schemas import (
     BATCH,
     BRONZE,
     ENVELOPE,
+    MESSAGE,
     MESSAGE_KEY,
     QUALITY_RESULTS,
     SILVER,
@@ -95,11 +98,15 @@ def backfill_silver(
     """
     existing = silver.read()
     archived = bronze.select(*ENVELOPE, "raw_json").dropDuplicates(list(MESSAGE_KEY))
-    missing = materialize(missing_from(archived, existing))
+    # Silver may dwarf the archive, so only its rows that could match are shuffled.
+    most = bronze.count()
+    missing = materialize(missing_from(archived, bloom.narrow(existing, bronze, MESSAGE, most)))
     if missing.isEmpty():
         return existing.limit(0)
+    sent_ids = parse_payloads(missing, ["transaction_id"])
+    known = bloom.narrow(ids_of_history(existing), sent_ids, "transaction_id", most)
     batch = missing.withColumn("batch_id", F.expr("bigint(NULL)"))
-    verdicts = validate_messages(batch, rules, known_ids=ids_of_history(existing))
+    verdicts = validate_messages(batch, rules, known_ids=known)
     added = silver.stage(existing.limit(0).unionByName(verdicts, allowMissingColumns=True))
     if known_ids:
         # Ids go first: once the rows are published, a second run would not find them again.

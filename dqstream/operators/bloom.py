@@ -43,7 +43,8 @@ def narrow(table: DataFrame, wanted: DataFrame, key: str, most_keys: int) -> Dat
     """Keep the rows of ``table`` whose ``key`` is in ``wanted``, and those of a few other keys.
 
     The table is scanned but not shuffled. The broadcast filter never grows past a fixed size;
-    beyond some millions of keys it only lets more of the other keys through.
+    beyond some millions of keys it only lets more of the other keys through. ``key`` may be any
+    SQL expression.
     """
     n_words = min(_words_for(most_keys), MAX_BROADCAST_ROWS)
     return (

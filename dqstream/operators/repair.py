@@ -15,7 +15,7 @@ from dqstream.operators.parsing import parse_payloads
 from dqstream.operators.rules import apply_field_rules, apply_value_rules, is_broken, with_verdict
 from dqstream.operators.skew import expand_copies
 from dqstream.operators.validation import check_messages
-from dqstream.schemas import MESSAGE_KEY
+from dqstream.schemas import MESSAGE, MESSAGE_KEY
 
 _PADDING = " \N{NO-BREAK SPACE}"
 
@@ -96,7 +96,6 @@ def surplus_rows(silver: DataFrame, kept: DataFrame) -> DataFrame:
     """
     replayed = kept.where("n_copies > 1")
     entries = silver.selectExpr("*", "1L AS surplus").union(kept.selectExpr(*silver.columns, "-1L"))
-    message = f"struct({', '.join(MESSAGE_KEY)})"
-    suspects = bloom.narrow(entries, replayed, message, replayed.count())
+    suspects = bloom.narrow(entries, replayed, MESSAGE, replayed.count())
     balance = suspects.groupBy(*silver.columns).agg(*sums("surplus"))
     return expand_copies(balance, "surplus").select(*silver.columns)
