@@ -51,7 +51,7 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null is a source of its own, and documents without words are left out.
     """
-    return mix_sources(docs, Curriculum.in_rotation(queries.ROTATING_SCHEDULES)).stream()
+    return mix_sources(docs, Curriculum(queries.ROTATING_SCHEDULES)).stream()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ of all sources at that time is its position in the training stream. No step walk
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,27 +25,30 @@ Schedule = Sequence[float]
 
 @dataclass(frozen=True)
 class Curriculum:
-    """The weight of each source at ``knots`` evenly spaced times, and linear in between.
+    """The weight of each source at evenly spaced times, and linear in between.
 
-    ``weights`` is an array over the columns ``source`` and ``source_rank``, which counts the
-    sources from 0 by code point, with null last.
+    A source in ``named`` has its own schedule. All others take those of ``rotation`` in turn, by
+    their rank among all sources by code point, with null last.
     """
 
-    weights: Column
-    knots: int
+    rotation: Sequence[Schedule]
+    named: Mapping[str | None, Schedule] = field(default_factory=dict)
 
-    @classmethod
-    def by_name(cls, schedules: Mapping[str | None, Schedule], others: Schedule) -> "Curriculum":
-        """Each named source has its own schedule, and every other one has ``others``."""
-        knots = _knots([*schedules.values(), others])
-        named = [F.when(F.col("source").eqNullSafe(n), _array(s)) for n, s in schedules.items()]
-        return cls(F.coalesce(*named, _array(others)), knots)
+    def __post_init__(self):
+        schedules = [*self.rotation, *self.named.values()]
+        if self.knots < 2 or any(len(own) != self.knots or min(own) < 0 for own in schedules):
+            raise ValueError("Schedules need equally many weights, at least two and none negative.")
 
-    @classmethod
-    def in_rotation(cls, schedules: Sequence[Schedule]) -> "Curriculum":
-        """The sources take the schedules in turn, by their rank."""
-        turn = (F.col("source_rank") % len(schedules)).cast("int")
-        return cls(F.array(*map(_array, schedules))[turn], _knots(schedules))
+    @property
+    def knots(self) -> int:
+        """The number of weights in a schedule."""
+        return len(self.rotation[0])
+
+    def weights(self, source: Column, rank: Column) -> Column:
+        """A source's schedule, as an array."""
+        own = [F.when(source.eqNullSafe(name), _array(own)) for name, own in self.named.items()]
+        turn = (rank % len(self.rotation)).cast("int")
+        return F.coalesce(*own, F.array(*map(_array, self.rotation))[turn])
 
 
 @dataclass(frozen=True)
@@ -147,13 +150,6 @@ def _array(schedule: Schedule) -> Column:
     return F.lit([float(weight) for weight in schedule])
 
 
-def _knots(schedules: Sequence[Schedule]) -> int:
-    knots = len(schedules[0])
-    if knots < 2 or any(len(schedule) != knots or min(schedule) < 0 for schedule in schedules):
-        raise ValueError("Schedules need equally many weights, at least two and none negative.")
-    return knots
-
-
 def _weights(knots: int) -> list[Column]:
     return [F.col("weights")[knot] for knot in range(knots)]
 
@@ -173,8 +169,8 @@ def _weighted_sources(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
     )
     return (
         running_total(totals, ["name_order"], "one")
-        .withColumn("source_rank", F.col("running") - 1)
-        .select("origin", "source_size", curriculum.weights.alias("weights"))
+        .withColumn("weights", curriculum.weights(F.col("source"), F.col("running") - 1))
+        .select("origin", "source_size", "weights")
         .withColumn("weight", _integrals(_weights(curriculum.knots))[-1])
     )
 

@@ -68,7 +68,7 @@ def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of 150% takes, and where in training they stand."""
     docs = read_table(spark, data_dir, "documents")
-    return mix_sources(docs, Curriculum.in_rotation(ROTATING_SCHEDULES)).plan()
+    return mix_sources(docs, Curriculum(ROTATING_SCHEDULES)).plan()
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
