@@ -140,11 +140,12 @@ def _counts_elsewhere(blocks: DataFrame, n: int, shards: int) -> DataFrame:
         .selectExpr("*", "posexplode(ngrams) AS (place, ngram)")
         .selectExpr("ngram", "shard", "block", "scored", "place", "counts[place] AS own")
     )
-    # An n-gram that one block alone has, or that no scored block asks for, needs no answer.
+    # An n-gram that one block alone has needs no answer. Both sides of the join use every shuffled
+    # column, which lets them share one shuffle.
     count_table = (
         exploded.groupBy("ngram", "shard")
-        .agg(F.sum("own").alias("total"), F.expr("min(if(scored, own, NULL)) AS least_known"))
-        .where("total > least_known")
+        .agg(F.sum("own").alias("total"), F.expr("any(scored) AND min(block) < max(block) AS asked"))
+        .where("asked")
     )
     return (
         exploded.join(count_table.hint("shuffle_hash"), ["ngram", "shard"])
