@@ -27,6 +27,15 @@ _USUAL_MEMBERS = ", ?".join(
     for name, kind in TRANSACTION.items()
 )
 
+# Spark's JSON parser rounds numbers to doubles and refuses those of over 1,000 digits, as well as
+# keys of over 50,000 characters. Only a payload of at least this length can hold either.
+LONG_PAYLOAD = 1000
+
+_ANY_STRING = r""""(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'"""
+_ANY_NUMBER = rf"(?>{_PLAIN_NUMBER}(?:[eE][-+]?[0-9]++)?|NaN|-?Infinity)"
+_LONG_KEY = rf'"(?:{_PLAIN_CHARACTER}|{_ESCAPE}){{20000,}}+"(?=\s*+:)'
+_SHORTENED_KEY = "a long key"
+
 
 def has_usual_layout(text: Column) -> Column:
     """Whether a payload has just the expected keys, in order, each filled and of the right type.
@@ -42,6 +51,57 @@ def read_fields(text: Column, fields: Columns) -> Column:
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": UNREAD})
 
 
+def read_exactly(text: Column, mark: Column, names: Iterable[str]) -> Column:
+    """Read fields as text in which every number stands as it was written, between two marks.
+
+    ``mark`` is the text's ``secret_word``. This is several times slower than ``read_fields``.
+    """
+    schema = ddl(dict.fromkeys([*names, UNREAD], "string"))
+    options = {"columnNameOfCorruptRecord": UNREAD, "allowNonNumericNumbers": "false"}
+    return F.from_json(_quote_numbers(_shorten_keys(text), mark), schema, options)
+
+
+def exact_text(value: Column, mark: Column) -> Column:
+    """A field of ``read_exactly``: a string's content, and any other value as its JSON text."""
+    for marked in (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark):
+        value = F.replace(value, marked)
+    return value
+
+
+def exact_number(value: Column, mark: Column) -> Column:
+    """A field of ``read_exactly`` as a double; null unless it was a number."""
+    return F.when(value.startswith(mark), F.replace(value, mark).cast("double"))
+
+
+def secret_word(text: Column) -> Column:
+    """A word that a text cannot contain, since it is the text's hash."""
+    return F.md5(text)
+
+
+def _replace_outside_strings(text: Column, token: str, replacement: Column) -> Column:
+    """Replace a token, which is ``$2``. Each match starts where the last ended, outside a string."""
+    pattern = rf"""(?s)\G((?:(?!{token})(?:{_ANY_STRING}|[^"']))*+)({token})"""
+    return F.regexp_replace(text, F.lit(pattern), F.concat(F.lit("$1"), replacement))
+
+
+def _quote_numbers(text: Column, mark: Column) -> Column:
+    quoted = F.concat(F.lit('"'), mark, F.lit("$2"), mark, F.lit('"'))
+    return _replace_outside_strings(text, rf"(?<![0-9]){_ANY_NUMBER}(?!\s*+:)", quoted)
+
+
+def _shorten_keys(text: Column) -> Column:
+    shortened = _replace_outside_strings(text, _LONG_KEY, F.lit(f'"{_SHORTENED_KEY}"'))
+    return F.when(F.octet_length(text) >= LONG_PAYLOAD, shortened).otherwise(text)
+
+
+def _keys_of_any_length(text: Column) -> Column:
+    """The keys of a well-formed object, read as the even items of an array."""
+    text = _quote_numbers(text, F.lit(""))
+    for token, replacement in ((":", ","), (r"\{", "["), (r"\}", "]")):
+        text = _replace_outside_strings(text, token, F.lit(replacement))
+    return F.filter(F.from_json(text, "array<string>"), lambda _, place: place % 2 == 0)
+
+
 def tag_strings(text: Column) -> Column:
     """Put a tag at the start of every string in a JSON text.
 
@@ -77,20 +137,21 @@ def read_fenced(text: Column) -> Column:
     """Strictly parse a text as the first item of an array that ends with a fence object.
 
     Spark stops reading after the first value, so it accepts trailing text. The fence is reached
-    only if nothing else follows, and a text cannot forge it, since its key is the text's hash.
+    only if nothing else follows, and a text cannot forge its key. Numbers, NaN and Infinity are
+    quoted first, so that Spark's further spellings of infinity can be refused.
     """
-    document = F.concat(F.lit("["), text, F.lit(',{"'), _fence_key(text), F.lit('":0}]'))
-    return F.from_json(document, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    quoted = _quote_numbers(_shorten_keys(text), F.lit(""))
+    document = F.concat(F.lit("["), quoted, F.lit(',{"'), secret_word(text), F.lit('":0}]'))
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(document, "array<map<string,string>>", strictly)
 
 
 def object_keys(fenced: Column, text: Column) -> Column:
     """The distinct keys of ``read_fenced(text)``; null unless the text is exactly one object."""
-    alone = (F.array_size(fenced) == 2) & F.map_contains_key(F.get(fenced, 1), _fence_key(text))
-    return F.when(alone, F.array_distinct(F.map_keys(F.get(fenced, 0))))
-
-
-def _fence_key(text: Column) -> Column:
-    return F.md5(text)
+    alone = (F.array_size(fenced) == 2) & F.map_contains_key(F.get(fenced, 1), secret_word(text))
+    members = F.get(fenced, 0)
+    keys = F.when(F.map_contains_key(members, _SHORTENED_KEY), _keys_of_any_length(text))
+    return F.when(alone, F.array_distinct(keys.otherwise(F.map_keys(members))))
 
 
 def expected_keys() -> Column:

@@ -2,12 +2,17 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqstream.functions import payload
 from dqstream.schemas import TRANSACTION
 
+# How Spark writes a number that it may have changed, or a value that may hold one, as text. The
+# test of the first character spares most texts the pattern.
+_NUMBER_STARTS = tuple(map(ord, '-0123456789"[{'))
+_HAS_NUMBER = r"""RLIKE r'\A(?:-?[0-9]++\.[0-9]|0\z|"(?:NaN|-?Infinity)"\z|[\[{])'"""
+
 
 def with_payload_keys(messages: DataFrame) -> DataFrame:
     """Add ``usual_layout`` and ``payload_keys``, which is null for a malformed payload."""
@@ -36,19 +41,32 @@ def parse_payloads(messages: DataFrame, fields: Iterable[str] = TRANSACTION) ->
 
     A payload that is no JSON object gives only nulls. An amount that is no number is null, and the
     other fields stay.
+
+    Spark's own reading does for nearly all payloads. It is not trusted where it reports an error
+    that may be no error of syntax, or gives what may be a number that it has rounded. Those few
+    payloads are read again exactly.
     """
     types = {name: TRANSACTION[name] for name in fields}
-    text = F.col("raw_json")
-    parsed = messages.withColumn("_typed", payload.read_fields(text, types))
-    clean = f"_typed.{payload.UNREAD} IS NULL"
-    readable = dict.fromkeys(types, clean)
-    if "amount" in types:
-        # Spark reports broken syntax and a mistyped amount alike, and keeps what it read before.
-        # A second look at those few payloads tells the two apart.
-        second_look = payload.read_tagged(payload.tag_strings(text), ["amount"])
-        parsed = parsed.withColumn("_retry", F.when(F.expr(f"NOT {clean}"), second_look))
-        parsed = parsed.withColumn("_numeric", payload.is_number(F.col("_retry.amount")))
-        intact = f"_retry.{payload.UNREAD} IS NULL"
-        readable = dict.fromkeys(types, intact) | {"amount": f"{clean} OR {intact} AND _numeric"}
-    values = [F.expr(f"if({readable[name]}, _typed.{name}, NULL) AS {name}") for name in types]
-    return parsed.select(*messages.columns, payload.evaluated_once(*values))
+    text, mark = F.col("raw_json"), F.col("_mark")
+    failed = f"_typed.{payload.UNREAD} IS NOT NULL"
+    doubts = [f"{failed} AND octet_length(raw_json) >= {payload.LONG_PAYLOAD}"]
+    for name, kind in types.items():
+        if kind == "string":
+            doubts.append(f"ascii(_typed.{name}) IN {_NUMBER_STARTS} AND _typed.{name} {_HAS_NUMBER}")
+        else:
+            doubts += [failed, f"abs(_typed.{name}) = double('Infinity')"]
+    parsed = (
+        messages.withColumn("_typed", payload.read_fields(text, types))
+        .withColumn("_mark", F.when(F.expr(" OR ".join(doubts)), payload.secret_word(text)))
+        .withColumn("_exact", F.when(mark.isNotNull(), payload.read_exactly(text, mark, types)))
+    )
+
+    def value(name: str) -> Column:
+        exact = payload.exact_text if types[name] == "string" else payload.exact_number
+        return (
+            F.when(mark.isNull(), F.expr(f"if({failed}, NULL, _typed.{name})"))
+            .when(F.isnull(f"_exact.{payload.UNREAD}"), exact(F.col(f"_exact.{name}"), mark))
+            .alias(name)
+        )
+
+    return parsed.select(*messages.columns, payload.evaluated_once(*map(value, types)))

@@ -70,6 +70,18 @@ CASES = {
     "trailing bracket": (CLEAN + "]", 250.5, "SCHEMA_VIOLATION", "Malformed JSON"),
     "two objects": (f"{CLEAN},{CLEAN}]", 250.5, "SCHEMA_VIOLATION", "Malformed JSON"),
     "single quotes": (CLEAN.replace('"', "'"), 250.5, "SCHEMA_VIOLATION", "Malformed JSON"),
+    "1,200 digits": (CLEAN.replace("250.5", "9" * 1200), math.inf, "ANOMALY", "High amount anomaly"),
+    "long fraction": (CLEAN.replace("250.5", "2.5" + "0" * 1200), 2.5, "VALID", ""),
+    "long key": (
+        payload(**{"k:{" * 20_000: [{"a": 1.5}]}),
+        250.5,
+        "SCHEMA_VIOLATION",
+        "Unexpected fields: " + "k:{" * 20_000,
+    ),
+    "-Infinity": (payload(amount=-math.inf), -math.inf, "INVALID", "Invalid amount"),
+    "+INF in a string": (json.dumps(SOUND | {"location": "+INF"}, indent=1), 250.5, "VALID", ""),
+    **{word: (CLEAN.replace("250.5", word), *UNREADABLE) for word in ("+INF", "-INF", "+Infinity")},
+    "number as key": (CLEAN[:-1] + ", 12: 3}", *UNREADABLE),
     "cut off": (CLEAN[:-1], *UNREADABLE),
     "raw tab": (CLEAN.replace("Pune", "Pu\tne"), *UNREADABLE),
     "array": (f"[{CLEAN}]", *UNREADABLE),
@@ -108,6 +120,14 @@ def test_payload_gets_its_verdict(verdicts, case):
     assert_same_tuples([actual], [tuple(expected)])
 
 
+def test_numbers_in_text_fields_keep_their_text(spark):
+    tokens = ["1.10", "1e400", "-0", "2E-3", "NaN", "7" * 1200, '{"a":[1.50,"2.50"]}']
+    tokens += ["12345678901234567890.1", "12345678901234567890.2"]
+    texts = [CLEAN.replace('"T1"', token) for token in [*tokens, '"1.10"']]
+    parsed = parse_payloads(messages(spark, texts), ["transaction_id"])
+    assert tuples(parsed, "msg_offset", "transaction_id") == list(enumerate([*tokens, "1.10"]))
+
+
 def test_schema_check_agrees_with_a_strict_parser(spark, damaged_texts):
     actual = tuples(with_schema_error(messages(spark, damaged_texts)), "raw_json", "schema_error")
     assert_same_tuples(actual, [(text, naive.schema_error(text)) for text in damaged_texts])
