@@ -2,27 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqstream.functions.draws import Draws
 from dqstream.functions.quality import is_finite
 from dqstream.operators.ordering import first_rows
+from dqstream.operators.skew import as_lookup
 from dqstream.schemas import MESSAGE_KEY
+from dqstream.sinks.scratch import materialize_summary
 
 # 2^14 hashes make a sketch of at most 128 KB with a standard error of 0.8%.
 _SKETCH_SIZE_LOG = 14
 _BLOCK_BITS = 9
+# A KLL sketch of this size takes at most 400 KB and has a rank error of about 0.02%.
+_QUANTILE_SKETCH_SIZE = 16_000
+_SPLITS_PER_LANE = 256
 
 
 def sketch_ids(parsed: DataFrame) -> DataFrame:
     """Per batch, a theta sketch of its ids. It depends on the set of ids alone, not on repeats."""
     # Hashing first makes the empty string count, which the sketch itself would skip.
     hashed = F.expr("nvl2(transaction_id, xxhash64(transaction_id), NULL)")
-    return _in_few_tasks(parsed).groupBy("batch_id").agg(
-        F.expr("count(transaction_id) AS n_ids"),
-        F.theta_sketch_agg(hashed, _SKETCH_SIZE_LOG).alias("sketch"),
-    )
+    return _sketch_in_two_levels(
+        parsed.select("batch_id", hashed.alias("value")),
+        "batch_id",
+        F.theta_sketch_agg("value", _SKETCH_SIZE_LOG),
+        F.theta_union_agg("sketch", _SKETCH_SIZE_LOG),
+    ).withColumnRenamed("n_values", "n_ids")
 
 
 def estimate_distinct_ids(sketches: DataFrame) -> DataFrame:
@@ -55,20 +62,18 @@ def estimate_distinct_ids(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(
     silver: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Percentiles of the finite amounts per status, with a rank error of about 0.01%."""
-    fractions = [percent / 100 for percent in percents]
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "amounts")
-    return (
-        _in_few_tasks(silver)
-        .where("quality_status IS NOT NULL")
-        .where(is_finite("amount"))
-        .groupBy("quality_status")
-        .agg(
-            F.expr("count(*) AS n_amounts"),
-            F.percentile_approx("amount", fractions, 10_000).alias("amounts"),
-        )
-        .select("quality_status", "n_amounts", F.explode(by_percent).alias("pct", "amount"))
-        .select("quality_status", "pct", "n_amounts", "amount")
+    """Percentiles of the finite amounts per status, with a rank error of about 0.02%."""
+    finite = silver.where("quality_status IS NOT NULL").where(is_finite("amount"))
+    sketches = _sketch_in_two_levels(
+        finite.selectExpr("quality_status", "amount AS value"),
+        "quality_status",
+        F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE),
+        F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE),
+    )
+    amounts = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
+    by_percent = F.map_from_arrays(F.lit(list(percents)), amounts)
+    return sketches.select("*", F.explode(by_percent).alias("pct", "amount")).selectExpr(
+        "quality_status", "pct", "n_values AS n_amounts", "amount"
     )
 
 
@@ -79,15 +84,17 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0
     keep that below a tenth of ``min_share``, and the bar is lowered by as much: no frequent value
     is missed, and none below four fifths of the share is reported.
     """
-    bar = 0.9 * min_share
-    sketch = f"approx_top_k(id_value, {int(2 / min_share)}, {int(50 / min_share)})"
+    bar, counters = 0.9 * min_share, int(50 / min_share)
+    sketches = _sketch_in_two_levels(
+        rows.unpivot([], list(fields), "field_name", "value").where("value IS NOT NULL"),
+        "field_name",
+        F.expr(f"approx_top_k_accumulate(value, {counters})"),
+        F.expr(f"approx_top_k_combine(sketch, {counters})"),
+    )
+    top = f"approx_top_k_estimate(sketch, {int(2 / min_share)})"
     return (
-        _in_few_tasks(rows)
-        .unpivot([], list(fields), "field_name", "id_value")
-        .where("id_value IS NOT NULL")
-        .groupBy("field_name")
-        .agg(F.expr("count(*) AS n_filled"), F.expr(f"{sketch} AS top"))
-        .selectExpr("field_name", "n_filled", "inline(top) AS (id_value, estimated_messages)")
+        sketches.withColumnRenamed("n_values", "n_filled")
+        .selectExpr("field_name", "n_filled", f"inline({top}) AS (id_value, estimated_messages)")
         .where(f"estimated_messages >= {bar!r}D * n_filled")
         .select("field_name", "id_value", "n_filled", "estimated_messages")
     )
@@ -96,15 +103,28 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0
 def sample_per_status(verdicts: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
     """Draw ``size`` messages of each status, adding how many there are in ``stratum_size``.
 
-    ``verdicts`` is read twice.
+    ``verdicts`` is read twice: to count the strata, and to thin each by its messages' draws to a
+    few times the sample, of which the lowest draws are taken.
     """
     sizes = verdicts.groupBy("quality_status").agg(F.expr("count(*) AS stratum_size"))
-    shuffled = [Draws(seed, *MESSAGE_KEY).fraction("sample"), *MESSAGE_KEY]
-    drawn = first_rows(verdicts, ["quality_status"], shuffled, size)
-    return drawn.join(sizes, "quality_status").select(*verdicts.columns, "stratum_size")
+    draw = Draws(seed, *MESSAGE_KEY).fraction("sample")
+    sized = verdicts.join(as_lookup(materialize_summary(sizes)), "quality_status")
+    # Enough spare messages that falling short of the sample is less likely than 1e-50.
+    thinned = sized.where(draw * F.col("stratum_size") < 2 * size + 250)
+    drawn = first_rows(thinned, ["quality_status"], [draw, *MESSAGE_KEY], size)
+    return drawn.select(*verdicts.columns, "stratum_size")
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    # Each task sends a whole summary to the one task that merges its group. So their number is
-    # tied to the size of the cluster, where it would otherwise grow with the data.
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+def _sketch_in_two_levels(rows: DataFrame, key: str, sketch: Column, merge: Column) -> DataFrame:
+    """``n_values`` and the ``sketch`` of each key's ``value``.
+
+    Every split is sketched where it is read. The sketches of a few hundred splits are merged first,
+    so the task that finishes a key does not receive one from every split.
+    """
+    return (
+        rows.withColumn("lane", F.expr(f"spark_partition_id() DIV {_SPLITS_PER_LANE}"))
+        .groupBy(key, "lane")
+        .agg(F.count("value").alias("n_values"), sketch.alias("sketch"))
+        .groupBy(key)
+        .agg(F.sum("n_values").alias("n_values"), merge.alias("sketch"))
+    )
