@@ -43,8 +43,9 @@ def train(spark: SparkSession, options: Namespace) -> None:
 def score(spark: SparkSession, options: Namespace) -> None:
     """Say whether the newest model calls some amounts anomalies."""
     detector = Detector(ModelStore(spark, options.models).load())
-    for amount in options.amounts:
-        print(amount, "anomaly" if detector.is_anomaly(amount, options.segment) else "normal")
+    verdicts = detector.are_anomalies(options.amounts, options.segment)
+    for amount, is_anomaly in zip(options.amounts, verdicts):
+        print(amount, "anomaly" if is_anomaly else "normal")
 
 
 def report(spark: SparkSession, options: Namespace) -> None:

@@ -1,5 +1,7 @@
 """A saved model as one of the checks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +47,14 @@ class Detector:
 
     def is_anomaly(self, value: float | None, segment: str | None = None) -> bool:
         """The verdict on a single value, for spot checks."""
-        values = [F.lit(value).cast("double"), F.lit(segment).cast("string")]
-        row = self._forest.models.sparkSession.range(1, numPartitions=1)
-        return self(row.withColumns(dict(zip(self.inputs, values)))).first().is_anomaly
+        return self.are_anomalies([value], segment)[0]
+
+    def are_anomalies(self, values: Sequence[float | None], segment: str | None = None) -> list[bool]:
+        """The verdicts on a handful of values, in their order, from one Spark job."""
+        value = F.lit(list(values)).cast("array<double>")[F.col("id")]
+        inputs = dict(zip(self.inputs, [value, F.lit(segment).cast("string")]))
+        rows = self._forest.models.sparkSession.range(len(values), numPartitions=1)
+        return [row.is_anomaly for row in self(rows.withColumns(inputs)).orderBy("id").collect()]
 
     def _inline(self, written: DataFrame | None) -> Column | None:
         own = self._forest.intervals() if written is None else written

@@ -54,8 +54,12 @@ def read_settings(spark: SparkSession, rule_file: str | None) -> Settings:
         raise UnreadableInputError(
             f"{rule_file} must be a JSON object with both value lists and both limits in order"
         )
+    rates = {issue: found[f"{issue}_rate"] or 0.0 for issue in ISSUES}
+    # Beyond 1, the share of an issue would depend on the order in which the rates are taken.
+    if min(rates.values()) < 0 or round(sum(rates.values()), 9) > 1:
+        raise UnreadableInputError(f"The rates in {rule_file} must be shares of at most 1 in all")
     return Settings(
-        rates={issue: found[f"{issue}_rate"] or 0.0 for issue in ISSUES},
+        rates=rates,
         min_amount=found.min_amount,
         max_amount=found.max_amount,
         payment_methods=tuple(found.payment_methods),
