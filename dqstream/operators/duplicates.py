@@ -16,7 +16,7 @@ from dqstream.schemas import MESSAGE_KEY
 _ID_AND_BATCH = ["transaction_id", "batch_id"]
 _IS_DUPLICATE = "in_history OR _first_batch_id < batch_id"
 # Only rows have salts, so an id that is merely known from before has none.
-_HAS_ROWS = "salts IS NOT NULL"
+_HAS_ROWS = "salts.n_rows > 0"
 
 
 def flag_shared_ids(
@@ -26,6 +26,7 @@ def flag_shared_ids(
     known_ids: DataFrame | None = None,
     id_field: str = "transaction_id",
     identity: Iterable[str] = MESSAGE_KEY,
+    few_ids: bool = False,
 ) -> DataFrame:
     """Add ``is_duplicate`` and ``in_history``, and spread the model's flags.
 
@@ -40,8 +41,9 @@ def flag_shared_ids(
         known_ids: Ids met before, with ``from_history`` and ``first_batch_id``.
         id_field: The column that holds the id.
         identity: Columns that vary among the rows of one id.
+        few_ids: Whether the ids of all sightings were measured to fit a broadcast.
     """
-    salt = Salt(identity)
+    salt = Salt(identity, few_ids)
     with_model = "is_anomaly" in rows.columns
     seen = (rows if sightings is None else sightings).select(
         id_field,
@@ -49,7 +51,7 @@ def flag_shared_ids(
         F.expr("batch_id AS first_batch_id"),
         F.expr("false AS from_history"),
         F.expr("is_anomaly" if with_model else "false AS is_anomaly"),
-        salt.bit().alias("salts"),
+        salt.bit().alias("salt"),
     )
     if known_ids is not None:
         earlier = known_ids.select(id_field, "first_batch_id", "from_history")
@@ -58,27 +60,27 @@ def flag_shared_ids(
 
     flags = {"in_history": "in_history", "is_duplicate": _IS_DUPLICATE}
     if with_model:
-        related = salt.attach(rows, _facts_per_batch(seen, id_field), [id_field, "batch_id"])
+        related = salt.attach(rows, _facts_per_batch(seen, id_field, salt), [id_field, "batch_id"])
         flags["ml_anomaly"] = f"_flagged OR is_anomaly AND `{id_field}` IS NOT NULL"
     else:
-        related = salt.attach(rows, _facts_per_id(seen, id_field), [id_field])
+        related = salt.attach(rows, _facts_per_id(seen, id_field, salt), [id_field])
     tests = {name: F.expr(f"({test}) IS TRUE") for name, test in flags.items()}
     return related.withColumns(tests).drop("_first_batch_id", "_flagged")
 
 
-def _facts_per_id(seen: DataFrame, id_field: str) -> DataFrame:
-    facts = seen.groupBy(id_field).agg(*_origin(), F.expr("max(batch_id) AS batch_id"))
+def _facts_per_id(seen: DataFrame, id_field: str, salt: Salt) -> DataFrame:
+    facts = seen.groupBy(id_field).agg(*_origin(salt), F.expr("max(batch_id) AS batch_id"))
     return facts.where(f"{_HAS_ROWS} AND ({_IS_DUPLICATE})").drop("batch_id")
 
 
-def _facts_per_batch(seen: DataFrame, id_field: str) -> DataFrame:
+def _facts_per_batch(seen: DataFrame, id_field: str, salt: Salt) -> DataFrame:
     # The model's flags stay within a batch. The window sees one row per batch of an id.
     of_id = Window.partitionBy(id_field)
     overall = {"_first_batch_id": F.min, "in_history": F.bool_or}
     return (
         seen.groupBy(id_field, "batch_id")
         .agg(
-            *_origin(),
+            *_origin(salt),
             F.expr("bool_or(is_anomaly) AS _flagged"),
             F.expr("bool_and(is_anomaly) AS _unanimous"),
         )
@@ -88,11 +90,11 @@ def _facts_per_batch(seen: DataFrame, id_field: str) -> DataFrame:
     )
 
 
-def _origin() -> list[Column]:
+def _origin(salt: Salt) -> list[Column]:
     return [
         F.expr("min(first_batch_id) AS _first_batch_id"),
         F.expr("bool_or(from_history) AS in_history"),
-        F.expr("bit_or(salts) AS salts"),
+        salt.used("salt"),
     ]
 
 

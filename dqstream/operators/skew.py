@@ -23,12 +23,20 @@ def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(rows) if most_rows <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
+def is_small(n_rows: int, text_bytes: int) -> bool:
+    """Whether that many narrow rows, with that much text among them, may be broadcast."""
+    return n_rows * _ROW_BYTES + text_bytes <= MAX_BROADCAST_BYTES
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table of flat rows is small, measured with the length of all its text."""
-    texts = [name for name, kind in stored.dtypes if kind == "string"]
+    return (stored.select(_broadcast_bytes(stored)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _broadcast_bytes(rows: DataFrame) -> Column:
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     lengths = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name in texts)
-    size = stored.selectExpr(f"sum({_ROW_BYTES}L{lengths})").first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return F.expr(f"sum({_ROW_BYTES}L{lengths})")
 
 
 def as_lookup(summary: DataFrame) -> DataFrame:
@@ -45,12 +53,16 @@ class Salt:
 
     Otherwise it is joined back on the key plus a salt hashed from ``identity``. The aggregate
     records in a bit set which salts its key has, and is copied to those only, so a rare key costs
-    no more than in a plain join. A key with all salts is hot. If the hot keys alone measure small,
-    they are broadcast after all, and their rows go to any task. Both sides of the salted join are
-    fresh shuffles, which lets adaptive execution split whatever is still too large.
+    no more than in a plain join. A key with all salts is hot. As many hot keys as fit, those with
+    the most rows first, are broadcast after all, and their rows go to any task. Both sides of the
+    salted join are fresh shuffles, which lets adaptive execution split whatever is still too large.
+
+    With ``few_keys``, the caller has measured that the keys of all rows fit a broadcast, and the
+    aggregate is neither stored nor measured.
     """
 
-    def __init__(self, identity: Iterable[str]):
+    def __init__(self, identity: Iterable[str], few_keys: bool = False):
+        self._few_keys = few_keys
         columns = ", ".join(f"`{name}`" for name in identity)
         self._hash = f"xxhash64({columns})"
         self._salt = f"pmod({self._hash}, {_SALTS})"
@@ -59,24 +71,27 @@ class Salt:
         """The row's salt as a bit set with one member."""
         return F.expr(f"shiftleft(1L, int({self._salt}))")
 
-    def used(self) -> Column:
-        """The aggregate ``salts`` that ``attach`` expects in its facts."""
-        return F.bit_or(self.bit()).alias("salts")
+    def used(self, bit: str | None = None) -> Column:
+        """The aggregate ``salts`` that ``attach`` expects in its facts: ``bits`` and ``n_rows``.
+
+        Name a column of ``bit`` values where only some of the aggregated rows have one.
+        """
+        own = self.bit() if bit is None else F.col(bit)
+        return F.struct(F.bit_or(own).alias("bits"), F.count(own).alias("n_rows")).alias("salts")
 
     def attach(self, rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Compute ``facts``, which have one row per key and ``salts``, and left-join them."""
-        stored = materialize(facts)
-        if fits_broadcast(stored):
+        stored = facts if self._few_keys else materialize(facts)
+        if self._few_keys or fits_broadcast(stored):
             return rows.join(F.broadcast(stored.drop("salts")), list(keys), "left")
         return self._join_salted(rows, stored, list(keys))
 
     def _join_salted(self, rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
         values = F.struct(*(name for name in facts.columns if name not in (*keys, "salts")))
-        hot = facts.where(f"salts = {_ALL_SALTS}")
-        hot = (hot if fits_broadcast(hot) else hot.limit(0)).select(*keys, values.alias("_hot"))
+        hot = _hottest(facts).select(*keys, values.alias("_hot"))
         copies = (
             facts.withColumn("_salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}L))"))
-            .where("getbit(salts, int(_salt)) = 1")
+            .where("getbit(salts.bits, int(_salt)) = 1")
             .select(*keys, "_salt", values.alias("_facts"))
         )
         # Rows that have their facts already, or have no key, need not meet any copy.
@@ -90,6 +105,17 @@ class Salt:
         )
 
 
+def _hottest(facts: DataFrame) -> DataFrame:
+    """The hot keys with the most rows that together fit a broadcast."""
+    hot, level = facts.where(f"salts.bits = {_ALL_SALTS}"), F.floor(F.log2("salts.n_rows"))
+    fitting, size = [], 0
+    for step, own in sorted(hot.groupBy(level).agg(_broadcast_bytes(hot)).collect(), reverse=True):
+        size += own
+        if size <= MAX_BROADCAST_BYTES:
+            fitting.append(step)
+    return hot.where(level.isin(fitting))
+
+
 def expand_copies(counted: DataFrame, count: str) -> DataFrame:
     """Repeat each row ``count`` times, numbering the copies from 0 in ``copy_no``.
 

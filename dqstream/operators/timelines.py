@@ -104,13 +104,13 @@ def match_corrections(broken: DataFrame, sound: DataFrame, within: timedelta) ->
     """
     salt = Salt(MESSAGE_KEY)
     instants = (
-        broken.select("transaction_id", F.expr("broken_at AS instant"), salt.bit().alias("salts"))
+        broken.select("transaction_id", F.expr("broken_at AS instant"), salt.bit().alias("salt"))
         .unionByName(
             sound.selectExpr("transaction_id", "sound_at AS instant", "sound_at"),
             allowMissingColumns=True,
         )
         .groupBy("transaction_id", "instant")
-        .agg(F.expr("bit_or(salts) AS salts"), F.expr("min(sound_at) AS sound_at"))
+        .agg(salt.used("salt"), F.expr("min(sound_at) AS sound_at"))
         .withColumn("slot", slot_number("instant", _MATCH_SLOT))
     )
     later_slots = (
@@ -120,7 +120,7 @@ def match_corrections(broken: DataFrame, sound: DataFrame, within: timedelta) ->
     )
     matches = (
         instants.withColumn("in_same_slot", _next_sound("instant", "slot"))
-        .where("salts IS NOT NULL")
+        .where("salts.n_rows > 0")
         .join(later_slots, ["transaction_id", "slot"])
         .selectExpr(
             "transaction_id",
