@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dqstream import folders
 from dqstream.operators.merges import KNOWN_IDS, ids_of_history, merge_ids
 from dqstream.schemas import ddl
 from dqstream.sinks.tables import AppendTable, FoldedLog
@@ -34,7 +35,8 @@ class KnownIdStore:
 
     def merge(self, entries: DataFrame) -> None:
         """Merge in the ``ids_of_batches`` of any batches, in any order and however often."""
-        self.batches.fold(entries)
+        self.batches.append(merge_ids(entries))
+        self.batches.fold_if_due()
 
     def seed_stream(self, folder: str) -> DataFrame:
         """A stream of the entries that a stateful query does not learn from its own input.
@@ -44,7 +46,12 @@ class KnownIdStore:
         """
         seeds = AppendTable(self._spark, folder, KNOWN_IDS)
         if not seeds.commits:
-            seeds.append(self.batches.read())
+            with seeds.next_commit() as staging:
+                # Even a file without rows would cost the query a micro-batch.
+                if self.batches.commits:
+                    self.batches.read().write.parquet(staging)
+                else:
+                    folders.create(self._spark, staging)
         for commit in self.history.commits[len(seeds.commits) - 1 :]:
             seeds.append(read_parquet(self._spark, KNOWN_IDS, commit.path))
         reader = self._spark.readStream.schema(ddl(KNOWN_IDS))

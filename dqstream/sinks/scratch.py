@@ -40,6 +40,21 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class ScratchSlot:
+    """The scratch folders of something that outlives any scope but is rebuilt now and then."""
+
+    def __init__(self):
+        self._held: list[OwnFolder] = []
+
+    @contextmanager
+    def replacing(self) -> Iterator[None]:
+        """Keep the folders made inside the block, and if it succeeds remove the earlier ones."""
+        with scratch_scope():
+            yield
+            made = _made_in_scope.get()
+            made[:], self._held = self._held, made.copy()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage.
 

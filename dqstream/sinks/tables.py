@@ -11,6 +11,7 @@ plus its own.
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,14 @@ class Commit(NamedTuple):
     path: str
 
 
+class Part(NamedTuple):
+    """A folder that holds the rows of ``length`` commits from the number ``first`` on."""
+
+    first: int
+    length: int
+    path: str
+
+
 class VersionedFolder:
     """A folder of numbered subfolders, each published by a single rename."""
 
@@ -91,7 +100,7 @@ class Table(VersionedFolder):
         """The rows that were published last; none before the first commit."""
         return self._read(self.commits[-1:])
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+    def _read(self, commits: Sequence[Commit | Part]) -> DataFrame:
         return read_parquet(self.spark, self.columns, *(commit.path for commit in commits))
 
 
@@ -156,13 +165,14 @@ class SnapshotTable(Table):
 
 
 class FoldedLog(AppendTable):
-    """An append table that a stream reads back in every micro-batch.
+    """An append table of increments that whoever reads it merges.
 
-    From time to time ``reduce`` folds the commits into a snapshot, so a read opens few files
-    however old the stream is. Reducing rows again together with newer ones must lose nothing.
+    ``reduce`` folds every ``fold_every`` commits into one part, as many of those into a larger one,
+    and so on. So an increment writes only its own rows, a row is rewritten once per level, and a
+    read opens few folders however old the log is. Reducing some of the rows must lose nothing.
     """
 
-    fold_every = 100
+    fold_every = 32
 
     def __init__(
         self,
@@ -173,21 +183,64 @@ class FoldedLog(AppendTable):
     ):
         super().__init__(spark, folder, columns)
         self._reduce = reduce
-        self._folded = SnapshotTable(spark, f"{folder}/_folded", columns)
+        self._fold_folder = f"{folder}/_folded"
+        self._folds = {
+            Part(*map(int, name.split("-")[1:]), f"{self._fold_folder}/{name}")
+            for name in folders.children(spark, self._fold_folder, "commits-")
+        }
+        self._own: dict[Part, folders.OwnFolder] = {}
+        self._spans: dict[tuple[Part, str, str], tuple] = {}
 
     def read(self) -> DataFrame:
-        """The snapshot and the commits since."""
-        return self._folded.read().union(self.read_after(self._folded.last_batch_id))
+        """The rows of all commits, some of them reduced."""
+        return self._read(self._parts())
+
+    def read_overlapping(self, start: str, end: str, low: int, high: int) -> DataFrame:
+        """The rows whose times ``start`` to ``end`` touch those microseconds since the epoch.
+
+        The time that a fold spans is measured once, and folds out of reach are not opened again.
+        """
+
+        def in_reach(part: Part) -> bool:
+            if (key := (part, start, end)) not in self._spans:
+                ends = f"unix_micros(min({start}))", f"unix_micros(max({end}))"
+                self._spans[key] = self._read([part]).selectExpr(*ends).first()
+            first, last = self._spans[key]
+            return first is not None and first <= high and last >= low
 
-    def fold(self, more: DataFrame | None = None) -> None:
-        """Write a new snapshot from everything stored and ``more`` rows."""
-        rows = self.read() if more is None else self.read().unionByName(more)
-        self._folded.replace(self._reduce(rows), self.last_batch_id)
+        near = self._read([part for part in self._parts() if part.length == 1 or in_reach(part)])
+        return near.where(
+            f"{end} >= timestamp_micros({low}) AND {start} <= timestamp_micros({high})"
+        )
 
     def fold_if_due(self) -> None:
-        """Fold if ``fold_every`` commits have come since the last time."""
-        if len(self.commits_after(self._folded.last_batch_id)) >= self.fold_every:
-            self.fold()
+        """Fold wherever ``fold_every`` parts of one level have gathered."""
+        # Folds that the last call superseded were left for the readers still at work on them.
+        for part in self._own.keys() - set(self._parts()):
+            self._folds.remove(part)
+            self._own.pop(part).remove()
+        while due := self._due():
+            staging = self.stage(self._reduce(self._read(due)))
+            first, length = due[0].first, due[0].length * len(due)
+            part = Part(first, length, f"{self._fold_folder}/commits-{first:09d}-{length}")
+            folders.create(self.spark, self._fold_folder)
+            staging.publish_as(part.path)
+            self._folds.add(part)
+            self._own[part] = staging
+
+    def _parts(self) -> list[Part]:
+        """The fewest folders that hold every commit once."""
+        longest = {fold.first: fold for fold in sorted(self._folds)}
+        parts, at = [], 0
+        while at < len(self.commits):
+            number, _, path = self.commits[at]
+            parts.append(longest.get(number, Part(number, 1, path)))
+            at += parts[-1].length
+        return parts
+
+    def _due(self) -> list[Part]:
+        levels = (list(level) for _, level in groupby(self._parts(), lambda part: part.length))
+        return next((own[: self.fold_every] for own in levels if len(own) >= self.fold_every), [])
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dqstream.errors import UnreadableInputError
 from dqstream.operators.merges import ids_of_batches
 from dqstream.schemas import BRONZE, SILVER
 from dqstream.sinks.known_ids import KnownIdStore
-from dqstream.sinks.scratch import materialize, materialize_summary, scratch_scope
+from dqstream.sinks.scratch import ScratchSlot, materialize, materialize_summary, scratch_scope
 from dqstream.sinks.tables import AppendTable, FoldedLog, SnapshotTable
 from dqstream.sources.feeds import BROKER_NAMES
 from dqstream.sources.tables import load_messages, read_input, read_messages
@@ -78,6 +78,43 @@ def test_a_log_is_folded_when_it_has_grown_long(spark, folder, monkeypatch):
     assert spark.read.parquet(folder).count() == 10
 
 
+def test_a_row_is_rewritten_once_per_level_and_superseded_folds_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FoldedLog, "fold_every", 2)
+    rewritten = []
+
+    def counting(rows):
+        rewritten.append(rows.count())
+        return rows.coalesce(1)
+
+    log = FoldedLog(spark, str(tmp_path), BATCHES, counting)
+    for batch_id in range(11):
+        log.append(batches(spark, batch_id, batch_id + 1))
+        log.fold_if_due()
+    assert rewritten == [2, 2, 4, 2, 2, 4, 8, 2]
+    assert len(list(tmp_path.glob("_folded/*"))) == 2
+    reopened = FoldedLog(spark, str(tmp_path), BATCHES, counting).read()
+    assert (len(reopened.inputFiles()), tuples(reopened)) == (3, tuples(batches(spark, 11)))
+
+
+def test_folds_far_from_a_time_are_not_opened(spark, folder, monkeypatch):
+    monkeypatch.setattr(FoldedLog, "fold_every", 2)
+    log = FoldedLog(spark, folder, {"at": "timestamp"}, lambda rows: rows.coalesce(1))
+    for micros in range(7):
+        log.append(spark.sql(f"SELECT timestamp_micros({micros}) AS at"))
+        log.fold_if_due()
+    near = log.read_overlapping("at", "at", 5, 9)
+    assert (len(near.inputFiles()), near.count()) == (2, 2)
+    assert log.read_overlapping("at", "at", 3, 4).count() == 2
+
+
+def test_a_slot_outlives_scopes_and_drops_what_it_held_before(spark):
+    slot, files = ScratchSlot(), []
+    for _ in range(2):
+        with scratch_scope(), slot.replacing():
+            files += materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert [Path(name.removeprefix("file://")).exists() for name in files] == [False, True]
+
+
 def test_scratch_tables_end_with_their_scope(spark):
     kept = materialize(spark.range(1))
     with scratch_scope():
@@ -125,12 +162,21 @@ def test_known_ids_do_not_depend_on_how_they_were_added(spark, folder):
     for batch_id in range(3):
         store.batches.append(ids_of_batches(feed.where(feed.batch_id == batch_id)), batch_id)
     assert tuples(store.read()) == expected
-    store.batches.fold()
+    store.batches.fold_every = 4
     store.merge(ids_of_batches(feed))
     assert not any("batches/commit=" in name for name in store.entries().inputFiles())
     assert tuples(KnownIdStore(spark, folder).read()) == expected
 
 
+def test_merging_ids_writes_only_the_increment(spark, folder):
+    store = KnownIdStore(spark, folder)
+    for count in (5_000, 10, 10):
+        ids = spark.range(count).selectExpr("string(id) AS transaction_id", "0L AS batch_id")
+        store.merge(ids_of_batches(ids))
+    assert spark.read.parquet(f"{folder}/batches").count() == 5_020
+    assert store.read().count() == 5_000
+
+
 def test_a_damaged_id_store_fails_rather_than_forgets(spark, tmp_path):
     KnownIdStore(spark, str(tmp_path)).add_history(made_up.silver(spark, [{}]))
     for path in tmp_path.rglob("*.parquet"):
