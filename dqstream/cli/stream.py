@@ -16,7 +16,6 @@ from dqstream.streaming.event_time import EventTimeQualityJob, LateMessageJob
 from dqstream.streaming.models import RetrainingJob
 from dqstream.streaming.monitors import SILENCES, RunningKpiJob, ScoreAlertJob, watch_silences
 from dqstream.streaming.patterns import CorrectionMatchJob, DefectBurstJob
-from dqstream.streaming.remembering import RememberingJob
 from dqstream.streaming.validation import ValidationJob
 
 _MONITORS = {
@@ -39,7 +38,7 @@ def validate(spark: SparkSession, options: Namespace) -> None:
         "model_folder": options.models,
         "rules": rules_of(spark, options),
         "preview_rows": options.preview,
-        "index_ids": not options.scan_ids,
+        "require_model": options.require_model,
     }
     if options.retrain_every is None:
         job = ValidationJob(spark, options.output, **settings)
@@ -68,9 +67,7 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
         checkpoint = options.checkpoint or f"{options.output}/checkpoint"
         watch_silences(messages, table, checkpoint, **_trigger(options)).awaitTermination()
         return
-    job_class = _MONITORS[options.kind]
-    settings = {"index_ids": not options.scan_ids} if issubclass(job_class, RememberingJob) else {}
-    _run(job_class(spark, options.output, **settings), messages, options)
+    _run(_MONITORS[options.kind](spark, options.output), messages, options)
 
 
 def add_commands(commands) -> None:
@@ -79,6 +76,7 @@ def add_commands(commands) -> None:
     _add_stream_options(parser)
     add_rules_option(parser)
     parser.add_argument("--models", metavar="FOLDER", help="use the newest model saved here")
+    parser.add_argument("--require-model", action="store_true", help="fail if there is no model")
     parser.add_argument("--history", metavar="SILVER", help="start from earlier runs' rows and ids")
     parser.add_argument("--preview", type=int, default=0, metavar="N", help="show N rows per batch")
     parser.add_argument(
@@ -98,9 +96,6 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic (default: %(default)s)")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="where the tables go")
     parser.add_argument("--checkpoint", metavar="FOLDER", help="default: OUTPUT/checkpoint")
-    parser.add_argument(
-        "--scan-ids", action="store_true", help="scan the id tables instead of keeping an index"
-    )
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--once", action="store_true", help="stop when the backlog is done")
     pace.add_argument("--every", default="0 seconds", help="a micro-batch per, say, '1 minute'")

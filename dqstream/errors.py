@@ -17,5 +17,9 @@ class BatchOrderError(DataQualityError):
     """A stream delivered a batch in pieces or out of order."""
 
 
+class LostCheckpointError(DataQualityError):
+    """A job cannot go on from a new checkpoint without losing messages or counting them twice."""
+
+
 class ReconciliationError(DataQualityError):
     """A written table does not hold the messages it should, so it was not published."""

@@ -18,10 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a single file."""
+def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A value that changes when a file is replaced or a folder gains an entry; None if absent."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+    if not file_system.exists(location):
+        return None
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return changed_at, len(file_system.listStatus(location))
 
 
 def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:

@@ -1,6 +1,7 @@
 """Saved models: two Parquet tables in one folder."""
 
-from functools import partial
+from contextlib import AbstractContextManager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,47 @@ NODES = {
 
 # Tables without these columns hold one forest per model, over the amount.
 _DEFAULTS = {"segment": "''", "features": "array('amount')", "feature_no": "0"}
+_ID_PREFIX = "model_id="
+
+
+class _ModelTable:
+    """One of the two tables. A saved model is a subfolder of it.
+
+    A table that came as plain files, with the id as a column, cannot take subfolders. Models that
+    are added to it lie in a folder beside it, and the two are read as one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, columns: Columns):
+        self._spark, self._columns = spark, columns
+        self._paths = [table_path(folder, name), table_path(folder, f"{name}_added")]
+
+    def stamp(self) -> list:
+        return [folders.stamp(self._spark, path) for path in self._paths]
+
+    def read(self) -> DataFrame:
+        present = [[path] for path in self._paths if folders.exists(self._spark, path)]
+        parts = (read_parquet(self._spark, self._columns, *paths) for paths in present or [[]])
+        return reduce(DataFrame.union, parts).selectExpr(
+            *(
+                f"coalesce({name}, {_DEFAULTS[name]}) AS {name}" if name in _DEFAULTS else name
+                for name in self._columns
+            )
+        )
+
+    def highest_id(self) -> int:
+        if self._is_plain():
+            return self.read().agg(F.max("model_id")).first()[0] or 0
+        saved = folders.children(self._spark, self._paths[0], _ID_PREFIX)
+        return max((int(name.removeprefix(_ID_PREFIX)) for name in saved), default=0)
+
+    def publishing(self, model_id: int) -> AbstractContextManager[str]:
+        own, added = self._paths
+        parent = added if self._is_plain() else own
+        return folders.publishing(self._spark, parent, f"{_ID_PREFIX}{model_id}")
+
+    def _is_plain(self) -> bool:
+        entries = folders.children(self._spark, self._paths[0])
+        return any(not name.startswith((_ID_PREFIX, "_", ".")) for name in entries)
 
 
 class ModelStore:
@@ -47,8 +89,14 @@ class ModelStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._models_path = table_path(folder, "forest_models")
-        self._nodes_path = table_path(folder, "forest_nodes")
+        self._models = _ModelTable(spark, folder, "forest_models", MODELS)
+        self._nodes = _ModelTable(spark, folder, "forest_nodes", NODES)
+        self._stamp: list | None = None
+
+    def has_changed(self) -> bool:
+        """Whether this is the first call, or a model was saved since the last. Reads no table."""
+        before, self._stamp = self._stamp, self._models.stamp()
+        return before != self._stamp
 
     def newest(self, newer_than: int | None = None) -> Forest | None:
         """The newest model; None if there is none, or none with an id above ``newer_than``."""
@@ -64,8 +112,8 @@ class ModelStore:
 
     def load_versions(self) -> Forest:
         """All models that are a single forest over the amount."""
-        models = self._read(self._models_path, MODELS)
-        nodes = self._read(self._nodes_path, NODES)
+        models = self._models.read()
+        nodes = self._nodes.read()
         return Forest(models.where("segment_by IS NULL AND features = array('amount')"), nodes)
 
     def save(self, forest: Forest, segment_by: str | None = None) -> int | None:
@@ -76,8 +124,7 @@ class ModelStore:
         if forest.models.isEmpty():
             return None
         # Trees without a model row are left by an interrupted save; their id is not used again.
-        taken = folders.children(self.spark, self._nodes_path, "model_id=")
-        model_id = max((int(name.partition("=")[2]) for name in taken), default=0) + 1
+        model_id = max(self._nodes.highest_id(), self._models.highest_id()) + 1
         described = forest.models.withColumns(
             {
                 "saved_at": F.current_timestamp(),
@@ -85,8 +132,7 @@ class ModelStore:
                 "segment_by": F.lit(segment_by).cast("string"),
             }
         )
-        publishing = partial(folders.publishing, self.spark, name=f"model_id={model_id}")
-        with publishing(self._models_path) as models, publishing(self._nodes_path) as nodes:
+        with self._models.publishing(model_id) as models, self._nodes.publishing(model_id) as nodes:
             run_concurrently(
                 self.spark,
                 [
@@ -97,21 +143,10 @@ class ModelStore:
         return model_id
 
     def _newest_where(self, condition: str) -> Forest | None:
-        if not folders.exists(self.spark, self._models_path):
-            return None
-        models = self._read(self._models_path, MODELS)
+        models = self._models.read()
         found = models.where(condition).drop("saved_at").orderBy(F.desc("model_id")).first()
         if found is None:
             return None
         own = f"model_id = {found.model_id}"
-        nodes = self._read(self._nodes_path, NODES).where(own)
+        nodes = self._nodes.read().where(own)
         return Forest(models.where(own), nodes, found.features, found.model_id, found.segment_by)
-
-    def _read(self, path: str, columns: Columns) -> DataFrame:
-        paths = [path] if folders.exists(self.spark, path) else []
-        return read_parquet(self.spark, columns, *paths).selectExpr(
-            *(
-                f"coalesce({name}, {_DEFAULTS[name]}) AS {name}" if name in _DEFAULTS else name
-                for name in columns
-            )
-        )

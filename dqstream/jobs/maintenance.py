@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from dqstream.forest.detector import Detector
 from dqstream.functions.times import utc_date
 from dqstream.operators import merges, repair
-from dqstream.operators.audits import require_same_messages
+from dqstream.operators.audits import require_same_messages, split_around
 from dqstream.schemas import BRONZE, MESSAGE_KEY, SILVER
-from dqstream.sinks.tables import SnapshotTable, VersionedFolder
+from dqstream.sinks.scratch import materialize
+from dqstream.sinks.tables import FoldedLog, SnapshotTable, VersionedFolder
 from dqstream.sources.tables import read_parquet
 
 DATED_BRONZE = BRONZE | {"msg_date": "date"}
@@ -26,8 +27,8 @@ def compact_bronze(bronze: DataFrame, folder: str) -> DataFrame:
     target = VersionedFolder(spark, folder)
     with target.next_commit() as staging:
         (
-            dated.distinct()
-            .hint("rebalance", "msg_date")
+            dated.repartitionByRange("msg_date", *MESSAGE_KEY)
+            .distinct()
             .sortWithinPartitions("msg_date", *MESSAGE_KEY)
             .write.parquet(staging, partitionBy="msg_date")
         )
@@ -52,14 +53,18 @@ def compact_bronze(bronze: DataFrame, folder: str) -> DataFrame:
 def repair_replays(silver: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write Silver with one row per message, and beside it the rows that this removed.
 
-    Returns both tables as they read back.
+    Repeated messages are found from the keys alone, and only their rows are shuffled. Returns both
+    tables as they read back.
     """
     spark = silver.sparkSession
+    repeated = silver.groupBy(*MESSAGE_KEY).count().where("count > 1")
+    suspects, single = split_around(silver, materialize(repeated))
+    suspects = materialize(suspects)
+    kept = repair.one_row_per_message(suspects)
     target = VersionedFolder(spark, folder)
     with target.next_commit() as staging:
-        repair.one_row_per_message(silver).write.parquet(f"{staging}/silver")
-        kept = read_parquet(spark, REPAIRED_SILVER, f"{staging}/silver")
-        repair.surplus_rows(silver, kept).write.parquet(f"{staging}/removed")
+        single.selectExpr("*", "1L AS n_copies").union(kept).write.parquet(f"{staging}/silver")
+        repair.surplus_rows(suspects, kept).write.parquet(f"{staging}/removed")
     version = target.commits[-1].path
     return (
         read_parquet(spark, REPAIRED_SILVER, f"{version}/silver"),
@@ -75,23 +80,26 @@ def rescore_silver(silver: DataFrame, detector: Detector, target: SnapshotTable)
 
 
 class LatestTransactions:
-    """A table of the latest sound version of every transaction."""
+    """A table of the latest sound version of every transaction.
+
+    An upsert appends its own winners, and the versions of one transaction are merged on reading.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = SnapshotTable(spark, folder, merges.VERSIONS)
+        self.log = FoldedLog(spark, folder, merges.VERSIONS, merges.merge_versions)
 
     def add_history(self, silver: DataFrame) -> None:
         """Upsert the accepted rows of a Silver table. A message's rows must come in one call."""
-        versions = merges.versions_of_history(silver)
-        self._table.replace(self._merged_with(versions) if self._table.commits else versions)
+        self._append(merges.versions_of_history(silver))
 
     def add_messages(self, messages: DataFrame) -> None:
         """Upsert the sound ones of ``messages``. An older version never replaces a newer one."""
-        self._table.replace(self._merged_with(merges.versions_of_messages(messages)))
+        self._append(merges.merge_versions(merges.versions_of_messages(messages)))
 
     def read(self) -> DataFrame:
         """The current versions, each with the ``outcome`` of the upserts."""
-        return merges.with_outcome(self._table.read())
+        return merges.with_outcome(merges.merge_versions(self.log.read()))
 
-    def _merged_with(self, versions: DataFrame) -> DataFrame:
-        return merges.merge_versions(self._table.read().unionByName(versions))
+    def _append(self, versions: DataFrame) -> None:
+        self.log.append(versions)
+        self.log.fold_if_due()

@@ -3,34 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dqstream import folders
 from dqstream.forest.detector import Detector
 from dqstream.functions.quality import is_problem
-from dqstream.operators import bloom
-from dqstream.operators.audits import missing_from, require_same_messages
+from dqstream.operators.audits import (
+    LandedMessages,
+    missing_from,
+    require_same_messages,
+    split_around,
+)
 from dqstream.operators.merges import ids_of_history
 from dqstream.operators.parsing import parse_payloads
 from dqstream.operators.rules import TRANSACTION_RULES, RuleSet
+from dqstream.operators.skew import is_small
 from dqstream.operators.validation import validate_messages
 from dqstream.schemas import (
     BATCH,
     BRONZE,
     ENVELOPE,
-    MESSAGE,
     MESSAGE_KEY,
     QUALITY_RESULTS,
     SILVER,
     TRANSACTION,
     VERDICT,
 )
-from dqstream.session import run_concurrently
+from dqstream.session import configured
 from dqstream.sinks.known_ids import KnownIdStore
-from dqstream.sinks.scratch import cached, materialize
+from dqstream.sinks.scratch import materialize
 from dqstream.sinks.tables import AppendTable, SnapshotTable, VersionedFolder
 from dqstream.sources.tables import read_parquet
 
 CLEAN = TRANSACTION | ENVELOPE
 QUARANTINE = BRONZE | VERDICT
 
+_ROUTES = ("clean", "quarantine")
+# With a file open per status, a task need not sort its rows to write them.
+_A_WRITER_PER_STATUS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def validate_stored(
     messages: DataFrame,
@@ -51,7 +60,7 @@ def split_quarantine(
 ) -> tuple[DataFrame, DataFrame]:
     """Route valid messages to ``clean`` and all others, with their text, to ``quarantine``.
 
-    The quarantine has a folder per status. Both tables replace those of an earlier run together,
+    One pass writes both, with a folder per status. They replace those of an earlier run together,
     and only if they hold every message once. They are returned as they read back.
     """
     spark = messages.sparkSession
@@ -66,18 +75,15 @@ def split_quarantine(
         validate_messages(messages, rules)
         .withColumn("raw_json", F.when(is_problem(), F.col("raw_json")))
         .select(*CLEAN | QUARANTINE)
+        .withColumn("route", F.lit(list(_ROUTES))[is_problem().cast("int")])
     )
     target = VersionedFolder(spark, folder)
-    with cached(routed), target.next_commit() as staging:
-        valid = routed.where(~is_problem()).select(*CLEAN)
-        others = routed.where(is_problem()).select(*QUARANTINE).hint("rebalance", "quality_status")
-        run_concurrently(
-            spark,
-            [
-                lambda: valid.write.parquet(f"{staging}/clean"),
-                lambda: others.write.parquet(f"{staging}/quarantine", partitionBy="quality_status"),
-            ],
-        )
+    with target.next_commit() as staging:
+        with configured(spark, _A_WRITER_PER_STATUS):
+            routed.write.parquet(staging, partitionBy=["route", "quality_status"])
+        for route in _ROUTES:
+            folders.create(spark, f"{staging}/route={route}")
+            folders.rename(spark, f"{staging}/route={route}", f"{staging}/{route}")
         clean, quarantine = (table.select(*MESSAGE_KEY) for table in read(staging))
         require_same_messages(messages, clean.union(quarantine))
     return read(target.commits[-1].path)
@@ -97,14 +103,19 @@ def backfill_silver(
     With ``known_ids``, a stream that uses that store will know the added ids as history.
     """
     existing = silver.read()
-    archived = bronze.select(*ENVELOPE, "raw_json").dropDuplicates(list(MESSAGE_KEY))
-    # Silver may dwarf the archive, so only its rows that could match are shuffled.
-    most = bronze.count()
-    missing = materialize(missing_from(archived, bloom.narrow(existing, bronze, MESSAGE, most)))
-    if missing.isEmpty():
+    # Only keys are compared, and of a Silver table that dwarfs the archive only those in its span.
+    keys = bronze.select(*MESSAGE_KEY).distinct()
+    lacking = materialize(missing_from(keys, LandedMessages(bronze).suspects(existing)))
+    nearby, _ = split_around(bronze.select(*ENVELOPE, "raw_json"), lacking)
+    once = nearby.dropDuplicates(list(MESSAGE_KEY))
+    missing = materialize(once.join(lacking, list(MESSAGE_KEY), "left_semi"))
+    sent = parse_payloads(missing, ["transaction_id"]).select("transaction_id")
+    n_rows, id_bytes = sent.selectExpr("count(*)", "sum(octet_length(transaction_id))").first()
+    if not n_rows:
         return existing.limit(0)
-    sent_ids = parse_payloads(missing, ["transaction_id"])
-    known = bloom.narrow(ids_of_history(existing), sent_ids, "transaction_id", most)
+    known = ids_of_history(existing)
+    if is_small(n_rows, id_bytes or 0):
+        known = known.join(F.broadcast(sent), "transaction_id", "left_semi")
     batch = missing.withColumn("batch_id", F.expr("bigint(NULL)"))
     verdicts = validate_messages(batch, rules, known_ids=known)
     added = silver.stage(existing.limit(0).unionByName(verdicts, allowMissingColumns=True))

@@ -5,14 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqstream.errors import ReconciliationError
+from dqstream.errors import LostCheckpointError, ReconciliationError
 from dqstream.functions.times import utc_date
-from dqstream.operators.skew import as_lookup
+from dqstream.operators.skew import as_lookup, fits_broadcast
 from dqstream.schemas import MESSAGE_KEY
-from dqstream.sinks.scratch import materialize_summary
+from dqstream.sinks.scratch import materialize, materialize_summary
 
 # Offsets are compared within blocks of 2^12, those within blocks of 2^24, and those all together.
 _BLOCK_BITS = (12, 24, None)
+_PARTITION = ["topic", "msg_partition"]
 
 
 def missing_from(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -20,12 +21,54 @@ def missing_from(rows: DataFrame, table: DataFrame) -> DataFrame:
     return rows.join(table.select(*MESSAGE_KEY).distinct(), list(MESSAGE_KEY), "left_anti")
 
 
-def beyond_offsets(messages: DataFrame, table: DataFrame) -> DataFrame:
-    """The messages that lie past their partition's last offset in ``table``. Works on streams."""
-    partition = ["topic", "msg_partition"]
-    reached = table.groupBy(*partition).agg(F.expr("max(msg_offset) AS _reached"))
-    marked = messages.join(as_lookup(materialize_summary(reached)), partition, "left")
-    return marked.where("_reached IS NULL OR msg_offset > _reached").select(*messages.columns)
+def split_around(rows: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that could belong to one of ``messages``, and the others. Neither is shuffled.
+
+    Where the stored table ``messages`` is too large to broadcast, it is widened to blocks of
+    offsets until those fit. Lost and replayed messages come in runs, so few others are let in.
+    """
+    for bits in (0, 6, *_BLOCK_BITS[:-1]):
+        offsets = F.shiftright("msg_offset", bits).alias("offsets")
+        blocks = messages.select(*_PARTITION, offsets)
+        blocks = blocks.distinct() if bits else blocks
+        if fits_broadcast(blocks):
+            wanted = F.broadcast(blocks.select(F.struct("*").alias("_block")))
+            inside = F.struct(*_PARTITION, offsets) == F.col("_block")
+            return rows.join(wanted, inside, "left_semi"), rows.join(wanted, inside, "left_anti")
+    return rows, rows.limit(0)
+
+
+class LandedMessages:
+    """Tells the messages that a Bronze table holds from new ones."""
+
+    def __init__(self, bronze: DataFrame):
+        self._bronze = bronze
+        ends = F.min("msg_offset").alias("_first"), F.max("msg_offset").alias("_last")
+        self._spans = as_lookup(materialize_summary(bronze.groupBy(*_PARTITION).agg(*ends)))
+
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        """The rows between their partition's first and last landed offset."""
+        spanned = rows.join(self._spans, _PARTITION).where("msg_offset BETWEEN _first AND _last")
+        return spanned.select(*rows.columns)
+
+    def drop_from(self, messages: DataFrame) -> DataFrame:
+        """The messages that were not landed. Bronze is read only if there are suspects.
+
+        Another payload under a landed offset is an error: the topic has been made anew.
+        """
+        low, high = self.suspects(messages).agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if low is None:
+            return messages
+        landed = self._bronze.where(F.col("msg_offset").between(low, high))
+        digests = landed.select(*MESSAGE_KEY, F.xxhash64("raw_json").alias("_landed"))
+        matched = messages.join(digests, list(MESSAGE_KEY), "left")
+        others = materialize(matched.where("_landed IS DISTINCT FROM xxhash64(raw_json)"))
+        if reused := others.where("_landed IS NOT NULL").select(*MESSAGE_KEY).first():
+            raise LostCheckpointError(
+                f"Bronze holds another message under {tuple(reused)}. "
+                "A topic that was made anew needs a new name or a new output folder."
+            )
+        return others.select(*messages.columns)
 
 
 def require_same_messages(expected: DataFrame, written: DataFrame) -> None:
@@ -51,27 +94,26 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     checkpoint. A partition is never sorted as a whole. Gaps are found inside blocks of offsets,
     and each block then shrinks to its two ends for the next, coarser pass.
     """
-    partition = ["topic", "msg_partition"]
     position = ["msg_offset", "msg_timestamp", "batch_id"]
     spans = (
-        bronze.select(*partition, *position)
+        bronze.select(*_PARTITION, *position)
         .distinct()
-        .select(*partition, F.struct(*position).alias("head"), F.struct(*position).alias("tail"))
+        .select(*_PARTITION, F.struct(*position).alias("head"), F.struct(*position).alias("tail"))
     )
     neighbours = []
     for bits in _BLOCK_BITS:
         block = F.shiftright("head.msg_offset", bits) if bits else F.lit(0)
-        in_order = Window.partitionBy(*partition, "block").orderBy("head.msg_offset")
+        in_order = Window.partitionBy(*_PARTITION, "block").orderBy("head.msg_offset")
         spans = spans.withColumn("block", block)
         neighbours.append(spans.withColumn("following", F.lead("head").over(in_order)))
-        spans = spans.groupBy(*partition, "block").agg(
+        spans = spans.groupBy(*_PARTITION, "block").agg(
             F.expr("min(head) AS head"), F.expr("max(tail) AS tail")
         )
     return (
         reduce(DataFrame.unionByName, neighbours)
         .where("following.msg_offset - 1 > tail.msg_offset")
         .selectExpr(
-            *partition,
+            *_PARTITION,
             "tail.msg_offset + 1 AS first_missing",
             "following.msg_offset - 1 AS last_missing",
             "following.msg_offset - tail.msg_offset - 1 AS n_missing",

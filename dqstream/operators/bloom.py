@@ -8,8 +8,6 @@ keys are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqstream.operators.skew import MAX_BROADCAST_ROWS
-
 # Five keys per word and five bits per key give about 1% false positives.
 _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 5
@@ -39,22 +37,6 @@ def screen_ids(ids: DataFrame, id_filter: DataFrame) -> DataFrame:
     )
 
 
-def narrow(table: DataFrame, wanted: DataFrame, key: str, most_keys: int) -> DataFrame:
-    """Keep the rows of ``table`` whose ``key`` is in ``wanted``, and those of a few other keys.
-
-    The table is scanned but not shuffled. The broadcast filter never grows past a fixed size;
-    beyond some millions of keys it only lets more of the other keys through. ``key`` may be any
-    SQL expression.
-    """
-    n_words = min(_words_for(most_keys), MAX_BROADCAST_ROWS)
-    return (
-        table.select("*", *_position(key, n_words))
-        .join(F.broadcast(_words(_marks(wanted, key, n_words))), "word_no")
-        .where(_HAS_ALL_BITS)
-        .select(*table.columns)
-    )
-
-
 def _words_for(n_keys: int) -> int:
     return _MIN_WORDS + n_keys // _KEYS_PER_WORD
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from dqstream.forest.detector import Detector
 from dqstream.functions import payload
 from dqstream.functions.quality import ANOMALY, DUPLICATE, VALID, sums
-from dqstream.operators import bloom
 from dqstream.operators.duplicates import flag_shared_ids
 from dqstream.operators.ordering import nulls_last_key
 from dqstream.operators.parsing import parse_payloads
 from dqstream.operators.rules import apply_field_rules, apply_value_rules, is_broken, with_verdict
 from dqstream.operators.skew import expand_copies
 from dqstream.operators.validation import check_messages
-from dqstream.schemas import MESSAGE, MESSAGE_KEY
+from dqstream.schemas import MESSAGE_KEY
 
 _PADDING = " \N{NO-BREAK SPACE}"
 
@@ -92,10 +91,7 @@ def surplus_rows(silver: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``silver`` that ``one_row_per_message`` left out of ``kept``.
 
     Kept rows cancel stored ones in a sum, so equal copies shrink to a count before the shuffle.
-    Nearly all messages that stood only once are filtered out even before that.
     """
-    replayed = kept.where("n_copies > 1")
     entries = silver.selectExpr("*", "1L AS surplus").union(kept.selectExpr(*silver.columns, "-1L"))
-    suspects = bloom.narrow(entries, replayed, MESSAGE, replayed.count())
-    balance = suspects.groupBy(*silver.columns).agg(*sums("surplus"))
+    balance = entries.groupBy(*silver.columns).agg(*sums("surplus"))
     return expand_copies(balance, "surplus").select(*silver.columns)

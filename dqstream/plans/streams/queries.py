@@ -1,7 +1,7 @@
 """The streaming jobs, run over a replay of the stored feed until it ends.
 
-A replay is a backlog, so it is delivered in micro-batches as large as the cluster can cache, each
-of many batches. The jobs give the same results however the batches are grouped.
+A replay is delivered in at least two micro-batches, and in more if the cluster could not cache
+them, each of whole batches. The jobs give the same results however the batches are grouped.
 """
 
 from typing import TypeVar
@@ -37,8 +37,8 @@ def stream_validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the validation stream with its ids in the state store, and return the quality results."""
-    job = _run(spark, data_dir, ValidationJob, model_folder=data_dir, index_ids=True)
+    """Run the validation stream, and return the quality results."""
+    job = _run(spark, data_dir, ValidationJob, model_folder=data_dir)
     return job.results.read().select(*QUALITY_RESULTS)
 
 
@@ -55,13 +55,13 @@ def stream_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash and restart the validation stream, and count each batch's rows in every table."""
-    replay, folder = _replay(spark, data_dir, parts=2), scratch_folder(spark, "drill")
+    replay, folder = _replay(spark, data_dir), scratch_folder(spark, "drill")
     return drills.rows_per_batch(drills.run_with_crashes(spark, replay, folder, data_dir))
 
 
 def stream_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate part of the feed, then all of it with a new checkpoint; count the Silver rows."""
-    replay, folder = _replay(spark, data_dir, parts=2), scratch_folder(spark, "drill")
+    replay, folder = _replay(spark, data_dir), scratch_folder(spark, "drill")
     replay.play(ValidationJob(spark, folder).start(replay.stream()), deliveries=1)
     job = ValidationJob(spark, folder)
     replay.play(job.start(replay.stream(), checkpoint=f"{folder}/new_checkpoint"))
@@ -85,12 +85,13 @@ def stream_resume_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_train_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate half of the batches without a model, train on them, and go on with that model."""
-    replay = _replay(spark, data_dir, cuts=halfway_cut(load(spark, data_dir, "txn_feed")))
+    halfway = halfway_cut(load(spark, data_dir, "txn_feed"))
+    replay = _replay(spark, data_dir, cuts=[halfway])
     folder = scratch_folder(spark, "cold-start")
     models = ModelStore(spark, f"{folder}/models")
 
     early = ValidationJob(spark, folder)
-    replay.play(early.start(replay.stream()), deliveries=1)
+    replay.play(early.start(replay.stream()), replay.deliveries_through(halfway))
     train_on(early.silver.read(), models)
     late = ValidationJob(spark, folder, models.folder)
     replay.play(late.start(replay.stream()))
@@ -130,8 +131,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw feed, and return the Bronze table."""
     replay, folder = _replay(spark, data_dir), scratch_folder(spark, "stream")
-    messages = replay.stream(on_all_cores=False)
-    replay.play(land_bronze(messages, f"{folder}/bronze", f"{folder}/checkpoint"))
+    replay.play(land_bronze(replay.stream(), f"{folder}/bronze", f"{folder}/checkpoint"))
     return read_parquet(spark, BRONZE, f"{folder}/bronze")
 
 
@@ -179,7 +179,7 @@ def stream_partition_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of over an hour in which a partition delivered nothing."""
     replay, folder = _replay(spark, data_dir), scratch_folder(spark, "stream")
     table = SnapshotTable(spark, f"{folder}/silences", SILENCES)
-    replay.play(watch_silences(replay.stream(on_all_cores=False), table, f"{folder}/checkpoint"))
+    replay.play(watch_silences(replay.stream(), table, f"{folder}/checkpoint"))
     return table.read()
 
 

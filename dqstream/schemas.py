@@ -16,8 +16,6 @@ TRANSACTION = {
 }
 VERDICT = {"quality_status": "string", "quality_reason": "string"}
 MESSAGE_KEY = {"topic": "string", "msg_partition": "int", "msg_offset": "bigint"}
-# The same key as a single SQL value.
-MESSAGE = f"struct({', '.join(MESSAGE_KEY)})"
 ENVELOPE = MESSAGE_KEY | {"msg_timestamp": "timestamp"}
 BATCH = {"batch_id": "bigint"}
 

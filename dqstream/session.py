@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,12 +30,15 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Micro-batches are cached for seconds, which does not repay compressing them.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # The index of known ids outgrows the heap, where Spark keeps streaming state by default.
+}
+# The index of known ids outgrows the heap, where Spark keeps streaming state by default.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting_a_stream = Lock()
 
 
 def build_session(
@@ -43,9 +47,8 @@ def build_session(
     """Start a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        # Each partition of a stream's state is a store of its own; one machine needs no 200.
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    for key, value in _unset(spark, _local_defaults(spark)).items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -54,17 +57,33 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of the block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started in the block RocksDB state, unless the session names a provider."""
+    defaults = _STATE_ON_DISK | _local_defaults(spark)
+    with _starting_a_stream, configured(spark, _unset(spark, defaults)):
+        yield
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -75,3 +94,13 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
             for action in actions
         ]
         return [future.result() for future in futures]
+
+
+def _local_defaults(spark: SparkSession) -> dict[str, str]:
+    # Each partition of a stream's state is a store of its own; one machine needs no 200.
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {_SHUFFLE_PARTITIONS: cores} if is_local(spark) else {}
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

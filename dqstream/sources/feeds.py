@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqstream import folders
 from dqstream.schemas import ENVELOPE, FEED, ddl
 from dqstream.session import MAX_CACHED_ROWS_PER_CORE
 
@@ -11,6 +10,9 @@ from dqstream.session import MAX_CACHED_ROWS_PER_CORE
 DEFAULT_SERVERS = "localhost:9092"
 DEFAULT_TOPIC = "business_transactions"
 
+# About the length of a sound payload.
+_BYTES_PER_LINE = 200
+
 # Kafka's column names, and ours, which are not SQL keywords.
 BROKER_NAMES = {
     "partition": "msg_partition",
@@ -56,33 +58,28 @@ def folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder of Parquet files in the feed's layout.
 
     The messages carry their ``batch_id``. Batches must arrive whole and in ascending order, any
-    number at a time; renaming a finished subfolder into ``folder`` achieves that.
+    number at a time; renaming a finished subfolder into ``folder`` achieves that. A limit on files
+    or bytes could split a batch, so a job cuts a large backlog into steps itself.
     """
     return decode(spark.readStream.schema(ddl(FEED)).parquet(folder, recursiveFileLookup=True))
 
 
-def table_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored feed, a Parquet file or folder, as a stream that delivers it all at once."""
-    if folders.is_file(spark, path):
-        # The file source takes no single file, but it takes a pattern that matches just one.
-        parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return decode(spark.readStream.schema(ddl(FEED)).parquet(path))
-
-
 def lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder of JSON-lines files of moderate size, such as ``send_to_folder`` writes.
 
     A file is the topic of its messages, a line's number its offset, and the file's modification
-    time its arrival. As from a broker, the messages have no ``batch_id``.
+    time its arrival. Every line is a message, an empty one too. As from a broker, the messages have
+    no ``batch_id``, and a backlog comes in micro-batches that fit into the cache.
     """
-    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
-    lines = files.selectExpr(
+    most_rows = spark.sparkContext.defaultParallelism * MAX_CACHED_ROWS_PER_CORE
+    reader = spark.readStream.option("maxBytesPerTrigger", most_rows * _BYTES_PER_LINE)
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    lines = files.where("value != ''").selectExpr(
         "_metadata.file_path AS topic",
         "0 AS msg_partition",
         "_metadata.file_modification_time AS msg_timestamp",
         "string(NULL) AS msg_key",
-        r"posexplode(split(value, '\n')) AS (line_no, raw_json)",
+        r"posexplode(split(regexp_replace(value, r'\n\z', ''), '\n')) AS (line_no, raw_json)",
     )
     numbered = lines.withColumn("msg_offset", F.expr("bigint(line_no)"))
-    return numbered.where("raw_json != ''").select(*ENVELOPE, "msg_key", "raw_json")
+    return numbered.select(*ENVELOPE, "msg_key", "raw_json")

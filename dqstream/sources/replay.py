@@ -1,5 +1,6 @@
 """Playing a stored feed back as a stream."""
 
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
@@ -11,8 +12,11 @@ from dqstream import folders
 from dqstream.schemas import FEED
 from dqstream.session import MAX_CACHED_ROWS_PER_CORE, MIN_ROWS_PER_TASK
 from dqstream.sinks.scratch import scratch_folder
-from dqstream.sources.feeds import folder_stream, table_stream
-from dqstream.sources.tables import read_parquet, spread
+from dqstream.sources.feeds import folder_stream
+from dqstream.sources.tables import read_parquet
+
+# A replay has at least this many deliveries, so that a job always has state to carry over.
+MIN_DELIVERIES = 2
 
 
 def even_cuts(feed: DataFrame, parts: int) -> list[int]:
@@ -20,15 +24,18 @@ def even_cuts(feed: DataFrame, parts: int) -> list[int]:
     if parts < 2:
         return []
     fractions = [part / parts for part in range(1, parts)]
-    cuts = feed.agg(F.percentile_approx("batch_id", fractions, 20 * parts)).first()[0]
-    return sorted(set(cuts or ()))
+    cuts, last = feed.agg(
+        F.percentile_approx("batch_id", fractions, 20 * parts), F.max("batch_id")
+    ).first()
+    return sorted({min(cut, last - 1) for cut in cuts or ()})
 
 
-def halfway_cut(feed: DataFrame) -> list[int]:
+def halfway_cut(feed: DataFrame) -> int:
     """The cut that puts the earlier half of the batches, and an odd one, into the first piece."""
     batches = feed.select("batch_id").distinct()
     earlier = max(batches.count() - 1, 0) // 2
-    return [row.batch_id for row in batches.orderBy("batch_id").offset(earlier).take(1)]
+    middle = batches.orderBy("batch_id").offset(earlier).first()
+    return middle.batch_id if middle else 0
 
 
 def increments(feed: DataFrame, parts: int) -> list[DataFrame]:
@@ -50,39 +57,41 @@ def catch_up(query: StreamingQuery) -> None:
 class FeedReplay:
     """Delivers a stored feed to a file stream in batch order, one micro-batch per delivery.
 
-    A feed that needs no cutting is streamed from where it lies. Otherwise one pass without a
-    shuffle sorts the messages into a folder per delivery. A delivery may have any number of
-    files, since it enters the watched folder by one rename.
+    One pass without a shuffle sorts the messages into a folder per delivery. A delivery holds whole
+    batches in any number of files, since it enters the watched folder by one rename.
 
     Args:
         spark: The session.
         path: A Parquet table in the layout ``FEED``.
-        parts: How many deliveries to aim for. There are more if they would be too large to cache.
-        cuts: The batch ids after which to cut, in place of ``parts``.
+        parts: How many deliveries to aim for.
+        cuts: The batch ids after which to cut, in place of ``parts``. Either way there are further
+            cuts if deliveries would be too large to cache.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, parts: int = 1, cuts: Sequence[int] | None = None
+        self, spark: SparkSession, path: str, parts: int = MIN_DELIVERIES, cuts: Sequence[int] = ()
     ):
-        self._spark, self._path = spark, path
-        self._feed = read_parquet(spark, FEED, path)
-        self._root: str | None = None
-        self._pending: list[int] = []
-        rows_per_core = self._feed.count() // spark.sparkContext.defaultParallelism
-        if cuts is None:
-            cuts = even_cuts(self._feed, max(parts, rows_per_core // MAX_CACHED_ROWS_PER_CORE + 1))
-        if cuts:
-            self._cut(cuts, max(rows_per_core // (len(cuts) + 1), MIN_ROWS_PER_TASK))
-
-    def stream(self, on_all_cores: bool = True) -> DataFrame:
-        """The messages delivered so far and from now on.
-
-        Jobs that do not parse payloads gain nothing from ``on_all_cores``; see ``spread``.
-        """
-        if self._root:
-            return folder_stream(self._spark, f"{self._root}/inbox")
-        messages = table_stream(self._spark, self._path)
-        return spread(messages, stored_as=self._feed) if on_all_cores else messages
+        self._spark, self._root = spark, scratch_folder(spark, "replay")
+        feed = read_parquet(spark, FEED, path)
+        rows_per_core = feed.count() // spark.sparkContext.defaultParallelism
+        parts = max(1 if cuts else parts, rows_per_core // MAX_CACHED_ROWS_PER_CORE + 1)
+        self._cuts = sorted({*cuts, *even_cuts(feed, parts)})
+
+        passed = F.filter(F.lit(self._cuts).cast("array<bigint>"), lambda cut: cut < feed.batch_id)
+        rows_per_file = max(rows_per_core // (len(self._cuts) + 1), MIN_ROWS_PER_TASK)
+        writer = feed.withColumn("delivery", F.size(passed)).write.partitionBy("delivery")
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._root}/waiting")
+        folders.create(spark, f"{self._root}/inbox")
+        names = folders.children(spark, f"{self._root}/waiting", "delivery=")
+        self._pending = sorted(int(name.partition("=")[2]) for name in names)
+
+    def stream(self) -> DataFrame:
+        """The messages delivered so far and from now on."""
+        return folder_stream(self._spark, f"{self._root}/inbox")
+
+    def deliveries_through(self, cut: int) -> int:
+        """How many of the deliveries that are left come before one of the cuts."""
+        return sum(number < bisect_right(self._cuts, cut) for number in self._pending)
 
     def play(
         self,
@@ -92,9 +101,8 @@ class FeedReplay:
     ) -> None:
         """Give ``query`` the next ``deliveries`` (by default all) one by one, then stop it.
 
-        The query first catches up with what was delivered before it started, which for an uncut
-        feed is everything. ``pause`` stands in for the time that passed between deliveries when
-        the feed was live.
+        The query first catches up with what was delivered before it started. ``pause`` stands in
+        for the time that passed between deliveries when the feed was live.
         """
         try:
             query.processAllAvailable()
@@ -106,15 +114,6 @@ class FeedReplay:
         finally:
             query.stop()
 
-    def _cut(self, cuts: Sequence[int], rows_per_file: int) -> None:
-        self._root = scratch_folder(self._spark, "replay")
-        passed = F.filter(F.lit(list(cuts)), lambda cut: cut < F.col("batch_id"))
-        writer = self._feed.withColumn("delivery", F.size(passed)).write.partitionBy("delivery")
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._root}/waiting")
-        folders.create(self._spark, f"{self._root}/inbox")
-        names = folders.children(self._spark, f"{self._root}/waiting", "delivery=")
-        self._pending = sorted(int(name.partition("=")[2]) for name in names)
-
     def _deliver(self, number: int) -> None:
         waiting, delivered = f"waiting/delivery={number}", f"inbox/{number}"
         folders.rename(self._spark, f"{self._root}/{waiting}", f"{self._root}/{delivered}")

@@ -1,5 +1,7 @@
 """Reading Parquet tables with their declared layouts."""
 
+from collections.abc import Iterable
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +33,16 @@ def read_parquet(spark: SparkSession, columns: Columns, *paths: str) -> DataFram
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def read_input(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+def read_input(
+    spark: SparkSession, path: str, columns: Columns, optional: Iterable[str] = ()
+) -> DataFrame:
     """Read a table that a user named, failing clearly unless it has ``columns``.
 
     Envelope columns may carry the broker's own names (``partition``, ``offset``, ``timestamp``).
     Of a folder of versions the newest is read, and ``folder/name`` is the table ``name`` in it.
+    Those of the ``optional`` columns that the table lacks are null.
     """
-    return _conform(_open(spark, path), columns, path)
+    return _conform(_open(spark, path), columns, path, optional)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -60,25 +65,27 @@ def _current(spark: SparkSession, path: str) -> str:
     return f"{folder}/{versions[-1]}/{inside}" if versions else path
 
 
-def _conform(table: DataFrame, columns: Columns, path: str) -> DataFrame:
-    stored_as = {BROKER_NAMES[name]: name for name in table.columns if name in BROKER_NAMES}
-    stored_as |= {name: name for name in table.columns}
+def _conform(
+    table: DataFrame, columns: Columns, path: str, optional: Iterable[str] = ()
+) -> DataFrame:
+    stored_as = dict.fromkeys(optional, "NULL")
+    stored_as |= {BROKER_NAMES[name]: f"`{name}`" for name in table.columns if name in BROKER_NAMES}
+    stored_as |= {name: f"`{name}`" for name in table.columns}
     if absent := [name for name in columns if name not in stored_as]:
         raise UnreadableInputError(f"The table at {path} lacks {', '.join(absent)}")
     return table.selectExpr(
-        *(f"CAST(`{stored_as[name]}` AS {kind}) AS `{name}`" for name, kind in columns.items())
+        *(f"CAST({stored_as[name]} AS {kind}) AS `{name}`" for name, kind in columns.items())
     )
 
 
-def spread(messages: DataFrame, stored_as: DataFrame | None = None) -> DataFrame:
+def spread(messages: DataFrame) -> DataFrame:
     """Deal freshly read messages out to all cores, if their files would keep most cores idle.
 
     Payloads compress so well that one split can hold seconds of checking. An input of any real
-    size has enough splits, and is returned as it is. A stream has no splits to count, so pass the
-    same files read as a table in ``stored_as``.
+    size has enough splits, and is returned as it is.
     """
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    splits = (messages if stored_as is None else stored_as).rdd.getNumPartitions()
+    splits = messages.rdd.getNumPartitions()
     return messages if 2 * splits >= cores else messages.repartition(cores, *schemas.MESSAGE_KEY)
 
 

@@ -5,6 +5,7 @@ many: a job that has fallen behind catches up in large steps and writes the same
 """
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -16,16 +17,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dqstream import folders
-from dqstream.operators import bloom
+from dqstream.errors import LostCheckpointError
+from dqstream.operators.skew import is_small
 from dqstream.schemas import Columns
-from dqstream.session import MIN_ROWS_PER_TASK, configured, run_concurrently
-from dqstream.sinks.scratch import cached, scratch_scope
+from dqstream.session import (
+    MIN_ROWS_PER_TASK,
+    configured,
+    run_concurrently,
+    shuffle_partitions,
+    stream_defaults,
+)
+from dqstream.sinks.scratch import cached, materialize, scratch_scope
 from dqstream.sinks.tables import Table
+from dqstream.sources.replay import increments
 from dqstream.streaming import id_index, numbering
 
 _log = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+# A trigger that brings more file splits per core than this is not cached as a whole.
+_MAX_CACHED_SPLITS_PER_CORE = 2
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 # The rows to write to a table, or a function that has Spark work to do before it can name them.
@@ -40,16 +51,18 @@ def stream_writer(rows: DataFrame, checkpoint: str, **trigger: Any) -> DataStrea
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The cached rows of one trigger, and the batches they make up.
+    """The cached rows of one step, and the batches they make up.
 
-    ``known_ids`` are the ids among them that were met before, if the stream keeps an index.
+    ``few_ids`` says that their transaction ids were measured to fit a broadcast. ``known_ids`` are
+    those of them that were met before, if the job remembers ids.
     """
 
     rows: DataFrame
     n_rows: int
     first_batch_id: int
     last_batch_id: int
-    known_ids: DataFrame | None = None
+    few_ids: bool
+    known_ids: DataFrame | None
 
     @property
     def most_batches(self) -> int:
@@ -61,9 +74,10 @@ class MicroBatch:
         ends = ("unix_micros(min(msg_timestamp))", "unix_micros(max(msg_timestamp))")
         return tuple(self.rows.selectExpr(*ends).first())
 
-    def narrow(self, stored: DataFrame, key: str) -> DataFrame:
-        """Drop nearly all rows of a large table whose ``key`` is not in this micro-batch."""
-        return bloom.narrow(stored, self.rows, key, self.n_rows)
+    def narrow(self, stored: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of ``stored`` with an id of this micro-batch, or of the ``wanted`` among them."""
+        ids = (self.rows if wanted is None else wanted).select("transaction_id").distinct()
+        return stored.join(F.broadcast(ids) if self.few_ids else ids, "transaction_id", "left_semi")
 
 
 class FeedJob(ABC):
@@ -92,13 +106,16 @@ class FeedJob(ABC):
     def refresh(self) -> None:
         """Reload what the job needs beside the messages. Runs while a micro-batch is being read."""
 
-    def take_over(self, messages: DataFrame, first_batch_id: int) -> DataFrame:
-        """Settle the batches of earlier checkpoints, and return the messages that were in none.
+    def take_over(self, first_batch_id: int) -> Callable[[DataFrame], DataFrame]:
+        """Settle the batches of earlier checkpoints; return a function that drops their messages.
 
         Those batches lie before ``first_batch_id``. Only a job that stores every message can tell
-        what they held; any other needs a source that does not deliver their messages again.
+        what they held. Any other would count them twice if they came again, so it refuses.
         """
-        return messages
+        raise LostCheckpointError(
+            f"{self.folder} holds batches of another checkpoint, and this source does not number "
+            "its batches. Go on with that checkpoint, or start again in a new folder."
+        )
 
     def start(
         self, messages: DataFrame, checkpoint: str | None = None, **trigger: Any
@@ -109,24 +126,15 @@ class FeedJob(ABC):
         tables hold. ``trigger`` is passed to ``DataStreamWriter.trigger``.
         """
         checkpoint = checkpoint or f"{self.folder}/checkpoint"
-        order = numbering.BatchOrder(self.spark, checkpoint)
-        first_batch_id = None
-        if "batch_id" not in messages.columns:
-            first_batch_id = numbering.first_batch_id(self.spark, checkpoint, self._next_batch_id())
-            if first_batch_id > 0:
-                messages = self.take_over(messages, first_batch_id)
+        if "batch_id" in messages.columns:
+            on_trigger = partial(self._take_batches, numbering.BatchOrder(self.spark, checkpoint))
+        else:
+            first = numbering.first_batch_id(self.spark, checkpoint, self._next_batch_id())
+            on_trigger = partial(self._take_messages, first, self.take_over(first) if first else None)
             messages = messages.withColumn("batch_id", F.expr("bigint(NULL)"))
-
-        def on_trigger(rows: DataFrame, epoch: int) -> None:
-            if first_batch_id is not None:
-                rows = rows.withColumn("batch_id", F.expr(f"{first_batch_id + epoch}L"))
-            with cached(rows):
-                if batch := self._read(*id_index.separate(rows)):
-                    order.admit(epoch, batch.first_batch_id, batch.last_batch_id)
-                    self._handle(batch)
-
         writer = stream_writer(self._plan(messages, checkpoint), checkpoint, **trigger)
-        return writer.outputMode("update").foreachBatch(on_trigger).start()
+        with stream_defaults(self.spark):
+            return writer.outputMode("update").foreachBatch(on_trigger).start()
 
     def commit(self, last_batch_id: int, writes: Mapping[Table, Write]) -> None:
         """Write side by side, then publish in the given order, skipping tables that are ahead."""
@@ -152,11 +160,47 @@ class FeedJob(ABC):
     def _plan(self, messages: DataFrame, checkpoint: str) -> DataFrame:
         return self.prepare(messages)
 
-    def _read(self, rows: DataFrame, known_ids: DataFrame | None = None) -> MicroBatch | None:
-        extent = rows.selectExpr("count(*)", "min(batch_id)", "max(batch_id)")
-        (n_rows, first, last), _ = run_concurrently(self.spark, [extent.first, self.refresh])
+    def _take_messages(
+        self, first_batch_id: int, unseen: Callable | None, rows: DataFrame, epoch: int
+    ) -> None:
+        """Handle a trigger as one batch."""
+        numbered = rows.withColumn("batch_id", F.expr(f"{first_batch_id + epoch}L"))
+        with cached(numbered), scratch_scope():
+            messages, known_ids = id_index.separate(numbered)
+            if batch := self._read(unseen(messages) if unseen else messages, known_ids):
+                self._handle(batch)
+
+    def _take_batches(self, order: numbering.BatchOrder, rows: DataFrame, epoch: int) -> None:
+        """Handle a trigger of whole batches; a backlog is stored, and then taken in steps."""
+        most_splits = _MAX_CACHED_SPLITS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        state = shuffle_partitions(rows.sparkSession) if id_index.has_known_ids(rows) else 0
+        steps = math.ceil((rows.rdd.getNumPartitions() - state) / most_splits)
+        if steps <= 1:
+            with cached(rows):
+                if batch := self._read(*id_index.separate(rows)):
+                    order.admit(epoch, batch.first_batch_id, batch.last_batch_id)
+                    self._handle(batch)
+            return
+        with scratch_scope():
+            messages, known_ids = id_index.separate(materialize(rows))
+            if backlog := self._read(messages, known_ids):
+                order.admit(epoch, backlog.first_batch_id, backlog.last_batch_id)
+            for step in increments(messages, steps):
+                with cached(step):
+                    if batch := self._read(step, known_ids):
+                        self._handle(batch)
+
+    def _read(self, rows: DataFrame, known_ids: DataFrame | None) -> MicroBatch | None:
+        extent = rows.selectExpr(
+            "count(*)", "min(batch_id)", "max(batch_id)", "sum(octet_length(transaction_id))"
+        )
+        (n_rows, first, last, size), _ = run_concurrently(self.spark, [extent.first, self.refresh])
+        if not n_rows:
+            return None
         tasks = 1 + n_rows // MIN_ROWS_PER_TASK
-        return MicroBatch(rows.coalesce(tasks), n_rows, first, last, known_ids) if n_rows else None
+        known = None if known_ids is None else known_ids.coalesce(tasks)
+        few_ids = is_small(n_rows, size or 0)
+        return MicroBatch(rows.coalesce(tasks), n_rows, first, last, few_ids, known)
 
     def _handle(self, batch: MicroBatch) -> None:
         # Spark turns adaptive execution off for a stateful stream, but what follows is batch work.

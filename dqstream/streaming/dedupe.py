@@ -19,15 +19,15 @@ class FirstOccurrenceJob(RememberingJob):
     Spark's ``dropDuplicates`` would keep whichever message of a micro-batch it met first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, index_ids: bool = False):
-        super().__init__(spark, folder, index_ids)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self.delivered = self.open(AppendTable, "first_occurrences", TRANSACTION | ENVELOPE | BATCH)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return parse_payloads(messages).select(*self.delivered.columns)
 
     def process(self, batch: MicroBatch) -> None:
-        known = self.recall(batch).withColumnRenamed("transaction_id", "known_id")
+        known = batch.known_ids.withColumnRenamed("transaction_id", "known_id")
         earlier = "known_id = transaction_id AND (from_history OR first_batch_id < batch_id)"
         firsts = self.delivered.unwritten(first_occurrences(batch.rows))
         new = firsts.join(known, F.expr(earlier), "left_anti")

@@ -1,6 +1,6 @@
-"""Known ids in Spark's state store, for streams whose history dwarfs a micro-batch.
+"""Known ids in Spark's state store.
 
-Scanning the id tables costs more with every id that is remembered. Here a streaming aggregate
+Scanning the id tables would cost more with every id that is remembered. A streaming aggregate
 holds one entry per id, and in update mode it emits only the entries that a micro-batch touched, so
 a lookup costs as much as the micro-batch alone. The tables remain the record: they seed the state
 of every new checkpoint.
@@ -41,9 +41,14 @@ def with_known_ids(prepared: DataFrame, messages: DataFrame, seeds: DataFrame) -
     return prepared.unionByName(repeated, allowMissingColumns=True)
 
 
+def has_known_ids(micro_batch: DataFrame) -> bool:
+    """Whether a micro-batch comes from ``with_known_ids``."""
+    return "_known" in micro_batch.columns
+
+
 def separate(micro_batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """A micro-batch's messages, and the known ids that ``with_known_ids`` added, if it did."""
-    if "_known" not in micro_batch.columns:
+    if not has_known_ids(micro_batch):
         return micro_batch, None
     messages = micro_batch.where("_known IS NULL").drop("_known")
     return messages, micro_batch.where("_known IS NOT NULL").select("_known.*")

@@ -1,8 +1,8 @@
 """Streams that relate defective messages to their neighbours in time.
 
 Both append what a micro-batch changed to a log instead of rewriting their result, and neither
-drops a message as late. A micro-batch meets only the stored rows near its own arrival times, so the
-rows that are shuffled do not grow with the age of the stream.
+drops a message as late. A micro-batch opens only the parts of a log near its own arrival times, so
+its cost does not grow with the age of the stream.
 """
 
 from datetime import timedelta
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from dqstream.functions.quality import is_problem
 from dqstream.functions.times import micros
-from dqstream.operators import bloom
 from dqstream.operators.rules import is_broken
 from dqstream.operators.timelines import (
     SPELLS,
@@ -68,11 +67,8 @@ class DefectBurstJob(VerdictJob):
     def _changed_spells(self, batch: MicroBatch) -> DataFrame:
         bad = self.verdicts(batch).where("msg_key IS NOT NULL").where(is_problem())
         added = spells_per_slot(self.spells.unwritten(bad), self.gap)
-        (earliest, latest), reach = batch.arrival_span(), micros(self.gap)
-        nearby = self.spells.read().where(
-            f"last_at >= timestamp_micros({earliest - reach}) "
-            f"AND first_at <= timestamp_micros({latest + reach})"
-        )
+        (first, last), reach = batch.arrival_span(), micros(self.gap)
+        nearby = self.spells.read_overlapping("first_at", "last_at", first - reach, last + reach)
         merged = merge_spells(added.unionByName(outermost_spells(nearby)), self.gap)
         return self.spells.unwritten(merged)
 
@@ -93,18 +89,17 @@ class CorrectionMatchJob(FeedJob):
     def process(self, batch: MicroBatch) -> None:
         self.sound.fold_if_due()
         self.updates.fold_if_due()
-        (earliest, latest), reach = batch.arrival_span(), micros(self.within)
+        (first, last), reach = batch.arrival_span(), micros(self.within)
         new_broken = batch.rows.where("broken").withColumnRenamed("msg_timestamp", "broken_at")
         new_sound = batch.rows.where("NOT broken").withColumnRenamed("msg_timestamp", "sound_at")
 
-        waiting = self.updates.read().where(_between("broken_at", earliest - reach, latest))
+        waiting = self.updates.read_overlapping("broken_at", "broken_at", first - reach, last)
         broken = new_broken.selectExpr(*_BROKEN, "true AS is_new").unionByName(
-            _best_matches(batch.narrow(waiting, "transaction_id"), "known_at"),
+            _best_matches(batch.narrow(waiting), "known_at"),
             allowMissingColumns=True,
         )
-        stored_sound = self.sound.read().where(_between("sound_at", earliest, latest + reach))
-        sound = new_sound.select(*_SOUND).union(stored_sound)
-        candidates = bloom.narrow(sound, broken, "transaction_id", batch.n_rows)
+        stored_sound = self.sound.read_overlapping("sound_at", "sound_at", first, last + reach)
+        candidates = batch.narrow(new_sound.select(*_SOUND).union(stored_sound), broken)
         news = match_corrections(broken, candidates, self.within).where(
             "is_new OR least(corrected_at, known_at) IS DISTINCT FROM known_at"
         )
@@ -130,7 +125,3 @@ def _fold_sound(sound: DataFrame) -> DataFrame:
 
 def _fold_matches(updates: DataFrame) -> DataFrame:
     return _best_matches(updates, "corrected_at").sortWithinPartitions("broken_at")
-
-
-def _between(column: str, low_micros: int, high_micros: int) -> str:
-    return f"{column} BETWEEN timestamp_micros({low_micros}) AND timestamp_micros({high_micros})"

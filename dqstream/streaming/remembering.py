@@ -16,37 +16,23 @@ from dqstream.streaming.base import FeedJob, MicroBatch
 class RememberingJob(FeedJob):
     """A streaming job that keeps all ids in ``known_ids``, each with its first batch.
 
-    By default a micro-batch scans the remembered ids without shuffling them, which suits a backlog
-    in a few large steps. With ``index_ids`` it looks its own ids up in Spark's state store, which
-    suits a stream that runs for long. A checkpoint must keep the choice that it was started with.
+    A micro-batch looks its own ids up in Spark's state store, so its cost does not depend on how
+    many are remembered. Its ``known_ids`` may also list ids that were first met in it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, index_ids: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.index_ids = index_ids
         self.known_ids = KnownIdStore(spark, f"{folder}/known_ids")
         self.tables.append(self.known_ids.batches)
 
-    def recall(self, batch: MicroBatch) -> DataFrame:
-        """``from_history`` and ``first_batch_id`` of the micro-batch's ids that were met before.
-
-        There may be entries for other ids, and for ids that were first met in this micro-batch.
-        """
-        if batch.known_ids is not None:
-            return batch.known_ids
-        self.known_ids.batches.fold_if_due()
-        return batch.narrow(self.known_ids.entries(), "transaction_id")
-
     def remembering(self, batch: MicroBatch) -> dict[Table, DataFrame]:
         """The write that adds the micro-batch's ids to the store, whatever their verdicts."""
+        self.known_ids.batches.fold_if_due()
         return {self.known_ids.batches: merge_ids(ids_of_batches(batch.rows))}
 
     def _plan(self, messages: DataFrame, checkpoint: str) -> DataFrame:
-        prepared = self.prepare(messages)
-        if not self.index_ids:
-            return prepared
         seeds = self.known_ids.seed_stream(f"{checkpoint}/id_seeds")
-        return id_index.with_known_ids(prepared, messages, seeds)
+        return id_index.with_known_ids(self.prepare(messages), messages, seeds)
 
 
 class VerdictJob(RememberingJob):
@@ -54,14 +40,8 @@ class VerdictJob(RememberingJob):
 
     kept_fields: tuple[str, ...] = ("transaction_id",)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rules: RuleSet = TRANSACTION_RULES,
-        index_ids: bool = False,
-    ):
-        super().__init__(spark, folder, index_ids)
+    def __init__(self, spark: SparkSession, folder: str, rules: RuleSet = TRANSACTION_RULES):
+        super().__init__(spark, folder)
         self.rules = rules
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -74,4 +54,5 @@ class VerdictJob(RememberingJob):
         Ids are stored with their batch, so a replayed message is no duplicate of itself.
         """
         rows = batch.rows if rows is None else rows
-        return with_verdict(flag_shared_ids(rows, known_ids=self.recall(batch)), self.rules)
+        flagged = flag_shared_ids(rows, known_ids=batch.known_ids, few_ids=batch.few_ids)
+        return with_verdict(flagged, self.rules)

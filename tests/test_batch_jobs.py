@@ -104,6 +104,22 @@ def test_upserts_may_come_in_any_order_and_twice(spark, odd_dir, silver, folder)
     assert_same_rows(latest.read().select(*expected.schema.names), expected)
 
 
+def test_an_upsert_writes_only_its_own_rows(spark, odd_dir, silver, folder):
+    latest = maintenance.LatestTransactions(spark, folder)
+    latest.add_history(silver)
+    before = spark.read.parquet(folder).count()
+    latest.add_messages(load_messages(spark, odd_dir).limit(20))
+    assert 20 < before < spark.read.parquet(folder).count() <= before + 20
+
+
+def test_reports_need_no_envelope(spark, odd_dir, silver, folder):
+    silver.select(*QUALITY_RESULTS).write.parquet(f"{folder}/bare")
+    reports = refresh_reports(spark, f"{folder}/bare", table_path(odd_dir, "metrics_history"), folder)
+    assert reports.pop("report_recent_transactions").count() == 20
+    for name, table in reports.items():
+        assert_same_rows(table, expected_table(odd_dir, name))
+
+
 def test_a_refresh_publishes_all_reports_or_none(spark, odd_dir, tmp_path):
     silver, metrics = (table_path(odd_dir, name) for name in ("silver_history", "metrics_history"))
     reports = tmp_path / "reports"

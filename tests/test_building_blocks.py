@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dqstream.functions import times
-from dqstream.operators import bloom
+from dqstream.operators.audits import split_around
 from dqstream.operators.duplicates import flag_shared_ids
 from dqstream.operators.ordering import first_rows, percentile_value, running_total
 from dqstream.operators.ranges import RangeIndex
@@ -82,6 +82,18 @@ def test_a_hot_id_among_too_many_to_broadcast_reaches_every_task(spark, monkeypa
     assert sorted(placed[placed.is_duplicate].id) == list(range(15_000, 30_000))
 
 
+def test_of_too_many_hot_ids_the_one_with_the_most_rows_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("dqstream.operators.skew.MAX_BROADCAST_BYTES", 1_000)
+    rows = spark.range(60_000).selectExpr(
+        "id", "if(id % 3 = 0, 'hot', string(id % 40)) AS transaction_id", "id DIV 30000 AS batch_id"
+    )
+    with configured(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "100"}):
+        flagged = flag_shared_ids(rows, identity=["id"])
+        placed = flagged.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed[placed.transaction_id == "hot"].task.nunique() == 100
+    assert placed.is_duplicate.sum() == 30_000
+
+
 def test_copies_of_a_hot_row_are_numbered_once_each_and_spread(spark):
     counts = {"none": 0, "one": 1, "run": 10_000, "hot": 200_001}
     with configured(spark, AS_IF_LARGE):
@@ -116,12 +128,16 @@ def test_range_lookup_finds_the_range_that_a_scan_finds(spark, cuts):
     assert "NestedLoop" not in physical_plan(found)
 
 
-def test_narrowing_keeps_every_wanted_key_and_few_others(spark):
-    table = spark.range(50_000).selectExpr("nullif(string(id), '7') AS key")
-    wanted = spark.range(5_000).selectExpr("nullif(string(id), '7') AS key")
-    kept = bloom.narrow(table, wanted.union(wanted), "key", 5_000)
-    assert kept.where("int(key) < 5000").count() == 4_999
-    assert kept.where("key IS NULL OR int(key) >= 5000").count() < 450
+@pytest.mark.parametrize(("limit", "let_in"), [(10**6, 5_000), (10**4, 5_056), (-1, 50_000)])
+def test_rows_around_some_messages_are_split_off_without_a_shuffle(
+    spark, monkeypatch, limit, let_in
+):
+    monkeypatch.setattr("dqstream.operators.skew.MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(50_000).selectExpr("'t' AS topic", "0 AS msg_partition", "id AS msg_offset")
+    near, others = split_around(rows, rows.where("msg_offset < 5000"))
+    assert tuples(near, "msg_offset") == [(offset,) for offset in range(let_in)]
+    assert others.count() == 50_000 - let_in
+    assert "SortMergeJoin" not in physical_plan(others)
 
 
 def test_times_are_cut_and_written_in_utc(spark):

@@ -4,6 +4,7 @@ import pytest
 
 from dqstream.schemas import BRONZE
 from dqstream.sinks.tables import FoldedLog, SnapshotTable
+from dqstream.sources.feeds import folder_stream
 from dqstream.sources.replay import FeedReplay
 from dqstream.sources.tables import load, read_parquet, table_path
 from dqstream.streaming import drills
@@ -100,7 +101,7 @@ def test_a_restarted_landing_adds_no_message_twice(spark, odd_dir, folder):
     assert_same_rows(landed, expected_table(odd_dir, "stream_bronze_landing"))
 
 
-def test_an_uncut_feed_is_streamed_in_place_however_it_is_stored(spark, odd_dir, folder):
+def test_a_feed_is_replayed_however_it_is_stored(spark, odd_dir, folder):
     feed = load(spark, odd_dir, "txn_feed")
     feed.repartition(2).write.parquet(f"{folder}/feed", partitionBy="batch_id")
     replay, job = FeedReplay(spark, f"{folder}/feed/"), FirstOccurrenceJob(spark, folder)
@@ -113,10 +114,30 @@ def test_a_feed_too_large_to_cache_is_cut_between_batches(spark, odd_dir, folder
     monkeypatch.setattr("dqstream.sources.replay.MAX_CACHED_ROWS_PER_CORE", rows_per_core)
     replay, job = FeedReplay(spark, table_path(odd_dir, "txn_feed")), LateMessageJob(spark, folder)
     replay.play(job.start(replay.stream()))
-    assert len(job.late.commits) > 1
+    assert len(job.late.commits) > 2
     assert_same_rows(job.late.read(), expected_table(odd_dir, "stream_late_messages"))
 
 
+def test_named_cuts_do_not_lift_the_bound_on_a_delivery(spark, odd_dir, folder, monkeypatch):
+    rows_per_core = 100 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("dqstream.sources.replay.MAX_CACHED_ROWS_PER_CORE", rows_per_core)
+    replay = FeedReplay(spark, table_path(odd_dir, "txn_feed"), cuts=[5])
+    job = LateMessageJob(spark, folder)
+    replay.play(job.start(replay.stream()), replay.deliveries_through(5))
+    assert (len(job.late.commits) > 1, job.late.last_batch_id) == (True, 5)
+
+
+def test_a_backlog_of_many_files_is_taken_in_steps_of_whole_batches(
+    spark, odd_dir, folder, monkeypatch
+):
+    monkeypatch.setattr("dqstream.streaming.base._MAX_CACHED_SPLITS_PER_CORE", 1 / 3)
+    load(spark, odd_dir, "txn_feed").repartition(64).write.parquet(f"{folder}/inbox")
+    job = RunningKpiJob(spark, folder)
+    job.start(folder_stream(spark, f"{folder}/inbox"), availableNow=True).awaitTermination()
+    assert len(job.totals.commits) > 1
+    assert_same_rows(job.totals.read(), expected_table(odd_dir, "stream_running_kpis"))
+
+
 def test_silences_span_micro_batches_and_restarts(spark, odd_dir, folder):
     replay = replay_of(spark, odd_dir)
     for deliveries in (1, None):

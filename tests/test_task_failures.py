@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from dqstream.forest.training import ForestParams, count_values, fit_forest, valid_amounts
 from dqstream.jobs.publishing import publish_test_feed
 from dqstream.jobs.validation import validate_stored
-from dqstream.sources.feeds import table_stream
+from dqstream.sources.replay import FeedReplay
 from dqstream.sources.tables import load, load_messages, table_path
 from dqstream.streaming import drills
 from dqstream.streaming.validation import ValidationJob
@@ -30,9 +30,9 @@ def test_batch_validation_writes_each_message_once(spark, odd_dir, folder):
 
 
 def test_the_stream_and_its_id_index_count_each_message_once(spark, odd_dir, folder):
-    job = ValidationJob(spark, folder, odd_dir, index_ids=True)
-    messages = unreliable(table_stream(spark, table_path(odd_dir, "txn_feed")))
-    job.start(messages, availableNow=True).awaitTermination()
+    job = ValidationJob(spark, folder, odd_dir)
+    replay = FeedReplay(spark, table_path(odd_dir, "txn_feed"))
+    replay.play(job.start(unreliable(replay.stream())))
     expected = expected_table(odd_dir, "stream_restart_after_crash")
     assert_same_rows(drills.rows_per_batch(job), expected)
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamReader
 
+from dqstream.errors import LostCheckpointError, ModelNotFoundError
+from dqstream.forest.store import ModelStore
 from dqstream.jobs.training import train_model
 from dqstream.schemas import BRONZE, FEED, SILVER
-from dqstream.sources.feeds import broker_stream, folder_stream
+from dqstream.sources.feeds import broker_stream, folder_stream, lines_stream
 from dqstream.sources.replay import FeedReplay, catch_up
 from dqstream.sources.tables import load, table_path
 from dqstream.streaming import drills
@@ -37,7 +39,8 @@ class Topic:
         self.options = {}
         self._sent = 0
 
-    def send(self, *ids: str | None) -> None:
+    def send(self, *ids: str | None, offset: int | None = None) -> None:
+        self._sent = self._sent if offset is None else offset
         rows = [
             dict(zip(RECORDS, (None, text.encode(), "sales", 0, offset, made_up.START, 0)))
             for offset, name in enumerate(ids, self._sent)
@@ -72,10 +75,9 @@ def test_a_topic_is_followed_from_its_latest_offsets(spark, topic):
     assert topic.options["kafka.bootstrap.servers"] == "example.invalid:9092"
 
 
-@pytest.mark.parametrize("index_ids", [False, True])
-def test_ids_outlive_restarts_a_backfill_and_a_lost_checkpoint(spark, topic, folder, index_ids):
+def test_ids_outlive_restarts_a_backfill_and_a_lost_checkpoint(spark, topic, folder):
     def job():
-        return ValidationJob(spark, folder, index_ids=index_ids)
+        return ValidationJob(spark, folder)
 
     topic.send("a", "a", None)
     drain(job(), broker_stream(spark))
@@ -104,12 +106,102 @@ def test_a_batch_is_finished_from_bronze_if_its_checkpoint_died_with_it(spark, t
         drain(crashing, broker_stream(spark))
 
     topic.send("a")
-    job = drain(ValidationJob(spark, folder, index_ids=True), broker_stream(spark), f"{folder}/new")
+    job = drain(ValidationJob(spark, folder), broker_stream(spark), f"{folder}/new")
     expected = [(0, "a", "VALID"), (0, "b", "VALID"), (1, "a", "DUPLICATE")]
     assert tuples(job.results.read(), "batch_id", "transaction_id", "quality_status") == expected
     assert job.bronze.read().count() == 3
 
 
+def test_a_new_checkpoint_lands_the_offsets_between_those_in_bronze(spark, topic, folder):
+    topic.send(*"abc")
+    topic.send(*"ij", offset=8)
+    drain(ValidationJob(spark, folder), broker_stream(spark))
+    topic.send(*"defga", offset=3)
+    topic.send(*"kl", offset=10)
+    job = drain(ValidationJob(spark, folder), broker_stream(spark), f"{folder}/new")
+    for table in (job.bronze, job.silver):
+        assert tuples(table.read(), "msg_offset") == [(offset,) for offset in range(12)]
+    assert tuples(job.silver.read().where("quality_status != 'VALID'"), "msg_offset") == [(7,)]
+
+
+def test_a_topic_that_was_made_anew_is_refused(spark, topic, folder):
+    topic.send("a", "b")
+    drain(ValidationJob(spark, folder), broker_stream(spark))
+    topic.folder = f"{folder}/topic_made_anew"
+    topic.send("x", offset=0)
+    with pytest.raises(StreamingQueryException, match="holds another message"):
+        drain(ValidationJob(spark, folder), broker_stream(spark), f"{folder}/new")
+
+
+def test_a_monitor_refuses_to_count_messages_again(spark, topic, folder):
+    topic.send("a", "b")
+    drain(RunningKpiJob(spark, folder), broker_stream(spark))
+    with pytest.raises(LostCheckpointError):
+        drain(RunningKpiJob(spark, folder), broker_stream(spark), f"{folder}/new")
+    topic.send("c")
+    job = drain(RunningKpiJob(spark, folder), broker_stream(spark))
+    assert tuples(job.totals.read(), "total_records", "duplicate_records") == [(2, 0), (3, 0)]
+
+
+def test_an_empty_line_is_a_malformed_message(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/lines.json").write_text(f"{made_up.payload()}\n\n{made_up.payload()}\n")
+    (tmp_path / "inbox/nothing.json").write_text("")
+    job = drain(ValidationJob(spark, str(tmp_path)), lines_stream(spark, f"{tmp_path}/inbox"))
+    reasons = tuples(job.silver.read(), "msg_offset", "quality_reason")
+    assert reasons == [(0, ""), (1, "Malformed JSON, Missing value: transaction_id"), (2, "")]
+
+
+@pytest.mark.parametrize("history", [2_000, 20_000])
+def test_a_trigger_touches_only_its_own_ids_and_keeps_the_rest_on_disk(
+    spark, topic, folder, history
+):
+    job = ValidationJob(spark, folder)
+    job.known_ids.add_history(spark.range(history).selectExpr("string(id) AS transaction_id"))
+    topic.send()
+    drain(job, broker_stream(spark))
+    topic.send("7", "new", "new")
+    query = job.start(broker_stream(spark), availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (2, history + 1)
+    assert query.lastProgress.numInputRows <= 6
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert tuples(job.silver.read().where("in_history"), "transaction_id") == [("7",)]
+
+
+def test_an_absent_model_is_a_warning_or_on_request_an_error(spark, topic, folder, caplog):
+    topic.send("a")
+    drain(ValidationJob(spark, folder, f"{folder}/mistyped"), broker_stream(spark))
+    assert caplog.text.count("There is no model in") == 1
+    with pytest.raises(ModelNotFoundError):
+        ValidationJob(spark, folder, f"{folder}/mistyped", require_model=True)
+
+
+@pytest.mark.parametrize("in_folders", [False, True])
+def test_a_model_saved_beside_plain_tables_is_the_newest(spark, topic, tmp_path, in_folders):
+    models = made_up.write_tables(tmp_path, **made_up.saved_models())
+    if in_folders:
+        models = f"{tmp_path}/copies"
+        for name in ("forest_models", "forest_nodes"):
+            spark.read.parquet(table_path(tmp_path, name)).write.parquet(table_path(models, name))
+    store, job = ModelStore(spark, models), ValidationJob(spark, str(tmp_path), models)
+    given = [model_id for (model_id,) in tuples(store.load_versions().models, "model_id")]
+    topic.send("a")
+    query = job.start(broker_stream(spark))
+    try:
+        query.processAllAvailable()
+        added = [store.save(store.load(given[0])) for _ in range(2)]
+        topic.send("b")
+        catch_up(query)
+    finally:
+        query.stop()
+    assert added == [given[-1] + 1, given[-1] + 2]
+    assert all(store.load(model_id).nodes.count() for model_id in given + added)
+    assert tuples(job.silver.read(), "model_id") == [(given[-1],), (added[-1],)]
+
+
 def test_an_empty_batch_writes_nothing_and_others_log_their_time(spark, topic, folder):
     topic.send()
     job = drain(ValidationJob(spark, folder), broker_stream(spark))
@@ -121,13 +213,12 @@ def test_an_empty_batch_writes_nothing_and_others_log_their_time(spark, topic, f
     assert started <= datetime.fromisoformat(logged) <= datetime.now(UTC)
 
 
-@pytest.mark.parametrize("index_ids", [False, True])
-def test_history_stays_unchanged_and_its_ids_known(spark, odd_dir, folder, index_ids):
+def test_history_stays_unchanged_and_its_ids_known(spark, odd_dir, folder):
     history = load(spark, odd_dir, "silver_history")
 
     def restarted():
-        job = ValidationJob(spark, folder, odd_dir, index_ids=index_ids)
-        job.known_ids.batches.fold_every = 1
+        job = ValidationJob(spark, folder, odd_dir)
+        job.known_ids.batches.fold_every = 2
         job.adopt_history(history)
         return job
 
