@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from dqstream.operators.validation import validate_messages
 from dqstream.plans import catalog
@@ -45,9 +47,73 @@ def test_reports_read_only_the_columns_and_rows_they_need(spark, odd_dir):
     assert "ReadSchema: struct<quality_status:string>" in plan
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written, with the columns that each step takes in."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        explain = writer._spark._jvm.PythonSQLUtils.explainString
+        plans.append(explain(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def shuffles_of(column: str, plan: str) -> int:
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
+@pytest.mark.parametrize("name", ["approx_amount_quantiles", "approx_frequent_ids"])
+def test_sketches_are_made_of_every_split_and_merged_in_two_levels(spark, odd_dir, name):
+    plan = physical_plan(QUERIES[name](spark, odd_dir))
+    assert ("Coalesce" in plan, len(SHUFFLE.findall(plan))) == (False, 2)
+
+
+def test_a_quarantine_is_split_off_in_one_pass_without_a_cache(spark, odd_dir, written_plans):
+    QUERIES["quarantine_split"](spark, odd_dir)
+    (routing,) = (plan for plan in written_plans if "quality_reason" in plan)
+    assert "InMemoryRelation" not in routing
+
+
+def test_compaction_shuffles_payloads_once(spark, odd_dir, written_plans):
+    QUERIES["bronze_compaction"](spark, odd_dir)
+    assert [shuffles_of("raw_json", plan) for plan in written_plans] == [1]
+
+
+def test_a_backfill_shuffles_only_the_payloads_that_are_missing(spark, odd_dir, written_plans):
+    QUERIES["bronze_backfill"](spark, odd_dir)
+    (fetch,) = (plan for plan in written_plans if "bronze_archive" in plan and "raw_json" in plan)
+    assert re.search(r"Exchange \(\d+\)\n(.*(Sort|Aggregate).*\n)*.*BroadcastHashJoin LeftSemi", fetch)
+
+
+def test_a_repair_shuffles_only_keys_of_the_whole_table(spark, odd_dir, written_plans):
+    QUERIES["silver_replay_repair"](spark, odd_dir)
+    counting, fetching, rewriting = (plan for plan in written_plans if "silver_history" in plan)
+    assert "customer_id" not in counting
+    assert not SHUFFLE.search(fetching)
+    assert re.search(r"Union.*\n.*Project.*\n.*BroadcastHashJoin LeftAnti", rewriting)
+
+
+@pytest.mark.parametrize("name", ["stream_bronze_landing", "stream_first_occurrence"])
+def test_a_replayed_feed_always_crosses_a_trigger(spark, small_dir, monkeypatch, name):
+    triggers, stop = [], StreamingQuery.stop
+
+    def record(query):
+        triggers.extend(step for step in query.recentProgress if step.numInputRows)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", record)
+    QUERIES[name](spark, small_dir)
+    assert len(triggers) == 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "silver_replay_repair",
+        "stream_validate_feed",
         "validate_with_configs",
         "validate_feed_with_model",
         "cross_batch_duplicates",

@@ -102,6 +102,15 @@ def test_the_summary_counts_training_rows_and_a_twentieth_of_them(rows, training
     assert 0.04 < summary["anomalies"] / len(training) < 0.055
 
 
+def test_the_summary_gives_the_threshold_and_the_accepted_span_of_the_fit(spark, small_dir):
+    queries = catalog.all_queries()
+    amounts = records(queries["train_amount_forest"](spark, small_dir))
+    (summary,) = records(queries["training_summary"](spark, small_dir))
+    accepted = [row["amount"] for row in amounts if not row["is_anomaly"]]
+    assert summary["threshold"] == pytest.approx(naive.threshold(amounts))
+    assert (summary["min_accepted"], summary["max_accepted"]) == (min(accepted), max(accepted))
+
+
 @of_query("forest_per_payment_method")
 def test_each_method_gets_a_forest_of_its_own(rows, training):
     methods = grouped(training, "payment_method")
