@@ -49,7 +49,9 @@ class Detector:
         """The verdict on a single value, for spot checks."""
         return self.are_anomalies([value], segment)[0]
 
-    def are_anomalies(self, values: Sequence[float | None], segment: str | None = None) -> list[bool]:
+    def are_anomalies(
+        self, values: Sequence[float | None], segment: str | None = None
+    ) -> list[bool]:
         """The verdicts on a handful of values, in their order, from one Spark job."""
         value = F.lit(list(values)).cast("array<double>")[F.col("id")]
         inputs = dict(zip(self.inputs, [value, F.lit(segment).cast("string")]))

@@ -79,7 +79,7 @@ def secret_word(text: Column) -> Column:
 
 
 def _replace_outside_strings(text: Column, token: str, replacement: Column) -> Column:
-    """Replace a token, which is ``$2``. Each match starts where the last ended, outside a string."""
+    """Replace a token, ``$2``. Each match starts where the last ended, outside a string."""
     pattern = rf"""(?s)\G((?:(?!{token})(?:{_ANY_STRING}|[^"']))*+)({token})"""
     return F.regexp_replace(text, F.lit(pattern), F.concat(F.lit("$1"), replacement))
 

@@ -51,10 +51,11 @@ def parse_payloads(messages: DataFrame, fields: Iterable[str] = TRANSACTION) ->
     failed = f"_typed.{payload.UNREAD} IS NOT NULL"
     doubts = [f"{failed} AND octet_length(raw_json) >= {payload.LONG_PAYLOAD}"]
     for name, kind in types.items():
+        read = f"_typed.{name}"
         if kind == "string":
-            doubts.append(f"ascii(_typed.{name}) IN {_NUMBER_STARTS} AND _typed.{name} {_HAS_NUMBER}")
+            doubts.append(f"ascii({read}) IN {_NUMBER_STARTS} AND {read} {_HAS_NUMBER}")
         else:
-            doubts += [failed, f"abs(_typed.{name}) = double('Infinity')"]
+            doubts += [failed, f"abs({read}) = double('Infinity')"]
     parsed = (
         messages.withColumn("_typed", payload.read_fields(text, types))
         .withColumn("_mark", F.when(F.expr(" OR ".join(doubts)), payload.secret_word(text)))

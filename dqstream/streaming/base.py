@@ -75,7 +75,7 @@ class MicroBatch:
         return tuple(self.rows.selectExpr(*ends).first())
 
     def narrow(self, stored: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-        """The rows of ``stored`` with an id of this micro-batch, or of the ``wanted`` among them."""
+        """The rows of ``stored`` whose id is in this micro-batch, or in a ``wanted`` part."""
         ids = (self.rows if wanted is None else wanted).select("transaction_id").distinct()
         return stored.join(F.broadcast(ids) if self.few_ids else ids, "transaction_id", "left_semi")
 
@@ -130,7 +130,8 @@ class FeedJob(ABC):
             on_trigger = partial(self._take_batches, numbering.BatchOrder(self.spark, checkpoint))
         else:
             first = numbering.first_batch_id(self.spark, checkpoint, self._next_batch_id())
-            on_trigger = partial(self._take_messages, first, self.take_over(first) if first else None)
+            unseen = self.take_over(first) if first else None
+            on_trigger = partial(self._take_messages, first, unseen)
             messages = messages.withColumn("batch_id", F.expr("bigint(NULL)"))
         writer = stream_writer(self._plan(messages, checkpoint), checkpoint, **trigger)
         with stream_defaults(self.spark):

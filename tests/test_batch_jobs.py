@@ -114,7 +114,8 @@ def test_an_upsert_writes_only_its_own_rows(spark, odd_dir, silver, folder):
 
 def test_reports_need_no_envelope(spark, odd_dir, silver, folder):
     silver.select(*QUALITY_RESULTS).write.parquet(f"{folder}/bare")
-    reports = refresh_reports(spark, f"{folder}/bare", table_path(odd_dir, "metrics_history"), folder)
+    metrics = table_path(odd_dir, "metrics_history")
+    reports = refresh_reports(spark, f"{folder}/bare", metrics, folder)
     assert reports.pop("report_recent_transactions").count() == 20
     for name, table in reports.items():
         assert_same_rows(table, expected_table(odd_dir, name))

@@ -70,7 +70,7 @@ CASES = {
     "trailing bracket": (CLEAN + "]", 250.5, "SCHEMA_VIOLATION", "Malformed JSON"),
     "two objects": (f"{CLEAN},{CLEAN}]", 250.5, "SCHEMA_VIOLATION", "Malformed JSON"),
     "single quotes": (CLEAN.replace('"', "'"), 250.5, "SCHEMA_VIOLATION", "Malformed JSON"),
-    "1,200 digits": (CLEAN.replace("250.5", "9" * 1200), math.inf, "ANOMALY", "High amount anomaly"),
+    "long number": (CLEAN.replace("250.5", "9" * 1200), math.inf, "ANOMALY", "High amount anomaly"),
     "long fraction": (CLEAN.replace("250.5", "2.5" + "0" * 1200), 2.5, "VALID", ""),
     "long key": (
         payload(**{"k:{" * 20_000: [{"a": 1.5}]}),

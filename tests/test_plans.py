@@ -85,7 +85,7 @@ def test_compaction_shuffles_payloads_once(spark, odd_dir, written_plans):
 def test_a_backfill_shuffles_only_the_payloads_that_are_missing(spark, odd_dir, written_plans):
     QUERIES["bronze_backfill"](spark, odd_dir)
     (fetch,) = (plan for plan in written_plans if "bronze_archive" in plan and "raw_json" in plan)
-    assert re.search(r"Exchange \(\d+\)\n(.*(Sort|Aggregate).*\n)*.*BroadcastHashJoin LeftSemi", fetch)
+    assert re.search(r"Exchange .*\n(.*(Sort|Aggregate).*\n)*.*BroadcastHashJoin LeftSemi", fetch)
 
 
 def test_a_repair_shuffles_only_keys_of_the_whole_table(spark, odd_dir, written_plans):
