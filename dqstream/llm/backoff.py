@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqstream.llm import arrays
-from dqstream.llm.frames import checkpointed, shuffle_partitions
+from dqstream.llm.frames import checkpointed
 from dqstream.llm.words import Words, extend
-from dqstream.session import configured
+from dqstream.session import configured, shuffle_partitions
 
 _BLOCK_BYTES = 2**22
 _BLOCK_ROWS = 100_000

@@ -38,7 +38,8 @@ def weighted_sums(attributes: np.ndarray, weights: np.ndarray, width: int) -> np
     which work on all slices at once; carries ripple only at the end.
     """
     words = attributes.shape[-1]
-    parts = np.array_split(np.arange(len(weights)), len(weights) * width * words // _WORDS_AT_ONCE + 1)
+    n_parts = min(len(weights) * width * words // _WORDS_AT_ONCE + 1, len(weights))
+    parts = np.array_split(np.arange(len(weights)), n_parts)
     totals = [np.zeros((2, width, len(part), words), np.uint64) for part in parts]
     for attribute, column in zip(attributes, weights.T):
         factors, chosen = np.unique(column, return_inverse=True)
@@ -49,7 +50,7 @@ def weighted_sums(attributes: np.ndarray, weights: np.ndarray, width: int) -> np
 
 
 def top_rows(sums: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per sum, the bitmaps of the rows surely among its ``k`` highest and of those tied for the rest.
+    """Per sum, bitmaps of the rows surely among its ``k`` highest, and of those tied after them.
 
     From the most significant slice down, the undecided rows with a 1 are all taken if they still
     fit. Otherwise the others drop out.

@@ -44,7 +44,8 @@ class Codebooks:
         With both halves' centroids sorted by distance, a pair cannot come before its predecessor
         in either order. So the heap holds one pair per first centroid that has been reached.
         """
-        first, second = (sorted(zip(d[0].tolist(), range(d.size))) for d in self.distances(query[None]))
+        halves = (distances[0].tolist() for distances in self.distances(query[None]))
+        first, second = (sorted(zip(half, range(len(half)))) for half in halves)
         heap = [(first[0][0] + second[0][0], 0, 0)]
         while heap:
             _, i, j = heapq.heappop(heap)

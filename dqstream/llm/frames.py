@@ -39,8 +39,3 @@ def keyed_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(
         F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text, *others
     )
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many parts the session cuts a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqstream.functions.draws import Draws
-from dqstream.llm.frames import checkpointed, shuffle_partitions
+from dqstream.llm.frames import checkpointed
 from dqstream.llm.words import WORD_PATTERN
 from dqstream.operators.ordering import nulls_last_key, running_total
 from dqstream.operators.skew import broadcast_if_small, expand_copies
+from dqstream.session import shuffle_partitions
 
 Schedule = Sequence[float]
 

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from dqstream.llm import arrays
 from dqstream.llm.components import connected_components
-from dqstream.llm.frames import DOCUMENT_KEY, checkpointed, keyed_texts, shuffle_partitions
+from dqstream.llm.frames import DOCUMENT_KEY, checkpointed, keyed_texts
 from dqstream.llm.set_sketch import SetSketch
 from dqstream.llm.words import Words, shingles
 from dqstream.operators.skew import Salt, as_lookup
+from dqstream.session import shuffle_partitions
 
 # One side of a tile holds about this many shingles, a node counting as some more than it has.
 _BLOCK_SHINGLES = 300_000
@@ -107,8 +108,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = keyed_texts(docs, F.struct("*").alias("row")).drop("text")
     kept = rows.join(as_lookup(verdicts), DOCUMENT_KEY, "left_anti")
     if not (repeated := verdicts.where("stays")).isEmpty():
-        once = rows.join(as_lookup(repeated), DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY)
-        kept = kept.union(once)
+        copies = rows.join(as_lookup(repeated), DOCUMENT_KEY, "left_semi")
+        kept = kept.union(copies.dropDuplicates(DOCUMENT_KEY))
     return kept.select("row.*")
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from dqstream.functions.draws import Draws
 from dqstream.llm import arrays
 from dqstream.llm.codebooks import Codebooks, squared_distances
-from dqstream.llm.frames import checkpointed, shuffle_partitions
+from dqstream.llm.frames import checkpointed
 from dqstream.llm.vectors import QueryBlocks, best_per_query, finite_vectors, matrix, usual_length
+from dqstream.session import shuffle_partitions
 
 _ENTRIES_PER_CELL = 8
 _MAX_CENTROIDS = 512
@@ -85,7 +86,8 @@ class MultiIndex:
                 vectors = matrix(batch["vector"], pilots.shape[1])
                 yield _rerank(ids, pilots, batch, squared_distances(pilots, vectors), k)
 
-        truth = best_per_query(self.entries.mapInArrow(exhaust, _FOUND), F.col("score"), k).toArrow()
+        nearest = self.entries.mapInArrow(exhaust, _FOUND)
+        truth = best_per_query(nearest, F.col("score"), k).toArrow()
         asked, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
         needs = []
         for query_id, first, second in zip(ids, *self.codebooks.distances(pilots)):

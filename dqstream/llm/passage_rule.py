@@ -69,7 +69,8 @@ class PassageRule:
             firsts, signatures = lists.signature_runs(self._hash_numbers(band))
             by_tile = np.searchsorted(firsts, bounds)
             owner = arrays.owners(by_tile)
-            lasts = np.minimum(np.append(firsts[1:], bounds[-1]) - 1, bounds[owner + 1] - self.width)
+            before_next = np.append(firsts[1:], bounds[-1]) - 1
+            lasts = np.minimum(before_next, bounds[owner + 1] - self.width)
             within_tile = (lasts - bounds[owner]).astype(np.int16)
             columns[f"signatures_{band}"] = arrays.to_lists(signatures.view(np.int64), by_tile)
             columns[f"lasts_{band}"] = arrays.to_lists(within_tile, by_tile)
@@ -128,7 +129,7 @@ class PassageRule:
         yield findings(starts, starts, sliding_window_view(tokens, self.width)[starts] @ weights)
 
     def _repeat(self, passages: np.ndarray, source: np.ndarray, run: tuple, tile: tuple):
-        """Which passages repeat the one of their source ``run`` with the min-hash at their place."""
+        """Which passages repeat the one of their source ``run`` whose min-hash lines up."""
         candidates = sliding_window_view(source, self.width)
         lined_up = run[0] + candidates[run[0]].argmin(1) - passages.argmin(1)
         starts = lined_up.clip(*run)

@@ -27,9 +27,9 @@ _SPAN_FIELDS = ("start", "end", "source_id")
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Every row's ``doc_id`` and ``text``, without the passages that a smaller ``doc_id`` has too.
 
-    ``spans`` lists what was cut, in words from 0 with ``end`` exclusive, each with the ``source_id``
-    of the earliest document found to share some of it. ``n_words`` counts the words before the cut
-    and ``removed_words`` those that went. Texts are searched whole, however long.
+    ``spans`` lists what was cut, in words from 0 with ``end`` exclusive. A span's ``source_id`` is
+    the earliest document found to share some of it. ``n_words`` counts the words before the cut and
+    ``removed_words`` those that went. Texts are searched whole, however long.
 
     A text shorter than a passage, an empty or null one, and a row with a null id come back
     unchanged. Repeats within a document stay, and so do repeats among rows that share an id.
@@ -44,7 +44,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         "doc_id bigint, text string, n_words bigint, removed_words bigint, "
         "spans array<struct<start: bigint, end: bigint, source_id: bigint>>"
     )
-    return keyed_texts(docs).join(checkpointed(spans), DOCUMENT_KEY, "left").mapInArrow(_cut, layout)
+    marked = keyed_texts(docs).join(checkpointed(spans), DOCUMENT_KEY, "left")
+    return marked.mapInArrow(_cut, layout)
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -128,9 +129,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFram
         for batch in slices(batches, "text", "source_text", size=2**19):
             yield from rule.verify(batch)
 
-    involved = checkpointed(pairs.select("doc_id").distinct())
+    involved = texts.join(as_lookup(checkpointed(pairs.select("doc_id").distinct())), "doc_id")
     layout = "doc_id bigint, tile bigint, text_hash bigint, first_word bigint, text binary"
-    tiles = checkpointed(texts.join(as_lookup(involved), "doc_id").mapInArrow(cut, layout).distinct())
+    tiles = checkpointed(involved.mapInArrow(cut, layout).distinct())
     sources = tiles.selectExpr("doc_id AS source_id", "tile AS source_tile", "text AS source_text")
     return (
         pairs.join(sources, ["source_id", "source_tile"])

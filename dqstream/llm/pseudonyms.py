@@ -127,7 +127,9 @@ def _date(value: Column, cipher: Feistel) -> Column:
         lambda new: F.date_add(first, (new[0] * columns + new[1]).cast("int")).cast("string"),
     )
     notation = (
-        F.when(value.contains("."), "$3.$2.$1").when(value.contains("/"), "$2/$3/$1").otherwise("$0")
+        F.when(value.contains("."), "$3.$2.$1")
+        .when(value.contains("/"), "$2/$3/$1")
+        .otherwise("$0")
     )
     written = F.regexp_replace(moved, r"(\d+)-(\d+)-(\d+)", notation)
     return F.when(day.between(0, rows * columns - 1), written)
@@ -205,10 +207,11 @@ def _rewrite(text: Column, cipher: Feistel) -> Column:
     """A struct of the new ``text`` and the ``count`` of replaced values."""
 
     def replace(value: Column) -> Column:
-        chosen = F
-        for kind, pattern in _KINDS.items():
-            chosen = chosen.when(value.rlike(f"^(?:{pattern})$"), kind(value, cipher))
-        return F.struct(value.alias("old"), chosen.alias("new"))
+        tried = (
+            F.when(value.rlike(f"^(?:{pattern})$"), kind(value, cipher))
+            for kind, pattern in _KINDS.items()
+        )
+        return F.struct(value.alias("old"), F.coalesce(*tried).alias("new"))
 
     def assemble(values: Column) -> Column:
         parts = F.zip_with(

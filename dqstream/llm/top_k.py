@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqstream.llm import arrays, bit_slices
-from dqstream.llm.frames import checkpointed, shuffle_partitions
+from dqstream.llm.frames import checkpointed
 from dqstream.llm.vectors import QueryBlocks, best_per_query, finite_vectors, matrix, usual_length
+from dqstream.session import shuffle_partitions
 
 _ROWS_PER_BLOCK = 4096
 # The inner product of two vectors shorter than this fits a bigint.
@@ -96,7 +97,10 @@ def _quantised(table: DataFrame, scale: int) -> DataFrame:
     )
 
 
-def _search_block(block: dict, query_ids: np.ndarray, weights: np.ndarray, k: int) -> pa.RecordBatch:
+def _search_block(
+    block: dict, query_ids: np.ndarray, weights: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """Each query's ``k`` best rows of one block of the index."""
     ids = np.array(block["vec_ids"], np.int64)
     candidates = bit_slices.to_bitmap(ids != query_ids[:, None])
     attributes = np.frombuffer(block["slices"], np.uint64)

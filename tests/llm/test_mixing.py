@@ -32,7 +32,8 @@ def taken_by_source(plan: list[dict]) -> Counter:
 
 def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark):
     # Weights 5, 2, 1, 5 share 3000 words. Z is capped at once, null only after the first resharing.
-    plan = records(mix_sources(corpus(spark, of_ten_words(é=60, null=70, a=60, Z=10)), ROTATION).plan())
+    docs = corpus(spark, of_ten_words(é=60, null=70, a=60, Z=10))
+    plan = records(mix_sources(docs, ROTATION).plan())
     targets = {"Z": 200, "a": 2800 / 3, "é": 1400 / 3, None: 1400}
     assert {row["source"]: row["target"] for row in plan} == pytest.approx(targets)
     assert taken_by_source(plan) == pytest.approx(targets, abs=5)

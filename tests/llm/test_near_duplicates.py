@@ -25,7 +25,8 @@ def all_pairs(rows: list[tuple], similarity: Similarity) -> list[tuple]:
         if 100 * shared >= similarity.percent * (len(sets[a]) + len(sets[b]) - shared):
             group = [group[a] if member == group[b] else member for member in group]
     firsts = [min(row[0] for row, other in zip(rows, group) if other == own) for own in group]
-    return in_order((n, len(own), first, n == first) for (n, _), own, first in zip(rows, sets, firsts))
+    described = zip(rows, map(len, sets), firsts)
+    return in_order((n, size, first, n == first) for (n, _), size, first in described)
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +93,8 @@ def sketches(*sets: np.ndarray) -> np.ndarray:
 @pytest.mark.parametrize("size", [2, 50, 20_000])
 def test_merged_sketches_are_the_sketch_of_the_union(size):
     elements = np.random.default_rng(size).integers(0, 2**64, size, np.uint64)
-    first, second, nothing = sketches(elements[: size * 2 // 3], elements[size // 2 :], elements[:0])
+    parts = elements[: size * 2 // 3], elements[size // 2 :], elements[:0]
+    first, second, nothing = sketches(*parts)
     assert np.array_equal(SKETCH.merge(first, second), sketches(elements)[0])
     assert not nothing.any()
 

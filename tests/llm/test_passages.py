@@ -46,7 +46,8 @@ def test_compact_windows_give_every_long_subsequence_its_min_hash():
 def test_a_shared_passage_is_cut_exactly_from_all_but_its_first_document(spark):
     rng = random.Random(1)
     passage, short = prose(rng, 50), prose(rng, 49)
-    parts = [(prose(rng, rng.choice([0, 7, 1000, 2030])), prose(rng, n % 3 * 30)) for n in range(60)]
+    leads = [0, 7, 1000, 2030]
+    parts = [(prose(rng, rng.choice(leads)), prose(rng, n % 3 * 30)) for n in range(60)]
     texts = [before + passage + after for before, after in parts]
     texts += [prose(rng, 20) + short + prose(rng, 20) for _ in range(5)]
     result = cut(spark, texts)
@@ -61,7 +62,8 @@ def test_passages_with_a_changed_missing_or_added_word_are_found(spark, edit):
     rng, texts = random.Random(len(edit)), []
     for _ in range(100):
         head, tail = prose(rng, 35), prose(rng, 35)
-        texts += [prose(rng, 25) + head + middle + tail + prose(rng, 9) for middle in (["kept"], edit)]
+        for middle in (["kept"], edit):
+            texts.append(prose(rng, 25) + head + middle + tail + prose(rng, 9))
     result = cut(spark, texts)
     assert not any(row["spans"] for row in result[::2])
     assert all(removed_places(row) <= set(range(25, 95 + len(edit))) for row in result[1::2])

@@ -28,7 +28,8 @@ def data_folder(folder, source: str, documents: list[dict], labelled: bool = Tru
 def data_dir(small_dir, tmp_path_factory) -> str:
     odd = [{"doc_id": None if n is None else 5000 + n, "text": text} for n, text in odd_rows(3000)]
     documents = stored(small_dir, "documents")
-    return data_folder(tmp_path_factory.mktemp("corpus"), small_dir, documents + documents[:9] + odd)
+    documents += documents[:9] + odd
+    return data_folder(tmp_path_factory.mktemp("corpus"), small_dir, documents)
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +101,8 @@ def test_a_whole_run_gives_the_same_rows(spark, outputs, data_dir):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_survives_failing_tasks(spark, small_dir, stage):
     docs = spark.createDataFrame(pq.read_table(f"{small_dir}/documents.parquet"))
-    assert tuples(stage(spark, unreliable(docs), small_dir)) == tuples(stage(spark, docs, small_dir))
+    expected = tuples(stage(spark, docs, small_dir))
+    assert tuples(stage(spark, unreliable(docs), small_dir)) == expected
 
 
 def test_without_labels_no_document_is_rejected(spark, small_dir, tmp_path):

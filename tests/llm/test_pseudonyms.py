@@ -86,7 +86,8 @@ def test_the_secret_undoes_the_pseudonyms(spark, medium_dir):
     texts += [f"{area:03}-01-0001" for area in range(1, 900, 7)]
     texts += [str(date(1900, 1, 1) + timedelta(days)) for days in range(0, 73_049, 499)]
     hidden = pseudonymize(documents(spark, enumerate(texts)), SECRET)
-    assert tuples(hidden.select("doc_id", restored(F.col("text"), SECRET))) == list(enumerate(texts))
+    revealed = hidden.select("doc_id", restored(F.col("text"), SECRET))
+    assert tuples(revealed) == list(enumerate(texts))
 
 
 def test_the_network_permutes_its_whole_domain(spark):

@@ -59,7 +59,8 @@ def test_the_pieces_of_pre_tokens_add_up_for_any_text(name):
 
 
 def test_byte_level_pre_tokens_are_the_tokenizers_own():
-    pre_tokens, _ = TokenizerFile(tokenizer_file(FILES[0])).open().split(pa.array(["We'll  go 2,\nx"]))
+    opened = TokenizerFile(tokenizer_file(FILES[0])).open()
+    pre_tokens, _ = opened.split(pa.array(["We'll  go 2,\nx"]))
     assert pre_tokens.to_pylist() == [b"We", b"'ll", b" ", b" go", b" 2", b",", b"\n", b"x"]
 
 
