@@ -21,6 +21,12 @@ SPELLS = {
     "n_messages": "bigint",
     "status_bits": "int",
 }
+ACTIVITY = {
+    "topic": "string",
+    "msg_partition": "int",
+    "first_at": "timestamp",
+    "last_at": "timestamp",
+}
 
 _MATCH_SLOT = timedelta(seconds=10)
 
@@ -68,12 +74,27 @@ def outermost_spells(versions: DataFrame) -> DataFrame:
     return marked.where("reached IS NULL OR reached < first_at").drop("reached")
 
 
-def activity_per_slot(messages: DataFrame, longest_pause: timedelta) -> DataFrame:
-    """Each partition's first and last arrival per slot. Works on streams too."""
-    slot = F.window("msg_timestamp", f"{micros(longest_pause)} microseconds")
-    return messages.groupBy("topic", "msg_partition", slot).agg(
+def extend_activity(
+    activity: DataFrame, messages: DataFrame, longest_pause: timedelta
+) -> DataFrame:
+    """Add ``messages`` to each partition's spells of ``ACTIVITY`` without a longer pause.
+
+    Messages may come in any order, and adding them twice changes nothing.
+    """
+    partition = ["topic", "msg_partition"]
+    per_slot = messages.groupBy(*partition, slot_number("msg_timestamp", longest_pause)).agg(
         F.expr("min(msg_timestamp) AS first_at"), F.expr("max(msg_timestamp) AS last_at")
     )
+    in_order = Window.partitionBy(*partition).orderBy("first_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        activity.union(per_slot.where("first_at IS NOT NULL").select(*ACTIVITY))
+        .withColumn("resumes", micros_between(reached, "first_at") > micros(longest_pause))
+        .withColumn("spell_no", F.count_if("resumes").over(in_order))
+        .groupBy(*partition, "spell_no")
+        .agg(F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at"))
+        .select(*ACTIVITY)
+    )
 
 
 def silences(activity: DataFrame, longest_pause: timedelta) -> DataFrame:

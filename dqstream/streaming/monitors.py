@@ -16,9 +16,8 @@ from dqstream.functions.quality import (
     sums,
 )
 from dqstream.functions.times import HOUR
-from dqstream.operators.timelines import activity_per_slot, silences
+from dqstream.operators.timelines import ACTIVITY, extend_activity, silences
 from dqstream.schemas import BATCH
-from dqstream.sinks.scratch import cached
 from dqstream.sinks.tables import AppendTable, SnapshotTable
 from dqstream.streaming.base import MicroBatch, stream_writer
 from dqstream.streaming.remembering import VerdictJob
@@ -129,13 +128,14 @@ def watch_silences(
 ) -> StreamingQuery:
     """Keep a table of ``SILENCES``: the spells in which a partition delivered nothing.
 
-    The state is a streaming aggregate with two times per partition and slot. It has no watermark,
-    so a message that arrives late still ends or splits the silence it falls into.
+    The state is the spells between the silences, so it is no larger than the result. There is no
+    watermark: a message that arrives late still ends or splits the silence it falls into.
     """
+    activity = SnapshotTable(table.spark, f"{table.folder}/_activity", ACTIVITY)
 
-    def publish(activity: DataFrame, _epoch: int) -> None:
-        with cached(activity):
-            table.replace(silences(activity, longest_pause))
+    def publish(arrived: DataFrame, _epoch: int) -> None:
+        activity.replace(extend_activity(activity.read(), arrived, longest_pause))
+        table.replace(silences(activity.read(), longest_pause))
 
-    writer = stream_writer(activity_per_slot(messages, longest_pause), checkpoint, **trigger)
-    return writer.outputMode("complete").foreachBatch(publish).start()
+    arrivals = messages.select("topic", "msg_partition", "msg_timestamp")
+    return stream_writer(arrivals, checkpoint, **trigger).foreachBatch(publish).start()
