@@ -90,6 +90,21 @@ def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
 
+def compress(numbers: np.ndarray) -> bytes:
+    """Whole numbers that are mostly small, whose bytes compress best plane by plane."""
+    planes = numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T
+    used = planes[: -(-int(numbers.max(initial=0)).bit_length() // 8)]
+    return bytes([len(used)]) + pa.compress(used.tobytes(), "zstd", asbytes=True)
+
+
+def decompress(packed: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``compress`` packed."""
+    used = pa.decompress(packed[1:], packed[0] * count, "zstd", asbytes=True)
+    numbers = np.zeros((count, 8), np.uint8)
+    numbers[:, : packed[0]] = np.frombuffer(used, np.uint8).reshape(packed[0], count).T
+    return numbers.view(np.int64).ravel()
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], *columns: str, size: int = 2**20, rows: int = 2048
 ) -> Iterator[pa.RecordBatch]:

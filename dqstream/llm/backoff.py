@@ -24,11 +24,8 @@ from dqstream.session import configured, shuffle_partitions
 
 _BLOCK_BYTES = 2**22
 _BLOCK_ROWS = 100_000
-_WORDS_PER_SHARD = 1_000_000
+_WORDS_PER_SHARD = 500_000
 _MAX_SHARDS = 200_000
-# An answer is one number: a count, and below it the n-gram's place among those that its block sent
-# to the shard. A block sends a shard fewer than this, since shards multiply with the words.
-_PLACES = 2**21
 
 # Both sides of the join are partitioned by shard, which is one of its two keys.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -89,15 +86,13 @@ def _blocks(docs: DataFrame, scored: bool, counted: bool) -> DataFrame:
         for batch in arrays.slices(batches, "text", size=_BLOCK_BYTES, rows=_BLOCK_ROWS):
             words = Words(batch["text"])
             codes, hashes = words.coded()
-            # Most codes are small, so their bytes compress far better plane by plane.
-            planes = codes.view(np.uint8).reshape(-1, 4).T.tobytes()
             whole = np.array([0, len(batch)])
             yield pa.record_batch(
                 {
                     "doc_ids": arrays.to_lists(batch["doc_id"], whole),
                     "lengths": arrays.to_lists(words.counts, whole),
                     "n_words": [len(codes)],
-                    "codes": [pa.compress(planes, "zstd", asbytes=True)],
+                    "codes": [arrays.compress(codes)],
                     "hashes": [hashes.tobytes()],
                 }
             )
@@ -114,7 +109,10 @@ def _blocks(docs: DataFrame, scored: bool, counted: bool) -> DataFrame:
 
 
 def _counts_elsewhere(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """Per scored block and shard, the ``answers`` for those n-grams that other blocks have too."""
+    """How often other blocks have the n-grams of each scored block, for those that they do have.
+
+    An n-gram is named by its place among those that its block sent to the shard.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in arrays.slices(batches, "codes", rows=1):
@@ -124,34 +122,49 @@ def _counts_elsewhere(blocks: DataFrame, n: int, shards: int) -> DataFrame:
             shard = _shard(ngrams[firsts], shards)
             starts = np.flatnonzero(arrays.changes(shard))
             bounds = np.append(starts, len(shard))
-            yield (
-                row.select(["block", "scored"])
-                .take(np.zeros_like(starts))
-                .append_column("shard", pa.array(shard[starts]))
-                .append_column("ngrams", arrays.to_lists(ngrams[firsts].view(np.int64), bounds))
-                .append_column("counts", arrays.to_lists(counts.astype(np.int32), bounds))
+            asker = row["block"][0].as_py() if row["scored"][0].as_py() else None
+            yield pa.record_batch(
+                {
+                    "block": pa.array([asker] * len(starts), pa.int64()),
+                    "shard": shard[starts],
+                    "ngrams": arrays.to_lists(ngrams[firsts].view(np.int64), bounds),
+                    "counts": arrays.to_lists(counts.astype(np.int32), bounds),
+                }
+            )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, (batch.drop_null() for batch in batches)):
+            block, shard, places, counts = (column.to_numpy() for column in batch.columns)
+            starts = np.flatnonzero(arrays.changes(block, shard) | (np.diff(places, prepend=0) < 0))
+            steps = (np.diff(own, prepend=0) for own in np.split(places, starts[1:]))
+            yield pa.record_batch(
+                {
+                    "block": block[starts],
+                    "shard": shard[starts],
+                    "size": np.diff(starts, append=len(batch)),
+                    "steps": list(map(arrays.compress, steps)),
+                    "counts": list(map(arrays.compress, np.split(counts, starts[1:]))),
+                }
             )
 
-    layout = "block bigint, scored boolean, shard int, ngrams array<bigint>, counts array<int>"
     exploded = (
         blocks.drop("doc_ids")
-        .mapInArrow(deal, layout)
+        .mapInArrow(deal, "block bigint, shard int, ngrams array<bigint>, counts array<int>")
         .repartitionById(shards, "shard")
         .selectExpr("*", "posexplode(ngrams) AS (place, ngram)")
-        .selectExpr("ngram", "shard", "block", "scored", "place", "counts[place] AS own")
+        .selectExpr("ngram", "shard", "block", "place", "counts[place] AS own")
     )
-    # An n-gram that one block alone has needs no answer. Both sides of the join use every shuffled
-    # column, which lets them share one shuffle.
+    # A count that every scored block knows already needs no answer. Both sides of the join use all
+    # shuffled columns, which lets them share one shuffle.
     count_table = (
         exploded.groupBy("ngram", "shard")
-        .agg(F.sum("own").alias("total"), F.expr("any(scored) AND min(block) < max(block) AS asked"))
-        .where("asked")
+        .agg(F.sum("own").alias("total"), F.expr("min(nvl2(block, own, NULL)) AS least_known"))
+        .where("total > least_known")
     )
     return (
         exploded.join(count_table.hint("shuffle_hash"), ["ngram", "shard"])
-        .groupBy("block", "shard")
-        .agg(F.expr(f"collect_list(if(scored, (total - own) * {_PLACES} + place, NULL)) AS answers"))
-        .where("size(answers) > 0")
+        .selectExpr("block", "shard", "place", "total - own AS elsewhere")
+        .mapInArrow(pack, "block bigint, shard int, size bigint, steps binary, counts binary")
         .withColumn("n", F.lit(n))
     )
 
@@ -170,8 +183,7 @@ class _Block:
         self.owner = arrays.owners(arrays.bounds_of(self.lengths))
         self._counted = rows["counted"][0].as_py()
         self._places = arrays.ranges(np.zeros_like(self.lengths), self.lengths)
-        planes = pa.decompress(rows["codes"][0].as_py(), 4 * len(self.owner), "zstd", asbytes=True)
-        codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view(np.int32)
+        codes = arrays.decompress(rows["codes"][0].as_py(), len(self.owner))
         self._words = np.frombuffer(rows["hashes"][0].as_py(), np.uint64)[codes]
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,11 +216,13 @@ class _Block:
         new = arrays.changes(ngrams)
         number = np.cumsum(new) - 1
 
-        answers = answers.filter(answers["n"].to_numpy() == n)
-        packed, bounds = arrays.from_lists(answers["answers"])
-        origins = np.searchsorted(_shard(ngrams[new], shards), answers["shard"].to_numpy())
         totals = np.bincount(number) * self._counted
-        totals[origins.repeat(np.diff(bounds)) + packed % _PLACES] += packed // _PLACES
+        origins = np.searchsorted(_shard(ngrams[new], shards), np.arange(shards))
+        for answer in answers.filter(answers["n"].to_numpy() == n).to_pylist():
+            steps, elsewhere = (
+                arrays.decompress(answer[name], answer["size"]) for name in ("steps", "counts")
+            )
+            totals[origins[answer["shard"]] + steps.cumsum()] += elsewhere
 
         # Sorted by n-gram and word, the occurrences of one n-gram in one document are neighbours.
         ordered = np.sort(number << 32 | ends)
