@@ -26,6 +26,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def mix_one(value: int) -> int:
+    """``mix`` for a single value, where an array would cost more than the arithmetic."""
+    value = (value ^ value >> 30) * int(_MIX_FIRST) % 2**64
+    value = (value ^ value >> 27) * int(_MIX_SECOND) % 2**64
+    return value ^ value >> 31
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of lists of these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

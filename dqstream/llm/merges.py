@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from dqstream.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges, sums
+from dqstream.llm.arrays import GOLDEN, bounds_of, from_binary, mix, mix_one, ranges, sums
 from dqstream.llm.pretokens import with_leading_space
 from dqstream.llm.words import code_points
 
@@ -58,6 +58,7 @@ class PieceModel:
                 if piece[:at] in known and piece[at:] in known:
                     merges[known[piece[:at]] * self.size + known[piece[at:]]] = n
         self._neighbours = pd.Index(sorted(neighbours))
+        self.merges = merges
         self._pairs = pd.Index(list(merges))
         self._merged = np.array([*merges.values(), _NO_PIECE], np.int32)
 
@@ -69,11 +70,6 @@ class PieceModel:
         """The piece that each pair of pieces merges into, or -1."""
         return self._merged[self._pairs.get_indexer(left.astype(np.int64) * self.size + right)]
 
-    def merged_one(self, left: int, right: int) -> int:
-        """``merged`` for a single pair."""
-        pair = left * self.size + right
-        return int(self._merged[self._pairs.get_loc(pair)]) if pair in self._pairs else _NO_PIECE
-
     def encode(
         self, texts: pa.Array, keys: np.ndarray, dropout: float
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +122,7 @@ class _Agenda:
         dropout: float,
     ):
         self._model, self._symbols, self._cut, self._keys = model, symbols, cut, keys
-        self._threshold = np.uint64(dropout * 2**63)
+        self._threshold = int(dropout * 2**63)
         self._before = np.arange(-1, len(symbols))
         self._pending = np.full(len(symbols), _NO_PIECE, np.int32)
 
@@ -140,10 +136,6 @@ class _Agenda:
         for run in np.flatnonzero(lengths > _WIDTHS[-1]):
             self._with_heap(int(edges[run]), int(edges[run + 1]))
 
-    def _passes(self, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        draws = mix(self._keys[places] ^ pieces.astype(np.uint64))
-        return draws >> np.uint64(1) >= self._threshold
-
     def _side_by_side(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> None:
         """Each column of a matrix is the agenda of one run; a step takes the best of them all."""
         model, symbols = self._model, self._symbols
@@ -161,7 +153,8 @@ class _Agenda:
             slots = (best[runs] & (2**_COLUMN_BITS - 1)).astype(np.int64)
             cells[slots * len(starts) + runs] = _NO_CANDIDATE
             left = starts[runs] + slots
-            passed = np.flatnonzero(self._passes(left, self._pending[left]))
+            draws = mix(self._keys[left] ^ self._pending[left].astype(np.uint64))
+            passed = np.flatnonzero(draws >> 1 >= self._threshold)
             runs, left = runs[passed], left[passed]
 
             pieces = self._pending[left]
@@ -175,22 +168,24 @@ class _Agenda:
 
     def _with_heap(self, start: int, end: int) -> None:
         """The same for one long run, where a matrix would take quadratic time."""
-        model, symbols, agenda = self._model, self._symbols, []
+        model, symbols, agenda = self._model, self._symbols[start:end].tolist(), []
+        keys, before = self._keys[start:end].tolist(), list(range(-1, end - start))
 
         def offer(left: int, right: int) -> None:
-            pair = int(symbols[left]), int(symbols[right])
-            if (piece := model.merged_one(*pair)) != _NO_PIECE:
-                heapq.heappush(agenda, (int(model.priorities[piece]), left, right, pair, piece))
+            pair = symbols[left], symbols[right]
+            if piece := model.merges.get(pair[0] * model.size + pair[1]):
+                heapq.heappush(agenda, (model.priorities.item(piece), left, right, pair, piece))
 
-        for left in range(start, end - 1):
+        for left in range(len(symbols) - 1):
             offer(left, left + 1)
         while agenda:
             _, left, right, pair, piece = heapq.heappop(agenda)
             current = pair == (symbols[left], symbols[right])
-            if current and self._passes(np.array([left]), np.array([piece]))[0]:
-                after = left + int(model.lengths[piece])
-                symbols[left], symbols[right], self._before[after] = piece, _ABSORBED, left
-                if left > start:
-                    offer(int(self._before[left]), left)
-                if after < end:
+            if current and mix_one(keys[left] ^ piece) >> 1 >= self._threshold:
+                after = left + model.lengths.item(piece)
+                symbols[left], symbols[right], before[after] = piece, _ABSORBED, left
+                if left:
+                    offer(before[left], left)
+                if after < len(symbols):
                     offer(left, after)
+        self._symbols[start:end] = symbols
