@@ -41,6 +41,11 @@ class PassageRule:
         """The number of tokens in a passage."""
         return self.words - self.shingle_words + 1
 
+    @property
+    def slack(self) -> int:
+        """How far inserted or deleted words can move the end of a passage that still repeats."""
+        return self.width * (100 - self.percent) // 100
+
     def tiles(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """Cut texts into tiles. ``doc_id`` and ``tile`` name one, also where texts share an id."""
         words = Words(pc.ascii_lower(docs["text"]))
@@ -62,7 +67,8 @@ class PassageRule:
 
     def signatures(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         """Per tile and band, the signature of each run of passages and the run's last start."""
-        tokens, bounds = self._tokens(tiles["text"])
+        words = Words(tiles["text"])
+        tokens, bounds = shingles(words.hashes(), words.bounds, self.shingle_words)
         lists = TokenLists(tokens, bounds, self.width)
         columns = {"doc_id": tiles["doc_id"], "tile": tiles["tile"]}
         for band in range(self.bands):
@@ -82,11 +88,13 @@ class PassageRule:
         Yields the spans that repeat their source, and then, without a source, the fingerprint of
         every candidate that does not or that has no source but its own document.
         """
-        tokens, bounds = self._tokens(pairs["text"])
-        others, other_bounds = self._tokens(pairs["source_text"])
         packed, run_bounds = arrays.from_lists(pairs["runs"])
         pair = arrays.owners(run_bounds)
         band, first, last, low, high = np.unravel_index(packed, (self.bands, *[TILE] * 4))
+        tokens, bounds = self._tokens(pairs["text"], pair, first, last)
+        others, other_bounds = self._tokens(
+            pairs["source_text"], pair, low - self.slack, high + self.slack
+        )
         lengths, first = last - first + 1, first + bounds[pair]
         repeats = np.zeros(len(tokens), bool)
         for number in range(self.bands):
@@ -135,12 +143,9 @@ class PassageRule:
         starts = lined_up.clip(*run)
         others = candidates[starts]
         repeat = (passages == others).all(1)
-
-        # Inserted or deleted words move the ends, by no more than the threshold allows.
-        slack = self.width * (100 - self.percent) // 100
         rows = np.flatnonzero(~repeat)
         for end in (0, self.width - 1):
-            near = starts[rows, None] + np.arange(end - slack, end + slack + 1)
+            near = starts[rows, None] + np.arange(end - self.slack, end + self.slack + 1)
             near = near.clip(tile[0][rows, None], tile[1][rows, None])
             rows = rows[(source[near] == passages[rows, end, None]).any(1)]
         union = _distinct(np.hstack([passages[rows], others[rows]]))
@@ -148,9 +153,20 @@ class PassageRule:
         repeat[rows] = 100 * shared >= self.percent * union
         return repeat
 
-    def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _tokens(
+        self, texts: pa.Array, rows: np.ndarray, first: np.ndarray, last: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens and their bounds, of which only the passages ``first`` to ``last`` are hashed."""
         words = Words(texts)
-        return shingles(words.hashes(), words.bounds, self.shingle_words)
+        starts, ends = (at.clip(0, words.counts[rows]) for at in (first, last + self.words))
+        opened, closed = (
+            np.bincount(words.bounds[rows] + at, minlength=len(words.starts) + 1)
+            for at in (starts, ends)
+        )
+        needed = np.flatnonzero((opened - closed).cumsum())
+        hashes = np.zeros(len(words.starts), np.uint64)
+        hashes[needed] = words.hashes(needed)
+        return shingles(hashes, words.bounds, self.shingle_words)
 
     def _hash_numbers(self, band: int) -> range:
         return range(band * self.hashes_per_band, (band + 1) * self.hashes_per_band)

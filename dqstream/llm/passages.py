@@ -35,17 +35,17 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     unchanged. Repeats within a document stay, and so do repeats among rows that share an id.
     Repeated rows get equal results. Other columns are ignored.
     """
-    spans = (
-        repeated_passages(docs, rule)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct(*_SPAN_FIELDS))).alias("spans"))
-    )
+
+    def spans() -> DataFrame:
+        in_order = F.sort_array(F.collect_set(F.struct(*_SPAN_FIELDS)))
+        return repeated_passages(docs, rule).groupBy(*DOCUMENT_KEY).agg(in_order.alias("spans"))
+
     layout = (
         "doc_id bigint, text string, n_words bigint, removed_words bigint, "
         "spans array<struct<start: bigint, end: bigint, source_id: bigint>>"
     )
-    marked = keyed_texts(docs).join(checkpointed(spans), DOCUMENT_KEY, "left")
-    return marked.mapInArrow(_cut, layout)
+    found = outliving_its_steps(docs.sparkSession, spans)
+    return keyed_texts(docs).join(found, DOCUMENT_KEY, "left").mapInArrow(_cut, layout)
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -59,7 +59,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
         .where("source_id < last_id")
     )
-    verbatim = unsettled.join(as_lookup(holders), "fingerprint").where("source_id < doc_id")
+    verbatim = unsettled.join(holders, "fingerprint").where("source_id < doc_id")
     columns = [*DOCUMENT_KEY, *_SPAN_FIELDS]
     return findings.where("fingerprint IS NULL").select(columns).union(verbatim.select(columns))
 
@@ -120,7 +120,7 @@ def _shared_runs(signed: DataFrame, band: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """``PassageRule.verify`` on all pairs. Only the texts of their tiles are moved."""
+    """``PassageRule.verify`` on all pairs, with the texts of their two tiles."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(rule.tiles, slices(batches, "text"))
@@ -132,10 +132,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFram
     involved = texts.join(as_lookup(checkpointed(pairs.select("doc_id").distinct())), "doc_id")
     layout = "doc_id bigint, tile bigint, text_hash bigint, first_word bigint, text binary"
     tiles = checkpointed(involved.mapInArrow(cut, layout).distinct())
-    sources = tiles.selectExpr("doc_id AS source_id", "tile AS source_tile", "text AS source_text")
+    source = ["source_id", "source_tile"]
+    foreign = pairs.where("source_id < doc_id")
+    sources = (
+        tiles.select("doc_id", "tile", "text")
+        .toDF(*source, "source_text")
+        .join(as_lookup(checkpointed(foreign.select(source).distinct())), source)
+    )
     return (
-        pairs.join(sources, ["source_id", "source_tile"])
-        .withColumn("source_text", F.expr("if(source_id < doc_id, source_text, NULL)"))
+        foreign.join(sources, source)
+        .unionByName(pairs.where("source_id = doc_id"), allowMissingColumns=True)
         .join(tiles, ["doc_id", "tile"])
         .mapInArrow(
             verify,

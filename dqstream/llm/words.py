@@ -9,6 +9,8 @@ from dqstream.llm.arrays import GOLDEN, bounds_of, excerpts, from_binary, mix, r
 # A word is whatever stands between ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_ALL = slice(None)
+
 
 class Words:
     """The words of some texts, as ``WORD_PATTERN`` finds them. A null text has none.
@@ -28,16 +30,16 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
 
-    def coded(self) -> tuple[np.ndarray, np.ndarray]:
+    def coded(self, chosen: np.ndarray | slice = _ALL) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number among the distinct words, and the 64-bit hashes of those."""
-        coded = excerpts(self.data, self.starts, self.ends).dictionary_encode()
+        coded = excerpts(self.data, self.starts[chosen], self.ends[chosen]).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         return coded.indices.to_numpy(), hashes
 
-    def hashes(self) -> np.ndarray:
-        """The 64-bit hash of every word."""
-        codes, distinct = self.coded()
+    def hashes(self, chosen: np.ndarray | slice = _ALL) -> np.ndarray:
+        """The 64-bit hash of every word, or of the ``chosen`` ones."""
+        codes, distinct = self.coded(chosen)
         return distinct[codes]
 
 
