@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from dqstream.functions.payload import transaction_payload
 from dqstream.operators.injection import inject_defects
-from dqstream.settings import read_settings
+from dqstream.session import run_concurrently
+from dqstream.settings import issue_shares, read_settings
 from dqstream.sinks.messages import send_to_folder
 from dqstream.sinks.scratch import materialize
 
@@ -37,6 +38,32 @@ def publish_test_feed(
     return send_test_traffic(transactions, partial(send_to_folder, folder=folder), rates, seed)
 
 
+def publish_per_rule_file(
+    transactions: DataFrame, rule_files: DataFrame, folder: str, seed: int = 42
+) -> DataFrame:
+    """Publish all transactions once per rule file that has rates, into a subfolder by its id.
+
+    Returns, per file and issue, the ``expected_share`` and the ``n_messages`` that were sent. Each
+    of the handful of hand-edited files is a job of its own.
+    """
+
+    def publish(config_id: int, shares: Mapping[str, float]) -> list[tuple]:
+        send = partial(send_to_folder, folder=f"{folder}/config-{config_id}")
+        sent = send_test_traffic(transactions, send, shares, seed)
+        counts = dict(sent.groupBy("issue").count().collect())
+        return [(config_id, issue, share, counts.get(issue, 0)) for issue, share in shares.items()]
+
+    spark = transactions.sparkSession
+    jobs = [
+        partial(publish, file.config_id, shares)
+        for file in rule_files.collect()
+        if (shares := issue_shares(file.config_json))
+    ]
+    mixes = [row for mix in run_concurrently(spark, jobs) for row in mix]
+    layout = "config_id bigint, issue string, expected_share double, n_messages bigint"
+    return spark.createDataFrame(mixes, layout)
+
+
 def resend_transactions(transactions: DataFrame, folder: str) -> DataFrame:
     """Send transactions to ``folder`` as JSON lines, and return them with their ``raw_json``."""
     messages = transactions.withColumn("raw_json", transaction_payload())

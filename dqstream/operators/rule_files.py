@@ -18,7 +18,7 @@ ISSUES = ("normal", "missing_value", "duplicate", "invalid_value", "schema_viola
 
 # The keys of a rule file, by the column that each is read into.
 _INTERVAL_KEY = "generation_interval_seconds"
-_RATES_KEY = "quality_injection_rates"
+RATES_KEY = "quality_injection_rates"
 _RULES_KEY = "business_rules"
 _LIMIT_KEYS = {"min_amount": "min_transaction_amount", "max_amount": "max_transaction_amount"}
 _LIST_KEYS = {"payment_methods": "valid_payment_methods", "statuses": "valid_statuses"}
@@ -34,10 +34,10 @@ def parse_rule_files(files: DataFrame) -> DataFrame:
     """
     text = F.col("config_json")
     complete = F.isnotnull(payload.object_keys(payload.read_fenced(text), text))
-    top = payload.read_tagged(payload.tag_strings(text), [_INTERVAL_KEY, _RATES_KEY, _RULES_KEY])
+    top = payload.read_tagged(payload.tag_strings(text), [_INTERVAL_KEY, RATES_KEY, _RULES_KEY])
     sections = files.withColumn("_top", F.when(complete, top)).withColumns(
         {
-            "_rates": payload.read_tagged(F.col(f"_top.{_RATES_KEY}"), ISSUES),
+            "_rates": payload.read_tagged(F.col(f"_top.{RATES_KEY}"), ISSUES),
             "_rules": payload.read_tagged(
                 F.col(f"_top.{_RULES_KEY}"), [*_LIMIT_KEYS.values(), *_LIST_KEYS.values()]
             ),

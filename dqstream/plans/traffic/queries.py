@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dqstream.jobs.publishing import publish_test_feed, resend_transactions
+from dqstream.jobs.publishing import publish_per_rule_file, publish_test_feed, resend_transactions
 from dqstream.operators.injection import detection_recall, inject_defects
 from dqstream.schemas import MESSAGE_KEY
 from dqstream.sinks.scratch import materialize, scratch_folder
@@ -15,6 +15,15 @@ def publish_defective_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_test_feed(transactions, scratch_folder(spark, "outbox"))
 
 
+def publish_with_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean transactions under each rule file's rates, and count the issues sent."""
+    return publish_per_rule_file(
+        load(spark, data_dir, "clean_transactions"),
+        load(spark, data_dir, "rule_configs"),
+        scratch_folder(spark, "outbox"),
+    )
+
+
 def defect_detection_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses that the checks give to each kind of injected defect."""
     messages = inject_defects(load(spark, data_dir, "clean_transactions"))

@@ -1,13 +1,16 @@
 """The settings of one rule file."""
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from dqstream.errors import UnreadableInputError
-from dqstream.operators.rule_files import ISSUES, parse_rule_files
+from dqstream.operators.rule_files import ISSUES, RATES_KEY, parse_rule_files
 from dqstream.operators.rules import TRANSACTION_RULES, RuleSet
 
 # The share of test messages that get each issue, unless a rule file says otherwise.
@@ -41,8 +44,30 @@ class Settings:
         )
 
 
+def issue_shares(config_json: str | None) -> dict[str, float] | None:
+    """The share of each issue under a rule file; None unless its rates are all finite numbers.
+
+    A message takes the first key, in the file's order, whose running sum of rates reaches its draw
+    from 0 to 1. So rates beyond 1 in all are cut off and not rescaled. An unknown key, or none,
+    means a normal message.
+    """
+    try:
+        rates = json.loads(config_json, parse_int=float)[RATES_KEY]
+    except (KeyError, TypeError, ValueError):
+        return None
+    if not isinstance(rates, dict):
+        return None
+    if not all(isinstance(rate, float) and math.isfinite(rate) for rate in rates.values()):
+        return None
+    shares, reached = dict.fromkeys(ISSUES, 0.0), 0.0
+    for key, total in [*zip(rates, accumulate(rates.values())), ("normal", 1.0)]:
+        before, reached = reached, min(max(reached, total), 1.0)
+        shares[key if key in shares else "normal"] += reached - before
+    return {issue: round(share, 9) for issue, share in shares.items()}
+
+
 def read_settings(spark: SparkSession, rule_file: str | None) -> Settings:
-    """Read a JSON rule file; an absent rate is 0. Without a file, the defaults are returned."""
+    """Read a JSON rule file, or give the defaults. Without usable rates there are no defects."""
     if rule_file is None:
         return Settings()
     try:
@@ -54,12 +79,8 @@ def read_settings(spark: SparkSession, rule_file: str | None) -> Settings:
         raise UnreadableInputError(
             f"{rule_file} must be a JSON object with both value lists and both limits in order"
         )
-    rates = {issue: found[f"{issue}_rate"] or 0.0 for issue in ISSUES}
-    # Beyond 1, the share of an issue would depend on the order in which the rates are taken.
-    if min(rates.values()) < 0 or round(sum(rates.values()), 9) > 1:
-        raise UnreadableInputError(f"The rates in {rule_file} must be shares of at most 1 in all")
     return Settings(
-        rates=rates,
+        rates=issue_shares(text.first().config_json) or {},
         min_amount=found.min_amount,
         max_amount=found.max_amount,
         payment_methods=tuple(found.payment_methods),

@@ -150,3 +150,21 @@ def test_generated_transactions_follow_the_settings(spark):
         assert 1000 <= int(row["customer_id"].removeprefix("CUST")) <= 9999
         age = datetime.now(UTC) - datetime.fromisoformat(row["transaction_timestamp"])
         assert timedelta(0) <= age < timedelta(minutes=10)
+
+
+def test_each_rule_file_with_rates_gets_its_own_mix(spark, medium_dir, tmp_path):
+    texts = [made_up.rule_file({"anomaly": 0.75, "duplicate": 0.75}), made_up.rule_file(), "{"]
+    data_dir = made_up.write_tables(
+        tmp_path,
+        clean_transactions=stored(medium_dir, "clean_transactions"),
+        rule_configs=[{"config_id": no, "config_json": text} for no, text in enumerate(texts)],
+    )
+    rows = records(queries.publish_with_configs(spark, data_dir))
+    assert len(rows) == 12
+    for config_id, rates in enumerate([{"anomaly": 0.75, "duplicate": 0.25}, DEFAULT_RATES]):
+        own = [row for row in rows if row["config_id"] == config_id]
+        shares = {row["issue"]: row["expected_share"] for row in own}
+        counts = Counter({row["issue"]: row["n_messages"] for row in own})
+        assert shares == dict.fromkeys(DEFAULT_RATES, 0) | rates
+        assert counts.total() == len(stored(data_dir, "clean_transactions"))
+        assert_drawn_at(shares, counts)

@@ -13,7 +13,7 @@ from dqstream.operators.repair import mend_fields
 from dqstream.operators.rules import TRANSACTION_RULES, RuleSet
 from dqstream.operators.validation import batch_metrics, validate_messages, validate_table
 from dqstream.schemas import METRIC_COUNTS, VERDICT
-from dqstream.settings import DEFAULT_RATES, Settings, read_settings
+from dqstream.settings import DEFAULT_RATES, Settings, issue_shares, read_settings
 from tests.made_up import frame, messages, payload, rule_file
 from tests.support import tuples
 
@@ -100,7 +100,7 @@ def test_a_rule_file_gives_rates_and_rules(spark, tmp_path):
     path = tmp_path / "rules.json"
     path.write_text(rule_file({"anomaly": 0.5}))
     settings = read_settings(spark, str(path))
-    assert settings.rates == dict.fromkeys(DEFAULT_RATES, 0.0) | {"anomaly": 0.5}
+    assert settings.rates == dict.fromkeys(DEFAULT_RATES, 0.0) | {"anomaly": 0.5, "normal": 0.5}
     rows = messages(spark, [payload(amount=99), payload(amount=5001), payload(status="UNKNOWN")])
     statuses = by_offset(validate_messages(rows, settings.rules()), "quality_status")
     assert statuses == ["INVALID", "ANOMALY", "VALID"]
@@ -117,3 +117,24 @@ def test_an_absent_or_broken_rule_file_is_a_clear_error(spark, tmp_path, text):
         path.write_text(text)
     with pytest.raises(UnreadableInputError, match="rules.json"):
         read_settings(spark, str(path))
+
+
+@pytest.mark.parametrize(
+    ("rates", "expected"),
+    [
+        ('{"anomaly": 0.7, "duplicate": 0.7}', {"anomaly": 0.7, "duplicate": 0.3}),
+        ('{"duplicate": 0.7, "anomaly": 0.7}', {"duplicate": 0.7, "anomaly": 0.3}),
+        ('{"Anomaly": 0.9, "anomaly": 1}', {"normal": 0.9, "anomaly": 0.1}),
+        ('{"anomaly": 0, "duplicate": 1, "anomaly": 0.25}', {"anomaly": 0.25, "duplicate": 0.75}),
+        ('{"normal": 0.5, "duplicate": -0.2, "anomaly": 0.3}', {"normal": 0.9, "anomaly": 0.1}),
+        ("{}", {"normal": 1}),
+    ],
+)
+def test_rates_are_taken_in_the_files_order_and_never_rescaled(rates, expected):
+    shares = issue_shares(f'{{"quality_injection_rates": {rates}}}')
+    assert shares == dict.fromkeys(DEFAULT_RATES, 0) | expected
+
+
+@pytest.mark.parametrize("rates", ['{"a": "1"}', '{"a": true}', '{"a": 1e999}', "[1]", "null", "{"])
+def test_rates_that_are_not_all_finite_numbers_give_no_shares(rates):
+    assert issue_shares(f'{{"quality_injection_rates": {rates}}}') is None
