@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from dqstream.errors import DataQualityError
 from dqstream.operators import reports, trends
-from dqstream.schemas import ENVELOPE, METRICS, SILVER
+from dqstream.schemas import LISTING, METRICS, SILVER
 from dqstream.session import run_concurrently
 from dqstream.sinks.tables import VersionedFolder
 from dqstream.sources.tables import read_input
@@ -21,10 +21,10 @@ def refresh_reports(
     """Replace all six report tables at once, and return them by name as they read back.
 
     They are published together as the next version in ``report_folder``, so a dashboard never
-    mixes two refreshes, and a refresh that fails leaves the earlier reports in place. Only the
-    recent transactions need the envelope; without it all rows tie, and go by their content.
+    mixes two refreshes, and a refresh that fails leaves the earlier reports in place. Any table
+    of verdicts will do for Silver, if it has the columns that the reports show.
     """
-    silver = read_input(spark, silver_folder, SILVER, optional=ENVELOPE)
+    silver = read_input(spark, silver_folder, SILVER, optional=SILVER.keys() - LISTING)
     metrics = read_input(spark, metrics_folder, METRICS)
     builders = {
         "report_kpis": partial(reports.kpis, silver),

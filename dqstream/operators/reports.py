@@ -57,8 +57,14 @@ def problem_transactions(silver: DataFrame) -> DataFrame:
 
 
 def recent_transactions(silver: DataFrame, count: int = 20) -> DataFrame:
-    """The last ``count`` transactions received. Ties are broken so that the list is stable."""
-    order = [F.desc("msg_timestamp"), *MESSAGE_KEY, *LISTING]
+    """The last ``count`` transactions received. Ties are broken so that the list is stable.
+
+    Without ``msg_timestamp`` none is more recent than another, and all are listed.
+    """
+    if "msg_timestamp" not in silver.columns:
+        return silver.selectExpr("monotonically_increasing_id() + 1 AS row_no", *LISTING)
+    key = [name for name in MESSAGE_KEY if name in silver.columns]
+    order = [F.desc("msg_timestamp"), *key, *LISTING]
     row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_no")
     return silver.orderBy(*order).limit(count).select(row_no, *LISTING)
 

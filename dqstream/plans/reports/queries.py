@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dqstream.jobs.reporting import refresh_reports
 from dqstream.operators import reports, trends
+from dqstream.schemas import QUALITY_RESULTS
 from dqstream.sinks.scratch import scratch_folder
 from dqstream.sinks.tables import replace_table
 from dqstream.sources.tables import load, table_path
@@ -19,21 +20,14 @@ _COVERAGE = {
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six dashboard tables, and return the size of each."""
-    published = refresh_reports(
-        spark,
-        table_path(data_dir, "silver_history"),
-        table_path(data_dir, "metrics_history"),
-        scratch_folder(spark, "reports"),
-    )
-    sizes = [
-        table.selectExpr(
-            f"'{name}' AS report",
-            "count(*) AS n_rows",
-            f"{_COVERAGE.get(name, 'bigint(NULL)')} AS covered_records",
-        )
-        for name, table in published.items()
-    ]
-    return reduce(DataFrame.union, sizes)
+    return _refreshed_sizes(spark, table_path(data_dir, "silver_history"), data_dir)
+
+
+def report_without_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the six dashboard tables from the quality results, and return the size of each."""
+    results = scratch_folder(spark, "quality-results")
+    replace_table(load(spark, data_dir, "silver_history").select(*QUALITY_RESULTS), results)
+    return _refreshed_sizes(spark, results, data_dir)
 
 
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +89,17 @@ def metrics_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drop_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of consecutive poor hours, each with its main cause."""
     return trends.score_incidents(trends.hourly_metrics(load(spark, data_dir, "metrics_history")))
+
+
+def _refreshed_sizes(spark: SparkSession, verdicts: str, data_dir: str) -> DataFrame:
+    metrics = table_path(data_dir, "metrics_history")
+    published = refresh_reports(spark, verdicts, metrics, scratch_folder(spark, "reports"))
+    sizes = [
+        table.selectExpr(
+            f"'{name}' AS report",
+            "count(*) AS n_rows",
+            f"{_COVERAGE.get(name, 'bigint(NULL)')} AS covered_records",
+        )
+        for name, table in published.items()
+    ]
+    return reduce(DataFrame.union, sizes)

@@ -40,7 +40,7 @@ def read_input(
 
     Envelope columns may carry the broker's own names (``partition``, ``offset``, ``timestamp``).
     Of a folder of versions the newest is read, and ``folder/name`` is the table ``name`` in it.
-    Those of the ``optional`` columns that the table lacks are null.
+    Those of the ``optional`` columns that the table lacks are left out.
     """
     return _conform(_open(spark, path), columns, path, optional)
 
@@ -68,13 +68,13 @@ def _current(spark: SparkSession, path: str) -> str:
 def _conform(
     table: DataFrame, columns: Columns, path: str, optional: Iterable[str] = ()
 ) -> DataFrame:
-    stored_as = dict.fromkeys(optional, "NULL")
-    stored_as |= {BROKER_NAMES[name]: f"`{name}`" for name in table.columns if name in BROKER_NAMES}
-    stored_as |= {name: f"`{name}`" for name in table.columns}
-    if absent := [name for name in columns if name not in stored_as]:
+    stored_as = {BROKER_NAMES[name]: name for name in table.columns if name in BROKER_NAMES}
+    stored_as |= {name: name for name in table.columns}
+    if absent := [name for name in columns if name not in (*stored_as, *optional)]:
         raise UnreadableInputError(f"The table at {path} lacks {', '.join(absent)}")
+    present = {name: kind for name, kind in columns.items() if name in stored_as}
     return table.selectExpr(
-        *(f"CAST({stored_as[name]} AS {kind}) AS `{name}`" for name, kind in columns.items())
+        *(f"CAST(`{stored_as[name]}` AS {kind}) AS `{name}`" for name, kind in present.items())
     )
 
 

@@ -116,7 +116,8 @@ def test_reports_need_no_envelope(spark, odd_dir, silver, folder):
     silver.select(*QUALITY_RESULTS).write.parquet(f"{folder}/bare")
     metrics = table_path(odd_dir, "metrics_history")
     reports = refresh_reports(spark, f"{folder}/bare", metrics, folder)
-    assert reports.pop("report_recent_transactions").count() == 20
+    listed = reports.pop("report_recent_transactions").drop("row_no")
+    assert_same_rows(listed, silver.select(*listed.columns))
     for name, table in reports.items():
         assert_same_rows(table, expected_table(odd_dir, name))
 
