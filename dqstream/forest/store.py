@@ -63,6 +63,13 @@ class _ModelTable:
             )
         )
 
+    def copy_to(self, other: "_ModelTable") -> None:
+        for source, target in zip(self._paths, other._paths):
+            if folders.exists(self._spark, source):
+                rows = self._spark.read.parquet(source)
+                with folders.publishing(self._spark, *target.rsplit("/", 1)) as staging:
+                    rows.withColumn("model_id", rows.model_id.cast("bigint")).write.parquet(staging)
+
     def highest_id(self) -> int:
         if self._is_plain():
             return self.read().agg(F.max("model_id")).first()[0] or 0
@@ -142,6 +149,13 @@ class ModelStore:
             )
         return model_id
 
+    def copy_to(self, folder: str) -> "ModelStore":
+        """Put all models, under their ids, into a folder that has none yet."""
+        copy = ModelStore(self.spark, folder)
+        self._nodes.copy_to(copy._nodes)
+        self._models.copy_to(copy._models)
+        return copy
+
     def _newest_where(self, condition: str) -> Forest | None:
         models = self._models.read()
         found = models.where(condition).drop("saved_at").orderBy(F.desc("model_id")).first()

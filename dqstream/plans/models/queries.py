@@ -9,7 +9,7 @@ from dqstream.forest.steps import leaf_ranges
 from dqstream.forest.store import ModelStore
 from dqstream.forest.training import count_values, fit_forest, valid_amounts
 from dqstream.functions.quality import is_finite
-from dqstream.jobs.training import train_model
+from dqstream.jobs.training import train_model, train_on
 from dqstream.operators.parsing import parse_payloads
 from dqstream.schemas import MESSAGE_KEY
 from dqstream.sinks.scratch import scratch_folder
@@ -31,6 +31,18 @@ def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.summarize_fit(train_model(spark, silver, models).amounts).drop("segment")
 
 
+def forest_release_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the next version into a copy of the saved models, and return the nodes of them all."""
+    store = ModelStore(spark, data_dir).copy_to(scratch_folder(spark, "models"))
+    train_on(load(spark, data_dir, "silver_history"), store)
+    versions = store.load_versions()
+    return versions.nodes.join(versions.models, "model_id").selectExpr(
+        *("model_id", "tree_no", "node_no", "is_leaf", "split_value", "n_samples"),
+        *("n_trees", "sample_size", "score_threshold"),
+        f"model_id = {store.load().model_id} AS is_current",
+    )
+
+
 def forest_per_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job with a forest per payment method."""
     silver, models = table_path(data_dir, "silver_history"), scratch_folder(spark, "models")

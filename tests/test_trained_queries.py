@@ -102,10 +102,25 @@ def test_the_summary_counts_training_rows_and_a_twentieth_of_them(rows, training
     assert 0.04 < summary["anomalies"] / len(training) < 0.055
 
 
-def test_the_summary_gives_the_threshold_and_the_accepted_span_of_the_fit(spark, small_dir):
+@of_query("forest_release_model")
+def test_a_released_model_is_the_next_version_beside_the_earlier_ones(rows, data_dir, training):
+    node = ("model_id", "tree_no", "node_no", "is_leaf", "split_value", "n_samples")
+    given = sorted(pick(stored(data_dir, "forest_nodes"), *node))
+    earlier, released = (grouped(rows, "is_current")[current] for current in (False, True))
+    assert sorted(pick(earlier, *node)) == given
+    size = min(256, len(training))
+    described = set(pick(released, "model_id", "n_trees", "sample_size"))
+    assert described == {(given[-1][0] + 1, 100, size)}
+    assert not any(row["split_value"] for row in released if row["is_leaf"])
+    forest = NaiveForest.of_nodes(released, size)
+    scored = [{"score": forest.score(row["amount"])} for row in training]
+    assert released[0]["score_threshold"] == pytest.approx(naive.threshold(scored))
+
+
+def test_the_summary_gives_the_threshold_and_the_accepted_span_of_the_fit(spark, data_dir):
     queries = catalog.all_queries()
-    amounts = records(queries["train_amount_forest"](spark, small_dir))
-    (summary,) = records(queries["training_summary"](spark, small_dir))
+    amounts = records(queries["train_amount_forest"](spark, data_dir))
+    (summary,) = records(queries["training_summary"](spark, data_dir))
     accepted = [row["amount"] for row in amounts if not row["is_anomaly"]]
     assert summary["threshold"] == pytest.approx(naive.threshold(amounts))
     assert (summary["min_accepted"], summary["max_accepted"]) == (min(accepted), max(accepted))
