@@ -13,6 +13,7 @@ from dqstream.sources.tables import read_input
 from dqstream.streaming.base import FeedJob
 from dqstream.streaming.dedupe import ExpiringDuplicateJob, FirstOccurrenceJob
 from dqstream.streaming.event_time import EventTimeQualityJob, LateMessageJob
+from dqstream.streaming.landing import LandingJob
 from dqstream.streaming.models import RetrainingJob
 from dqstream.streaming.monitors import SILENCES, RunningKpiJob, ScoreAlertJob, watch_silences
 from dqstream.streaming.patterns import CorrectionMatchJob, DefectBurstJob
@@ -70,6 +71,16 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     _run(_MONITORS[options.kind](spark, options.output), messages, options)
 
 
+def land(spark: SparkSession, options: Namespace) -> None:
+    """Store raw messages in Bronze. With a new checkpoint, only those that it lacks are added."""
+    _run(LandingJob(spark, options.output), _source(spark, options).drop("batch_id"), options)
+
+
+def compact_outputs(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a stopped validation stream's tables, in place."""
+    ValidationJob(spark, options.output).compact()
+
+
 def add_commands(commands) -> None:
     """Add this module's commands to a parser's subcommands."""
     parser = add_command(commands, validate)
@@ -87,6 +98,11 @@ def add_commands(commands) -> None:
     parser.add_argument("kind", choices=[*_MONITORS, _SILENCES])
     _add_stream_options(parser)
 
+    _add_stream_options(add_command(commands, land))
+
+    parser = add_command(commands, compact_outputs)
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="where the tables are")
+
 
 def _add_stream_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
@@ -94,6 +110,7 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     source.add_argument("--lines", metavar="FOLDER", help="read JSON-lines files as they appear")
     source.add_argument("--feed", metavar="FOLDER", help="read Parquet files of stored messages")
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic (default: %(default)s)")
+    parser.add_argument("--earliest", action="store_true", help="read the topic from its start")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="where the tables go")
     parser.add_argument("--checkpoint", metavar="FOLDER", help="default: OUTPUT/checkpoint")
     pace = parser.add_mutually_exclusive_group()
@@ -103,7 +120,8 @@ def _add_stream_options(parser: ArgumentParser) -> None:
 
 def _source(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.kafka:
-        return broker_stream(spark, options.kafka, options.topic)
+        start = "earliest" if options.earliest else "latest"
+        return broker_stream(spark, options.kafka, options.topic, startingOffsets=start)
     if options.lines:
         return lines_stream(spark, options.lines)
     return folder_stream(spark, options.feed)

@@ -27,6 +27,12 @@ def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return changed_at, len(file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names inside ``folder`` that start with ``prefix``; a missing folder has none."""
     file_system, location = _locate(spark, folder)

@@ -1,5 +1,6 @@
 """Audits that find messages lost or doubled on their way into the tables."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -71,12 +72,14 @@ class LandedMessages:
         return others.select(*messages.columns)
 
 
-def require_same_messages(expected: DataFrame, written: DataFrame) -> None:
-    """Raise unless both hold the same messages equally often.
+def require_same_messages(
+    expected: DataFrame, written: DataFrame, columns: Iterable[str] = MESSAGE_KEY
+) -> None:
+    """Raise unless both hold the same messages, as ``columns`` describe them, equally often.
 
-    Row counts and sums of key hashes are compared, which needs no shuffle of either side.
+    Row counts and sums of hashes are compared, which needs no shuffle of either side.
     """
-    fingerprint = f"CAST(xxhash64({', '.join(MESSAGE_KEY)}) AS decimal(28))"
+    fingerprint = f"CAST(xxhash64({', '.join(columns)}) AS decimal(28))"
     surplus, mismatch = (
         written.selectExpr("1L AS n", f"{fingerprint} AS fingerprint")
         .union(expected.selectExpr("-1L", f"-{fingerprint}"))

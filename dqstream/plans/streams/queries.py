@@ -4,28 +4,31 @@ A replay is delivered in at least two micro-batches, and in more if the cluster
 them, each of whole batches. The jobs give the same results however the batches are grouped.
 """
 
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqstream import folders
 from dqstream.forest.store import ModelStore
 from dqstream.functions.quality import VALID
 from dqstream.jobs.training import train_on
 from dqstream.operators.rules import FOREST_ANOMALY
-from dqstream.schemas import BRONZE, MESSAGE_KEY, QUALITY_RESULTS, SILVER, VERDICT
+from dqstream.schemas import BRONZE, ENVELOPE, MESSAGE_KEY, QUALITY_RESULTS, SILVER, VERDICT
 from dqstream.sinks.scratch import scratch_folder
 from dqstream.sinks.tables import SnapshotTable
-from dqstream.sources.replay import FeedReplay, halfway_cut
-from dqstream.sources.tables import load, read_parquet, table_path
+from dqstream.sources.replay import FeedReplay, every_other_batch, halfway_cut
+from dqstream.sources.tables import load, load_messages, read_parquet, table_path
 from dqstream.streaming import drills
 from dqstream.streaming.base import FeedJob
 from dqstream.streaming.dedupe import ExpiringDuplicateJob, FirstOccurrenceJob
 from dqstream.streaming.event_time import EventTimeQualityJob, LateMessageJob
-from dqstream.streaming.landing import land_bronze
+from dqstream.streaming.landing import LandingJob, land_bronze
 from dqstream.streaming.models import ModelSwapJob, RetrainingJob
 from dqstream.streaming.monitors import SILENCES, RunningKpiJob, ScoreAlertJob, watch_silences
 from dqstream.streaming.patterns import CorrectionMatchJob, DefectBurstJob
+from dqstream.streaming.rehearsal import rehearse
 from dqstream.streaming.validation import ValidationJob
 
 Job = TypeVar("Job", bound=FeedJob)
@@ -72,6 +75,41 @@ def stream_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_compact_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate half of the batches, compact the four tables in place and go on; count each."""
+    feed = load(spark, data_dir, "txn_feed")
+    halfway = halfway_cut(feed)
+    cuts = [halfway_cut(feed.where(f"batch_id <= {halfway}")), halfway]
+    replay = _replay(spark, data_dir, cuts=cuts)
+    restarted = partial(ValidationJob, spark, scratch_folder(spark, "drill"), data_dir)
+    replay.play(restarted().start(replay.stream()), replay.deliveries_through(halfway))
+    return drills.compact_and_resume(restarted, replay)
+
+
+def stream_require_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a stream that requires a model without its folder, with an empty one, and with it."""
+    replay, folder = _replay(spark, data_dir), scratch_folder(spark, "drill")
+    models, attempts = f"{folder}/models", []
+
+    def attempt() -> None:
+        job = ValidationJob(spark, folder, models, require_model=True)
+        number = f"{len(attempts) + 1} AS attempt"
+        attempts.append(drills.attempt_start(job, replay).selectExpr(number, "*"))
+
+    attempt()
+    folders.create(spark, models)
+    attempt()
+    ModelStore(spark, data_dir).copy_to(models)
+    attempt()
+    return reduce(DataFrame.union, attempts)
+
+
+def monitor_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, validate and report in one run; return each message with what the reports showed."""
+    transactions = load(spark, data_dir, "clean_transactions")
+    return rehearse(transactions, data_dir, scratch_folder(spark, "rehearsal"))
+
+
 def stream_resume_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the feed on top of earlier runs' Silver rows, and return the rows added."""
     job = ValidationJob(spark, scratch_folder(spark, "stream"), model_folder=data_dir)
@@ -135,6 +173,18 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, BRONZE, f"{folder}/bronze")
 
 
+def bronze_gap_refill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the feed again into a Bronze table that lacks every other batch; mark what was added."""
+    job = LandingJob(spark, scratch_folder(spark, "stream"))
+    held = every_other_batch(load_messages(spark, data_dir))
+    last_held = held.agg(F.max("batch_id")).first()[0] or 0
+    job.bronze.append(held, last_held)
+    replay = _replay(spark, data_dir)
+    replay.play(job.start(replay.stream().drop("batch_id")))
+    refilled = f"batch_id > {last_held} AS refilled"
+    return job.bronze.read().selectExpr(*ENVELOPE, "raw_json", refilled)
+
+
 def stream_first_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of every transaction id."""
     return _run(spark, data_dir, FirstOccurrenceJob).delivered.read()

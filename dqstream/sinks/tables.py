@@ -11,15 +11,19 @@ plus its own.
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby
+from itertools import dropwhile, groupby
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dqstream import folders
+from dqstream.operators.audits import require_same_messages
 from dqstream.schemas import Columns
 from dqstream.sources.tables import VERSION_PREFIX, read_parquet
 
+_FILE_BYTES = 128 * 2**20
+
 
 class Commit(NamedTuple):
     """One published folder, with the last batch it covers if a stream wrote it."""
@@ -45,12 +49,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        pattern = re.compile(rf"{self.prefix}(\d+)(?:_batch_(-?\d+))?")
-        self.commits = [
-            Commit(int(found[1]), int(found[2]) if found[2] else None, f"{folder}/{found[0]}")
-            for found in map(pattern.fullmatch, folders.children(spark, folder))
-            if found
-        ]
+        self.commits = self._list()
 
     @property
     def last_batch_id(self) -> int | None:
@@ -64,11 +63,9 @@ class VersionedFolder:
 
     def publish(self, staging: folders.OwnFolder, last_batch_id: int | None = None) -> None:
         """Make a completely written staging folder the next commit."""
-        number = self.commits[-1].number + 1 if self.commits else 1
-        suffix = "" if last_batch_id is None else f"_batch_{last_batch_id}"
-        path = f"{self.folder}/{self.prefix}{number:09d}{suffix}"
-        staging.publish_as(path)
-        self.commits.append(Commit(number, last_batch_id, path))
+        commit = self._next(last_batch_id)
+        staging.publish_as(commit.path)
+        self.commits.append(commit)
 
     @contextmanager
     def next_commit(self) -> Iterator[str]:
@@ -77,6 +74,19 @@ class VersionedFolder:
             yield staging.path
         self.publish(staging)
 
+    def _list(self) -> list[Commit]:
+        pattern = re.compile(rf"{self.prefix}(\d+)(?:_batch_(-?\d+))?")
+        return [
+            Commit(int(found[1]), int(found[2]) if found[2] else None, f"{self.folder}/{found[0]}")
+            for found in map(pattern.fullmatch, folders.children(self.spark, self.folder))
+            if found
+        ]
+
+    def _next(self, last_batch_id: int | None) -> Commit:
+        number = self.commits[-1].number + 1 if self.commits else 1
+        suffix = "" if last_batch_id is None else f"_batch_{last_batch_id}"
+        return Commit(number, last_batch_id, f"{self.folder}/{self.prefix}{number:09d}{suffix}")
+
 
 class Table(VersionedFolder):
     """A versioned folder whose commits are Parquet files of one layout."""
@@ -134,6 +144,47 @@ class AppendTable(Table):
         return newest.where(newest.batch_id == self.last_batch_id)
 
 
+class CompactableTable(AppendTable):
+    """An append table whose many small commits can be merged while nothing else uses it.
+
+    The merged commit is written and checked under a hidden name that says which commits it stands
+    for. Those then move to ``_superseded``, where no reader looks and nothing is deleted, and it
+    takes their place. Opening the table finishes a swap that a crash interrupted.
+    """
+
+    _merged_prefix = "_replacing-"
+
+    def __init__(self, spark: SparkSession, folder: str, columns: Columns):
+        super().__init__(spark, folder, columns)
+        self._swap()
+
+    def compact(self) -> None:
+        """Merge a stream's commits, from its first small one on, into files of about 128 MB."""
+        sized = ((own, folders.size_of(self.spark, own.path)) for own in self.commits_after(None))
+        sizes = dict(dropwhile(lambda commit: commit[1] >= _FILE_BYTES, sized))
+        rows, files = self._read(list(sizes)), sum(sizes.values()) // _FILE_BYTES + 1
+        if len(rows.inputFiles()) <= files:
+            return
+        with folders.staged(self.spark, self.folder) as staging:
+            rows.coalesce(files).write.parquet(staging.path)
+            merged = read_parquet(self.spark, self.columns, staging.path)
+            require_same_messages(rows, merged, self.columns)
+        name = _name(self._next(self.last_batch_id))
+        staging.publish_as(f"{self.folder}/{self._merged_prefix}{min(sizes).number}-{quote(name)}")
+        self._swap()
+
+    def _swap(self) -> None:
+        for merged in folders.children(self.spark, self.folder, self._merged_prefix):
+            first, name = merged.removeprefix(self._merged_prefix).split("-", 1)
+            aside = f"{self.folder}/_superseded"
+            folders.create(self.spark, aside)
+            for commit in self.commits_after(None):
+                if commit.number >= int(first):
+                    folders.rename(self.spark, commit.path, f"{aside}/{_name(commit)}")
+            folders.rename(self.spark, f"{self.folder}/{merged}", f"{self.folder}/{unquote(name)}")
+            self.commits = self._list()
+
+
 class SnapshotTable(Table):
     """A table that is replaced as a whole: its newest version is its content.
 
@@ -248,3 +299,7 @@ def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     table = SnapshotTable(rows.sparkSession, folder, dict(rows.dtypes))
     table.replace(rows)
     return table.read()
+
+
+def _name(commit: Commit) -> str:
+    return commit.path.rpartition("/")[2]

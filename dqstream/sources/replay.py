@@ -4,14 +4,15 @@ from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dqstream import folders
+from dqstream.operators.skew import as_lookup
 from dqstream.schemas import FEED
 from dqstream.session import MAX_CACHED_ROWS_PER_CORE, MIN_ROWS_PER_TASK
-from dqstream.sinks.scratch import scratch_folder
+from dqstream.sinks.scratch import materialize_summary, scratch_folder
 from dqstream.sources.feeds import folder_stream
 from dqstream.sources.tables import read_parquet
 
@@ -38,6 +39,13 @@ def halfway_cut(feed: DataFrame) -> int:
     return middle.batch_id if middle else 0
 
 
+def every_other_batch(feed: DataFrame) -> DataFrame:
+    """The messages of the second batch, the fourth and so on. The window sees one row per batch."""
+    place = F.row_number().over(Window.orderBy("batch_id"))
+    batches = feed.select("batch_id").distinct().withColumn("place", place).where("place % 2 = 0")
+    return feed.join(as_lookup(materialize_summary(batches)), "batch_id", "left_semi")
+
+
 def increments(feed: DataFrame, parts: int) -> list[DataFrame]:
     """Split ``feed`` into up to ``parts`` consecutive runs of whole batches."""
     pieces = []

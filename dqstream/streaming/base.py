@@ -192,9 +192,8 @@ class FeedJob(ABC):
                         self._handle(batch)
 
     def _read(self, rows: DataFrame, known_ids: DataFrame | None) -> MicroBatch | None:
-        extent = rows.selectExpr(
-            "count(*)", "min(batch_id)", "max(batch_id)", "sum(octet_length(transaction_id))"
-        )
+        id_bytes = "sum(octet_length(transaction_id))" if "transaction_id" in rows.columns else "0"
+        extent = rows.selectExpr("count(*)", "min(batch_id)", "max(batch_id)", id_bytes)
         (n_rows, first, last, size), _ = run_concurrently(self.spark, [extent.first, self.refresh])
         if not n_rows:
             return None
@@ -211,4 +210,4 @@ class FeedJob(ABC):
 
     def _next_batch_id(self) -> int:
         held = [table.last_batch_id for table in self.tables]
-        return max((last + 1 for last in held if last is not None), default=0)
+        return max((max(last, 0) + 1 for last in held if last is not None), default=0)

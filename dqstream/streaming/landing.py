@@ -1,12 +1,15 @@
 """Landing raw messages without looking at them."""
 
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dqstream.operators.audits import LandedMessages
 from dqstream.schemas import BRONZE
-from dqstream.streaming.base import stream_writer
+from dqstream.sinks.tables import AppendTable
+from dqstream.streaming.base import FeedJob, MicroBatch, stream_writer
 
 
 def land_bronze(
@@ -17,3 +20,23 @@ def land_bronze(
     Spark's file sink logs the files of each micro-batch, so a restart adds no message twice.
     """
     return stream_writer(messages.select(*BRONZE), checkpoint, **trigger).start(folder, "parquet")
+
+
+class LandingJob(FeedJob):
+    """Lands the messages of a source without batch ids that ``bronze`` does not hold yet.
+
+    Reading a topic again from its start, under a new checkpoint, thus fills exactly the holes.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.bronze = self.open(AppendTable, "bronze", BRONZE)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return messages.select(*BRONZE)
+
+    def take_over(self, first_batch_id: int) -> Callable[[DataFrame], DataFrame]:
+        return LandedMessages(self.bronze.read().where(f"batch_id < {first_batch_id}")).drop_from
+
+    def process(self, batch: MicroBatch) -> None:
+        self.commit(batch.last_batch_id, {self.bronze: self.bronze.unwritten(batch.rows)})

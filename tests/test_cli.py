@@ -32,7 +32,9 @@ def test_from_generated_traffic_to_a_model_and_reports(spark, run, folder):
 
     run(f"publish --count 500 --first 10401 --lines {folder}/in")
     assert "quality_reason" in run(f"{validate} --preview 5")
+    run(f"compact-outputs --output {folder}")
     silver = spark.read.parquet(f"{folder}/silver")
+    assert len(silver.inputFiles()) == 1
     assert tuples(silver.groupBy("batch_id", "model_id").count()) == [(0, None, 500), (1, 1, 500)]
     assert 95 <= silver.where("quality_status = 'DUPLICATE'").count() <= 110
 
@@ -42,6 +44,8 @@ def test_from_generated_traffic_to_a_model_and_reports(spark, run, folder):
 
     run(f"monitor running-kpis --lines {folder}/in --output {folder}/kpis --once")
     assert tuples(spark.read.parquet(f"{folder}/kpis/totals"), "total_records") == [(1000,)]
+    run(f"land --lines {folder}/in --output {folder}/landed --once")
+    assert spark.read.parquet(f"{folder}/landed/bronze").count() == 1000
 
 
 def test_a_monitor_follows_a_folder_of_stored_messages(spark, run, odd_dir, folder):

@@ -8,6 +8,8 @@ from tests.support import assert_same_rows, expected_table, physical_plan, side_
 QUERIES = catalog.all_queries()
 WITH_SQL = [name for name in QUERIES if sql.has_statement(name)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+# These have a row per table, attempt or saved node, whatever else there is.
+ALWAYS_FILLED = ("stream_compact_outputs", "stream_require_model", "forest_release_model")
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,7 @@ def test_query_returns_what_its_sql_states(outcome, name, tables):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_makes_nothing_of_nothing(outcome, name, tables):
     actual, _, _ = outcome(name, tables)
-    assert actual.num_rows == 0
+    assert (actual.num_rows > 0) == (name in ALWAYS_FILLED)
 
 
 def test_every_query_says_what_it_returns():

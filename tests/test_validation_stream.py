@@ -175,8 +175,9 @@ def test_an_absent_model_is_a_warning_or_on_request_an_error(spark, topic, folde
     topic.send("a")
     drain(ValidationJob(spark, folder, f"{folder}/mistyped"), broker_stream(spark))
     assert caplog.text.count("There is no model in") == 1
-    with pytest.raises(ModelNotFoundError):
-        ValidationJob(spark, folder, f"{folder}/mistyped", require_model=True)
+    strict = ValidationJob(spark, folder, f"{folder}/mistyped", require_model=True)
+    with pytest.raises(ModelNotFoundError, match="mistyped"):
+        drain(strict, broker_stream(spark))
 
 
 @pytest.mark.parametrize("in_folders", [False, True])
