@@ -6,9 +6,10 @@ No bucket is ever expanded into all its pairs:
 
 1. Each member is held against its bucket's first node, which settles most buckets in linear time.
 2. Where a bucket still spans several components, its members outside the largest are held against
-   all others, in tiles of bounded size that return only the links that join components.
+   all others, in tiles of bounded size that return only the links that join components. Members
+   of large buckets with too many shingles of their own to reach the threshold are set aside first.
 
-So every candidate pair ends up either compared or in one component.
+So every candidate pair ends up compared, in one component, or ruled out by an exact bound.
 """
 
 from collections.abc import Iterator
@@ -157,7 +158,8 @@ def _find_groups(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     members = checkpointed(_bucket_members(nodes, similarity.sketch))
     sets = checkpointed(_full_sets(texts, nodes, members, similarity))
     roots = connected_components(_links_to_leaders(members, sets, similarity))
-    further = checkpointed(_links_across_components(members, roots, sets, similarity))
+    families = _linkable(checkpointed(_families(members, roots, sets)), sets, similarity)
+    further = checkpointed(_links_in_families(families, sets, similarity))
     if not further.isEmpty():
         roots = connected_components(roots.union(further))
 
@@ -189,7 +191,7 @@ def _bucket_members(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
 def _full_sets(
     texts: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The sketch and the ``shingles`` of each candidate node. Other texts are not moved."""
+    """The sketch and the ``shingles`` of each node that shares a bucket."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text"):
@@ -234,15 +236,12 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, similarity: Similarit
     return with_both(plausible, "shingles").where(linked).select("node", "leader")
 
 
-def _links_across_components(
-    members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links between the components that still share a bucket, as pairs of their roots.
+def _families(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members, other than the leaders, of the buckets that still span several components.
 
     The largest component of a bucket is its core, whose members need no comparing. The bands of
     one family of texts give much the same buckets, so buckets whose cores start with the same
-    node are worked as one ``family``. A family is cut into blocks, those outside the core first,
-    and each of those meets every block in one tile.
+    node are worked as one ``family``.
     """
     placed = checkpointed(
         members.where("node != leader")
@@ -257,17 +256,60 @@ def _links_across_components(
         .where("parts > 1")
         .select("bucket", "largest.core", "largest.family")
     )
-    families = checkpointed(
+    return (
         placed.join(cores, "bucket")
         .selectExpr("family", "node", "root", "root = core AS in_core")
         .distinct()
-        .join(sets.selectExpr("node", f"n_shingles + {_NODE_OVERHEAD} AS weight"), "node")
+        .join(sets.select("node", "n_shingles"), "node")
+        .withColumn("weight", F.col("n_shingles") + _NODE_OVERHEAD)
+    )
+
+
+def _linkable(families: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``families`` without the members of large ones that cannot have a link there.
+
+    A node shares at most its shingles that another node has too. Pages that fill one template with
+    their own words crowd a bucket, and this rules them out in linear time.
+    """
+    large = checkpointed(
+        families.groupBy("family")
+        .agg(F.min("n_shingles").alias("smallest"), F.sum("weight").alias("total"))
+        .where(f"total > {2 * _BLOCK_SHINGLES}")
     )
+    if large.isEmpty():
+        return families
+    private = checkpointed(
+        sets.join(families.join(large, "family"), "node", "left_semi")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+    shared = F.col("n_shingles") - F.col("private")
+    at_best = similarity.confirmed(shared, F.col("n_shingles"), F.greatest("smallest", shared))
+    return checkpointed(
+        families.join(large, "family", "left")
+        .join(private, "node", "left")
+        .where(F.isnull("smallest") | F.isnull("private") | at_best)
+        .select(*families.columns)
+    )
+
+
+def _links_in_families(families: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the components of each family, as pairs of their roots.
+
+    A family is cut into blocks, those outside the core first, and each of those meets every block
+    in one tile.
+    """
     blocks = checkpointed(
-        families.groupBy("family").agg(
+        families.groupBy("family")
+        .agg(
             F.expr(f"ceil(sum(if(in_core, 0, weight)) / {_BLOCK_SHINGLES}) AS outside"),
             F.expr(f"ceil(sum(if(in_core, weight, 0)) / {_BLOCK_SHINGLES}) AS inside"),
         )
+        .where("outside > 0")
     )
     tiled = checkpointed(
         families.join(blocks, "family").selectExpr(
@@ -288,7 +330,7 @@ def _links_across_components(
         tiled.join(sets, "node")
         .selectExpr("*", "explode(sequence(0L, partners - 1)) AS met")
         .selectExpr("*", "least(block, met) AS first_block", "greatest(block, met) AS second_block")
-        .repartition(shuffle_partitions(members.sparkSession), *tile)
+        .repartition(shuffle_partitions(sets.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(compare, "node bigint, root bigint")
     )

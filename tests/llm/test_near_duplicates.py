@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from dqstream.llm import near_duplicates
 from dqstream.llm.arrays import bounds_of
 from dqstream.llm.components import connected_components
 from dqstream.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -63,6 +64,23 @@ def test_small_tiles_and_shuffled_joins_lose_no_link(
     assert tuples(found) == all_pairs(rows, Similarity(3, 85))
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    rng, compared = random.Random(6), []
+    template = prose(rng, 100)
+    pages = [" ".join(template + prose(rng, 30)) for _ in range(3000)]
+    links_in_families = near_duplicates._links_in_families
+
+    def record(families, *others):
+        compared.append(families.select("node").distinct().count())
+        return links_in_families(families, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_families", record)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", 5_000)
+    found = near_duplicate_groups(documents(spark, enumerate([*pages, pages[7] + " more"])))
+    assert tuples(found.where("NOT kept"), "doc_id", "component_id") == [(3000, 7)]
+    assert compared[0] < 1000
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(prose(random.Random(1), 100))
     loners = [(4, None), (5, ""), (6, ""), (None, text), (3, "shares only its id")]
