@@ -160,7 +160,8 @@ class MultiIndex:
                     .append_column("cells", lists)
                 )
 
-        return queries.mapInArrow(
+        # Queries are few bytes but much work, so their tasks must not be merged by size.
+        return queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id").mapInArrow(
             probe,
             "vec_id bigint, vector array<double>, query_block bigint, "
             "shard bigint, cells array<bigint>",
