@@ -1,7 +1,7 @@
 """What counts as a repeated passage, and the work on batches of texts that decides it."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from dqstream.llm import arrays
 from dqstream.llm.compact_windows import MAX_TOKENS, TokenLists, rehash
-from dqstream.llm.words import Words, shingles
+from dqstream.llm.words import Words, extend, shingles
 
 # Texts are worked in overlapping tiles of this many passage starts, so that no row is large.
 TILE = 1024
+# The tiles of a text are numbered from its hash on, modulo this.
+TILE_NAMES = 2**36
+
+_MAX_BANDS = 2**63 // (TILE_NAMES * TILE**2)
+_OWN = np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,8 @@ class PassageRule:
     def __post_init__(self):
         if not 1 <= self.width <= MAX_TOKENS - TILE:
             raise ValueError(f"A passage must hold 1 to {MAX_TOKENS - TILE} shingles.")
+        if not 1 <= self.bands <= _MAX_BANDS:
+            raise ValueError(f"There must be 1 to {_MAX_BANDS} bands.")
 
     @property
     def width(self) -> int:
@@ -58,7 +65,7 @@ class PassageRule:
         return pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(owner),
-                "tile": (docs["text_hash"].to_numpy()[owner] + number) % 2**40,
+                "tile": (docs["text_hash"].to_numpy()[owner] + number) % TILE_NAMES,
                 "text_hash": docs["text_hash"].take(owner),
                 "first_word": number * TILE,
                 "text": pa.array([words.data[a:b].tobytes() for a, b in edges], pa.binary()),
@@ -82,11 +89,11 @@ class PassageRule:
             columns[f"lasts_{band}"] = arrays.to_lists(within_tile, by_tile)
         return pa.record_batch(columns)
 
-    def verify(self, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def verify(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
         """Hold each candidate passage of a tile against the one it lines up with in a source tile.
 
-        Yields the spans that repeat their source, and then, without a source, the fingerprint of
-        every candidate that does not or that has no source but its own document.
+        Returns, per pair, the ``spans`` of starts that repeat the source, and as ``runs`` the other
+        candidates under a new signature: the old one, and the least token that the source lacks.
         """
         packed, run_bounds = arrays.from_lists(pairs["runs"])
         pair = arrays.owners(run_bounds)
@@ -95,63 +102,64 @@ class PassageRule:
         others, other_bounds = self._tokens(
             pairs["source_text"], pair, low - self.slack, high + self.slack
         )
-        lengths, first = last - first + 1, first + bounds[pair]
-        repeats = np.zeros(len(tokens), bool)
+        # The run that stands first under a signature names it just as well.
+        source = (pairs[name].to_numpy()[pair] for name in ("source_id", "source_tile"))
+        signatures = reduce(extend, (part.astype(np.uint64) for part in (*source, band, low)))
+
+        lengths, repeats, failed = last - first + 1, np.zeros(len(tokens), bool), []
         for number in range(self.bands):
-            runs = np.flatnonzero((band == number) & (np.diff(other_bounds)[pair] > 0))
-            starts, runs = arrays.ranges(first[runs], lengths[runs]), runs.repeat(lengths[runs])
-            starts, runs = starts[~repeats[starts]], runs[~repeats[starts]]
-            if len(starts):
-                function, origin = self._hash_numbers(number)[0], other_bounds[pair[runs]]
-                repeats[starts] = self._repeat(
-                    sliding_window_view(rehash(tokens, function), self.width)[starts],
-                    rehash(others, function),
-                    run=(origin + low[runs], origin + high[runs]),
-                    tile=(origin, other_bounds[pair[runs] + 1] - 1),
-                )
-
-        def findings(starts: np.ndarray, lasts: np.ndarray, fingerprints=None) -> pa.RecordBatch:
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            shift = pairs["first_word"].to_numpy()[rows] - bounds[rows]
-            nulls = pa.nulls(len(rows), pa.int64())
-            return pa.record_batch(
-                {
-                    "doc_id": pairs["doc_id"].take(rows),
-                    "text_hash": pairs["text_hash"].take(rows),
-                    "start": starts + shift,
-                    "end": lasts + shift + self.words,
-                    "source_id": pairs["source_id"].take(rows) if fingerprints is None else nulls,
-                    "fingerprint": nulls if fingerprints is None else fingerprints.view(np.int64),
-                }
+            runs = np.flatnonzero(band == number)
+            starts = arrays.ranges(bounds[pair[runs]] + first[runs], lengths[runs])
+            runs, starts = runs.repeat(lengths[runs])[~repeats[starts]], starts[~repeats[starts]]
+            function, origin = self._hash_numbers(number)[0], other_bounds[pair[runs]]
+            repeats[starts], lacking = self._compare(
+                sliding_window_view(rehash(tokens, function), self.width)[starts],
+                rehash(others, function),
+                run=(origin + low[runs], origin + high[runs]),
+                tile=(origin, other_bounds[pair[runs] + 1] - 1),
             )
+            failed.append([starts, band[runs], extend(signatures[runs], lacking).view(np.int64)])
+        failed = np.concatenate(failed, axis=1)
 
-        edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False))
-        tile_edges = bounds[1:-1][repeats[bounds[1:-1]] & repeats[bounds[1:-1] - 1]]
-        edges = np.sort(np.concatenate([edges, tile_edges, tile_edges]))
-        yield findings(edges[::2], edges[1::2] - 1)
+        found = _stretches(bounds, np.flatnonzero(repeats))
+        starts, band, signature = failed[:, ~repeats[failed[0]]]
+        left = _stretches(bounds, starts, band=band, signature=signature)
+        described = pairs.select(["doc_id", "tile", "text_hash", "first_word", "source_id"])
+        return described.append_column("spans", found).append_column("runs", left)
 
-        unsettled = np.zeros(len(tokens), bool)
-        unsettled[arrays.ranges(first, lengths)] = True
-        starts = np.flatnonzero(unsettled & ~repeats)
-        weights = arrays.mix(np.arange(1, self.width + 1, dtype=np.uint64)) | np.uint64(1)
-        yield findings(starts, starts, sliding_window_view(tokens, self.width)[starts] @ weights)
+    def _compare(
+        self, passages: np.ndarray, source: np.ndarray, run: tuple, tile: tuple
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which passages repeat the one of their source ``run`` whose min-hash lines up.
 
-    def _repeat(self, passages: np.ndarray, source: np.ndarray, run: tuple, tile: tuple):
-        """Which passages repeat the one of their source ``run`` whose min-hash lines up."""
+        Each of the others gets its least token that this one lacks, or failing that its own hash.
+        """
         candidates = sliding_window_view(source, self.width)
-        lined_up = run[0] + candidates[run[0]].argmin(1) - passages.argmin(1)
-        starts = lined_up.clip(*run)
-        others = candidates[starts]
-        repeat = (passages == others).all(1)
+        firsts, of_run = np.unique(run[0], return_inverse=True)
+        starts = (run[0] + candidates[firsts].argmin(1)[of_run] - passages.argmin(1)).clip(*run)
+        repeat, lacking = (passages == candidates[starts]).all(1), np.zeros(len(starts), np.uint64)
         rows = np.flatnonzero(~repeat)
+        passages, starts = passages[rows], starts[rows]
+
+        # The lowest bit tells the two sides apart, so a shared token sorts next to its twin.
+        tagged = np.hstack([candidates[starts] & ~_OWN, passages | _OWN])
+        tagged.sort()
+        steps = tagged ^ np.roll(tagged, 1, axis=1)
+        steps[:, 0] = ~_OWN
+        new = steps > _OWN
+        similar = 100 * (steps == _OWN).sum(1) >= self.percent * new.sum(1)
+        alone = new & (tagged.astype(np.uint8) & 1).view(bool)
+        lacking[rows] = tagged[np.arange(len(rows)), alone.argmax(1)]
+        if len(covered := np.flatnonzero(~alone.any(1))):
+            lacking[rows[covered]] = reduce(extend, passages[covered].T)
+
+        close = np.flatnonzero(similar)
         for end in (0, self.width - 1):
-            near = starts[rows, None] + np.arange(end - self.slack, end + self.slack + 1)
-            near = near.clip(tile[0][rows, None], tile[1][rows, None])
-            rows = rows[(source[near] == passages[rows, end, None]).any(1)]
-        union = _distinct(np.hstack([passages[rows], others[rows]]))
-        shared = _distinct(passages[rows]) + _distinct(others[rows]) - union
-        repeat[rows] = 100 * shared >= self.percent * union
-        return repeat
+            near = starts[close, None] + np.arange(end - self.slack, end + self.slack + 1)
+            near = near.clip(tile[0][rows[close], None], tile[1][rows[close], None])
+            close = close[(source[near] == passages[close, end, None]).any(1)]
+        repeat[rows[close]] = True
+        return repeat, lacking
 
     def _tokens(
         self, texts: pa.Array, rows: np.ndarray, first: np.ndarray, last: np.ndarray
@@ -172,6 +180,14 @@ class PassageRule:
         return range(band * self.hashes_per_band, (band + 1) * self.hashes_per_band)
 
 
-def _distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(1)
+def _stretches(bounds: np.ndarray, starts: np.ndarray, **labels: np.ndarray) -> pa.Array:
+    """Per tile, the ``first`` and ``last`` of consecutive ``starts`` that have equal labels."""
+    tile = np.searchsorted(bounds, starts, "right") - 1
+    order = np.argsort(tile, kind="stable")
+    tile, starts = tile[order], (starts - bounds[tile])[order]
+    labels = {name: values[order] for name, values in labels.items()}
+    new = arrays.changes(tile, starts - np.arange(len(starts)), *labels.values())
+    fields = {"first": starts[new], "last": starts[np.roll(new, -1)]}
+    fields |= {name: values[new] for name, values in labels.items()}
+    by_tile = np.searchsorted(tile[new], np.arange(len(bounds)))
+    return arrays.to_lists(pa.record_batch(fields).to_struct_array(), by_tile)

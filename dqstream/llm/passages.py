@@ -4,8 +4,9 @@
 2. A run is joined to the first run of the corpus with its signature. That is linear in the number
    of documents that share a passage.
 3. Each passage of the run is verified against the one it lines up with there.
-4. The first run may share only a fragment, and hide two later passages from each other. So the
-   passages that failed are matched among themselves by fingerprint, and no verbatim repeat is lost.
+4. The first run may share only a fragment, and hide later passages from each other. So those that
+   failed extend their signature by the min-hash of what it lacks, and go back to step 2, until each
+   is matched or alone. Equal passages always go the same way, so no verbatim repeat is lost.
 """
 
 from collections.abc import Iterator
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from dqstream.llm.arrays import slices
 from dqstream.llm.frames import DOCUMENT_KEY, checkpointed, keyed_texts, outliving_its_steps
-from dqstream.llm.passage_rule import TILE, PassageRule
+from dqstream.llm.passage_rule import TILE, TILE_NAMES, PassageRule
 from dqstream.llm.words import Words
 from dqstream.operators.skew import as_lookup
 
 _SPAN_FIELDS = ("start", "end", "source_id")
+_SOURCE = ["source_id", "source_tile"]
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -52,24 +54,30 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     """The word ranges ``start`` to ``end`` that repeat the document ``source_id``; they overlap."""
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     pairs = outliving_its_steps(docs.sparkSession, lambda: _candidate_pairs(texts, rule))
-    findings = checkpointed(_verified(pairs, texts, rule))
-    unsettled = findings.where("fingerprint IS NOT NULL").drop("source_id")
-    holders = checkpointed(
-        unsettled.groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        .where("source_id < last_id")
+    tiles, findings = checkpointed(_tiles(texts, pairs, rule)), []
+    # The passages under one signature have one more token in common with every pass.
+    while True:
+        findings.append(checkpointed(_verified(pairs, tiles, rule)))
+        failed = findings[-1].selectExpr("doc_id", "tile", "inline(runs)")
+        pairs = checkpointed(_by_tile_pair(_with_sources(failed)))
+        if pairs.isEmpty():
+            break
+        tiles = checkpointed(_having(tiles, pairs, "doc_id", "tile"))
+    return (
+        reduce(DataFrame.union, findings)
+        .where("source_id < doc_id")
+        .selectExpr("*", "inline(spans)")
+        .selectExpr(
+            *DOCUMENT_KEY,
+            "first_word + first AS start",
+            f"first_word + last + {rule.words} AS end",
+            "source_id",
+        )
     )
-    verbatim = unsettled.join(holders, "fingerprint").where("source_id < doc_id")
-    columns = [*DOCUMENT_KEY, *_SPAN_FIELDS]
-    return findings.where("fingerprint IS NULL").select(columns).union(verbatim.select(columns))
 
 
 def _candidate_pairs(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """A row per tile and source tile, with the ``runs`` of passages that share a signature.
-
-    A run is one number whose digits, to the base ``TILE``, are its band, its first and last start,
-    and the first and last start of its source.
-    """
+    """The pairs of tiles that share a signature of their compact windows."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -79,28 +87,34 @@ def _candidate_pairs(texts: DataFrame, rule: PassageRule) -> DataFrame:
     lists = (f"signatures_{n} array<bigint>, lasts_{n} array<smallint>" for n in range(rule.bands))
     signed = checkpointed(texts.mapInArrow(sign, f"doc_id bigint, tile bigint, {', '.join(lists)}"))
     # One band at a time, so that only one band's shuffle is on disk.
-    bands = [checkpointed(_shared_runs(signed, band)) for band in range(rule.bands)]
-    return (
-        reduce(DataFrame.union, bands)
-        .groupBy("doc_id", "tile", "source_id", "source_tile")
-        .agg(F.collect_set("run").alias("runs"))
-    )
+    bands = [checkpointed(_with_sources(_runs(signed, band))) for band in range(rule.bands)]
+    return _by_tile_pair(reduce(DataFrame.union, bands))
 
 
-def _shared_runs(signed: DataFrame, band: int) -> DataFrame:
-    """The runs whose signature in ``band`` several documents have, each with the first of them."""
-    runs = signed.selectExpr(
+def _runs(signed: DataFrame, band: int) -> DataFrame:
+    """A row per run of passages: its ``signature``, and its ``first`` and ``last`` start."""
+    return signed.selectExpr("*", f"posexplode(signatures_{band}) AS (n, signature)").selectExpr(
         "doc_id",
         "tile",
-        f"lasts_{band} AS lasts",
-        f"posexplode(signatures_{band}) AS (n, signature)",
-    ).selectExpr(
+        f"coalesce(get(lasts_{band}, n - 1) + 1, 0) AS first",
+        f"lasts_{band}[n] AS last",
+        f"{band}L AS band",
         "signature",
-        "doc_id",
-        f"(tile * {TILE} + coalesce(get(lasts, n - 1) + 1, 0)) * {TILE} + lasts[n] AS place",
     )
+
+
+def _with_sources(runs: DataFrame) -> DataFrame:
+    """The runs whose signature several documents have, each with the first of them.
+
+    ``run`` is one number whose digits, to the base ``TILE``, are the band, the first and last
+    start, and the first and last start of the source.
+    """
+    square = TILE**2
+    placed = runs.selectExpr(
+        "signature", "doc_id", f"((band * {TILE_NAMES} + tile) * {TILE} + first) * {TILE} + last"
+    ).toDF("signature", "doc_id", "place")
     firsts = checkpointed(
-        runs.groupBy("signature")
+        placed.groupBy("signature")
         .agg(
             F.min("doc_id").alias("source_id"),
             F.min_by("place", "doc_id").alias("source_place"),
@@ -109,44 +123,55 @@ def _shared_runs(signed: DataFrame, band: int) -> DataFrame:
         .where("source_id < last_id")
         .drop("last_id")
     )
-    square = TILE**2
-    return runs.join(firsts, "signature").selectExpr(
+    own = f"place DIV {square * TILE_NAMES} * {square} + place % {square}"
+    return placed.join(firsts, "signature").selectExpr(
         "doc_id",
-        f"place DIV {square} AS tile",
+        f"place DIV {square} % {TILE_NAMES} AS tile",
         "source_id",
-        f"source_place DIV {square} AS source_tile",
-        f"({band * square} + place % {square}) * {square} + source_place % {square} AS run",
+        f"source_place DIV {square} % {TILE_NAMES} AS source_tile",
+        f"({own}) * {square} + source_place % {square} AS run",
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """``PassageRule.verify`` on all pairs, with the texts of their two tiles."""
+def _by_tile_pair(shared: DataFrame) -> DataFrame:
+    runs = F.sort_array(F.collect_set("run")).alias("runs")
+    return shared.groupBy("doc_id", "tile", *_SOURCE).agg(runs)
+
+
+def _having(rows: DataFrame, pairs: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in ``pairs``."""
+    return rows.join(as_lookup(checkpointed(pairs.select(*keys).distinct())), list(keys))
+
+
+def _tiles(texts: DataFrame, pairs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The tiles of the documents in ``pairs``. A source is paired with itself, so it is there."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(rule.tiles, slices(batches, "text"))
 
+    layout = "doc_id bigint, tile bigint, text_hash bigint, first_word bigint, text binary"
+    return _having(texts, pairs, "doc_id").mapInArrow(cut, layout).distinct()
+
+
+def _verified(pairs: DataFrame, tiles: DataFrame, rule: PassageRule) -> DataFrame:
+    """``PassageRule.verify`` on all pairs, with the texts of their two tiles."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", "source_text", size=2**19):
-            yield from rule.verify(batch)
+        return map(rule.verify, slices(batches, "text", "source_text", size=2**19))
 
-    involved = texts.join(as_lookup(checkpointed(pairs.select("doc_id").distinct())), "doc_id")
-    layout = "doc_id bigint, tile bigint, text_hash bigint, first_word bigint, text binary"
-    tiles = checkpointed(involved.mapInArrow(cut, layout).distinct())
-    source = ["source_id", "source_tile"]
-    foreign = pairs.where("source_id < doc_id")
-    sources = (
-        tiles.select("doc_id", "tile", "text")
-        .toDF(*source, "source_text")
-        .join(as_lookup(checkpointed(foreign.select(source).distinct())), source)
-    )
+    sources = tiles.select("doc_id", "tile", "text").toDF(*_SOURCE, "source_text")
+    itself = F.expr("doc_id = source_id AND tile = source_tile")
     return (
-        foreign.join(sources, source)
-        .unionByName(pairs.where("source_id = doc_id"), allowMissingColumns=True)
+        pairs.where(~itself)
+        .join(_having(sources, pairs, *_SOURCE), _SOURCE)
+        .unionByName(pairs.where(itself), allowMissingColumns=True)
         .join(tiles, ["doc_id", "tile"])
+        .withColumn("source_text", F.coalesce("source_text", "text"))
         .mapInArrow(
             verify,
-            "doc_id bigint, text_hash bigint, start bigint, end bigint, "
-            "source_id bigint, fingerprint bigint",
+            "doc_id bigint, tile bigint, text_hash bigint, first_word bigint, source_id bigint, "
+            "spans array<struct<first: bigint, last: bigint>>, "
+            "runs array<struct<first: bigint, last: bigint, band: bigint, signature: bigint>>",
         )
     )
 

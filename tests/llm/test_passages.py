@@ -79,6 +79,17 @@ def test_earlier_fragments_hide_no_verbatim_repeat(spark, nothing_fits_a_broadca
     assert list(map(removed_places, cut(spark, texts))) == verbatim_repeats(texts, 50)
 
 
+def test_earlier_fragments_hide_few_near_repeats(spark):
+    rng = random.Random(7)
+    passages = [prose(rng, 50) for _ in range(100)]
+    fragments = [own[:42] for own in passages for _ in range(3)]
+    edited = [[*own[:20], "other", *own[21:]] for own in passages]
+    texts = [prose(rng, 15) + part + prose(rng, 15) for part in fragments + passages + edited]
+    removed = [row["removed_words"] for row in cut(spark, texts)]
+    assert not any(removed[:400])
+    assert removed[400:].count(50) >= 95
+
+
 def test_what_is_cut_lies_between_the_verbatim_and_all_similar_windows(spark):
     rng, rule = random.Random(3), PassageRule(words=12, shingle_words=2, percent=60)
     phrases = [prose(rng, rng.randrange(1, 9), 40) for _ in range(9)]
