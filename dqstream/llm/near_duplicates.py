@@ -19,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqstream.llm import arrays
 from dqstream.llm.components import connected_components
-from dqstream.llm.frames import DOCUMENT_KEY, checkpointed, keyed_texts
+from dqstream.llm.frames import DOCUMENT_KEY, checkpointed, keyed_texts, outliving_its_steps
 from dqstream.llm.set_sketch import SetSketch
 from dqstream.llm.words import Words, shingles
 from dqstream.operators.skew import Salt, as_lookup
@@ -98,14 +98,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Exactly one row of each group stays, also where several have the group's smallest id.
     """
-    sketched, groups = _find_groups(keyed_texts(docs), similarity)
-    verdicts = checkpointed(
-        _SALT.attach(sketched, groups, ["set_hash"])
-        .where("first IS NOT NULL")
-        .groupBy(*DOCUMENT_KEY, (F.struct(*DOCUMENT_KEY) == F.col("first")).alias("stays"))
-        .count()
-        .where("NOT stays OR count > 1")
-    )
+
+    def surplus() -> DataFrame:
+        sketched, groups = _find_groups(keyed_texts(docs), similarity)
+        return (
+            _SALT.attach(sketched, groups, ["set_hash"])
+            .where("first IS NOT NULL")
+            .groupBy(*DOCUMENT_KEY, (F.struct(*DOCUMENT_KEY) == F.col("first")).alias("stays"))
+            .count()
+            .where("NOT stays OR count > 1")
+        )
+
+    verdicts = outliving_its_steps(docs.sparkSession, surplus)
     rows = keyed_texts(docs, F.struct("*").alias("row")).drop("text")
     kept = rows.join(as_lookup(verdicts), DOCUMENT_KEY, "left_anti")
     if not (repeated := verdicts.where("stays")).isEmpty():
