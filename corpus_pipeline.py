@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage is written as Parquet and read again by the next, so a lost executor costs at most the
-stage that is running. All stages but the last return the columns that they were given.
+stage that is running. All stages but the last return the columns that they were given,
+whatever their names. Every stage takes texts of any length whole, and makes no rows of no rows.
 """
 
 import argparse
@@ -42,14 +43,15 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in every text. Nulls stay null, and lengths do not change."""
+    """Put pseudonyms in every text. Nulls, repeated rows and lengths stay as they are."""
     return docs.withColumn("text", pseudonymized(F.col("text"), queries.pseudonym_secret(spark)))
 
 
 def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents to meet the sources' weights, in training order.
 
-    Null is a source of its own, and documents without words are left out.
+    Null is a source of its own, and documents without words are left out. Repeated rows are placed
+    one after the other, and ties in position go to the smaller id.
     """
     return mix_sources(docs, Curriculum(queries.ROTATING_SCHEDULES)).stream()
 
@@ -59,7 +61,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``shard`` and ``shard_row`` say where the row stood in the files of the mix, so sorting by them
     gives the training order. They also key the dropout, so the copies of a document are segmented
-    differently. Both are null for rows that do not come straight from files.
+    differently. Both are null for rows that do not come straight from files. Columns other than
+    ``doc_id`` and ``source`` are dropped.
     """
     try:
         file = docs.metadataColumn("_metadata")

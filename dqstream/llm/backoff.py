@@ -45,7 +45,7 @@ def backoff_scores(
     since a text would otherwise vouch for itself; a repeated row is such another row.
 
     Texts are scored whole. A null or wordless one scores 0 and has a null perplexity. Ids are only
-    carried along, so they may be null or shared. Other columns are ignored.
+    carried along, so they may be null or shared. Other columns are ignored, and no rows give none.
     """
     spark = docs.sparkSession
     blocks = _blocks(docs, scored=True, counted=corpus is None)

@@ -83,7 +83,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A null or wordless text is linked with nothing. So is a row with a null id, which is kept and
     has a null component. Rows that share an id are documents of their own, and repeated rows get
-    equal results. Other columns are ignored.
+    equal results. Other columns are ignored, and no rows give no rows.
     """
     sketched, groups = _find_groups(keyed_texts(docs), similarity)
     return (

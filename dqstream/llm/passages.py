@@ -35,7 +35,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     A text shorter than a passage, an empty or null one, and a row with a null id come back
     unchanged. Repeats within a document stay, and so do repeats among rows that share an id.
-    Repeated rows get equal results. Other columns are ignored.
+    Repeated rows get equal results. Other columns are ignored, and no rows give no rows.
     """
 
     def spans() -> DataFrame:

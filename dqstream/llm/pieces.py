@@ -34,7 +34,8 @@ def encode_pieces(
     Without dropout the ids are those of the ``sentencepiece`` library, with one exception: the
     library turns a literal U+2581 into a space, whereas here it is kept, as bytes. A null text
     counts as empty and has no pieces, and bytes that are no UTF-8 count as U+FFFD. Repeated rows
-    get equal ids, and a null is a key like any other. Other columns are ignored.
+    get equal ids, and a null is a key like any other. Texts of any length are encoded whole. Other
+    columns are ignored, and no rows give no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout must lie between 0 and 1.")
@@ -69,7 +70,7 @@ def decode_pieces(
     """The ``keys`` of every row with the ``text`` that its ``piece_ids`` spell.
 
     A null list gives the empty text. Null ids, ids that the model lacks and control pieces spell
-    nothing. Other columns are ignored.
+    nothing. Repeated rows are each decoded, other columns are ignored, and no rows give no rows.
     """
     model = PieceModel(model_path)
 

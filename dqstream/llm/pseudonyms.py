@@ -186,8 +186,9 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     length keeps its length and all its other characters.
 
     A null text stays null and counts 0. Every row is handled on its own, repeated ones too. Other
-    columns pass through, except that an earlier ``n_pseudonyms`` is replaced. A key derived from
-    ``secret`` stands in the query plan, so guard Spark's event logs like the secret itself.
+    columns pass through, except that an earlier ``n_pseudonyms`` is replaced. No rows give no rows.
+
+    A key derived from ``secret`` stands in the query plan, so guard Spark's event logs as well.
     """
     rewritten = docs.withColumn("text", _rewrite(F.col("text").cast("string"), Feistel(secret)))
     return rewritten.withColumns({"text": F.col("text.text"), "n_pseudonyms": F.col("text.count")})

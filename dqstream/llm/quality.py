@@ -117,7 +117,8 @@ def score_quality(
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``accept_from`` on.
 
     Only ``text`` is looked at, whole; a null scores as the empty text. Every row is scored on its
-    own, repeated ones too. Columns that already have these two names are replaced.
+    own, repeated ones too. Columns that already have these two names are replaced, and no rows
+    give no rows.
     """
     scored = docs.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))

@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     The count is what ``tokenizers`` (for a ``.json`` file) or ``sentencepiece`` (for a ``.model``)
     gives the whole ``text``, without begin or end tokens. A null text counts as empty, and bytes
     that are no UTF-8 as U+FFFD. Repeated rows and rows with a null or shared id each get their own
-    result. Other columns are ignored.
+    result. Other columns are ignored, and no rows give no rows.
 
     The commonest pre-tokens would make hot join keys and most of the shuffle, so they are looked
     up in a broadcast of bounded size. All others meet the vocabulary in a shuffle join.
