@@ -18,7 +18,16 @@ from dqstream.functions.draws import Draws
 from dqstream.llm import arrays
 from dqstream.llm.codebooks import Codebooks, squared_distances
 from dqstream.llm.frames import checkpointed
-from dqstream.llm.vectors import QueryBlocks, best_per_query, finite_vectors, matrix, usual_length
+from dqstream.llm.vectors import (
+    QUERIES_PER_BLOCK,
+    best_per_query,
+    finite_vectors,
+    in_tiles,
+    matrix,
+    one_per_id,
+    usual_length,
+)
+from dqstream.operators.skew import as_lookup
 from dqstream.session import shuffle_partitions
 
 _ENTRIES_PER_CELL = 8
@@ -100,9 +109,9 @@ class MultiIndex:
 
         The score is the Euclidean distance of the original vectors, and ties go to the smaller id.
         """
-        length, spark = self.pilots.shape[1], queries.sparkSession
-        blocks = QueryBlocks.of(_usable(queries).where(F.size("vector") == length))
-        probes = self._probes(blocks.rows, self.candidates_for(k, recall))
+        length = self.pilots.shape[1]
+        asked = one_per_id(_usable(queries), length)
+        probes = checkpointed(self._probes(asked, self.candidates_for(k, recall)))
 
         def compare(asking: pa.Table, entries: pa.Table) -> pa.Table:
             entries = entries.sort_by("cell")
@@ -118,12 +127,17 @@ class MultiIndex:
                 rough[rows, start:end] = squared_distances(own[rows], vectors[start:end])
             return pa.table(_rerank(asking["vec_id"].to_numpy(), own, entries, rough, k))
 
-        tile = ["shard", "query_block"]
+        # A shard is copied once per block of the queries that visit it, and otherwise not at all.
+        blocks = F.expr(f"count(*) DIV {QUERIES_PER_BLOCK} + 1 AS blocks")
+        demand = as_lookup(checkpointed(probes.groupBy("shard").agg(blocks)))
         asking, entries = (
-            side.repartition(shuffle_partitions(spark), *tile).groupBy(*tile)
-            for side in (probes, blocks.for_each(self._sharded()))
+            side.join(demand, "shard").withColumn("block", F.expr(block)).drop("blocks")
+            for side, block in (
+                (probes, "pmod(xxhash64(vec_id), blocks)"),
+                (self._sharded(), "explode(sequence(0L, blocks - 1))"),
+            )
         )
-        found = asking.cogroup(entries).applyInArrow(compare, _FOUND)
+        found = in_tiles(asking, entries, ["shard", "block"], compare, _FOUND)
         return best_per_query(found.drop("cell"), F.col("score"), k)
 
     def _sharded(self) -> DataFrame:
@@ -161,11 +175,9 @@ class MultiIndex:
                 )
 
         # Queries are few bytes but much work, so their tasks must not be merged by size.
-        return queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id").mapInArrow(
-            probe,
-            "vec_id bigint, vector array<double>, query_block bigint, "
-            "shard bigint, cells array<bigint>",
-        )
+        dealt = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id", "vector")
+        layout = "vec_id bigint, vector array<double>, shard bigint, cells array<bigint>"
+        return dealt.mapInArrow(probe, layout)
 
 
 def _usable(table: DataFrame) -> DataFrame:

@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 
 from dqstream.llm import arrays, bit_slices
 from dqstream.llm.frames import checkpointed
-from dqstream.llm.vectors import QueryBlocks, best_per_query, finite_vectors, matrix, usual_length
+from dqstream.llm.vectors import (
+    QUERIES_PER_BLOCK,
+    best_per_query,
+    finite_vectors,
+    in_tiles,
+    matrix,
+    one_per_id,
+    usual_length,
+)
 from dqstream.session import shuffle_partitions
 
 _ROWS_PER_BLOCK = 4096
+# A block of queries is copied once per lane, which has this many blocks once all tasks are busy.
+_BLOCKS_PER_LANE = 32
 # The inner product of two vectors shorter than this fits a bigint.
 _MAX_NORM = 2.0**31
 
@@ -67,24 +77,32 @@ class BitSlicedIndex:
 
         Ties go to the smaller id.
         """
-        length, lanes = self.length, max(self.blocks.count(), 1)
-        asked = QueryBlocks.of(_quantised(queries, self.scale).where(F.size("vector") == length))
+        length, n_blocks = self.length, self.blocks.count()
+        asked = checkpointed(one_per_id(_quantised(queries, self.scale), length))
+        turns = asked.count() // QUERIES_PER_BLOCK + 1
+        busy_from = 4 * shuffle_partitions(queries.sparkSession) // turns
+        lanes = max(min(n_blocks, busy_from), n_blocks // _BLOCKS_PER_LANE + 1)
 
         def search(asking: pa.Table, blocks: pa.Table) -> pa.Table:
             ids, weights = asking["vec_id"].to_numpy(), matrix(asking["vector"], length)
             found = [_search_block(row, ids, weights, k) for row in blocks.to_pylist() if len(ids)]
             return pa.Table.from_batches(found, _FOUND)
 
-        tile = ["lane", "query_block"]
-        asking, blocks = (
-            side.repartition(shuffle_partitions(queries.sparkSession), *tile).groupBy(*tile)
-            for side in (
-                asked.rows.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS lane"),
-                asked.for_each(self.blocks.withColumn("lane", F.pmod(F.xxhash64("block"), lanes))),
-            )
+        found = in_tiles(
+            asked.selectExpr(
+                "*",
+                f"explode(sequence(0L, {lanes - 1}L)) AS lane",
+                f"pmod(xxhash64(vec_id), {turns}) AS turn",
+            ),
+            self.blocks.selectExpr(
+                "*",
+                f"pmod(xxhash64(block), {lanes}) AS lane",
+                f"explode(sequence(0L, {turns - 1}L)) AS turn",
+            ),
+            ["lane", "turn"],
+            search,
+            "query_id bigint, vec_id bigint, score bigint",
         )
-        layout = "query_id bigint, vec_id bigint, score bigint"
-        found = asking.cogroup(blocks).applyInArrow(search, layout)
         return best_per_query(found, F.desc("score"), k)
 
 

@@ -1,6 +1,6 @@
 """What the two vector searches share."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -8,32 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqstream.llm.arrays import from_lists
-from dqstream.llm.frames import checkpointed
 from dqstream.operators.ordering import first_rows
+from dqstream.session import shuffle_partitions
 
 # A task holds about this many queries at a time.
 QUERIES_PER_BLOCK = 1024
 
 
-@dataclass(frozen=True)
-class QueryBlocks:
-    """Queries with a ``query_block`` from 0 to ``count - 1``."""
-
-    rows: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, queries: DataFrame) -> "QueryBlocks":
-        """Deal out ``queries``. Of those that share a ``vec_id``, the least vector is asked."""
-        rows = checkpointed(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-        count = rows.count() // QUERIES_PER_BLOCK + 1
-        return cls(rows.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), count)), count)
-
-    def for_each(self, entries: DataFrame) -> DataFrame:
-        """A copy of ``entries`` for every block."""
-        return entries.selectExpr("*", f"explode(sequence(0L, {self.count - 1}L)) AS query_block")
-
-
 def finite_vectors(table: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding``, as the doubles ``vector``, where all are there and finite."""
     rows = table.select(
@@ -43,6 +24,12 @@ def finite_vectors(table: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite)
 
 
+def one_per_id(queries: DataFrame, length: int) -> DataFrame:
+    """The queries of that length. Of those that share a ``vec_id``, the least vector is asked."""
+    fitting = queries.where(F.size("vector") == length)
+    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def usual_length(vectors: DataFrame) -> tuple[int, int]:
     """The commonest length of ``vector``, on a tie the longer, and how many rows have it."""
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
@@ -55,6 +42,16 @@ def matrix(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     return from_lists(column)[0].reshape(-1, length)
 
 
+def in_tiles(
+    queries: DataFrame, entries: DataFrame, tile: list[str], compare: Callable, layout: str
+) -> DataFrame:
+    """``compare`` the queries and the entries of each tile, as two Arrow tables."""
+    # Tiles are few bytes but much work, so their tasks must not be merged by size.
+    tasks = shuffle_partitions(queries.sparkSession)
+    asking, stored = (side.repartition(tasks, *tile).groupBy(*tile) for side in (queries, entries))
+    return asking.cogroup(stored).applyInArrow(compare, layout)
+
+
 def best_per_query(found: DataFrame, order: Column, k: int) -> DataFrame:
     """Each query's first ``k`` of the tasks' own best, ranked from 1; ties to the smaller id."""
     ranked = first_rows(found, ["query_id"], [order, "vec_id"], k)

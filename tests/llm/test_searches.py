@@ -37,7 +37,8 @@ def quantised_product(one: list[float], other: list[float]) -> int:
 
 @pytest.fixture
 def small_blocks(monkeypatch) -> None:
-    monkeypatch.setattr("dqstream.llm.vectors.QUERIES_PER_BLOCK", 20)
+    monkeypatch.setattr("dqstream.llm.neighbours.QUERIES_PER_BLOCK", 20)
+    monkeypatch.setattr("dqstream.llm.top_k.QUERIES_PER_BLOCK", 20)
     monkeypatch.setattr("dqstream.llm.top_k._ROWS_PER_BLOCK", 70)
     monkeypatch.setattr("dqstream.llm.neighbours._ENTRIES_PER_SHARD", 300)
 
