@@ -23,6 +23,8 @@ from dqstream.schemas import Columns
 from dqstream.sources.tables import VERSION_PREFIX, read_parquet
 
 _FILE_BYTES = 128 * 2**20
+# The rename says that a commit is whole, so a _SUCCESS file would only double the small files.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Commit(NamedTuple):
@@ -103,7 +105,7 @@ class Table(VersionedFolder):
     def stage(self, rows: DataFrame) -> folders.OwnFolder:
         """Write ``rows`` where readers do not see them yet, and return the folder to publish."""
         with folders.staged(self.spark, self.folder) as staging:
-            rows.select(*self.columns).write.parquet(staging.path)
+            rows.selectExpr(*self.columns).write.options(**_NO_MARKER).parquet(staging.path)
         return staging
 
     def read_last_commit(self) -> DataFrame:
