@@ -31,7 +31,7 @@ _USUAL_MEMBERS = ", ?".join(
 # keys of over 50,000 characters. Only a payload of at least this length can hold either.
 LONG_PAYLOAD = 1000
 
-_ANY_STRING = r""""(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'"""
+_ANY_STRING = "|".join(rf"{q}[^{q}\\]*+(?:\\.[^{q}\\]*+)*+{q}" for q in "\"'")
 _ANY_NUMBER = rf"(?>{_PLAIN_NUMBER}(?:[eE][-+]?[0-9]++)?|NaN|-?Infinity)"
 _LONG_KEY = rf'"(?:{_PLAIN_CHARACTER}|{_ESCAPE}){{20000,}}+"(?=\s*+:)'
 _SHORTENED_KEY = "a long key"
