@@ -42,8 +42,8 @@ _SALT = Salt(["doc_id"])
 class Similarity:
     """Documents are linked if ``percent`` of their shingles of ``shingle_words`` are shared.
 
-    The default bands miss a pair of similarity 0.8 with probability 0.003, one of 0.85 with
-    0.00004, and one of 0.9 with 0.00000002.
+    The bands miss a pair of similarity s with probability (1 - s^rows)^bands. The default ones miss
+    one pair in 25,000 at exactly 0.8, and far fewer above it.
     """
 
     shingle_words: int = 5

@@ -14,6 +14,7 @@ from dqstream.llm.passages import remove_repeated_passages
 from dqstream.llm.pieces import encode_pieces
 from dqstream.llm.pseudonyms import pseudonymize
 from dqstream.llm.quality import QualityModel, fit_quality_model, score_quality
+from dqstream.llm.set_sketch import SetSketch
 from dqstream.llm.token_counts import count_tokens
 from dqstream.llm.top_k import BitSlicedIndex
 from dqstream.sources.tables import table_path
@@ -105,7 +106,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where sharing 85% of their three-word shingles links two."""
     docs = read_table(spark, data_dir, "documents")
-    return near_duplicate_groups(docs, Similarity(shingle_words=3, percent=85))
+    # Longer bands miss as few pairs at this threshold as the default ones do at theirs.
+    return near_duplicate_groups(docs, Similarity(3, 85, SetSketch(bands=32, rows=8)))
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

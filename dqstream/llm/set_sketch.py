@@ -20,8 +20,8 @@ class SetSketch:
     sets share a register's value about as often as their Jaccard similarity says.
     """
 
-    bands: int = 32
-    rows: int = 8
+    bands: int = 43
+    rows: int = 7
     base: float = 1.001
     rate: float = 20.0
 

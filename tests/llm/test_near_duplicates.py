@@ -50,7 +50,7 @@ def rows() -> list[tuple]:
     return [*odd_rows(), *((1000 + n, " ".join(text)) for n, text in enumerate(texts))]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(3, 85), Similarity(sketch=SetSketch(48, 6))])
+@pytest.mark.parametrize("similarity", [Similarity(3, 85, SetSketch(32, 8)), Similarity()])
 def test_groups_are_those_of_all_pairs(spark, rows, similarity):
     found = near_duplicate_groups(documents(spark, rows), similarity)
     assert tuples(found) == all_pairs(rows, similarity)
