@@ -1,7 +1,6 @@
 """What counts as a repeated passage, and the work on batches of texts that decides it."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,8 @@ TILE_NAMES = 2**36
 
 _MAX_BANDS = 2**63 // (TILE_NAMES * TILE**2)
 _OWN = np.uint64(1)
+# About so many pairs of passages are in memory at a time while a source tile is searched.
+_PAIRS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -26,9 +27,9 @@ class PassageRule:
     """A passage is ``words`` words in a row, and its tokens are its shingles in lower case.
 
     It repeats another if ``percent`` of their distinct shingles are shared, and its first and last
-    shingle are, so that a span never reaches into a document's own words. Two passages are
-    compared if all ``hashes_per_band`` min-hashes of one of the ``bands`` agree, which by default
-    happens to 99.4% of the pairs at the threshold and to all verbatim ones.
+    shingle stand within ``slack`` of the other's, so that a span never reaches into a document's
+    own words. A repeat is found if all ``hashes_per_band`` min-hashes of one of the ``bands``
+    agree, which by default happens to 99.4% of the pairs at the threshold and to all verbatim ones.
     """
 
     words: int = 50
@@ -93,7 +94,7 @@ class PassageRule:
         """Hold each candidate passage of a tile against the one it lines up with in a source tile.
 
         Returns, per pair, the ``spans`` of starts that repeat the source, and as ``runs`` the other
-        candidates under a new signature: the old one, and the least token that the source lacks.
+        candidates. Their ``key`` names their bucket, by ``source_key`` and the source's run.
         """
         packed, run_bounds = arrays.from_lists(pairs["runs"])
         pair = arrays.owners(run_bounds)
@@ -103,8 +104,7 @@ class PassageRule:
             pairs["source_text"], pair, low - self.slack, high + self.slack
         )
         # The run that stands first under a signature names it just as well.
-        source = (pairs[name].to_numpy()[pair] for name in ("source_id", "source_tile"))
-        signatures = reduce(extend, (part.astype(np.uint64) for part in (*source, band, low)))
+        buckets = pairs["source_key"].to_numpy()[pair] ^ (band * TILE + low)
 
         lengths, repeats, failed = last - first + 1, np.zeros(len(tokens), bool), []
         for number in range(self.bands):
@@ -112,54 +112,152 @@ class PassageRule:
             starts = arrays.ranges(bounds[pair[runs]] + first[runs], lengths[runs])
             runs, starts = runs.repeat(lengths[runs])[~repeats[starts]], starts[~repeats[starts]]
             function, origin = self._hash_numbers(number)[0], other_bounds[pair[runs]]
-            repeats[starts], lacking = self._compare(
+            repeats[starts] = self._compare(
                 sliding_window_view(rehash(tokens, function), self.width)[starts],
                 rehash(others, function),
                 run=(origin + low[runs], origin + high[runs]),
                 tile=(origin, other_bounds[pair[runs] + 1] - 1),
             )
-            failed.append([starts, band[runs], extend(signatures[runs], lacking).view(np.int64)])
+            failed.append([starts, buckets[runs]])
         failed = np.concatenate(failed, axis=1)
 
-        found = _stretches(bounds, np.flatnonzero(repeats))
-        starts, band, signature = failed[:, ~repeats[failed[0]]]
-        left = _stretches(bounds, starts, band=band, signature=signature)
-        described = pairs.select(["doc_id", "tile", "text_hash", "first_word", "source_id"])
-        return described.append_column("spans", found).append_column("runs", left)
+        starts, key = failed[:, ~repeats[failed[0]]]
+        left = _stretches(bounds, starts, key=key)
+        return _findings(pairs, bounds, repeats).append_column("runs", left)
 
-    def _compare(
-        self, passages: np.ndarray, source: np.ndarray, run: tuple, tile: tuple
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Which passages repeat the one of their source ``run`` whose min-hash lines up.
+    def unsettled(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
+        """Each tile's ``runs``, without the passages whose every word its ``spans`` cut already."""
+        bounds = np.arange(len(tiles) + 1) * (TILE + self.words)
+        starts, key = _starts(tiles["runs"], bounds, "key")
+        (found,) = _starts(tiles["spans"], bounds)
+        found = np.concatenate([[-self.words - 1], np.sort(found), [bounds[-1]]])
+        before = found[np.searchsorted(found, starts, "right") - 1]
+        left = found[np.searchsorted(found, starts)] - before > self.words
+        runs = _stretches(bounds, starts[left], key=key[left])
+        return tiles.select(["doc_id", "tile"]).append_column("runs", runs)
 
-        Each of the others gets its least token that this one lacks, or failing that its own hash.
+    def holdings(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
+        """A row per token, as ``key``, in or within ``slack`` of the passages of a tile's ``runs``.
+
+        ``size`` counts the distinct tokens of the passage that starts at its ``place``, and
+        ``least`` those of the smallest passage that reaches it.
         """
+        row, first, last = _fields(tiles["runs"], "first", "last")
+        tokens, bounds = self._tokens(tiles["text"], row, first - self.slack, last + self.slack)
+        owner, first, last = arrays.owners(bounds), bounds[row] + first, bounds[row] + last
+        low = np.maximum(first - self.slack, bounds[row])
+        high = np.minimum(last + self.width + self.slack, bounds[row + 1])
+        places = np.flatnonzero(_depths(low, high, len(tokens)))
+
+        # A passage has one distinct token less for each token that recurs inside it.
+        order = places[np.argsort(tokens[places], kind="stable")]
+        recurs = np.flatnonzero((np.diff(tokens[order]) == 0) & (np.diff(order) < self.width))
+        earliest = np.maximum(order[recurs + 1] - self.width + 1, 0)
+        sizes = self.width - _depths(earliest, order[recurs] + 1, len(tokens))
+        small = np.flatnonzero((_depths(first, last + 1, len(tokens)) > 0) & (sizes < self.width))
+        tile = bounds[owner[small]], bounds[owner[small] + 1] - 1
+        least = np.full(len(tokens), self.width)
+        for offset in range(-self.slack, self.width + self.slack):
+            np.minimum.at(least, (small + offset).clip(*tile), sizes[small])
+        return pa.record_batch(
+            {
+                "doc_id": tiles["doc_id"].take(owner[places]),
+                "tile": tiles["tile"].take(owner[places]),
+                "key": tokens[places].view(np.int64),
+                "place": (places - bounds[owner[places]]).astype(np.int16),
+                "size": sizes[places].astype(np.int16),
+                "least": least[places].astype(np.int16),
+            }
+        )
+
+    def probes(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
+        """Put each passage of ``runs`` under tokens of which whatever it repeats must have one.
+
+        ``known`` lists, by place, the holdings that an earlier document has too. A passage that has
+        n of these and must share m goes under the n - m + 1 with the fewest ``holders``. It can
+        repeat nothing if n is less than m, or if its first or last token is not among them.
+        """
+        bounds = np.arange(len(tiles) + 1) * MAX_TOKENS
+        row, place, key, holders, size, least = _fields(
+            tiles["known"], "place", "key", "holders", "size", "least"
+        )
+        places, starts = bounds[row] + place, np.unique(*_starts(tiles["runs"], bounds))
+        starts = starts[np.isin(starts, places) & np.isin(starts + self.width - 1, places)]
+        first, last = np.searchsorted(places, [starts, starts + self.width - 1])
+        needed = np.maximum(
+            -(-self.percent * size[first] // 100),
+            -(-self.percent * (size[first] + least[[first, last]].max(0)) // (100 + self.percent)),
+        )
+
+        by_rarity = np.lexsort((key, holders))
+        new, ranks = arrays.changes(key[by_rarity]), np.zeros(len(key), np.int32)
+        ranks[by_rarity] = new.cumsum() - 1
+        held = np.sort(ranks[np.minimum(first[:, None] + np.arange(self.width), last[:, None])])
+        distinct = np.diff(held, prepend=-1) > 0
+        spare = distinct.sum(1) - needed
+        passage, column = np.nonzero(distinct & (distinct.cumsum(1) <= spare[:, None] + 1))
+        starts, key = starts[passage], key[by_rarity[new]][held[passage, column]]
+        order = np.lexsort((starts, key))
+        runs = _stretches(bounds, starts[order], key=key[order])
+        return tiles.select(["doc_id", "tile"]).append_column("runs", runs)
+
+    def search(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
+        """Per pair, the ``spans`` of starts in ``runs`` that repeat any passage of the source."""
+        rows = np.arange(len(pairs))
+        tokens, bounds = self._tokens(pairs["text"], *_fields(pairs["runs"], "first", "last"))
+        others, other_bounds = self._tokens(
+            pairs["source_text"], rows, np.zeros_like(rows), np.full_like(rows, TILE)
+        )
+        starts, owner = np.unique(*_starts(pairs["runs"], bounds)), arrays.owners(bounds)
+
+        # The source must have a passage's last token, and its first near the start of the repeat.
+        keys = extend(arrays.owners(other_bounds).astype(np.uint64), others)
+        order = np.argsort(keys)
+        for end in (self.width - 1, 0):
+            wanted = extend(owner[starts].astype(np.uint64), tokens[starts + end])
+            low, high = (np.searchsorted(keys, wanted, side, order) for side in ("left", "right"))
+            starts, low, high = (values[low < high] for values in (starts, low, high))
+        counts, repeats = high - low, np.zeros(len(tokens), bool)
+        passages = sliding_window_view(tokens, self.width)
+        cuts = np.flatnonzero(np.diff(counts.cumsum() // _PAIRS_AT_ONCE)) + 1
+        for part in np.split(np.arange(len(starts)), cuts):
+            own = starts[part].repeat(counts[part])
+            places = order[arrays.ranges(low[part], counts[part])]
+            for shift in sorted(range(-self.slack, self.slack + 1), key=abs):
+                own, places = own[~repeats[own]], places[~repeats[own]]
+                tile = other_bounds[owner[own]], other_bounds[owner[own] + 1] - 1
+                theirs = (places + shift).clip(tile[0], tile[1] - self.width + 1)
+                repeats[own[self._repeating(passages[own], others, theirs, tile)]] = True
+        return _findings(pairs, bounds, repeats)
+
+    def _compare(
+        self, passages: np.ndarray, source: np.ndarray, run: tuple, tile: tuple
+    ) -> np.ndarray:
+        """Which passages repeat the one of their source ``run`` whose min-hash lines up."""
         candidates = sliding_window_view(source, self.width)
         firsts, of_run = np.unique(run[0], return_inverse=True)
         starts = (run[0] + candidates[firsts].argmin(1)[of_run] - passages.argmin(1)).clip(*run)
-        repeat, lacking = (passages == candidates[starts]).all(1), np.zeros(len(starts), np.uint64)
+        return self._repeating(passages, source, starts, tile)
+
+    def _repeating(
+        self, passages: np.ndarray, source: np.ndarray, starts: np.ndarray, tile: tuple
+    ) -> np.ndarray:
+        """Which passages repeat the one at their place in ``starts`` of the source."""
+        candidates = sliding_window_view(source, self.width)
+        repeat = (passages == candidates[starts]).all(1)
         rows = np.flatnonzero(~repeat)
-        passages, starts = passages[rows], starts[rows]
+        for end in (self.width - 1, 0):
+            near = starts[rows, None] + np.arange(end - self.slack, end + self.slack + 1)
+            near = near.clip(tile[0][rows, None], tile[1][rows, None])
+            rows = rows[(source[near] == passages[rows, end, None]).any(1)]
 
         # The lowest bit tells the two sides apart, so a shared token sorts next to its twin.
-        tagged = np.hstack([candidates[starts] & ~_OWN, passages | _OWN])
+        tagged = np.hstack([candidates[starts[rows]] & ~_OWN, passages[rows] | _OWN])
         tagged.sort()
         steps = tagged ^ np.roll(tagged, 1, axis=1)
         steps[:, 0] = ~_OWN
-        new = steps > _OWN
-        similar = 100 * (steps == _OWN).sum(1) >= self.percent * new.sum(1)
-        alone = new & (tagged.astype(np.uint8) & 1).view(bool)
-        lacking[rows] = tagged[np.arange(len(rows)), alone.argmax(1)]
-        if len(covered := np.flatnonzero(~alone.any(1))):
-            lacking[rows[covered]] = reduce(extend, passages[covered].T)
-
-        close = np.flatnonzero(similar)
-        for end in (0, self.width - 1):
-            near = starts[close, None] + np.arange(end - self.slack, end + self.slack + 1)
-            near = near.clip(tile[0][rows[close], None], tile[1][rows[close], None])
-            close = close[(source[near] == passages[close, end, None]).any(1)]
-        repeat[rows[close]] = True
-        return repeat, lacking
+        repeat[rows] = 100 * (steps == _OWN).sum(1) >= self.percent * (steps > _OWN).sum(1)
+        return repeat
 
     def _tokens(
         self, texts: pa.Array, rows: np.ndarray, first: np.ndarray, last: np.ndarray
@@ -167,11 +265,8 @@ class PassageRule:
         """Tokens and their bounds, of which only the passages ``first`` to ``last`` are hashed."""
         words = Words(texts)
         starts, ends = (at.clip(0, words.counts[rows]) for at in (first, last + self.words))
-        opened, closed = (
-            np.bincount(words.bounds[rows] + at, minlength=len(words.starts) + 1)
-            for at in (starts, ends)
-        )
-        needed = np.flatnonzero((opened - closed).cumsum())
+        origin = words.bounds[rows]
+        needed = np.flatnonzero(_depths(origin + starts, origin + ends, len(words.starts)))
         hashes = np.zeros(len(words.starts), np.uint64)
         hashes[needed] = words.hashes(needed)
         return shingles(hashes, words.bounds, self.shingle_words)
@@ -180,6 +275,31 @@ class PassageRule:
         return range(band * self.hashes_per_band, (band + 1) * self.hashes_per_band)
 
 
+def _depths(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """In how many of the ranges, whose ``ends`` are exclusive, each of ``length`` places lies."""
+    opened, closed = (np.bincount(at, minlength=length + 1) for at in (starts, ends))
+    return (opened - closed).cumsum()[:-1]
+
+
+def _fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
+    """For a column of lists of structs, the row of each struct and then the named fields."""
+    flat, lengths = pc.list_flatten(lists), pc.list_value_length(lists).to_numpy()
+    rows = arrays.owners(arrays.bounds_of(lengths))
+    return [rows, *(flat.field(name).to_numpy().astype(np.int64) for name in names)]
+
+
+def _starts(stretches: pa.Array, bounds: np.ndarray, *labels: str) -> list[np.ndarray]:
+    """Every start in the stretches, and then its labels: the reverse of ``_stretches``."""
+    row, first, last, *values = _fields(stretches, "first", "last", *labels)
+    lengths = last - first + 1
+    return [arrays.ranges(bounds[row] + first, lengths), *(own.repeat(lengths) for own in values)]
+
+
+def _findings(pairs: pa.RecordBatch, bounds: np.ndarray, repeats: np.ndarray) -> pa.RecordBatch:
+    described = pairs.select(["doc_id", "tile", "text_hash", "first_word", "source_id"])
+    return described.append_column("spans", _stretches(bounds, np.flatnonzero(repeats)))
+
+
 def _stretches(bounds: np.ndarray, starts: np.ndarray, **labels: np.ndarray) -> pa.Array:
     """Per tile, the ``first`` and ``last`` of consecutive ``starts`` that have equal labels."""
     tile = np.searchsorted(bounds, starts, "right") - 1

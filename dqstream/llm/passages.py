@@ -4,12 +4,15 @@
 2. A run is joined to the first run of the corpus with its signature. That is linear in the number
    of documents that share a passage.
 3. Each passage of the run is verified against the one it lines up with there.
-4. The first run may share only a fragment, and hide later passages from each other. So those that
-   failed extend their signature by the min-hash of what it lacks, and go back to step 2, until each
-   is matched or alone. Equal passages always go the same way, so no verbatim repeat is lost.
+4. The first run may hold only a fragment or a variant, and hide later passages from each other. So
+   where a passage failed, the shingles of all runs with its signature are indexed, matched or not.
+   It is looked up under so many of its rarest shingles that whatever it repeats must have one, and
+   is held against their earlier holders until it is cut or none is left.
+
+So a passage is cut if it repeats any earlier one with which it shares a signature.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -23,7 +26,16 @@ from dqstream.llm.words import Words
 from dqstream.operators.skew import as_lookup
 
 _SPAN_FIELDS = ("start", "end", "source_id")
+_TILE = ["doc_id", "tile"]
 _SOURCE = ["source_id", "source_tile"]
+_SOURCE_KEY = "xxhash64(source_id, source_tile)"
+_RUNS = "runs array<struct<first: bigint, last: bigint, key: bigint>>"
+_FINDINGS = (
+    "doc_id bigint, tile bigint, text_hash bigint, first_word bigint, source_id bigint, "
+    "spans array<struct<first: bigint, last: bigint>>"
+)
+# A shingle's holders are searched in turns, each about so many times as large as the one before.
+_TURN_GROWTH = 16
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -54,18 +66,12 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     """The word ranges ``start`` to ``end`` that repeat the document ``source_id``; they overlap."""
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     pairs = outliving_its_steps(docs.sparkSession, lambda: _candidate_pairs(texts, rule))
-    tiles, findings = checkpointed(_tiles(texts, pairs, rule)), []
-    # The passages under one signature have one more token in common with every pass.
-    while True:
-        findings.append(checkpointed(_verified(pairs, tiles, rule)))
-        failed = findings[-1].selectExpr("doc_id", "tile", "inline(runs)")
-        pairs = checkpointed(_by_tile_pair(_with_sources(failed)))
-        if pairs.isEmpty():
-            break
-        tiles = checkpointed(_having(tiles, pairs, "doc_id", "tile"))
+    tiles = checkpointed(_tiles(texts, pairs, rule))
+    later = pairs.where("source_id < doc_id").withColumn("source_key", F.expr(_SOURCE_KEY))
+    verified = checkpointed(_compared(later, tiles, rule.verify, f"{_FINDINGS}, {_RUNS}"))
+    findings = [verified.drop("runs"), *_hidden_repeats(verified, pairs, tiles, rule)]
     return (
         reduce(DataFrame.union, findings)
-        .where("source_id < doc_id")
         .selectExpr("*", "inline(spans)")
         .selectExpr(
             *DOCUMENT_KEY,
@@ -153,29 +159,119 @@ def _tiles(texts: DataFrame, pairs: DataFrame, rule: PassageRule) -> DataFrame:
     return _having(texts, pairs, "doc_id").mapInArrow(cut, layout).distinct()
 
 
-def _verified(pairs: DataFrame, tiles: DataFrame, rule: PassageRule) -> DataFrame:
-    """``PassageRule.verify`` on all pairs, with the texts of their two tiles."""
+def _mapped(rows: DataFrame, work: Callable, layout: str, *columns: str, **limits) -> DataFrame:
+    """``work`` on all rows, in slices whose ``columns`` keep to the limits."""
+    return rows.mapInArrow(lambda batches: map(work, slices(batches, *columns, **limits)), layout)
+
+
+def _compared(pairs: DataFrame, tiles: DataFrame, compare: Callable, layout: str) -> DataFrame:
+    """``compare`` on all pairs, with the texts of their two tiles."""
+    sources = tiles.select(*_TILE, "text").toDF(*_SOURCE, "source_text")
+    with_texts = pairs.join(_having(sources, pairs, *_SOURCE), _SOURCE).join(
+        _having(tiles, pairs, *_TILE), _TILE
+    )
+    return _mapped(with_texts, compare, layout, "text", "source_text", size=2**19)
+
+
+def _hidden_repeats(
+    verified: DataFrame, pairs: DataFrame, tiles: DataFrame, rule: PassageRule
+) -> Iterator[DataFrame]:
+    """The findings for passages that failed against the first run with their signature.
+
+    A passage that is cut takes no further turn, so a large family of near copies is not compared
+    pair by pair. One that is not cut meets every holder.
+    """
+    failed = _unsettled(verified, rule)
+    if failed.isEmpty():
+        return
+    holdings = checkpointed(_holdings(_bucket_mates(failed, pairs), tiles, rule))
+    shared = checkpointed(_shared_tokens(holdings))
+    left = _probes(failed, holdings, shared, rule)
+    if left.isEmpty():
+        return
+    probed = checkpointed(_having(shared, left.selectExpr("inline(runs)"), "key"))
+    holders = checkpointed(_in_turns(holdings.join(as_lookup(probed), "key")))
+    tiles = checkpointed(_having(tiles, holders, *_TILE))
+    for (turn,) in sorted(holders.select("turn").distinct().collect()):
+        sources = holders.where(holders.turn == turn).select("key", *_TILE).toDF("key", *_SOURCE)
+        candidates = checkpointed(
+            left.selectExpr(*_TILE, "inline(runs)")
+            .join(sources, "key")
+            .where("source_id < doc_id")
+            .groupBy(*_TILE, *_SOURCE)
+            .agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+        )
+        if not candidates.isEmpty():
+            searched = _compared(candidates, tiles, rule.search, _FINDINGS)
+            found = checkpointed(searched.where("size(spans) > 0"))
+            yield found
+            left = _unsettled(left.unionByName(found, allowMissingColumns=True), rule)
+            if left.isEmpty():
+                return
+
+
+def _unsettled(findings: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per tile, what is left of all its ``runs`` beside all its ``spans``."""
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("runs", "spans"))
+    by_tile = findings.groupBy(*_TILE).agg(*lists).where("size(runs) > 0")
+    return _with_new_runs(by_tile, rule.unsettled, "runs", "spans", size=2**12)
+
+
+def _bucket_mates(failed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per tile, the ``runs`` that share a signature with a failed one, be they matched or not."""
+    runs = pairs.selectExpr("*", "explode(runs) AS run").selectExpr(
+        *_TILE,
+        f"run DIV {TILE**3} % {TILE} AS first",
+        f"run DIV {TILE**2} % {TILE} AS last",
+        f"{_SOURCE_KEY} ^ (run DIV {TILE**4} * {TILE} + run DIV {TILE} % {TILE}) AS key",
+    )
+    mates = _having(runs, failed.selectExpr("inline(runs)"), "key")
+    return mates.groupBy(*_TILE).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(rule.verify, slices(batches, "text", "source_text", size=2**19))
+def _holdings(runs: DataFrame, tiles: DataFrame, rule: PassageRule) -> DataFrame:
+    layout = "doc_id bigint, tile bigint, key bigint, place smallint, size smallint, least smallint"
+    return _mapped(runs.join(tiles, _TILE), rule.holdings, layout, "text", size=2**19)
 
-    sources = tiles.select("doc_id", "tile", "text").toDF(*_SOURCE, "source_text")
-    itself = F.expr("doc_id = source_id AND tile = source_tile")
+
+def _shared_tokens(holdings: DataFrame) -> DataFrame:
+    """The tokens that several documents hold, each with the first of them."""
     return (
-        pairs.where(~itself)
-        .join(_having(sources, pairs, *_SOURCE), _SOURCE)
-        .unionByName(pairs.where(itself), allowMissingColumns=True)
-        .join(tiles, ["doc_id", "tile"])
-        .withColumn("source_text", F.coalesce("source_text", "text"))
-        .mapInArrow(
-            verify,
-            "doc_id bigint, tile bigint, text_hash bigint, first_word bigint, source_id bigint, "
-            "spans array<struct<first: bigint, last: bigint>>, "
-            "runs array<struct<first: bigint, last: bigint, band: bigint, signature: bigint>>",
+        holdings.groupBy("key")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+            F.count("*").alias("holders"),
+            F.min("least").alias("least"),
         )
+        .where("first_id < last_id")
+        .drop("last_id")
     )
 
 
+def _probes(
+    failed: DataFrame, holdings: DataFrame, shared: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Per tile, the ``runs`` of failed passages under the tokens to look them up by."""
+    index = _having(holdings.drop("least"), failed, *_TILE).join(as_lookup(shared), "key")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "key", "holders", "size", "least")))
+    known = index.where("first_id < doc_id").groupBy(*_TILE).agg(in_order.alias("known"))
+    return _with_new_runs(failed.join(known, _TILE), rule.probes, "runs", "known", size=2**15)
+
+
+def _with_new_runs(tiles: DataFrame, work: Callable, *columns: str, size: int) -> DataFrame:
+    """The tiles for which ``work`` gives any ``runs``."""
+    rows = _mapped(tiles, work, f"doc_id bigint, tile bigint, {_RUNS}", *columns, size=size)
+    return checkpointed(rows.where("size(runs) > 0"))
+
+
+def _in_turns(index: DataFrame) -> DataFrame:
+    """The tiles that hold each token, and their ``turn``. Its first document has the first."""
+    position = f"pmod(xxhash64(doc_id, tile), {TILE_NAMES}) / {TILE_NAMES} * holders"
+    turn = f"if(doc_id = first_id, 0, floor(log({_TURN_GROWTH}, greatest({position}, 1))))"
+    return index.selectExpr("key", *_TILE, f"{turn} AS turn").distinct()
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_type = pa.list_(pa.struct([(name, pa.int64()) for name in _SPAN_FIELDS]))
     for batch in slices(batches, "text"):

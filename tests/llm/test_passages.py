@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dqstream.llm.compact_windows import TokenLists, rehash
 from dqstream.llm.passage_rule import PassageRule
 from dqstream.llm.passages import remove_repeated_passages
+from dqstream.llm.words import Words, shingles
 from tests.llm.corpora import documents, odd_rows, prose, shingle_set, words_of
 from tests.support import in_order, records, stored, tuples
 
@@ -31,6 +33,32 @@ def verbatim_repeats(texts: list[list[str]], length: int) -> list[set[int]]:
     return repeats
 
 
+def near_repeats(texts: list[list[str]], rule: PassageRule, banded: bool) -> list[set[int]]:
+    """Every passage against every earlier one; if ``banded``, those that share a signature."""
+    earlier, repeats = [], []
+    for text in texts:
+        words = Words(pa.array([" ".join(text)]))
+        tokens, _ = shingles(words.hashes(), words.bounds, rule.shingle_words)
+        hashed = np.array([rehash(tokens, n) for n in range(rule.bands * rule.hashes_per_band)])
+        tokens, own, places = tokens.tolist(), [], set()
+        for at in range(len(text) - rule.words + 1):
+            end, mine = at + rule.width - 1, set(tokens[at : at + rule.width])
+            least = hashed[:, at : end + 1].min(1).reshape(rule.bands, -1)
+            signatures = set(enumerate(map(tuple, least.tolist())))
+            if any(
+                100 * len(mine & theirs) >= rule.percent * len(mine | theirs)
+                for theirs, signed, head, tail in earlier
+                if tokens[at] in head and tokens[end] in tail
+                if signatures & signed or not banded
+            ):
+                places.update(range(at, at + rule.words))
+            ends = (set(tokens[max(n - rule.slack, 0) : n + rule.slack + 1]) for n in (at, end))
+            own.append((mine, signatures, *ends))
+        earlier += own
+        repeats.append(places)
+    return repeats
+
+
 def test_compact_windows_give_every_long_subsequence_its_min_hash():
     tokens = np.random.default_rng(0).integers(0, 2**64, 40, np.uint64)[np.arange(150) ** 2 % 37]
     lists, hashed = TokenLists(tokens, np.array([0, 90, 98, 150]), 8), rehash(tokens, 3)
@@ -90,6 +118,38 @@ def test_earlier_fragments_hide_few_near_repeats(spark):
     assert removed[400:].count(50) >= 95
 
 
+def test_an_earlier_filling_of_a_template_hides_no_near_repeat(spark):
+    rng, texts = random.Random(8), []
+    for _ in range(200):
+        form = prose(rng, 50)
+        for one, other in (("a1", "b1"), ("a2", "b2"), ("a2", "b3")):
+            texts.append([*form[:15], one, *form[16:35], other, *form[36:]])
+    expected = near_repeats(texts, PassageRule(), banded=True)
+    removed = list(map(removed_places, cut(spark, texts)))
+    assert sum(map(bool, expected)) >= 195
+    assert sum(not own <= found for own, found in zip(expected, removed)) == 0
+    assert not any(removed[0::3] + removed[1::3])
+
+
+@pytest.mark.parametrize(
+    ("rule", "vocabulary"),
+    [(PassageRule(), 50_000), (PassageRule(words=14, shingle_words=2, percent=70), 5)],
+)
+def test_families_of_edited_copies_against_a_search_of_all_pairs(spark, rule, vocabulary):
+    rng, texts = random.Random(9), []
+    originals = [prose(rng, rule.words + 25, vocabulary), prose(rng, rule.words // 2 - 3) * 3]
+    for _ in range(120):
+        texts.append(list(rng.choice(originals)))
+        for _ in range(rng.randrange(1, 5)):
+            at = rng.randrange(len(texts[-1]))
+            texts[-1][at : at + rng.randrange(2)] = prose(rng, rng.randrange(3), 2)
+    least, most = (near_repeats(texts, rule, banded) for banded in (True, False))
+    removed = list(map(removed_places, cut(spark, texts, rule)))
+    assert any(least)
+    assert sum(len(own - found) for own, found in zip(least, removed)) == 0
+    assert sum(len(found - own) for own, found in zip(most, removed)) == 0
+
+
 def test_what_is_cut_lies_between_the_verbatim_and_all_similar_windows(spark):
     rng, rule = random.Random(3), PassageRule(words=12, shingle_words=2, percent=60)
     phrases = [prose(rng, rng.randrange(1, 9), 40) for _ in range(9)]
