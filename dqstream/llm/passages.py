@@ -43,7 +43,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     ``spans`` lists what was cut, in words from 0 with ``end`` exclusive. A span's ``source_id`` is
     the earliest document found to share some of it. ``n_words`` counts the words before the cut and
-    ``removed_words`` those that went. Texts are searched whole, however long.
+    ``removed_words`` those that went. Texts are searched whole, however long. A passage that is
+    cut is still a source for later ones.
 
     A text shorter than a passage, an empty or null one, and a row with a null id come back
     unchanged. Repeats within a document stay, and so do repeats among rows that share an id.

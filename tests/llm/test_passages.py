@@ -131,6 +131,20 @@ def test_an_earlier_filling_of_a_template_hides_no_near_repeat(spark):
     assert not any(removed[0::3] + removed[1::3])
 
 
+def test_a_passage_that_is_cut_is_still_a_source(spark, nothing_fits_a_broadcast):
+    rng, texts = random.Random(10), []
+    for _ in range(200):
+        plain = prose(rng, 50)
+        texts += [[*plain[:15], "one", *plain[16:]], plain, [*plain[:35], "other", *plain[36:]]]
+    expected = near_repeats(texts, PassageRule(), banded=True)
+    result = cut(spark, texts)
+    assert sum(map(bool, expected[2::3])) >= 195
+    assert sum(not own <= removed_places(row) for own, row in zip(expected, result)) == 0
+    assert not any(row["spans"] for row in result[::3])
+    for row in result[2::3]:
+        assert all(span["source_id"] == row["doc_id"] - 1 for span in row["spans"])
+
+
 @pytest.mark.parametrize(
     ("rule", "vocabulary"),
     [(PassageRule(), 50_000), (PassageRule(words=14, shingle_words=2, percent=70), 5)],
