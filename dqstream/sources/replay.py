@@ -31,6 +31,11 @@ def even_cuts(feed: DataFrame, parts: int) -> list[int]:
     return sorted({min(cut, last - 1) for cut in cuts or ()})
 
 
+def first_batch_cut(feed: DataFrame) -> int:
+    """The cut that makes the earliest batch a piece of its own."""
+    return feed.agg(F.min("batch_id")).first()[0] or 0
+
+
 def halfway_cut(feed: DataFrame) -> int:
     """The cut that puts the earlier half of the batches, and an odd one, into the first piece."""
     batches = feed.select("batch_id").distinct()

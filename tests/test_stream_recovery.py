@@ -2,6 +2,7 @@
 
 import pytest
 
+from dqstream.plans.streams.queries import stream_restart_after_crash
 from dqstream.schemas import BRONZE
 from dqstream.sinks.tables import FoldedLog, SnapshotTable
 from dqstream.sources.feeds import folder_stream
@@ -93,6 +94,21 @@ def test_expired_ids_are_forgotten(recovered, name):
     assert set(tuples(recovered(name).recent_ids.read(), "batch_id")) == {(10,), (11,)}
 
 
+def test_the_crash_drill_repeats_a_single_batch(spark, odd_dir, monkeypatch):
+    taken, process = [], ValidationJob.process
+
+    def record(job, batch):
+        taken.append((batch.first_batch_id, batch.last_batch_id))
+        process(job, batch)
+
+    monkeypatch.setattr(ValidationJob, "process", record)
+    counts = stream_restart_after_crash(spark, odd_dir)
+    expected = expected_table(odd_dir, "stream_restart_after_crash")
+    assert_same_rows(counts, expected)
+    first = min(expected["batch_id"].to_pylist())
+    assert [span for span in taken if taken.count(span) > 1] == [(first, first)] * 3
+
+
 def test_a_restarted_landing_adds_no_message_twice(spark, odd_dir, folder):
     replay = replay_of(spark, odd_dir)
     for deliveries in (1, None, None):
