@@ -1,6 +1,7 @@
 """Expressions that read, inspect and write JSON payloads without leaving the JVM."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,12 +21,15 @@ _QUOTED_TOKEN = r"""(?s)(["'])((?:(?!\1)[^\\]|\\.)*+\1?)"""
 
 _PLAIN_CHARACTER = r'[^"\\\x00-\x1f]'
 _ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
-_FILLED_STRING = rf'"(?![ "]|\\u0020){_PLAIN_CHARACTER}*+(?:{_ESCAPE}{_PLAIN_CHARACTER}*+)*+"'
+# Java looks listed characters up in one table, but tests ranges one after the other.
+_PLAIN_ASCII = re.escape("".join(c for c in map(chr, range(0x20, 0x7F)) if c not in '"\\'))
+_ASCII_RUN = f"(?>[{_PLAIN_ASCII}]*)"
+_OTHER_CHARACTER = rf"(?:{_ESCAPE}|[^\x00-\x7e])"
+_STRING = f'"{_ASCII_RUN}(?>"|(?:{_OTHER_CHARACTER}{_ASCII_RUN})++")'
+_FILLED_STRING = rf'(?!"(?:[ "]|\\u0020)){_STRING}'
 _PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
-_USUAL_MEMBERS = ", ?".join(
-    f'"{name}": ?{_FILLED_STRING if kind == "string" else _PLAIN_NUMBER}'
-    for name, kind in TRANSACTION.items()
-)
+# The numbers that a cast and the JSON parser are sure to read alike.
+_SHORT_NUMBER = r"(?:0|-?[1-9][0-9]{0,14}+)(?:\.[0-9]{1,20}+)?"
 
 # Spark's JSON parser rounds numbers to doubles and refuses those of over 1,000 digits, as well as
 # keys of over 50,000 characters. Only a payload of at least this length can hold either.
@@ -42,7 +46,33 @@ def has_usual_layout(text: Column) -> Column:
 
     Most payloads do, and this one match spares them the costlier inspections below.
     """
-    return text.rlike(rf"\A\{{{_USUAL_MEMBERS}\}}\z")
+    forms = {"string": _FILLED_STRING, "double": _PLAIN_NUMBER}
+    members = _members({name: forms[kind] for name, kind in TRANSACTION.items()})
+    return text.rlike(rf"\A\{{{members}\}}\z")
+
+
+def plain_fields(text: Column, fields: Columns) -> Column:
+    """The struct of ``fields``, cut out by one match; null unless the payload is plain enough.
+
+    It must have just the expected keys, in order and with values of the right type. The strings
+    among ``fields`` must be ASCII without escapes, so that a quote can separate them.
+    """
+    taken = {"string": f'"({_ASCII_RUN})"', "double": f"({_SHORT_NUMBER})"}
+    passed = {"string": _STRING, "double": _PLAIN_NUMBER}
+    forms = {key: (taken if key in fields else passed)[kind] for key, kind in TRANSACTION.items()}
+    groups = ["{", *(name for name in TRANSACTION if name in fields)]
+    listing = '"'.join(f"${number + 1}" for number in range(len(groups)))
+    listed = F.regexp_replace(text, rf"(?s)\A(?:(\{{){_members(forms)}\}}\z|.*)", listing)
+
+    def typed(cut: Column) -> Column:
+        values = (cut[groups.index(name)].cast(kind).alias(name) for name, kind in fields.items())
+        return F.when(cut[0] == "{", F.struct(*values))
+
+    return given(F.split(listed, '"'), typed)
+
+
+def _members(forms: Mapping[str, str]) -> str:
+    return ", ?".join(f'"{name}": ?{form}' for name, form in forms.items())
 
 
 def read_fields(text: Column, fields: Columns) -> Column:
@@ -154,6 +184,19 @@ def object_keys(fenced: Column, text: Column) -> Column:
     return F.when(alone, F.array_distinct(keys.otherwise(F.map_keys(members))))
 
 
+def distinct_keys(text: Column) -> Column:
+    """The distinct keys of a text; null unless it is exactly one object.
+
+    One match proves that of a short object of scalar values, which spares it ``read_fenced``.
+    """
+    gap = r"[ \t\r\n]*+"
+    member = f"{gap}{_STRING}{gap}:{gap}(?>{_STRING}|{_PLAIN_NUMBER}|null|true|false){gap}"
+    flat = text.rlike(rf"\A{gap}\{{{member}(?:,{member})*+\}}{gap}\z")
+    short = F.octet_length(text) < LONG_PAYLOAD
+    fenced_keys = given(read_fenced(text), lambda fenced: object_keys(fenced, text))
+    return F.when(short & flat, F.array_distinct(F.json_object_keys(text))).otherwise(fenced_keys)
+
+
 def expected_keys() -> Column:
     """The keys of a sound payload."""
     return F.split(F.lit(",".join(TRANSACTION)), ",")
@@ -191,6 +234,14 @@ def evaluated_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once and only for the rows that get this far.
+
+    A helper column would do the same at the price of one more copy of every row.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def to_payload(*fields: Column | str) -> Column:
     """Write fields as a JSON object. Nulls are kept: a missing value is not a missing key."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -1,39 +1,32 @@
 """Turning the payload text ``raw_json`` into columns."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqstream.functions import payload
-from dqstream.schemas import TRANSACTION
+from dqstream.schemas import TRANSACTION, Columns
 
 # How Spark writes a number that it may have changed, or a value that may hold one, as text. The
 # test of the first character spares most texts the pattern.
-_NUMBER_STARTS = tuple(map(ord, '-0123456789"[{'))
-_HAS_NUMBER = r"""RLIKE r'\A(?:-?[0-9]++\.[0-9]|0\z|"(?:NaN|-?Infinity)"\z|[\[{])'"""
+_NUMBER_STARTS = '-0123456789"[{'
+_HAS_NUMBER = r'\A(?:-?[0-9]++\.[0-9]|0\z|"(?:NaN|-?Infinity)"\z|[\[{])'
 
 
 def with_payload_keys(messages: DataFrame) -> DataFrame:
     """Add ``usual_layout`` and ``payload_keys``, which is null for a malformed payload."""
     text, usual = F.col("raw_json"), F.col("usual_layout")
-    keys = F.when(usual, payload.expected_keys()).otherwise(
-        payload.object_keys(F.col("_fenced"), text)
-    )
-    return (
-        messages.withColumn("usual_layout", payload.has_usual_layout(text))
-        .withColumn("_fenced", F.when(~usual, payload.read_fenced(text)))
-        .withColumn("payload_keys", keys)
-        .drop("_fenced")
-    )
+    keys = F.when(usual, payload.expected_keys()).otherwise(payload.distinct_keys(text))
+    inspected = messages.withColumn("usual_layout", payload.has_usual_layout(text))
+    return inspected.withColumn("payload_keys", keys)
 
 
 def with_schema_error(messages: DataFrame) -> DataFrame:
     """Add ``schema_error``: null if the payload is one JSON object with just the expected keys."""
-    error = F.when(F.expr("usual_layout IS NOT TRUE"), payload.schema_error(F.col("payload_keys")))
-    return with_payload_keys(messages).select(
-        *messages.columns, payload.evaluated_once(error.alias("schema_error"))
-    )
+    error = _schema_error(F.col("raw_json")).alias("schema_error")
+    return messages.select(*messages.columns, payload.evaluated_once(error))
 
 
 def parse_payloads(messages: DataFrame, fields: Iterable[str] = TRANSACTION) -> DataFrame:
@@ -42,32 +35,64 @@ def parse_payloads(messages: DataFrame, fields: Iterable[str] = TRANSACTION) ->
     A payload that is no JSON object gives only nulls. An amount that is no number is null, and the
     other fields stay.
 
-    Spark's own reading does for nearly all payloads. It is not trusted where it reports an error
-    that may be no error of syntax, or gives what may be a number that it has rounded. Those few
-    payloads are read again exactly.
+    Most payloads are so plain that their fields are cut out of the text. Spark's own reading does
+    for nearly all others. It is not trusted where it reports an error that may be no error of
+    syntax, or gives what may be a number that it has rounded. Those few are read again exactly.
     """
-    types = {name: TRANSACTION[name] for name in fields}
-    text, mark = F.col("raw_json"), F.col("_mark")
-    failed = f"_typed.{payload.UNREAD} IS NOT NULL"
-    doubts = [f"{failed} AND octet_length(raw_json) >= {payload.LONG_PAYLOAD}"]
-    for name, kind in types.items():
-        read = f"_typed.{name}"
-        if kind == "string":
-            doubts.append(f"ascii({read}) IN {_NUMBER_STARTS} AND {read} {_HAS_NUMBER}")
-        else:
-            doubts += [failed, f"abs({read}) = double('Infinity')"]
-    parsed = (
-        messages.withColumn("_typed", payload.read_fields(text, types))
-        .withColumn("_mark", F.when(F.expr(" OR ".join(doubts)), payload.secret_word(text)))
-        .withColumn("_exact", F.when(mark.isNotNull(), payload.read_exactly(text, mark, types)))
-    )
-
-    def value(name: str) -> Column:
-        exact = payload.exact_text if types[name] == "string" else payload.exact_number
-        return (
-            F.when(mark.isNull(), F.expr(f"if({failed}, NULL, _typed.{name})"))
-            .when(F.isnull(f"_exact.{payload.UNREAD}"), exact(F.col(f"_exact.{name}"), mark))
-            .alias(name)
+    types, text = {name: TRANSACTION[name] for name in fields}, F.col("raw_json")
+    values = F.coalesce(payload.plain_fields(text, types), _parsed_fields(text, types))
+    # As in ``evaluated_once``, the generator keeps the parse from being copied into filters.
+    return messages.select(*messages.columns, F.inline(F.array(values)))
+
+
+def parse_with_schema_error(messages: DataFrame) -> DataFrame:
+    """``with_schema_error`` and ``parse_payloads`` in one pass over the payloads.
+
+    The match that cuts out a plain payload's fields also shows that its keys are right.
+    """
+    text = F.col("raw_json")
+
+    def completed(plain: Column) -> Column:
+        return F.struct(
+            F.when(F.isnull(plain), _schema_error(text)).alias("schema_error"),
+            F.coalesce(plain, _parsed_fields(text, TRANSACTION)).alias("_fields"),
         )
 
-    return parsed.select(*messages.columns, payload.evaluated_once(*map(value, types)))
+    both = payload.given(payload.plain_fields(text, TRANSACTION), completed)
+    read = messages.select(*messages.columns, F.inline(F.array(both)))
+    return read.select("*", "_fields.*").drop("_fields")
+
+
+def _schema_error(text: Column) -> Column:
+    described = payload.given(payload.distinct_keys(text), payload.schema_error)
+    return F.when(payload.has_usual_layout(text), None).otherwise(described)
+
+
+def _parsed_fields(text: Column, types: Columns) -> Column:
+    def checked(read: Column) -> Column:
+        failed = F.isnotnull(read[payload.UNREAD])
+        doubt = failed & (F.octet_length(text) >= payload.LONG_PAYLOAD)
+        for name, kind in types.items():
+            value = read[name]
+            if kind == "string":
+                may_be_number = F.lit(_NUMBER_STARTS).contains(value.substr(1, 1))
+                doubt |= may_be_number & value.rlike(_HAS_NUMBER)
+            else:
+                doubt |= failed | (F.abs(value) == math.inf)
+        trusted = F.when(~failed, read.dropFields(payload.UNREAD))
+        return F.when(doubt, _exact_fields(text, types)).otherwise(trusted)
+
+    return payload.given(payload.read_fields(text, types), checked)
+
+
+def _exact_fields(text: Column, types: Columns) -> Column:
+    exact = {"string": payload.exact_text, "double": payload.exact_number}
+
+    def marked(mark: Column) -> Column:
+        def typed(read: Column) -> Column:
+            values = (exact[kind](read[name], mark).alias(name) for name, kind in types.items())
+            return F.when(F.isnull(read[payload.UNREAD]), F.struct(*values))
+
+        return payload.given(payload.read_exactly(text, mark, types), typed)
+
+    return payload.given(payload.secret_word(text), marked)

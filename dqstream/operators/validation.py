@@ -9,7 +9,7 @@ from dqstream.forest.detector import Detector
 from dqstream.functions.quality import quality_score, status_counts
 from dqstream.functions.times import iso_text
 from dqstream.operators.duplicates import flag_shared_ids
-from dqstream.operators.parsing import parse_payloads, with_schema_error
+from dqstream.operators.parsing import parse_payloads, parse_with_schema_error
 from dqstream.operators.rules import (
     FOREST_ANOMALY,
     TRANSACTION_RULES,
@@ -22,7 +22,7 @@ from dqstream.schemas import MESSAGE_KEY, METRIC_COUNTS, TRANSACTION
 
 def check_messages(messages: DataFrame, rules: RuleSet = TRANSACTION_RULES) -> DataFrame:
     """Parse messages and run the checks that need no other message. Works on streams too."""
-    return apply_field_rules(parse_payloads(with_schema_error(messages)), rules)
+    return apply_field_rules(parse_with_schema_error(messages), rules)
 
 
 def validate_messages(

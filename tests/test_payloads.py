@@ -5,8 +5,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from dqstream.functions.payload import transaction_payload
+from dqstream.functions.payload import read_fenced, read_fields, transaction_payload
 from dqstream.operators.parsing import parse_payloads, with_schema_error
 from dqstream.operators.profiling import field_completeness
 from dqstream.operators.validation import validate_messages
@@ -141,6 +142,26 @@ def test_any_choice_of_fields_agrees_with_a_plain_parser(spark, damaged_texts, f
     assert_same_tuples(actual, expected)
 
 
+def test_plain_payloads_are_read_without_the_json_parser(spark, monkeypatch):
+    def blind(_, fields):
+        return read_fields(F.lit("{}"), fields)
+
+    monkeypatch.setattr("dqstream.functions.payload.read_fields", blind)
+    texts = [CLEAN, json.dumps(SOUND, separators=(",", ":")), payload(amount=-5, status="")]
+    texts += [payload(amount=0.1 + 0.2, location="$1 [a-z]^&& {1.50}, ~")]
+    fields = naive.FIELDS[::-1]
+    actual = tuples(parse_payloads(messages(spark, texts), fields), *fields)
+    assert_same_tuples(actual, [naive.fields(text)[::-1] for text in texts])
+
+
+def test_flat_objects_get_their_schema_error_without_the_fenced_parse(spark, monkeypatch):
+    monkeypatch.setattr("dqstream.functions.payload.read_fenced", lambda _: read_fenced(F.lit("")))
+    texts = [payload("status"), payload(extra=True), payload(amount=None, location='é "a"')]
+    texts += [json.dumps(SOUND, indent=2, sort_keys=True), CLEAN[:-1] + ', "amount": 9}']
+    actual = tuples(with_schema_error(messages(spark, texts)), "raw_json", "schema_error")
+    assert_same_tuples(actual, [(text, naive.schema_error(text)) for text in texts])
+
+
 def test_written_payloads_read_back_unchanged(spark):
     changes = [
         dict.fromkeys(SOUND),
