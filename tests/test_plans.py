@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dqstream.operators.validation import validate_messages
 from dqstream.plans import catalog
+from dqstream.session import configured
 from dqstream.sources.tables import load_messages
 from tests.support import assert_same_rows, expected_table, physical_plan
 
@@ -109,6 +110,21 @@ def test_a_replayed_feed_always_crosses_a_trigger(spark, small_dir, monkeypatch,
     assert len(triggers) == 2
 
 
+@pytest.mark.parametrize(("chosen", "used"), [(None, "false"), ("true", "true")])
+def test_micro_batches_are_compressed_only_on_request(spark, odd_dir, monkeypatch, chosen, used):
+    key, seen = "spark.sql.inMemoryColumnarStorage.compressed", set()
+
+    def record(_, batch):
+        seen.add(batch.rows.sparkSession.conf.get(key))
+
+    monkeypatch.setattr("dqstream.streaming.event_time.LateMessageJob.process", record)
+    with configured(spark, {key: "true"}):
+        if chosen is None:
+            spark.conf.unset(key)
+        QUERIES["stream_late_messages"](spark, odd_dir)
+    assert seen == {used}
+
+
 @pytest.mark.parametrize(
     "name",
     [
