@@ -1,12 +1,12 @@
 """Stupid-backoff language-model scores (Brants et al., 2007), with counts over the whole corpus.
 
-For each order, the exploded n-grams are partitioned by hash. Every partition aggregates its part
-of the count table and joins it back to its n-grams, so no table is broadcast, pruned or gathered.
-The counts then return to their documents, where the scores of the words are summed.
+For each order, the n-grams are partitioned by hash into shards of bounded size. Every shard sums
+its part of the count table and looks its n-grams up there, so no table is broadcast, pruned or
+gathered. The counts then return to their documents, where the scores of the words are summed.
 
 One shuffled row per n-gram would be many times the size of the corpus. So documents are kept in
 blocks, a block sends each of its distinct n-grams once, which also tames the hot ones, and they
-cross the shuffle in arrays that are exploded on the other side.
+cross the shuffle in packed arrays, which a shard sorts and sums without making rows of them.
 """
 
 from collections.abc import Iterator
@@ -20,16 +20,13 @@ from pyspark.sql import functions as F
 from dqstream.llm import arrays
 from dqstream.llm.frames import checkpointed
 from dqstream.llm.words import Words, extend
-from dqstream.session import configured, shuffle_partitions
+from dqstream.session import shuffle_partitions
 
 _BLOCK_BYTES = 2**22
 _BLOCK_ROWS = 100_000
 _WORDS_PER_SHARD = 500_000
 _MAX_SHARDS = 200_000
 
-# Both sides of the join are partitioned by shard, which is one of its two keys.
-_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
-
 
 def backoff_scores(
     docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, penalty: float = 0.4
@@ -56,8 +53,7 @@ def backoff_scores(
         "coalesce(sum(n_words), 0)", "coalesce(sum(if(counted, n_words, 0)), 0)"
     ).first()
     shards = max(shuffle_partitions(spark), min(all_words // _WORDS_PER_SHARD + 1, _MAX_SHARDS))
-    with configured(spark, _JOIN_IN_PLACE):
-        answers = [checkpointed(_counts_elsewhere(blocks, n, shards)) for n in range(1, order + 1)]
+    answers = [checkpointed(_counts_elsewhere(blocks, n, shards)) for n in range(1, order + 1)]
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         own = _Block(block)
@@ -127,48 +123,49 @@ def _counts_elsewhere(blocks: DataFrame, n: int, shards: int) -> DataFrame:
                 {
                     "block": pa.array([asker] * len(starts), pa.int64()),
                     "shard": shard[starts],
-                    "ngrams": arrays.to_lists(ngrams[firsts].view(np.int64), bounds),
-                    "counts": arrays.to_lists(counts.astype(np.int32), bounds),
-                }
-            )
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, (batch.drop_null() for batch in batches)):
-            block, shard, places, counts = (column.to_numpy() for column in batch.columns)
-            starts = np.flatnonzero(arrays.changes(block, shard) | (np.diff(places, prepend=0) < 0))
-            steps = (np.diff(own, prepend=0) for own in np.split(places, starts[1:]))
-            yield pa.record_batch(
-                {
-                    "block": block[starts],
-                    "shard": shard[starts],
-                    "size": np.diff(starts, append=len(batch)),
-                    "steps": list(map(arrays.compress, steps)),
-                    "counts": list(map(arrays.compress, np.split(counts, starts[1:]))),
+                    "ngrams": arrays.to_binary(ngrams[firsts], bounds * 8),
+                    "counts": arrays.to_binary(counts.astype(np.int32), bounds * 4),
                 }
             )
 
-    exploded = (
+    return (
         blocks.drop("doc_ids")
-        .mapInArrow(deal, "block bigint, shard int, ngrams array<bigint>, counts array<int>")
+        .mapInArrow(deal, "block bigint, shard int, ngrams binary, counts binary")
         .repartitionById(shards, "shard")
-        .selectExpr("*", "posexplode(ngrams) AS (place, ngram)")
-        .selectExpr("ngram", "shard", "block", "place", "counts[place] AS own")
-    )
-    # A count that every scored block knows already needs no answer. Both sides of the join use all
-    # shuffled columns, which lets them share one shuffle.
-    count_table = (
-        exploded.groupBy("ngram", "shard")
-        .agg(F.sum("own").alias("total"), F.expr("min(nvl2(block, own, NULL)) AS least_known"))
-        .where("total > least_known")
-    )
-    return (
-        exploded.join(count_table.hint("shuffle_hash"), ["ngram", "shard"])
-        .selectExpr("block", "shard", "place", "total - own AS elsewhere")
-        .mapInArrow(pack, "block bigint, shard int, size bigint, steps binary, counts binary")
+        .groupBy("shard")
+        .applyInArrow(_answers, "block bigint, shard int, size bigint, steps binary, counts binary")
         .withColumn("n", F.lit(n))
     )
 
 
+def _answers(sent: pa.Table) -> pa.Table:
+    """Sum one shard of a count table, and tell each scored block what the others have added."""
+    data, bounds = arrays.from_binary(sent["ngrams"])
+    ngrams, bounds = np.frombuffer(data.tobytes(), np.uint64), bounds // 8
+    own = arrays.from_binary(sent["counts"])[0].view(np.int32)
+    by_hash = np.argsort(ngrams)
+    groups = np.append(np.flatnonzero(arrays.changes(ngrams[by_hash])), len(ngrams))
+    elsewhere = np.empty(len(ngrams), np.int64)
+    elsewhere[by_hash] = arrays.sums(own[by_hash], groups).repeat(np.diff(groups))
+    elsewhere -= own
+
+    asked = sent["block"].is_valid().to_numpy().repeat(np.diff(bounds))
+    found = np.flatnonzero(asked & (elsewhere > 0))
+    edges = np.searchsorted(found, bounds)
+    rows = np.flatnonzero(np.diff(edges))
+    places = [found[edges[row] : edges[row + 1]] for row in rows]
+    steps = (np.diff(at, prepend=origin) for at, origin in zip(places, bounds[rows]))
+    return pa.table(
+        {
+            "block": sent["block"].take(rows),
+            "shard": sent["shard"].take(rows),
+            "size": np.diff(edges)[rows],
+            "steps": pa.array(map(arrays.compress, steps), pa.binary()),
+            "counts": pa.array((arrays.compress(elsewhere[at]) for at in places), pa.binary()),
+        }
+    )
+
+
 def _shard(ngrams: np.ndarray, shards: int) -> np.ndarray:
     """Shards are ranges of the hash, so sorted n-grams are also sorted by shard."""
     half = np.uint64(32)

@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from dqstream.llm.backoff import backoff_scores
+from dqstream.llm.frames import checkpointed
 from tests.llm.corpora import documents, odd_rows, prose, words_of
-from tests.support import assert_same_tuples, tuples
+from tests.support import assert_same_tuples, physical_plan, tuples
 
 
 def ngram_counts(texts, order: int) -> Counter:
@@ -62,6 +63,19 @@ def test_documents_are_scored_by_another_corpus(spark, rows, size):
     assert_same_tuples(tuples(scored), plain_scores(rows[100:], 3, rows[:size]))
 
 
+def test_counting_makes_no_row_per_ngram(spark, rows, monkeypatch):
+    plans = []
+
+    def record(step):
+        plans.append(physical_plan(step))
+        return checkpointed(step)
+
+    monkeypatch.setattr("dqstream.llm.backoff.checkpointed", record)
+    assert_same_tuples(tuples(backoff_scores(documents(spark, rows))), plain_scores(rows, 3))
+    assert [plan.count("Exchange") for plan in plans[1:]] == [1, 1, 1]
+    assert not any("explode" in plan for plan in plans)
+
+
 def test_a_score_by_hand(spark):
     corpus = documents(spark, [(1, "a b c"), (2, "a b d"), (3, "c d")])
     scored = backoff_scores(documents(spark, [(9, "a b c d e")]), corpus).first()
