@@ -112,6 +112,20 @@ def decompress(packed: bytes, count: int) -> np.ndarray:
     return numbers.view(np.int64).ravel()
 
 
+def compress_texts(texts: pa.Array) -> pa.Array:
+    """Byte strings, each compressed by itself and led by its length."""
+    codec, plain = pa.Codec("zstd"), texts.to_pylist()
+    packed = [len(own).to_bytes(4, "big") + codec.compress(own, asbytes=True) for own in plain]
+    return pa.array(packed, pa.binary())
+
+
+def decompress_texts(packed: pa.Array) -> pa.Array:
+    """The byte strings that ``compress_texts`` packed."""
+    codec = pa.Codec("zstd")
+    sized = ((own[4:], int.from_bytes(own[:4], "big")) for own in packed.to_pylist())
+    return pa.array([codec.decompress(*own, asbytes=True) for own in sized], pa.binary())
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], *columns: str, size: int = 2**20, rows: int = 2048
 ) -> Iterator[pa.RecordBatch]:

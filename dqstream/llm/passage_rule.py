@@ -171,11 +171,12 @@ class PassageRule:
         )
 
     def probes(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
-        """Put each passage of ``runs`` under tokens of which whatever it repeats must have one.
+        """Put each passage of ``runs`` under keys of which whatever it repeats must have one.
 
-        ``known`` lists, by place, the holdings that an earlier document has too. A passage that has
-        n of these and must share m goes under the n - m + 1 with the fewest ``holders``. It can
-        repeat nothing if n is less than m, or if its first or last token is not among them.
+        ``known`` lists, by place, the holdings that an earlier document has too. If a passage has
+        n of these and must share m, its source has one of the n - m + 1 with the fewest
+        ``holders``. A key stands for such a ``rare`` token together with the passage's first and
+        last, ``head`` and ``tail``. It can repeat nothing if n is less than m or an end is unknown.
         """
         bounds = np.arange(len(tiles) + 1) * MAX_TOKENS
         row, place, key, holders, size, least = _fields(
@@ -196,11 +197,50 @@ class PassageRule:
         distinct = np.diff(held, prepend=-1) > 0
         spare = distinct.sum(1) - needed
         passage, column = np.nonzero(distinct & (distinct.cumsum(1) <= spare[:, None] + 1))
-        starts, key = starts[passage], key[by_rarity[new]][held[passage, column]]
-        order = np.lexsort((starts, key))
-        runs = _stretches(bounds, starts[order], key=key[order])
+        rare = by_rarity[new][held[passage, column]]
+
+        # Where an end is rarer than those tokens together, one key of just the ends does.
+        together = np.bincount(passage, holders[rare], len(starts))
+        by_ends = (np.minimum(holders[first], holders[last]) <= together)[passage]
+        kept = ~by_ends | arrays.changes(passage)
+        passage, rare = passage[kept], np.where(by_ends, first[passage], rare)[kept]
+        parts = {"head": key[first[passage]], "tail": key[last[passage]], "rare": key[rare]}
+        runs = _stretches(bounds, starts[passage], key=_probe_keys(**parts), **parts)
         return tiles.select(["doc_id", "tile"]).append_column("runs", runs)
 
+    def listings(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
+        """A row per ``key`` of ``probes`` whose tokens a tile has where a repeat needs them.
+
+        ``probed`` lists, by place, the holdings that are part of any key. Each has bit sets of the
+        ``tails``, ``heads`` and pairs of ``ends`` that it goes with, by their lowest six bits.
+        These let every key of a probe through, and few others.
+        """
+        row, place, token, tails, heads, ends = _fields(
+            tiles["probed"], "place", "key", "tails", "heads", "ends"
+        )
+        # Tiles lie so far apart that no reach from one gets to the next.
+        places, head = row * 4 * MAX_TOKENS + place, np.flatnonzero(tails)
+        due = places[head] + self.width - 1
+        number, tail = _within(places, due - 2 * self.slack, due + 2 * self.slack)
+        head = head[number]
+        fits = _has_bit(tails[head], token[tail]) & _has_bit(heads[tail], token[head])
+        head, tail = head[fits], tail[fits]
+
+        # Ends that recur in a tile count once, from their first head to their last tail.
+        order = np.lexsort((token[tail], token[head], row[head]))
+        head, tail = head[order], tail[order]
+        new = arrays.changes(row[head], token[head], token[tail])
+        head, tail = head[new], tail[np.roll(new, -1)]
+
+        pair, rare = _within(places, places[head] - self.slack, places[tail] + self.slack)
+        fits = _has_bit(ends[rare], (token[head] ^ token[tail])[pair])
+        pair, rare = pair[fits], rare[fits]
+        row, keys = row[rare], _probe_keys(token[head[pair]], token[tail[pair]], token[rare])
+        order = np.lexsort((keys, row))
+        once = order[arrays.changes(row[order], keys[order])]
+        listed = tiles.select(["doc_id", "tile"]).take(row[once])
+        return listed.append_column("key", pa.array(keys[once]))
+
     def search(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
         """Per pair, the ``spans`` of starts in ``runs`` that repeat any passage of the source."""
         rows = np.arange(len(pairs))
@@ -223,6 +263,9 @@ class PassageRule:
         for part in np.split(np.arange(len(starts)), cuts):
             own = starts[part].repeat(counts[part])
             places = order[arrays.ranges(low[part], counts[part])]
+            tile = other_bounds[owner[own]], other_bounds[owner[own] + 1] - 1
+            likely = self._within_reach(passages[own], others, places, tile)
+            own, places = own[likely], places[likely]
             for shift in sorted(range(-self.slack, self.slack + 1), key=abs):
                 own, places = own[~repeats[own]], places[~repeats[own]]
                 tile = other_bounds[owner[own]], other_bounds[owner[own] + 1] - 1
@@ -230,6 +273,21 @@ class PassageRule:
                 repeats[own[self._repeating(passages[own], others, theirs, tile)]] = True
         return _findings(pairs, bounds, repeats)
 
+    def _within_reach(
+        self, passages: np.ndarray, source: np.ndarray, places: np.ndarray, tile: tuple
+    ) -> np.ndarray:
+        """Which passages may repeat any of the source's that start within ``slack`` of a place.
+
+        None of those shares more than the stretch that covers them all, and its union with the
+        passage is smaller by at most the tokens that it leaves out.
+        """
+        last = tile[1] - self.width + 1
+        low, high = ((places + shift).clip(tile[0], last) for shift in (-self.slack, self.slack))
+        stretch = low[:, None] + np.arange(self.width + 2 * self.slack)
+        stretch = np.minimum(stretch, high[:, None] + self.width - 1)
+        shared, union = _overlaps(passages, source[stretch])
+        return 100 * shared >= self.percent * (union - (high - low))
+
     def _compare(
         self, passages: np.ndarray, source: np.ndarray, run: tuple, tile: tuple
     ) -> np.ndarray:
@@ -251,12 +309,8 @@ class PassageRule:
             near = near.clip(tile[0][rows, None], tile[1][rows, None])
             rows = rows[(source[near] == passages[rows, end, None]).any(1)]
 
-        # The lowest bit tells the two sides apart, so a shared token sorts next to its twin.
-        tagged = np.hstack([candidates[starts[rows]] & ~_OWN, passages[rows] | _OWN])
-        tagged.sort()
-        steps = tagged ^ np.roll(tagged, 1, axis=1)
-        steps[:, 0] = ~_OWN
-        repeat[rows] = 100 * (steps == _OWN).sum(1) >= self.percent * (steps > _OWN).sum(1)
+        shared, union = _overlaps(passages[rows], candidates[starts[rows]])
+        repeat[rows] = 100 * shared >= self.percent * union
         return repeat
 
     def _tokens(
@@ -281,6 +335,31 @@ def _depths(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     return (opened - closed).cumsum()[:-1]
 
 
+def _overlaps(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, how many distinct tokens both sides have, and how many either has."""
+    # The lowest bit tells the two sides apart, so a shared token sorts next to its twin.
+    tagged = np.hstack([others & ~_OWN, own | _OWN])
+    tagged.sort()
+    steps = tagged[:, 1:] ^ tagged[:, :-1]
+    return (steps == _OWN).sum(1), 1 + (steps > _OWN).sum(1)
+
+
+def _within(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a range's number and the index of each of the sorted ``places`` in that range."""
+    starts = np.searchsorted(places, low)
+    counts = np.searchsorted(places, high, "right") - starts
+    return arrays.owners(arrays.bounds_of(counts)), arrays.ranges(starts, counts)
+
+
+def _has_bit(bits: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return (bits >> (tokens & 63)) & 1 == 1
+
+
+def _probe_keys(head: np.ndarray, tail: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    head, tail, rare = (tokens.view(np.uint64) for tokens in (head, tail, rare))
+    return extend(extend(head, tail), rare).view(np.int64)
+
+
 def _fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
     """For a column of lists of structs, the row of each struct and then the named fields."""
     flat, lengths = pc.list_flatten(lists), pc.list_value_length(lists).to_numpy()

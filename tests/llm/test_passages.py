@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dqstream.llm import passages as operator
 from dqstream.llm.compact_windows import TokenLists, rehash
 from dqstream.llm.passage_rule import PassageRule
 from dqstream.llm.passages import remove_repeated_passages
@@ -59,6 +60,19 @@ def near_repeats(texts: list[list[str]], rule: PassageRule, banded: bool) -> lis
     return repeats
 
 
+@pytest.fixture
+def comparisons(monkeypatch) -> list[tuple[int, int]]:
+    """Per comparing step, its pairs of tiles and the bytes of the stored texts that it draws on."""
+    steps, compared = [], operator._compared
+
+    def counted(pairs, tiles, *rest):
+        steps.append((pairs.count(), tiles.selectExpr("sum(octet_length(text))").first()[0]))
+        return compared(pairs, tiles, *rest)
+
+    monkeypatch.setattr(operator, "_compared", counted)
+    return steps
+
+
 def test_compact_windows_give_every_long_subsequence_its_min_hash():
     tokens = np.random.default_rng(0).integers(0, 2**64, 40, np.uint64)[np.arange(150) ** 2 % 37]
     lists, hashed = TokenLists(tokens, np.array([0, 90, 98, 150]), 8), rehash(tokens, 3)
@@ -145,6 +159,27 @@ def test_a_passage_that_is_cut_is_still_a_source(spark, nothing_fits_a_broadcast
         assert all(span["source_id"] == row["doc_id"] - 1 for span in row["spans"])
 
 
+def test_holders_of_a_common_block_are_not_compared_pair_by_pair(spark, comparisons):
+    block = prose(random.Random(11), 48)
+    texts = [[f"a{before}", *block, f"b{after}"] for before in range(15) for after in range(15)]
+    texts += [[*text[:25], "other", *text[26:]] for text in texts[::45]]
+    removed = list(map(removed_places, cut(spark, texts)))
+    assert removed == near_repeats(texts, PassageRule(), banded=False)
+    assert list(map(len, removed)) == [0] * 225 + [50] * 5
+    pairs, stored_bytes = zip(*comparisons)
+    assert sum(pairs) < 6 * len(texts)
+    assert max(stored_bytes) < 0.7 * sum(len(" ".join(text)) for text in texts)
+
+
+def test_copies_of_a_text_are_one_candidate(spark, comparisons):
+    form = prose(random.Random(12), 50)
+    original = [*form[:15], "one", *form[16:35], "other", *form[36:]]
+    texts = [original] * 100 + [[*form[:at], "end", *form[at + 1 :]] for at in (0, 49)] * 60
+    removed = list(map(removed_places, cut(spark, [*texts, form])))
+    assert removed == near_repeats([*texts, form], PassageRule(), banded=False)
+    assert sum(pairs for pairs, _ in comparisons[1:]) < len(texts)
+
+
 @pytest.mark.parametrize(
     ("rule", "vocabulary"),
     [(PassageRule(), 50_000), (PassageRule(words=14, shingle_words=2, percent=70), 5)],
