@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamReader
 from dqstream.errors import LostCheckpointError, ModelNotFoundError
 from dqstream.forest.store import ModelStore
 from dqstream.jobs.training import train_model
+from dqstream.operators import duplicates
 from dqstream.schemas import BRONZE, FEED, SILVER
 from dqstream.sources.feeds import broker_stream, folder_stream, lines_stream
 from dqstream.sources.replay import FeedReplay, catch_up
 from dqstream.sources.tables import load, table_path
-from dqstream.streaming import drills
+from dqstream.streaming import drills, remembering
 from dqstream.streaming.monitors import RunningKpiJob
 from dqstream.streaming.validation import ValidationJob
 from tests import made_up
@@ -152,6 +153,33 @@ def test_an_empty_line_is_a_malformed_message(spark, tmp_path):
     assert reasons == [(0, ""), (1, "Malformed JSON, Missing value: transaction_id"), (2, "")]
 
 
+@pytest.mark.parametrize("repeats_fit", [True, False])
+def test_only_repeated_ids_are_grouped_again(
+    spark, topic, folder, monkeypatch, request, repeats_fit
+):
+    def watched(group):
+        def spy(rows, *rest):
+            grouped.append({name for (name,) in tuples(rows, "transaction_id")})
+            return group(rows, *rest)
+
+        return spy
+
+    if not repeats_fit:
+        request.getfixturevalue("nothing_fits_a_broadcast")
+    grouped, singles = [], [f"single {number}" for number in range(50)]
+    topic.send("earlier")
+    job = drain(ValidationJob(spark, folder), broker_stream(spark))
+    for module, name in ((remembering, "merge_ids"), (duplicates, "_facts_per_id")):
+        monkeypatch.setattr(module, name, watched(getattr(module, name)))
+    topic.send("earlier", "twice", "twice", None, *singles)
+    drain(job, broker_stream(spark))
+    assert grouped == [{"earlier", "twice", *([] if repeats_fit else singles)}] * 2
+    flagged = job.silver.read().where("quality_status = 'DUPLICATE'")
+    assert tuples(flagged, "transaction_id", "batch_id") == [("earlier", 1)]
+    written = tuples(job.known_ids.batches.read_last_commit(), "transaction_id", "first_batch_id")
+    assert sorted(written) == sorted((name, 1) for name in ("earlier", "twice", *singles))
+
+
 @pytest.mark.parametrize("history", [2_000, 20_000])
 def test_a_trigger_touches_only_its_own_ids_and_keeps_the_rest_on_disk(
     spark, topic, folder, history
