@@ -9,6 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from dqstream.llm import arrays
 from dqstream.llm.compact_windows import MAX_TOKENS, TokenLists, rehash
+from dqstream.llm.hash_filter import HashFilter
 from dqstream.llm.words import Words, extend, shingles
 
 # Texts are worked in overlapping tiles of this many passage starts, so that no row is large.
@@ -208,12 +209,13 @@ class PassageRule:
         runs = _stretches(bounds, starts[passage], key=_probe_keys(**parts), **parts)
         return tiles.select(["doc_id", "tile"]).append_column("runs", runs)
 
-    def listings(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
+    def listings(self, tiles: pa.RecordBatch, wanted: HashFilter) -> pa.RecordBatch:
         """A row per ``key`` of ``probes`` whose tokens a tile has where a repeat needs them.
 
         ``probed`` lists, by place, the holdings that are part of any key. Each has bit sets of the
         ``tails``, ``heads`` and pairs of ``ends`` that it goes with, by their lowest six bits.
-        These let every key of a probe through, and few others.
+        These are quick to ask, but those of a common token fill up as the corpus grows. So what
+        passes them must also be in ``wanted``, which has each probe's key and its ``head ^ tail``.
         """
         row, place, token, tails, heads, ends = _fields(
             tiles["probed"], "place", "key", "tails", "heads", "ends"
@@ -225,6 +227,8 @@ class PassageRule:
         head = head[number]
         fits = _has_bit(tails[head], token[tail]) & _has_bit(heads[tail], token[head])
         head, tail = head[fits], tail[fits]
+        fits = wanted.may_have(token[head] ^ token[tail])
+        head, tail = head[fits], tail[fits]
 
         # Ends that recur in a tile count once, from their first head to their last tail.
         order = np.lexsort((token[tail], token[head], row[head]))
@@ -236,6 +240,8 @@ class PassageRule:
         fits = _has_bit(ends[rare], (token[head] ^ token[tail])[pair])
         pair, rare = pair[fits], rare[fits]
         row, keys = row[rare], _probe_keys(token[head[pair]], token[tail[pair]], token[rare])
+        fits = wanted.may_have(keys)
+        row, keys = row[fits], keys[fits]
         order = np.lexsort((keys, row))
         once = order[arrays.changes(row[order], keys[order])]
         listed = tiles.select(["doc_id", "tile"]).take(row[once])

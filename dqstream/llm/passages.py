@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dqstream.llm.arrays import compress_texts, decompress_texts, slices
 from dqstream.llm.frames import DOCUMENT_KEY, checkpointed, keyed_texts, outliving_its_steps
+from dqstream.llm.hash_filter import HashFilter
 from dqstream.llm.passage_rule import TILE, TILE_NAMES, PassageRule
 from dqstream.llm.words import Words
 from dqstream.operators.skew import as_lookup
@@ -302,8 +303,14 @@ def _listings(
     in_order = F.sort_array(F.collect_list(F.struct("place", "key", *bit_sets)))
     probed = holdings.join(as_lookup(partners), "key").groupBy(*_TILE).agg(in_order.alias("probed"))
     originals = tiles.groupBy("text_hash", "tile").agg(F.min("doc_id").alias("doc_id"))
+    keys_and_ends = HashFilter(probes.selectExpr("stack(2, key, head ^ tail)"))
+    wanted = probes.sparkSession.sparkContext.broadcast(keys_and_ends)
+
+    def listings(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return rule.listings(batch, wanted.value)
+
     layout = "doc_id bigint, tile bigint, key bigint"
-    listed = _mapped(probed.join(originals, _TILE), rule.listings, layout, "probed", size=2**11)
+    listed = _mapped(probed.join(originals, _TILE), listings, layout, "probed", size=2**11)
     return _having(listed, probes, "key")
 
 

@@ -180,6 +180,36 @@ def test_copies_of_a_text_are_one_candidate(spark, comparisons):
     assert sum(pairs for pairs, _ in comparisons[1:]) < len(texts)
 
 
+def framed_blocks(frames: int) -> list[list[str]]:
+    """One block between few words of ``frames`` kinds. Two different texts have each kind."""
+    rng = random.Random(13)
+    block = prose(rng, 50)
+    framed = [prose(rng, 4) + block + prose(rng, 4) for _ in range(frames)]
+    return [[f"own{n}", *framed[n // 2]] for n in range(2 * frames)]
+
+
+def test_holders_of_a_common_block_are_listed_only_under_keys_looked_for(spark, monkeypatch):
+    counts, having = [], operator._having
+
+    def counted(rows, *rest):
+        kept = having(rows, *rest)
+        if rows.columns == ["doc_id", "tile", "key"]:
+            counts.append((rows.count(), kept.count()))
+        return kept
+
+    monkeypatch.setattr(operator, "_having", counted)
+    texts = framed_blocks(150)
+    assert list(map(removed_places, cut(spark, texts))) == verbatim_repeats(texts, 50)
+    ((made, looked_for),) = counts
+    assert len(texts) < looked_for <= made < 1.05 * looked_for
+
+
+def test_a_full_key_filter_loses_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr("dqstream.llm.hash_filter.MAX_BLOCKS", 1)
+    texts = framed_blocks(50)
+    assert list(map(removed_places, cut(spark, texts))) == verbatim_repeats(texts, 50)
+
+
 @pytest.mark.parametrize(
     ("rule", "vocabulary"),
     [(PassageRule(), 50_000), (PassageRule(words=14, shingle_words=2, percent=70), 5)],
